@@ -42,7 +42,7 @@ def top_products(sales: DataFrame, products: DataFrame, limit: int = 5) -> DataF
         total("total_amount").alias("revenue"),
         F.count_distinct("customer_id").alias("buyers"),
     )
-    top = top_per_group(sold, ["category"], [F.desc("units"), F.desc("revenue"), "product_id"], limit, "category_rank")
+    top = top_per_group(sold, ["category"], "units DESC, revenue DESC, product_id", limit, "category_rank")
     return top.join(products.select("product_id", "product_name"), "product_id").select(
         "category", "category_rank", "product_id", "product_name", "units", "revenue", "buyers"
     )

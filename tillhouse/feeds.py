@@ -30,7 +30,7 @@ class Rule:
     """A row is rejected with ``message`` when ``fails`` holds for its ``column``."""
 
     column: str
-    fails: Callable[[Column], Column]
+    fails: Callable[[str], Column]
     message: str
 
 

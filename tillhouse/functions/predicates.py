@@ -4,16 +4,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def is_missing(value: Column) -> Column:
+def is_missing(column: str) -> Column:
     """Null. An empty string is a value."""
-    return value.isNull()
+    return F.expr(f"{column} IS NULL")
 
 
-def is_blank(text: Column) -> Column:
+def is_blank(column: str) -> Column:
     """Null, empty or only spaces. Tabs and other white space count as content."""
-    return text.isNull() | (F.trim(text) == "")
+    return F.expr(f"{column} IS NULL OR trim({column}) = ''")
 
 
-def is_not_positive(number: Column) -> Column:
+def is_not_positive(column: str) -> Column:
     """Null, zero or negative."""
-    return number.isNull() | (number <= 0)
+    return F.expr(f"{column} IS NULL OR {column} <= 0")

@@ -51,7 +51,7 @@ def recommend(sales: DataFrame, offers: int = 10) -> DataFrame:
         .agg(F.max("score").alias("score"))
         .join(bought, ["customer_id", "product_id"], "left_anti")
     )
-    best = top_per_group(unbought, ["customer_id"], [F.desc("score"), "product_id"], offers, "offer_rank")
+    best = top_per_group(unbought, ["customer_id"], "score DESC, product_id", offers, "offer_rank")
     return best.select("customer_id", "offer_rank", "product_id")
 
 

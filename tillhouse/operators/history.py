@@ -4,7 +4,6 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.operators.keys import with_surrogate_keys
 from tillhouse.operators.upsert import REPLACES
@@ -36,26 +35,25 @@ def version_changes(source: DataFrame, current: DataFrame, taken: DataFrame, his
         taken: The surrogate keys given so far.
     """
     attributes = [*history.tracked, *history.carried]
-    version = F.struct(history.surrogate, *attributes, "effective_start_date", "load_timestamp")
-    compared = source.join(current.select(history.key, version.alias("_current")), history.key, "left")
-    has_version = F.col("_current").isNotNull()
-    same = F.struct(*history.tracked).eqNullSafe(F.struct(*[f"_current.{name}" for name in history.tracked]))
-    changed = has_version & ~same
+    compared = source.alias("source").join(current.alias("stored"), history.key, "left")
+    no_version = f"stored.{history.surrogate} IS NULL"
+    same = " AND ".join(f"source.{name} <=> stored.{name}" for name in history.tracked)
+    changed = f"NOT ({no_version} OR {same})"
 
-    ended = compared.where(changed).select(
+    ended = compared.where(changed).selectExpr(
         history.key,
-        "_current.*",
-        F.lit(day).alias("effective_end_date"),
-        F.lit(False).alias("is_current"),
-        F.lit(True).alias(REPLACES),
+        *[f"stored.{name}" for name in (history.surrogate, *attributes, "effective_start_date", "load_timestamp")],
+        f"DATE '{day}' AS effective_end_date",
+        "false AS is_current",
+        f"true AS {REPLACES}",
     )
-    opened = compared.where(~has_version if history.deferred else ~has_version | changed).select(
+    opened = compared.where(no_version if history.deferred else f"{no_version} OR {changed}").selectExpr(
         history.key,
-        *attributes,
-        F.lit(day).alias("effective_start_date"),
-        F.localtimestamp().alias("load_timestamp"),
-        F.lit(None).cast("date").alias("effective_end_date"),
-        F.lit(True).alias("is_current"),
-        F.lit(False).alias(REPLACES),
+        *[f"source.{name}" for name in attributes],
+        f"DATE '{day}' AS effective_start_date",
+        "localtimestamp() AS load_timestamp",
+        "CAST(NULL AS date) AS effective_end_date",
+        "true AS is_current",
+        f"false AS {REPLACES}",
     )
     return ended.unionByName(with_surrogate_keys(opened, history.key, history.surrogate, taken))

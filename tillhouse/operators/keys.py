@@ -1,6 +1,6 @@
 """Surrogate keys without a global sort."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _LANES = 4096
@@ -12,10 +12,10 @@ def with_surrogate_keys(
     """Give each row a positive ``surrogate`` that is greater than all those in ``taken``.
 
     ``business_key`` must be unique in ``rows``. It is hashed to a lane, each lane numbers its rows,
-    and the lanes' numbers interleave. The keys come out close to dense, and they depend on neither
-    partitioning nor row order, so a retried task gives the same ones.
+    and the lanes' numbers interleave. The keys of a large load come out close to dense. They depend
+    on neither partitioning nor row order, so a retried task gives the same ones.
     """
-    lane = F.pmod(F.xxhash64(business_key), F.lit(_LANES))
-    place = F.row_number().over(Window.partitionBy(lane).orderBy(business_key)).cast("bigint") - 1
+    lane = f"pmod(xxhash64({business_key}), {_LANES})"
+    place = f"row_number() OVER (PARTITION BY {lane} ORDER BY {business_key})"
     last = F.lit(0) if taken is None else F.coalesce(taken.select(F.max(surrogate)).scalar(), F.lit(0))
-    return rows.withColumn(surrogate, last + place * _LANES + lane + 1)
+    return rows.withColumn(surrogate, last + F.expr(f"({place} - 1L) * {_LANES} + {lane} + 1"))

@@ -2,22 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
-def top_per_group(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
-) -> DataFrame:
-    """The first ``limit`` rows of each group, numbered from 1 in the column ``rank``.
+def top_per_group(rows: DataFrame, group: Sequence[str], order: str, limit: int, rank: str) -> DataFrame:
+    """The first ``limit`` rows of each group in the SQL ``order``, numbered from 1 in the column ``rank``.
 
     Spark applies such a limit in every task before the shuffle (``WindowGroupLimit``), so a hot
     group reaches its reducer as a few rows per task.
     """
-    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn(rank, position).where(F.col(rank) <= limit)
+    position = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {order}) AS {rank}"
+    return rows.selectExpr("*", position).where(f"{rank} <= {limit}")
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """For each key the row that is greatest in ``recency``, with null lowest."""
-    return top_per_group(rows, key, [F.desc_nulls_last(name) for name in recency], 1, "_rank").drop("_rank")
+    order = ", ".join(f"{name} DESC NULLS LAST" for name in recency)
+    return top_per_group(rows, key, order, 1, "_rank").drop("_rank")

@@ -34,7 +34,7 @@ def overlapping_pairs(members: DataFrame, required: Callable[[Column], Column])
     large = members.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > _SMALL_GROUP)
     in_large = materialize(lookup(members, large, "group"))
 
-    largest = top_per_group(in_large, ["item"], [F.desc("size"), "group"], _MAX_SET_ASIDE, "rank")
+    largest = top_per_group(in_large, ["item"], "size DESC, group", _MAX_SET_ASIDE, "rank")
     set_aside = (
         largest.join(items, "item")
         .where(F.col("rank") < F.col("required"))

@@ -22,13 +22,14 @@ def upsert_changes(
     and keeps the rest as stored; it is left out if that changes nothing, unless ``keep_unchanged``.
     Both sides have one row per key, so the join cannot be skewed.
     """
-    values = [name for name in source.columns if name not in key]
-    joined = source.join(stored.select(*key, F.struct(*values).alias("_stored")), list(key), "left")
-    known = F.col("_stored").isNotNull()
+    known = f"stored.{key[0]} IS NOT NULL"
+    same_key = " AND ".join(f"source.{name} = stored.{name}" for name in key)
+    joined = source.alias("source").join(stored.alias("stored"), F.expr(same_key), "left")
     if not keep_unchanged:
-        unchanged = F.struct(*updatable).eqNullSafe(F.struct(*[f"_stored.{name}" for name in updatable]))
-        joined = joined.where(~(known & unchanged))
-    kept = {
-        name: F.when(known, F.col(f"_stored.{name}")).otherwise(F.col(name)) for name in values if name not in updatable
-    }
-    return joined.withColumns({**kept, REPLACES: known}).select(*source.columns, REPLACES)
+        unchanged = " AND ".join(f"source.{name} <=> stored.{name}" for name in updatable)
+        joined = joined.where(f"NOT ({known} AND {unchanged})")
+    merged = [
+        f"source.{name}" if name in (*key, *updatable) else f"if({known}, stored.{name}, source.{name}) AS {name}"
+        for name in source.columns
+    ]
+    return joined.selectExpr(*merged, f"{known} AS {REPLACES}")

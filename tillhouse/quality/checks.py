@@ -14,12 +14,12 @@ from tillhouse.operators.latest import latest_per_key
 ERROR = "error_message"
 
 # JSON would otherwise cut timestamps to milliseconds.
-_WHOLE_TIMESTAMPS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_JSON_OPTIONS = r"map('timestampNTZFormat', 'yyyy-MM-dd\'T\'HH:mm:ss.SSSSSS')"
 
 
 def passes_own_rules(feed: Feed) -> Column:
     """True for a row that has no fault but, perhaps, its parents."""
-    return reduce(and_, [~rule.fails(F.col(rule.column)) for rule in feed.rules])
+    return reduce(and_, [~rule.fails(rule.column) for rule in feed.rules])
 
 
 def check(rows: DataFrame, feed: Feed, parents: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -28,14 +28,14 @@ def check(rows: DataFrame, feed: Feed, parents: Mapping[Feed, DataFrame]) -> Dat
     ``parents`` holds the validated table of each parent feed. Each is joined for a flag: ``NOT IN``
     inside a ``CASE`` would make Spark compare every row with every key.
     """
-    failures = [F.when(rule.fails(F.col(rule.column)), rule.message) for rule in feed.rules]
+    failures = [F.when(rule.fails(rule.column), rule.message) for rule in feed.rules]
     flagged = rows
     for parent in feed.parents:
         known = f"_has_{parent.key}"
-        keys = parents[parent].select(parent.key, F.lit(True).alias(known))
+        keys = parents[parent].selectExpr(parent.key, f"true AS {known}")
         flagged = lookup(flagged, keys, parent.key, "left", origin=rows)
         failures.append(F.when(F.col(known).isNull(), f"{parent.key} is NULL or Invalid FK"))
-    return flagged.select(*rows.columns, F.coalesce(*failures).alias(ERROR))
+    return flagged.withColumn(ERROR, F.coalesce(*failures)).selectExpr(*rows.columns, ERROR)
 
 
 def good_rows(rows: DataFrame, feed: Feed, parents: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -43,7 +43,7 @@ def good_rows(rows: DataFrame, feed: Feed, parents: Mapping[Feed, DataFrame]) ->
     good = rows.where(passes_own_rules(feed))
     for parent in feed.parents:
         good = lookup(good, parents[parent], parent.key, "left_semi", origin=rows)
-    return good.select(*rows.columns)
+    return good.selectExpr(*rows.columns)
 
 
 def awaits_parent(feed: Feed) -> Column:
@@ -64,12 +64,12 @@ def latest_good(good: DataFrame, feed: Feed) -> DataFrame:
 
 def exceptions(checked: DataFrame, feed: Feed) -> DataFrame:
     """One exception log entry for every bad row, with the row's non-null values as JSON."""
-    return checked.where(F.col(ERROR).isNotNull()).select(
-        F.expr("uuid()").alias("error_id"),
-        F.lit(feed.name).alias("source_table"),
-        F.col(feed.key).alias("business_key"),
-        F.lit(feed.error_type).alias("error_type"),
+    return checked.where(f"{ERROR} IS NOT NULL").selectExpr(
+        "uuid() AS error_id",
+        f"'{feed.name}' AS source_table",
+        f"{feed.key} AS business_key",
+        f"'{feed.error_type}' AS error_type",
         ERROR,
-        F.to_json(F.struct(*feed.columns), _WHOLE_TIMESTAMPS).alias("rejected_record"),
-        F.localtimestamp().alias("recorded_at"),
+        f"to_json(struct({', '.join(feed.columns)}), {_JSON_OPTIONS}) AS rejected_record",
+        "localtimestamp() AS recorded_at",
     )

@@ -22,6 +22,7 @@ from tillhouse.sources.literals import no_rows
 from tillhouse.sources.runs import Run
 
 RUN = "run"
+_BOOKKEEPING = (RUN, REPLACES)
 
 # Ends the label of a partition that holds a keyed table's whole content instead of one run's changes.
 _COMPACTED = ".compacted"
@@ -68,7 +69,7 @@ class Table:
         if self.has(label):
             return
         draft = files.draft_path(self.path)
-        rows.select(*self._file_schema.names).to(self._file_schema).write.parquet(draft, partitionBy=self._partition_by or None)
+        rows.to(self._file_schema).write.parquet(draft, partitionBy=self._partition_by or None)
         files.publish(self.spark, draft, self._folder(label))
 
     def written(self, labels: Sequence[str] | None = None) -> DataFrame:
@@ -81,7 +82,7 @@ class Table:
 
     def read(self, until: str | None = None) -> DataFrame:
         """The table as it stands, or as it stood after the run ``until``."""
-        return self.written(self.labels(until=until)).select(*self.schema.names)
+        return self.written(self.labels(until=until)).drop(*_BOOKKEEPING)
 
     def read_stream(self) -> DataFrame:
         """The table's rows as a stream, each once, as runs add them."""
@@ -107,12 +108,12 @@ class DatedTable(Table):
 
     def read(self, until: str | None = None) -> DataFrame:
         """The results of all dates."""
-        return self.written(list(self._newest(until).values())).select(*self.schema.names)
+        return self.written(list(self._newest(until).values())).drop(*_BOOKKEEPING)
 
     def on(self, day: date) -> DataFrame:
         """The result of one date; empty if there is none."""
         label = self._newest().get(day)
-        return self.written([label] if label else []).select(*self.schema.names)
+        return self.written([label] if label else []).drop(*_BOOKKEEPING)
 
     def _newest(self, until: str | None = None) -> dict[date, str]:
         return {Run.from_label(label).day: label for label in self.labels(until=until)}
@@ -137,15 +138,14 @@ class KeyedTable(Table):
         labels = self._needed(until)
         rows = self.written(labels)
         if len(labels) > 1:
-            updates = self.written(labels[1:]).where(REPLACES).select(*self.key, RUN)
-            replaced = [F.col(f"stored.{name}") == F.col(f"later.{name}") for name in self.key]
-            replaced.append(F.col(f"stored.{RUN}") < F.col(f"later.{RUN}"))
-            rows = rows.alias("stored").join(updates.alias("later"), replaced, "left_anti")
-        return rows.select(*self.schema.names)
+            updates = self.written(labels[1:]).where(REPLACES).alias("later")
+            same_key = " AND ".join(f"stored.{name} = later.{name}" for name in self.key)
+            rows = rows.alias("stored").join(updates, F.expr(f"{same_key} AND stored.{RUN} < later.{RUN}"), "left_anti")
+        return rows.drop(*_BOOKKEEPING)
 
     def as_inserted(self, until: str | None = None) -> DataFrame:
         """One row per key from a plain scan. Right for the key and for columns that are never updated."""
-        return self.written(self._needed(until)).where(~F.col(REPLACES)).select(*self.schema.names)
+        return self.written(self._needed(until)).where(f"NOT {REPLACES}").drop(*_BOOKKEEPING)
 
     def changes(self, after: str | None, until: str | None = None) -> DataFrame:
         """The last row of each key that the runs later than ``after`` wrote, up to ``until``."""
@@ -157,13 +157,13 @@ class KeyedTable(Table):
 
     def updates(self, after: str | None, until: str | None = None) -> DataFrame:
         """Every row that replaced another in the runs later than ``after``; a key may come repeatedly."""
-        return self.written(self.labels(after, until)).where(REPLACES).select(*self.schema.names)
+        return self.written(self.labels(after, until)).where(REPLACES).drop(*_BOOKKEEPING)
 
     def matching(self, values: DataFrame, until: str | None = None) -> DataFrame:
         """The rows that have one of ``values``, whose columns must be ones that are never updated."""
         labels = self._needed(until)
         rows = lookup(self.written(labels), values, values.columns, "left_semi")
-        return self._last_of(rows) if len(labels) > 1 else rows.select(*self.schema.names)
+        return self._last_of(rows) if len(labels) > 1 else rows.drop(*_BOOKKEEPING)
 
     def changed_or_matching(self, values: DataFrame, after: str, until: str | None = None) -> DataFrame:
         """The rows of ``changes`` and of ``matching`` together, each key once."""
@@ -191,7 +191,7 @@ class KeyedTable(Table):
 
         if self.has(label):
             return
-        source = source.select(*self.schema.names)
+        source = source.to(self.schema)
         labels = self._needed(label)
         if not labels:
             self.write(label, source.withColumn(REPLACES, F.lit(False)))
@@ -222,7 +222,7 @@ class KeyedTable(Table):
 
     def _last_written(self, labels: Sequence[str]) -> DataFrame:
         rows = self.written(labels)
-        return self._last_of(rows) if len(labels) > 1 else rows.select(*self.schema.names)
+        return self._last_of(rows) if len(labels) > 1 else rows.drop(*_BOOKKEEPING)
 
     def _last_of(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.key, [RUN]).select(*self.schema.names)
+        return latest_per_key(rows, self.key, [RUN]).drop(*_BOOKKEEPING)
