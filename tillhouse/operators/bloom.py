@@ -1,0 +1,65 @@
+"""A Bloom filter made of DataFrames, so that a batch can meet a large table without shuffling it.
+
+Every key sets four bits of one 64-bit word. The words are broadcast and the table is filtered while
+it is scanned. Spark's own runtime filter does this only for keys that come from a few megabytes.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.operators.sizing import estimated_bytes, fits_broadcast
+
+# With four keys per word, about one row in two hundred passes without being wanted.
+_KEYS_PER_WORD = 4
+# The bound on the broadcast: two million rows of two longs.
+_MAX_WORDS = 1 << 21
+# Beyond this many keys the largest filter lets too much through to be worth building.
+_MAX_KEYS = 16 * _MAX_WORDS
+# A table with fewer bytes than this per key has few rows to spare.
+_TABLE_BYTES_PER_KEY = 32
+
+
+def narrowed(table: DataFrame, *key_sets: DataFrame, key_count: int | None = None) -> DataFrame:
+    """A part of ``table`` that includes every row that matches a row of one of the ``key_sets``.
+
+    Other rows may stay, so an exact join has to follow. All of them stay if the table is small or
+    the keys are many.
+
+    Args:
+        key_sets: Each has some of the table's columns, and should be cheap to read twice.
+        key_count: The number of rows in all key sets, if the caller knows it.
+    """
+    for keys in key_sets:
+        require_same_types(table, keys, keys.columns)
+    if not key_sets or fits_broadcast(table):
+        return table
+    if key_count is None:
+        key_count = sum(keys.count() for keys in key_sets)
+    if key_count > min(_MAX_KEYS, estimated_bytes(table) // _TABLE_BYTES_PER_KEY):
+        return table
+
+    size = min(key_count // _KEYS_PER_WORD + 1, _MAX_WORDS)
+    probed = table.withColumn("_wanted", F.lit(False))
+    for keys in key_sets:
+        words = _with_bits(keys, keys.columns, size).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
+        probed = (
+            _with_bits(probed, keys.columns, size)
+            .join(F.broadcast(words), "_word", "left")
+            .select(*table.columns, F.expr("_wanted OR (_set & _bits) <=> _bits AS _wanted"))
+        )
+    return probed.where("_wanted").drop("_wanted")
+
+
+def require_same_types(one: DataFrame, other: DataFrame, key: Sequence[str]) -> None:
+    """Equal values of different types have different hashes, and would silently fail to meet."""
+    for name in key:
+        if one.schema[name].dataType != other.schema[name].dataType:
+            raise TypeError(f"the key column {name} must have the same type on both sides")
+
+
+def _with_bits(rows: DataFrame, key: Sequence[str], words: int) -> DataFrame:
+    bits = " | ".join(f"shiftleft(1L, CAST(shiftright(_hash, {shift}) & 63 AS int))" for shift in (40, 46, 52, 58))
+    hashed = rows.withColumn("_hash", F.xxhash64(*key))
+    return hashed.selectExpr("*", f"pmod(_hash, {words}) AS _word", f"{bits} AS _bits")

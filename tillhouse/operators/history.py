@@ -6,7 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.keys import with_surrogate_keys
-from tillhouse.operators.upsert import REPLACES
+from tillhouse.operators.upsert import CHANGE, INSERT, UPDATE
+
+# All that ever changes in a stored version.
+ENDING_COLUMNS = ("effective_end_date", "is_current")
 
 
 @dataclass(frozen=True)
@@ -14,7 +17,7 @@ class History:
     """How a dimension keeps its versions.
 
     Attributes:
-        tracked: A change in one of these ends the current version. Null differs from any value.
+        tracked: A change in one of these ends the current version.
         carried: These keep the value that the version began with, and never end it.
         deferred: Take one action per key and run, so that a successor opens one run later.
     """
@@ -26,34 +29,42 @@ class History:
     deferred: bool = False
 
 
-def version_changes(source: DataFrame, current: DataFrame, taken: DataFrame, history: History, day: date) -> DataFrame:
-    """The versions that end or begin on ``day``, with the ``REPLACES`` flag set on those that end.
+def version_changes(
+    source: DataFrame, current: DataFrame, history: History, day: date, earlier_loads: int
+) -> DataFrame:
+    """An update for each version that ends on ``day``, and an insert for each that begins.
 
     Args:
-        source: One row per key that may have changed.
+        source: One row per key that may have changed. A null stands for the current version's value.
         current: The dimension's current versions, at least those of the keys in ``source``.
-        taken: The surrogate keys given so far.
+        earlier_loads: How many loads of the dimension have given out surrogate keys before.
     """
-    attributes = [*history.tracked, *history.carried]
-    compared = source.alias("source").join(current.alias("stored"), history.key, "left")
     no_version = f"stored.{history.surrogate} IS NULL"
-    same = " AND ".join(f"source.{name} <=> stored.{name}" for name in history.tracked)
-    changed = f"NOT ({no_version} OR {same})"
-
-    ended = compared.where(changed).selectExpr(
-        history.key,
-        *[f"stored.{name}" for name in (history.surrogate, *attributes, "effective_start_date", "load_timestamp")],
-        f"DATE '{day}' AS effective_end_date",
-        "false AS is_current",
-        f"true AS {REPLACES}",
+    values = {name: f"coalesce(source.{name}, stored.{name})" for name in (*history.tracked, *history.carried)}
+    same = " AND ".join(f"{values[name]} <=> stored.{name}" for name in history.tracked)
+    due = (
+        source.alias("source")
+        .join(current.alias("stored"), history.key, "left")
+        .where(f"{no_version} OR NOT ({same})")
+        .selectExpr(
+            history.key,
+            f"stored.{history.surrogate} AS _ending",
+            *[f"{value} AS {name}" for name, value in values.items()],
+        )
     )
-    opened = compared.where(no_version if history.deferred else f"{no_version} OR {changed}").selectExpr(
-        history.key,
-        *[f"source.{name}" for name in attributes],
-        f"DATE '{day}' AS effective_start_date",
-        "localtimestamp() AS load_timestamp",
-        "CAST(NULL AS date) AS effective_end_date",
-        "true AS is_current",
-        f"false AS {REPLACES}",
+    on_change = f"array('{UPDATE}')" if history.deferred else f"array('{UPDATE}', '{INSERT}')"
+    opens = f"{CHANGE} = '{INSERT}'"
+    return (
+        with_surrogate_keys(due, history.key, "_opening", earlier_loads)
+        .selectExpr("*", f"explode(if(_ending IS NULL, array('{INSERT}'), {on_change})) AS {CHANGE}")
+        .selectExpr(
+            f"if({opens}, _opening, _ending) AS {history.surrogate}",
+            history.key,
+            *[f"if({opens}, {name}, NULL) AS {name}" for name in values],
+            f"if({opens}, DATE '{day}', NULL) AS effective_start_date",
+            f"if({opens}, NULL, DATE '{day}') AS effective_end_date",
+            f"{opens} AS is_current",
+            f"if({opens}, localtimestamp(), NULL) AS load_timestamp",
+            CHANGE,
+        )
     )
-    return ended.unionByName(with_surrogate_keys(opened, history.key, history.surrogate, taken))

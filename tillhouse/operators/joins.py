@@ -1,19 +1,21 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.bloom import narrowed, require_same_types
 from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.sources.literals import literal_rows
 
-# Keys are counted in this many hash slots, which bounds what a task shuffles to find the hot ones.
+# Keys are counted in this many hash slots, which bounds what is collected to find the hot ones.
 _SLOTS = 1 << 16
-# The rows are cut into at most this many fair shares, which bounds the list of hot slots.
+# The rows are cut into at most this many fair shares, which bounds the broadcast list of hot slots.
 _MAX_SHARES = 4096
 _SHARES_PER_PARTITION = 8
+_MIN_SHARE_ROWS = 500
 
 
 def lookup(
@@ -23,71 +25,67 @@ def lookup(
     how: str = "inner",
     origin: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has one row per key, in the way that their sizes call for.
+    """Join ``rows`` to a ``table`` that has one row per key.
 
-    A small table is broadcast. Few rows first pick their keys out of a large table, which is then
-    scanned but not shuffled. Otherwise both sides are shuffled, with the hot keys salted.
+    A small table is broadcast. For a large one the keys of ``rows`` are counted first. If they are
+    few, the table is narrowed to them before it is shuffled, and if some are hot, those are salted.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``. The last two allow repeated keys in
             ``table``.
-        origin: What ``rows`` were before earlier joins. It is measured in their place, which spares
-            computing those joins twice.
+        origin: What ``rows`` were before earlier joins. Its keys are counted in their place, which
+            spares computing those joins twice. It must have every key that ``rows`` have.
     """
     key = [key] if isinstance(key, str) else list(key)
-    origin = rows if origin is None else origin
+    require_same_types(rows, table, key)
     tests_existence = how in ("left_semi", "left_anti")
     if tests_existence:
         table = table.select(*key)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
 
-    few_rows = fits_broadcast(origin.select(*key))
-    if few_rows:
-        table = table.join(F.broadcast(origin.select(*key)), key, "left_semi")
+    origin = rows if origin is None else origin
+    slot_rows = _rows_per_slot(origin, key)
+    table = narrowed(table, origin.select(*key), key_count=sum(slot_rows.values()))
     if tests_existence:
         table = table.distinct()
-    return rows.join(table, key, how) if few_rows else _salted_join(rows, table, key, how, origin)
 
-
-def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """A part of ``table`` that includes all rows with one of ``keys``, as small as is cheap to get."""
-    if fits_broadcast(table) or not fits_broadcast(keys):
-        return table
-    return table.join(F.broadcast(keys), keys.columns, "left_semi")
+    # The join sorts on the hash first, which is quicker than comparing ids that begin alike.
+    content = [name for name in origin.columns if name in rows.columns]
+    rows, table = (side.withColumn("_hash", F.xxhash64(*key)) for side in (rows, table))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if hot_slots := _hot_slots(slot_rows, partitions):
+        rows, table = _salted(rows, table, hot_slots, content)
+    return rows.join(table, ["_hash", *key], how).drop("_hash")
 
 
-def _slot(key: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*key), F.lit(_SLOTS))
+def _rows_per_slot(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
+    counts = rows.groupBy(F.pmod(F.xxhash64(*key), F.lit(_SLOTS)).alias("slot")).count().toArrow().to_pydict()
+    return dict(zip(counts["slot"], counts["count"], strict=True))
 
 
-def _hot_slots(rows: DataFrame, key: Sequence[str]) -> list[tuple[int, int]]:
-    """The hash slots with more than a fair share of the rows, each with its number of shares."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _hot_slots(slot_rows: Mapping[int, int], partitions: int) -> dict[int, int]:
+    """The slots with more than a fair share of the rows, each with its number of shares."""
     shares = min(partitions * _SHARES_PER_PARTITION, _MAX_SHARES)
-    counts = rows.groupBy(_slot(key).alias("slot")).count().toArrow().to_pydict()
-    fair_share = max(sum(counts["count"]) / shares, 1)
-    return [
-        (slot, math.ceil(count / fair_share))
-        for slot, count in zip(counts["slot"], counts["count"], strict=True)
-        if count > fair_share
-    ]
-
-
-def _salted_join(rows: DataFrame, table: DataFrame, key: list[str], how: str, origin: DataFrame) -> DataFrame:
-    """Spread the rows of each hot slot over its shares, and give every share the table rows it needs."""
-    hot_slots = _hot_slots(origin, key)
-    if not hot_slots:
-        return rows.join(table, key, how)
-    shares = F.broadcast(literal_rows(rows.sparkSession, hot_slots, "_slot bigint, _shares int"))
+    fair_share = max(sum(slot_rows.values()) / shares, _MIN_SHARE_ROWS)
+    return {slot: math.ceil(count / fair_share) for slot, count in slot_rows.items() if count > fair_share}
 
-    def with_shares(side: DataFrame) -> DataFrame:
-        return side.withColumn("_slot", _slot(key)).join(shares, "_slot", "left").fillna({"_shares": 1})
 
+def _salted(
+    rows: DataFrame, table: DataFrame, hot_slots: Mapping[int, int], content: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Spread the rows of each hot slot over its shares, and give every share the table rows that it needs."""
+    shares = F.broadcast(literal_rows(rows.sparkSession, hot_slots.items(), "_slot bigint, _shares int"))
     # A retried task must salt each row as before, so the salt is not random. The partition number
-    # separates exact copies, which the content alone would keep together.
-    salt = F.pmod(F.hash(*origin.columns, F.spark_partition_id()), F.col("_shares"))
+    # separates exact copies, which their content alone would keep together.
+    one_salt = F.pmod(F.hash(*content, F.spark_partition_id()), F.col("_shares"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_shares") - 1))
-    salted = with_shares(rows).withColumn("_salt", salt).drop("_slot", "_shares")
-    repeated = with_shares(table).withColumn("_salt", every_salt).drop("_slot", "_shares")
-    return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
+    return tuple(
+        side.withColumn("_slot", F.pmod("_hash", F.lit(_SLOTS)))
+        .join(shares, "_slot", "left")
+        .fillna({"_shares": 1})
+        .withColumn("_salt", salt)
+        .withColumn("_hash", F.expr("_hash ^ _salt"))
+        .drop("_slot", "_shares", "_salt")
+        for side, salt in ((rows, one_salt), (table, every_salt))
+    )

@@ -1,21 +1,21 @@
-"""Surrogate keys without a global sort."""
+"""Surrogate keys without a global sort, and without looking at the keys given so far."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+# Each load of a dimension owns a range of this many keys. A long holds nine million such ranges.
+KEYS_PER_LOAD = 10**12
 
 _LANES = 4096
 
 
-def with_surrogate_keys(
-    rows: DataFrame, business_key: str, surrogate: str, taken: DataFrame | None = None
-) -> DataFrame:
-    """Give each row a positive ``surrogate`` that is greater than all those in ``taken``.
+def with_surrogate_keys(rows: DataFrame, business_key: str, surrogate: str, earlier_loads: int = 0) -> DataFrame:
+    """Add a positive, unique ``surrogate`` that is greater than all those of the ``earlier_loads``.
 
     ``business_key`` must be unique in ``rows``. It is hashed to a lane, each lane numbers its rows,
-    and the lanes' numbers interleave. The keys of a large load come out close to dense. They depend
-    on neither partitioning nor row order, so a retried task gives the same ones.
+    and the lanes' numbers interleave. The keys depend on neither partitioning nor row order, so a
+    retried task gives the same ones.
     """
     lane = f"pmod(xxhash64({business_key}), {_LANES})"
     place = f"row_number() OVER (PARTITION BY {lane} ORDER BY {business_key})"
-    last = F.lit(0) if taken is None else F.coalesce(taken.select(F.max(surrogate)).scalar(), F.lit(0))
-    return rows.withColumn(surrogate, last + F.expr(f"({place} - 1L) * {_LANES} + {lane} + 1"))
+    first = earlier_loads * KEYS_PER_LOAD + 1
+    return rows.selectExpr("*", f"{first}L + ({place} - 1L) * {_LANES} + {lane} AS {surrogate}")

@@ -1,4 +1,4 @@
-"""Size checks behind every broadcast, and caching for the length of a step."""
+"""The size check behind every broadcast, and caching for the length of a step."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -6,13 +6,14 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size statistics put ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``.
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate, which starts from file sizes and takes no credit for filters. No job is run."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
 
-    The statistics start from file sizes and take no credit for filters. No job is run.
-    """
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``, or known to be empty."""
+    return estimated_bytes(rows) <= max(rows.sparkSession._jconf.autoBroadcastJoinThreshold(), 0)
 
 
 @contextmanager
@@ -20,21 +21,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` inside the block. The lineage stays, so a lost partition is computed again."""
     rows.persist()
     try:
+        # A DataFrame that has been planned before would not see the cache.
         yield rows.select("*")
     finally:
         rows.unpersist()
-
-
-@contextmanager
-def measured(rows: DataFrame) -> Iterator[DataFrame]:
-    """``rows`` with statistics that can be trusted inside the block.
-
-    A few rows picked from a large table look as large as that table until they are computed, which
-    would rule out every join plan that avoids shuffling the other side.
-    """
-    if fits_broadcast(rows):
-        yield rows
-        return
-    with cached(rows) as held:
-        held.count()
-        yield held

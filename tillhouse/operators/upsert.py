@@ -1,12 +1,19 @@
-"""The rows that a keyed merge has to write."""
+"""A keyed merge in two halves: working out its changes, and applying them when the table is read.
+
+An insert is a whole row. An update needs only the key and the columns that may change; the others
+may be null in it. Every input has one row per key, so none of these joins can be skewed.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# True on a written row that takes the place of an earlier row of its key.
-REPLACES = "_replaces"
+from tillhouse.operators.stack import stack
+
+CHANGE = "change"
+INSERT = "insert"
+UPDATE = "update"
 
 
 def upsert_changes(
@@ -16,20 +23,36 @@ def upsert_changes(
     updatable: Sequence[str],
     keep_unchanged: bool = False,
 ) -> DataFrame:
-    """Inserted and updated rows, whole, with the columns of ``source`` and the ``REPLACES`` flag.
+    """The rows of ``source``, each marked in ``change`` as an insert or as an update of a ``stored`` key.
 
-    A new key is taken as it is. A known key takes only the ``updatable`` columns from ``source``
-    and keeps the rest as stored; it is left out if that changes nothing, unless ``keep_unchanged``.
-    Both sides have one row per key, so the join cannot be skewed.
+    An update that changes nothing is left out, unless ``keep_unchanged``. Then only the key of
+    ``stored`` is read.
     """
     known = f"stored.{key[0]} IS NOT NULL"
-    same_key = " AND ".join(f"source.{name} = stored.{name}" for name in key)
-    joined = source.alias("source").join(stored.alias("stored"), F.expr(same_key), "left")
+    joined = _matched(source.alias("source"), stored.alias("stored"), key)
     if not keep_unchanged:
         unchanged = " AND ".join(f"source.{name} <=> stored.{name}" for name in updatable)
         joined = joined.where(f"NOT ({known} AND {unchanged})")
-    merged = [
-        f"source.{name}" if name in (*key, *updatable) else f"if({known}, stored.{name}, source.{name}) AS {name}"
+    values = [
+        f"source.{name}" if name in (*key, *updatable) else f"if({known}, NULL, source.{name}) AS {name}"
         for name in source.columns
     ]
-    return joined.selectExpr(*merged, f"{known} AS {REPLACES}")
+    return joined.selectExpr(*values, f"if({known}, '{UPDATE}', '{INSERT}') AS {CHANGE}")
+
+
+def marked_changes(inserts: DataFrame, updates: DataFrame) -> DataFrame:
+    """Like ``upsert_changes``, for a caller that already knows which keys are new."""
+    return stack([inserts.withColumn(CHANGE, F.lit(INSERT)), updates.withColumn(CHANGE, F.lit(UPDATE))])
+
+
+def apply_updates(stored: DataFrame, updates: DataFrame, key: Sequence[str], updatable: Sequence[str]) -> DataFrame:
+    """The ``stored`` rows, with the ``updatable`` columns taken from ``updates`` where a key has one."""
+    values = [
+        f"if(source.{key[0]} IS NULL, stored.{name}, source.{name}) AS {name}" if name in updatable else f"stored.{name}"
+        for name in stored.columns
+    ]
+    return _matched(stored.alias("stored"), updates.alias("source"), key).selectExpr(*values)
+
+
+def _matched(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    return left.join(right, F.expr(" AND ".join(f"source.{name} = stored.{name}" for name in key)), "left")

@@ -67,6 +67,15 @@ class JobLog:
     def has(self, run: Run, status: str) -> bool:
         return files.exists(self.spark, f"{self.path}/{run.label}.{status}.json")
 
+    def unfinished(self) -> Run | None:
+        """The last run, if it has started but not succeeded."""
+        last = self.last(STARTED)
+        return last if last is not None and not self.has(last, SUCCEEDED) else None
+
+    def last_with(self, detail: str) -> Run | None:
+        """The last run that recorded ``detail`` when it started."""
+        return next((run for run in reversed(self.runs(STARTED)) if detail in self.details(run)), None)
+
     def details(self, run: Run) -> dict[str, Any]:
         """What the run recorded when it first started."""
         return self._read(f"{run.label}.{STARTED}.json")["details"]

@@ -2,7 +2,10 @@
 
 A partition is written under a hidden name, renamed when it is complete and never touched again.
 So a reader sees all of a run or nothing of it, a repeated run finds its partition and skips the
-write, and a run costs what it changes instead of what the table holds. Labels sort in run order.
+write, and a run writes what it changes instead of what the table holds.
+
+Labels sort in run order. ``after`` and ``until`` pick the runs later than one label, up to and
+including another; None leaves that end open.
 """
 
 from collections.abc import Sequence
@@ -11,31 +14,31 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tillhouse.operators.joins import lookup, narrowed
+from tillhouse.operators.bloom import narrowed
 from tillhouse.operators.latest import latest_per_key
-from tillhouse.operators.sizing import fits_broadcast, measured
-from tillhouse.operators.upsert import REPLACES, upsert_changes
+from tillhouse.operators.upsert import CHANGE, INSERT, UPDATE, apply_updates, upsert_changes
 from tillhouse.sources import files
 from tillhouse.sources.literals import no_rows
 from tillhouse.sources.runs import Run
 
 RUN = "run"
-_BOOKKEEPING = (RUN, REPLACES)
 
-# Ends the label of a partition that holds a keyed table's whole content instead of one run's changes.
+# Ends the label of a partition that holds a table's whole content instead of one run's rows.
 _COMPACTED = ".compacted"
 
 
 class Table:
     """Rows that runs append and that never change."""
 
-    def __init__(self, spark: SparkSession, path: str, columns: str, partition_by: Sequence[str] = ()):
+    # Columns that divide a run's partition further.
+    _subfolders: tuple[str, ...] = ()
+
+    def __init__(self, spark: SparkSession, path: str, columns: str):
         self.spark = spark
         self.path = path
         self._columns = columns
-        self._partition_by = list(partition_by)
 
     @property
     def name(self) -> str:
@@ -45,57 +48,63 @@ class Table:
     def schema(self) -> StructType:
         return StructType.fromDDL(self._columns)
 
-    @property
-    def _file_schema(self) -> StructType:
-        return self.schema
-
     def labels(self, after: str | None = None, until: str | None = None) -> list[str]:
-        """The labels of the runs later than ``after``, up to and including ``until``."""
-        return [
-            label
-            for label in self._partitions()
-            if not label.endswith(_COMPACTED) and (after is None or label > after) and (until is None or label <= until)
-        ]
-
-    def has(self, label: str) -> bool:
-        return files.exists(self.spark, self._folder(label))
+        """The labels of the runs that have written here."""
+        labels = [label for label in self._partitions() if not label.endswith(_COMPACTED)]
+        return [label for label in labels if (after is None or label > after) and (until is None or label <= until)]
 
     def label_before(self, label: str | None) -> str | None:
         """The label of the last run that wrote here before ``label``, if any."""
         return max((earlier for earlier in self.labels() if label is not None and earlier < label), default=None)
 
+    def has(self, label: str) -> bool:
+        return files.exists(self.spark, self._folder(label))
+
     def write(self, label: str, rows: DataFrame) -> None:
-        """Store a run's rows, unless that run has stored them already."""
-        if self.has(label):
-            return
-        draft = files.draft_path(self.path)
-        rows.to(self._file_schema).write.parquet(draft, partitionBy=self._partition_by or None)
-        files.publish(self.spark, draft, self._folder(label))
+        """Store a run's rows, unless that run has stored them already. Columns are matched by name."""
+        self._write(label, rows, partition_by=self._subfolders)
 
     def written(self, labels: Sequence[str] | None = None) -> DataFrame:
         """The rows that some runs wrote, all by default, with each run's label in the column ``run``."""
-        labels = self.labels() if labels is None else labels
-        schema = StructType([*self._file_schema, StructField(RUN, StringType())])
-        if not labels:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, labels))
+        return self._scan([self._folder(label) for label in (self.labels() if labels is None else labels)])
 
     def read(self, until: str | None = None) -> DataFrame:
         """The table as it stands, or as it stood after the run ``until``."""
-        return self.written(self.labels(until=until)).drop(*_BOOKKEEPING)
+        return self.written(self.labels(until=until)).drop(RUN)
 
     def read_stream(self) -> DataFrame:
-        """The table's rows as a stream, each once, as runs add them."""
+        """The table's rows as a stream, each once, with the label of the run that added it in ``run``."""
         files.make_folder(self.spark, self.path)
-        reader = self.spark.readStream.schema(self.schema).options(**files.EVERY_FILE_ONCE)
-        return reader.parquet(self.path)
+        rows = self.spark.readStream.schema(self.schema).options(**files.EVERY_FILE_ONCE).parquet(self.path)
+        folder = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+        return rows.selectExpr("*", f"substring_index({folder}, '=', -1) AS {RUN}")
+
+    def _write(self, label: str, rows: DataFrame, partition_by: Sequence[str] = (), below: str = "") -> None:
+        if self.has(label):
+            return
+        typed = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
+        draft = files.draft_path(self.path)
+        rows.selectExpr(*typed, *partition_by).write.parquet(f"{draft}/{below}", partitionBy=list(partition_by) or None)
+        files.publish(self.spark, draft, self._folder(label))
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        schema = StructType([*self.schema, *[StructField(name, StringType()) for name in (RUN, *self._subfolders)]])
+        if not folders:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def _folder(self, label: str) -> str:
         return f"{self.path}/{RUN}={label}"
 
     def _partitions(self) -> list[str]:
-        prefix = f"{RUN}="
-        return [name.removeprefix(prefix) for name in files.list_names(self.spark, self.path) if name.startswith(prefix)]
+        names = files.list_names(self.spark, self.path)
+        return [name.removeprefix(f"{RUN}=") for name in names if name.startswith(f"{RUN}=")]
+
+    def _since_compaction(self, until: str | None) -> list[str]:
+        """The partitions that make up the table after ``until``: the last compacted one and what follows."""
+        labels = [label for label in self._partitions() if until is None or label.removesuffix(_COMPACTED) <= until]
+        compacted = [index for index, label in enumerate(labels) if label.endswith(_COMPACTED)]
+        return labels[max(compacted, default=0) :]
 
 
 class DatedTable(Table):
@@ -106,123 +115,138 @@ class DatedTable(Table):
         last = max((Run.from_label(label).number for label in self.labels()), default=0)
         self.write(Run(last + 1, day).label, rows)
 
+    def dates(self) -> list[date]:
+        """The dates that have a result, even an empty one, in order."""
+        return sorted(self._newest())
+
     def read(self, until: str | None = None) -> DataFrame:
         """The results of all dates."""
-        return self.written(list(self._newest(until).values())).drop(*_BOOKKEEPING)
+        return self.written(list(self._newest(until).values())).drop(RUN)
 
     def on(self, day: date) -> DataFrame:
         """The result of one date; empty if there is none."""
         label = self._newest().get(day)
-        return self.written([label] if label else []).drop(*_BOOKKEEPING)
+        return self.written([label] if label else []).drop(RUN)
 
     def _newest(self, until: str | None = None) -> dict[date, str]:
         return {Run.from_label(label).day: label for label in self.labels(until=until)}
 
 
-class KeyedTable(Table):
-    """One row per key. Each run stores the rows that it inserts or updates, and the last one counts."""
+class LatestTable(Table):
+    """One row per key. Runs write whole rows without looking at the table, and a key's last row counts."""
 
     def __init__(self, spark: SparkSession, path: str, columns: str, key: Sequence[str]):
         super().__init__(spark, path, columns)
         self.key = list(key)
 
-    @property
-    def _file_schema(self) -> StructType:
-        return StructType([*self.schema, StructField(REPLACES, BooleanType())])
+    def read(self, until: str | None = None, near: Sequence[DataFrame] = ()) -> DataFrame:
+        """The table's rows; with ``near``, at least those that match these values of key columns."""
+        labels = self._since_compaction(until)
+        rows = narrowed(self.written(labels), *near)
+        return (latest_per_key(rows, self.key, [RUN]) if len(labels) > 1 else rows).drop(RUN)
 
-    def read(self, until: str | None = None) -> DataFrame:
-        """The table as it stands, or as it stood after the run ``until``.
+    def compact(self) -> None:
+        """Store the whole content as one partition, from which later reads start. Nothing is deleted."""
+        labels = self._since_compaction(None)
+        if len(labels) > 1:
+            self.write(labels[-1] + _COMPACTED, self.read(labels[-1]))
+
+
+class KeyedTable(Table):
+    """One row per key, of which later runs may change the ``updatable`` columns.
+
+    A run's inserts and updates lie in separate subfolders (see ``tillhouse.operators.upsert``). So the
+    keys and all other columns that never change come from a plain scan, and the next stage finds
+    what is new without comparing anything.
+    """
+
+    _subfolders = (CHANGE,)
+
+    def __init__(self, spark: SparkSession, path: str, columns: str, key: Sequence[str], updatable: Sequence[str]):
+        super().__init__(spark, path, columns)
+        self.key = list(key)
+        self.updatable = list(updatable)
+
+    def read(self, until: str | None = None, after: str | None = None, near: Sequence[DataFrame] = ()) -> DataFrame:
+        """The rows as they stand, or as they stood after the run ``until``.
 
-        Only the keys of updated rows are joined, so nothing is shuffled while those are few.
+        Args:
+            after: Take only the keys that later runs inserted.
+            near: Take at least the rows that match these values of columns that never change.
         """
-        labels = self._needed(until)
-        rows = self.written(labels)
-        if len(labels) > 1:
-            updates = self.written(labels[1:]).where(REPLACES).alias("later")
-            same_key = " AND ".join(f"stored.{name} = later.{name}" for name in self.key)
-            rows = rows.alias("stored").join(updates, F.expr(f"{same_key} AND stored.{RUN} < later.{RUN}"), "left_anti")
-        return rows.drop(*_BOOKKEEPING)
-
-    def as_inserted(self, until: str | None = None) -> DataFrame:
-        """One row per key from a plain scan. Right for the key and for columns that are never updated."""
-        return self.written(self._needed(until)).where(f"NOT {REPLACES}").drop(*_BOOKKEEPING)
-
-    def changes(self, after: str | None, until: str | None = None) -> DataFrame:
-        """The last row of each key that the runs later than ``after`` wrote, up to ``until``."""
-        return self.read(until) if after is None else self._last_written(self.labels(after, until))
-
-    def changes_on(self, day: date, until: str | None = None) -> DataFrame:
-        """The last row of each key that the runs dated ``day`` wrote."""
-        return self._last_written([label for label in self.labels(until=until) if Run.from_label(label).day == day])
-
-    def updates(self, after: str | None, until: str | None = None) -> DataFrame:
-        """Every row that replaced another in the runs later than ``after``; a key may come repeatedly."""
-        return self.written(self.labels(after, until)).where(REPLACES).drop(*_BOOKKEEPING)
-
-    def matching(self, values: DataFrame, until: str | None = None) -> DataFrame:
-        """The rows that have one of ``values``, whose columns must be ones that are never updated."""
-        labels = self._needed(until)
-        rows = lookup(self.written(labels), values, values.columns, "left_semi")
-        return self._last_of(rows) if len(labels) > 1 else rows.drop(*_BOOKKEEPING)
-
-    def changed_or_matching(self, values: DataFrame, after: str, until: str | None = None) -> DataFrame:
-        """The rows of ``changes`` and of ``matching`` together, each key once."""
-        earlier = lookup(self.written(self._needed(after)), values, values.columns, "left_semi")
-        return self._last_of(earlier.unionByName(self.written(self.labels(after, until))))
-
-    def covering(self, keys: DataFrame, until: str | None = None) -> DataFrame:
-        """Like ``matching``, but other rows are left in where leaving them out would not pay."""
-        labels = self._needed(until)
-        if fits_broadcast(self.written(labels)) or not fits_broadcast(keys):
+        labels = self._between(after, until)
+        rows = narrowed(self._of_kind(INSERT, labels).drop(RUN), *near)
+        return self._with_updates(rows, labels[1:])
+
+    def inserted(self, until: str | None = None, after: str | None = None) -> DataFrame:
+        """The rows as they were inserted, which is still right for all but the ``updatable`` columns."""
+        return self._of_kind(INSERT, self._between(after, until)).drop(RUN)
+
+    def updates(self, until: str | None = None, after: str | None = None) -> DataFrame:
+        """The updates that ``inserted`` does not show, with their ``run``. A key may come repeatedly."""
+        return self._of_kind(UPDATE, self._between(after, until))
+
+    def last_updates(self, until: str | None = None, after: str | None = None) -> DataFrame:
+        """The key and the newest ``updatable`` values of each row that has ``updates``."""
+        labels = self._between(after, until)
+        updates = self._of_kind(UPDATE, labels)
+        return self._folded(updates) if len(labels) > 1 else updates.select(*self.key, *self.updatable)
+
+    def with_updates(self, rows: DataFrame, until: str | None = None, after: str | None = None) -> DataFrame:
+        """Bring some of the table's rows, as they were after one run, up to a later one."""
+        return self._with_updates(rows, self._between(after, until))
+
+    def changes(self, until: str | None = None, after: str | None = None) -> DataFrame:
+        """One row for each key that the runs wrote: whole if they inserted it, else its newest update."""
+        if after is None:
             return self.read(until)
-        return self.matching(keys, until)
-
-    def put(self, label: str, rows: DataFrame) -> None:
-        """Store whole rows, new or known, without looking at the table."""
-        self.write(label, rows.withColumn(REPLACES, F.lit(True)))
+        labels = self.labels(after, until)
+        fixed = [name for name in self.schema.names if name not in (*self.key, *self.updatable)]
+        rows = self.written(labels)
+        return self._folded(rows, fixed) if len(labels) > 1 else rows.drop(RUN, CHANGE)
 
-    def upsert(self, label: str, source: DataFrame, updatable: Sequence[str], keep_unchanged: bool = False) -> None:
-        """Insert the new keys of ``source``, and set the ``updatable`` columns of the known ones."""
+    def insert(self, label: str, rows: DataFrame) -> None:
+        """Store a run whose keys are all new."""
+        self._write(label, rows, below=f"{CHANGE}={INSERT}")
 
-        def merge(rows: DataFrame) -> None:
-            keys = rows.select(*self.key)
-            stored = narrowed(self.as_inserted(label), keys) if keep_unchanged else self.covering(keys, label)
-            self.write(label, upsert_changes(rows, stored, self.key, updatable, keep_unchanged))
+    def upsert(self, label: str, source: DataFrame, origin: DataFrame | None = None) -> None:
+        """Insert the new keys of ``source`` and update the known ones. Of the table, only the key is read.
 
+        Args:
+            origin: Rows that have all keys of ``source`` and are cheaper to read.
+        """
         if self.has(label):
             return
-        source = source.to(self.schema)
-        labels = self._needed(label)
-        if not labels:
-            self.write(label, source.withColumn(REPLACES, F.lit(False)))
-        elif fits_broadcast(self.written(labels)):
-            merge(source)
-        else:
-            with measured(source) as rows:
-                merge(rows)
+        if self.label_before(label) is None:
+            self.insert(label, source)
+            return
+        keys = (source if origin is None else origin).select(*self.key)
+        known = narrowed(self.inserted(label).select(*self.key), keys)
+        self.write(label, upsert_changes(source, known, self.key, self.updatable, keep_unchanged=True))
 
     def compact(self) -> None:
         """Store the whole content as one partition, from which later reads start.
 
-        Nothing is deleted: consumers that lag behind still find every run's changes.
+        Nothing is deleted: stages that lag behind still find every run's changes.
         """
-        labels = self._needed(None)
+        labels = self._since_compaction(None)
         if len(labels) > 1:
-            self.write(labels[-1] + _COMPACTED, self.read(labels[-1]).withColumn(REPLACES, F.lit(False)))
+            self.insert(labels[-1] + _COMPACTED, self.read(labels[-1]))
 
-    def partitions_read(self) -> int:
-        """How many partitions a full read has to open; ``compact`` brings it back to one."""
-        return len(self._needed(None))
+    def _between(self, after: str | None, until: str | None) -> list[str]:
+        return self._since_compaction(until) if after is None else self.labels(after, until)
 
-    def _needed(self, until: str | None) -> list[str]:
-        """The partitions that make up the table after ``until``: the last compacted one and what follows."""
-        labels = [label for label in self._partitions() if until is None or label.removesuffix(_COMPACTED) <= until]
-        compacted = [index for index, label in enumerate(labels) if label.endswith(_COMPACTED)]
-        return labels[max(compacted, default=0) :]
+    def _of_kind(self, change: str, labels: Sequence[str]) -> DataFrame:
+        folders = [f"{self._folder(label)}/{CHANGE}={change}" for label in labels]
+        return self._scan([folder for folder in folders if files.exists(self.spark, folder)]).drop(CHANGE)
 
-    def _last_written(self, labels: Sequence[str]) -> DataFrame:
-        rows = self.written(labels)
-        return self._last_of(rows) if len(labels) > 1 else rows.drop(*_BOOKKEEPING)
-
-    def _last_of(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.key, [RUN]).drop(*_BOOKKEEPING)
+    def _with_updates(self, rows: DataFrame, labels: Sequence[str]) -> DataFrame:
+        if not labels:
+            return rows
+        return apply_updates(rows, self._folded(self._of_kind(UPDATE, labels)), self.key, self.updatable)
+
+    def _folded(self, changes: DataFrame, fixed: Sequence[str] = ()) -> DataFrame:
+        """One row per key, with the last run's ``updatable`` values and whichever row's ``fixed`` ones."""
+        values = [f"max_by({name}, {RUN}) AS {name}" for name in self.updatable]
+        values += [f"max({name}) AS {name}" for name in fixed]
+        return changes.groupBy(*self.key).agg(*map(F.expr, values))

@@ -1,11 +1,17 @@
 """The catalogue: every stored table, its place below the warehouse folder and its columns."""
 
+from collections.abc import Sequence
+from typing import TypeVar
+
 from pyspark.sql import SparkSession
 
-from tillhouse.feeds import CUSTOMERS, FEEDS, ORDERS, Feed
+from tillhouse.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, USER_ACTIVITY, Feed
+from tillhouse.operators.history import ENDING_COLUMNS
 from tillhouse.sources.runs import Alert, JobLog
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.tables import DatedTable, KeyedTable, Table
+from tillhouse.sources.tables import DatedTable, KeyedTable, LatestTable, Table
+
+T = TypeVar("T", bound=Table)
 
 _VALIDITY = "effective_start_date date, effective_end_date date, is_current boolean, load_timestamp timestamp_ntz"
 _CUSTOMER = "customer_sk bigint, customer_id string, name string, city string, signup_date date"
@@ -34,10 +40,8 @@ _KPIS = {
 }
 
 
-def _columns_of(*feeds: Feed) -> str:
-    """The fields and load stamp of some feeds as DDL, each column once."""
-    types = {field.name: field.dataType.simpleString() for feed in feeds for field in feed.schema}
-    return ", ".join(f"{name} {data_type}" for name, data_type in types.items())
+def _columns_of(feed: Feed) -> str:
+    return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in feed.schema)
 
 
 class Warehouse:
@@ -50,6 +54,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, alert: Alert | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.tables: list[Table] = []
         self._alert = alert
         self._declare_raw()
         self._declare_validated()
@@ -71,140 +76,178 @@ class Warehouse:
         """Where a stream keeps its position. It belongs with the tables: restore both or neither."""
         return f"{self.root}/checkpoints/{stream}"
 
-    def _table(self, path: str, columns: str, *partition_by: str) -> Table:
-        return Table(self.spark, f"{self.root}/{path}", columns, partition_by)
+    def compact(self) -> None:
+        """Fold the updates of every table that has them into its rows, so that reads have less to join.
+
+        Other jobs may go on meanwhile. The snapshots need none of it, as they are read by date.
+        """
+        for table in self.tables:
+            if isinstance(table, KeyedTable | LatestTable) and table is not self.fact_customer_summary:
+                table.compact()
 
-    def _keyed_table(self, path: str, columns: str, *key: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/{path}", columns, key)
+    def _add(self, kind: type[T], path: str, columns: str, **keys: Sequence[str]) -> T:
+        table = kind(self.spark, f"{self.root}/{path}", columns, **keys)
+        self.tables.append(table)
+        return table
 
-    def _dated_table(self, path: str, columns: str) -> DatedTable:
-        return DatedTable(self.spark, f"{self.root}/{path}", columns)
+    def _add_history(self, path: str, columns: str, surrogate: str) -> KeyedTable:
+        return self._add(KeyedTable, path, f"{columns}, {_VALIDITY}", key=[surrogate], updatable=ENDING_COLUMNS)
 
     def _declare_raw(self) -> None:
         lineage = "file_path string, line_no bigint, delivered_fields array<string>"
-        self.raw = {feed: self._table(f"raw/{feed.name}", f"{_columns_of(feed)}, {lineage}") for feed in FEEDS}
-        self.load_errors = self._table(
-            "raw/load_errors", "entity string, file_path string, line_no bigint, line_text string, cause string"
+        delivery = "file_path string, arrived_at timestamp_ntz, status string, lines bigint"
+        self.raw = {feed: self._add(Table, f"raw/{feed.name}", f"{_columns_of(feed)}, {lineage}") for feed in FEEDS}
+        self.deliveries = {feed: self._add(Table, f"raw/{feed.name}_deliveries", delivery) for feed in FEEDS}
+        self.load_errors = self._add(
+            Table, "raw/load_errors", "entity string, file_path string, line_no bigint, line_text string, cause string"
         )
-        self.deliveries = {
-            feed: self._table(
-                f"raw/{feed.name}_deliveries", "file_path string, arrived_at timestamp_ntz, status string, lines bigint"
-            )
-            for feed in FEEDS
-        }
-        self.cycle_batches = self._table("raw/cycle_batches", f"{_columns_of(*FEEDS)}, source_table string", "source_table")
 
     def _declare_validated(self) -> None:
         self.valid = {
-            feed: self._keyed_table(
-                f"validated/valid_{feed.name}", f"{_columns_of(feed)}, inserted_on date, merged_on date", feed.key
+            feed: self._add(
+                KeyedTable,
+                f"validated/valid_{feed.name}",
+                f"{_columns_of(feed)}, inserted_on date, merged_on date",
+                key=[feed.key],
+                updatable=[*feed.updatable, "merged_on"],
             )
             for feed in FEEDS
         }
         self.held = {
-            feed: self._table(f"validated/held_{feed.name}", _columns_of(feed)) for feed in FEEDS if feed.parents
+            feed: self._add(Table, f"validated/held_{feed.name}", _columns_of(feed)) for feed in FEEDS if feed.parents
         }
 
     def _declare_governance(self) -> None:
-        self.exception_log = self._table(
+        self.exception_log = self._add(
+            Table,
             "governance/dq_exception_log",
             "error_id string, source_table string, business_key string, error_type string, error_message string, "
             "rejected_record string, recorded_at timestamp_ntz",
         )
-        self.anomaly_hits = self._dated_table(
+        self.anomaly_hits = self._add(
+            DatedTable,
             "governance/anomaly_rule_hits",
             "as_of date, rule_name string, business_key string, anomaly_desc string, detected_at timestamp_ntz",
         )
 
     def _declare_star(self) -> None:
-        self.dim_date = self._table(
+        self.dim_date = self._add(
+            Table,
             "curated/dim_date",
             "date_id date, day int, month int, year int, quarter int, week int, day_name string, month_name string, "
             "is_weekend boolean",
         )
-        self.dim_customer = self._keyed_table("curated/dim_customer", f"{_CUSTOMER}, {_VALIDITY}", "customer_sk")
-        self.dim_product = self._keyed_table("curated/dim_product", f"{_PRODUCT}, {_VALIDITY}", "product_sk")
-        self.fact_sales = self._keyed_table(
+        self.dim_customer = self._add_history("curated/dim_customer", _CUSTOMER, "customer_sk")
+        self.dim_product = self._add_history("curated/dim_product", _PRODUCT, "product_sk")
+        # Beside the keys of the booked versions, a sale carries the business keys, which span all versions.
+        self.fact_sales = self._add(
+            KeyedTable,
             "curated/fact_sales",
-            "order_item_id string, order_id string, customer_sk bigint, product_sk bigint, date_id date, "
-            "order_date date, quantity bigint, total_amount decimal(38,2), load_timestamp timestamp_ntz",
-            "order_item_id",
-        )
-        self.fact_customer_activity = self._keyed_table(
+            "order_item_id string, order_id string, customer_sk bigint, product_sk bigint, customer_id string, "
+            "product_id string, date_id date, order_date date, quantity bigint, unit_price decimal(10,2), "
+            "total_amount decimal(38,2), previous_amount decimal(38,2), load_timestamp timestamp_ntz",
+            key=["order_item_id"],
+            updatable=["quantity", "unit_price", "total_amount", "previous_amount"],
+        )
+        self.fact_customer_activity = self._add(
+            KeyedTable,
             "curated/fact_customer_activity",
             "activity_id string, customer_sk bigint, activity_type string, activity_time timestamp_ntz, "
             "load_timestamp timestamp_ntz",
-            "activity_id",
+            key=["activity_id"],
+            updatable=USER_ACTIVITY.updatable,
         )
-        self.fact_customer_summary = self._keyed_table(
+        self.fact_customer_summary = self._add(
+            KeyedTable,
             "curated/fact_customer_summary",
-            "customer_sk bigint, snapshot_date date, total_orders bigint, total_spent decimal(38,2), "
-            "last_order_date date, last_activity timestamp_ntz, avg_order_value decimal(38,2), churn_flag string, "
-            "load_timestamp timestamp_ntz",
-            "customer_sk",
-            "snapshot_date",
+            "customer_sk bigint, customer_id string, snapshot_date date, total_orders bigint, "
+            "total_spent decimal(38,2), last_order_date date, avg_order_value decimal(38,2), churn_flag string, "
+            "last_activity timestamp_ntz, load_timestamp timestamp_ntz",
+            key=["customer_sk", "snapshot_date"],
+            updatable=[
+                "total_orders",
+                "total_spent",
+                "last_order_date",
+                "avg_order_value",
+                "churn_flag",
+                "last_activity",
+            ],
         )
 
     def _declare_profiles(self) -> None:
-        self.profile_customers = self._keyed_table("profiles/dim_customer", f"{_CUSTOMER}, {_VALIDITY}", "customer_sk")
-        self.profile_products = self._keyed_table(
-            "profiles/dim_product", f"{_PRODUCT}, load_timestamp timestamp_ntz, inserted_on date", "product_id"
-        )
-        self.fact_orders = self._table(
+        self.profile_customers = self._add_history("profiles/profile_customers", _CUSTOMER, "customer_sk")
+        self.profile_products = self._add(
+            KeyedTable,
+            "profiles/profile_products",
+            f"{_PRODUCT}, load_timestamp timestamp_ntz, inserted_on date",
+            key=["product_id"],
+            updatable=PRODUCTS.updatable,
+        )
+        self.fact_orders = self._add(
+            Table,
             "profiles/fact_orders",
             "order_id string, customer_sk bigint, order_date date, total_amount decimal(10,2), order_day date, "
             "appended_on date",
         )
-        self.fact_order_items = self._table(
+        self.fact_order_items = self._add(
+            Table,
             "profiles/fact_order_items",
-            "order_item_id string, order_id string, product_sk bigint, quantity bigint, item_total decimal(38,2), "
-            "appended_on date",
+            "order_item_id string, order_id string, product_sk bigint, product_id string, quantity bigint, "
+            "item_total decimal(38,2), appended_on date",
         )
-        self.fact_user_activity = self._table(
+        self.fact_user_activity = self._add(
+            Table,
             "profiles/fact_user_activity",
             "activity_id string, customer_sk bigint, activity_type string, activity_time timestamp_ntz, "
             "activity_date date, appended_on date",
         )
-        self.customer_360 = self._dated_table("profiles/customer_360", _PROFILE)
+        self.customer_360 = self._add(DatedTable, "profiles/customer_360", _PROFILE)
 
     def _declare_mart(self) -> None:
-        self.kpis = {name: self._dated_table(f"mart/{name}", f"run_date date, {kpi}") for name, kpi in _KPIS.items()}
-        self.rebuilt_customer_360 = self._dated_table("mart/customer_360", _PROFILE)
-        self.sales_mart = self._dated_table(
-            "mart/sales",
+        self.kpis = {name: self._add(DatedTable, f"mart/{name}", f"run_date date, {kpi}") for name, kpi in _KPIS.items()}
+        self.rebuilt_customer_360 = self._add(DatedTable, "mart/rebuilt_customer_360", _PROFILE)
+        self.sales_mart = self._add(
+            DatedTable,
+            "mart/sales_mart",
             "period string, category string, revenue decimal(38,2), units bigint, total_orders bigint, buyers bigint",
         )
-        self.category_months = self._dated_table(
+        self.category_months = self._add(
+            DatedTable,
             "mart/category_months",
             "category string, month_start date, revenue decimal(38,2), order_sketch binary, buyer_sketch binary",
         )
 
     def _declare_live(self) -> None:
-        self.feed_slots = self._keyed_table(
+        self.feed_slots = self._add(
+            LatestTable,
             "live/feed_slots",
             "slot_start timestamp_ntz, customer_rows bigint, product_rows bigint, order_rows bigint, "
             "order_item_rows bigint, activity_rows bigint",
-            "slot_start",
+            key=["slot_start"],
         )
-        self.live_customers = self._keyed_table(
-            "live/valid_customers", f"{_columns_of(CUSTOMERS)}, good_rows bigint", "customer_id"
+        self.live_customers = self._add(
+            LatestTable, "live/live_customers", f"{_columns_of(CUSTOMERS)}, good_rows bigint", key=["customer_id"]
         )
-        self.activity_spans = self._keyed_table(
+        self.activity_spans = self._add(
+            LatestTable,
             "live/activity_spans",
             "customer_id string, first_activity timestamp_ntz, last_activity timestamp_ntz, active_days bigint",
-            "customer_id",
+            key=["customer_id"],
         )
-        self.live_orders = self._keyed_table("live/valid_orders", _columns_of(ORDERS), "order_id")
-        self.daily_sales = self._table(
-            "live/daily_sales", "order_date date, total_orders bigint, daily_total decimal(38,2), is_spike boolean"
+        self.live_orders = self._add(
+            LatestTable,
+            "live/live_orders",
+            f"{_columns_of(ORDERS)}, previous_date date, previous_amount decimal(10,2)",
+            key=["order_id"],
         )
-        self.order_arrivals = self._keyed_table(
-            "live/order_arrivals", "order_id string, order_loaded_at timestamp_ntz", "order_id"
+        self.daily_sales = self._add(
+            Table, "live/daily_sales", "order_date date, total_orders bigint, daily_total decimal(38,2), is_spike boolean"
         )
-        self.item_matches = self._keyed_table(
+        self.order_arrivals = self._add(Table, "live/order_arrivals", "order_id string, order_loaded_at timestamp_ntz")
+        self.item_matches = self._add(
+            LatestTable,
             "live/item_matches",
             "order_item_id string, order_id string, item_loaded_at timestamp_ntz, order_loaded_at timestamp_ntz, "
             "status string",
-            "order_item_id",
-            "order_id",
+            key=["order_item_id", "order_id"],
         )
