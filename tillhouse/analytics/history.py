@@ -17,16 +17,11 @@ def repricing_effect(sales: DataFrame, dim_product: DataFrame) -> DataFrame:
 
     A sale dated before the product's first version takes the price of that version.
     """
-
-    def per_day(rows: DataFrame, key: str) -> DataFrame:
-        return rows.groupBy(key, "order_date").agg(
-            F.sum("sale_count").alias("sale_count"),
-            F.sum("quantity").alias("quantity"),
-            total("total_amount").alias("total_amount"),
-        )
-
-    booked = per_day(sales.withColumn("sale_count", F.lit(1)), "product_sk")
-    days = per_day(booked.join(dim_product.select("product_sk", "product_id"), "product_sk"), "product_id")
+    days = sales.groupBy("product_id", "order_date").agg(
+        F.count("*").alias("sale_count"),
+        F.sum("quantity").alias("quantity"),
+        total("total_amount").alias("total_amount"),
+    )
     is_first = F.row_number().over(Window.partitionBy("product_id").orderBy("product_sk")) == 1
     prices = dim_product.select(
         "product_id",
@@ -102,7 +97,7 @@ def lifetime_summary(dim_customer: DataFrame, sales: DataFrame, activity: DataFr
     )
 
 
-def segment_migration(snapshots: DataFrame, dim_customer: DataFrame) -> DataFrame:
+def segment_migration(snapshots: DataFrame) -> DataFrame:
     """How many customers went from each segment to each other, and into and out of churn, between snapshots.
 
     Every snapshot lists all customers known by then, so a customer's previous row is in the previous
@@ -111,8 +106,7 @@ def segment_migration(snapshots: DataFrame, dim_customer: DataFrame) -> DataFram
     own_rows = Window.partitionBy("customer_id").orderBy("snapshot_date", "customer_sk")
     day = F.col("snapshot_date")
     moves = (
-        snapshots.join(dim_customer.select("customer_sk", "customer_id"), "customer_sk")
-        .withColumn("next_date", F.lead(day).over(own_rows))
+        snapshots.withColumn("next_date", F.lead(day).over(own_rows))
         .where(~day.eqNullSafe(F.col("next_date")))
         .withColumn("to_segment", customer_segment())
         .withColumn("from_segment", F.lag("to_segment", default="New").over(own_rows))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics import kpis
 from tillhouse.concurrency import side_by_side
 from tillhouse.curated.dimensions import current_versions
+from tillhouse.curated.snapshots import snapshot_after
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.stack import stack
 from tillhouse.sources.runs import Run
@@ -22,15 +23,16 @@ def star_kpis(warehouse: Warehouse, run: Run) -> dict[str, DataFrame]:
     A sale counts under the category of the product version that it is booked to, even an ended one.
     """
     sales = warehouse.fact_sales.read(run.label).select("order_id", "product_sk", "order_date", "total_amount")
-    categories = warehouse.dim_product.as_inserted(run.label).select("product_sk", "category")
-    snapshot = warehouse.fact_customer_summary.changes_on(run.day, run.label)
-    activity = warehouse.fact_customer_activity.as_inserted(run.label)
+    categories = warehouse.dim_product.inserted(run.label).select("product_sk", "category")
+    by_category = lookup(sales, categories, "product_sk", origin=warehouse.fact_sales.inserted(run.label))
+    snapshot = snapshot_after(warehouse, run)
+    activity = warehouse.fact_customer_activity.inserted(run.label)
     customers = current_versions(warehouse.dim_customer, run)
     return {
         "monthly_revenue_growth": kpis.monthly_revenue_growth(sales),
         "churn_rate": kpis.churn_rate(snapshot),
         "customer_segments": kpis.customer_segments(snapshot),
-        "category_revenue": kpis.category_revenue(lookup(sales, categories, "product_sk")),
+        "category_revenue": kpis.category_revenue(by_category),
         "engagement_rate": kpis.engagement_rate(activity, customers, run.day, "customer_sk"),
     }
 

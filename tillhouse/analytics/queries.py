@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics import activity, baskets, customers, history, kpis, mart, sales, sketches
 from tillhouse.curated.customers import customer_snapshot
-from tillhouse.curated.star import load_star_run
+from tillhouse.curated.star import load_star
 from tillhouse.feeds import ORDER_ITEMS
 from tillhouse.periods import AS_OF
 from tillhouse.plans.backfill import backfilled, backfilled_star
@@ -51,7 +51,7 @@ def kpi_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the five KPIs from the star after every dated run, and return each run's headline figures."""
 
     def refresh(warehouse: Warehouse, run: Run) -> None:
-        load_star_run(warehouse, run)
+        load_star(warehouse, run)
         mart.publish_kpis(warehouse, run)
 
     return mart.headline_measures(backfilled(spark, data_dir, after_quality=refresh))
@@ -108,14 +108,14 @@ def customer_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's totals across all versions, and the part that sits on ended ones."""
     star = backfilled_star(spark, data_dir)
     return history.lifetime_summary(
-        star.dim_customer.read(), star.fact_sales.read(), star.fact_customer_activity.as_inserted()
+        star.dim_customer.read(), star.fact_sales.read(), star.fact_customer_activity.inserted()
     )
 
 
 def customer_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers move between value segments, and into and out of churn, from snapshot to snapshot."""
     star = backfilled_star(spark, data_dir)
-    return history.segment_migration(star.fact_customer_summary.read(), star.dim_customer.as_inserted())
+    return history.segment_migration(star.fact_customer_summary.read())
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import LOADED_AT
+from tillhouse.operators.bloom import narrowed
 from tillhouse.operators.history import History, version_changes
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keys import with_surrogate_keys
-from tillhouse.operators.upsert import REPLACES, upsert_changes
+from tillhouse.operators.upsert import marked_changes
 from tillhouse.sources.runs import Run
 from tillhouse.sources.tables import KeyedTable
 
@@ -24,32 +25,32 @@ def load_history(dimension: KeyedTable, validated: KeyedTable, history: History,
     if history.deferred:
         # The keys whose version the last run ended are due again, changed or not.
         since = dimension.label_before(since)
-    source = validated.changes(since, run.label)
-    current = dimension.covering(source.select(history.key), run.label).where("is_current")
-    dimension.write(run.label, version_changes(source, current, dimension.as_inserted(run.label), history, run.day))
+    source = validated.changes(run.label, after=since)
+    current = narrowed(current_versions(dimension, run), source.select(history.key))
+    earlier_loads = len(dimension.labels(until=run.label))
+    dimension.write(run.label, version_changes(source, current, history, run.day, earlier_loads))
 
 
 def overwrite_products(dimension: KeyedTable, validated: KeyedTable, run: Run) -> None:
-    """Keep a product dimension without history: a known product keeps only its key and first date."""
-    source = validated.changes(dimension.label_before(run.label), run.label).withColumns(
-        {"product_sk": F.lit(None).cast("bigint"), "load_timestamp": F.col(LOADED_AT), "inserted_on": F.lit(run.day)}
-    )
-    changes = upsert_changes(
-        source.select(*dimension.schema.names),
-        dimension.covering(source.select("product_id"), run.label),
-        dimension.key,
-        ["product_name", "category", "price", "load_timestamp"],
-    )
-    new = with_surrogate_keys(
-        changes.where(~F.col(REPLACES)), "product_id", "product_sk", dimension.as_inserted(run.label)
+    """Keep a product dimension without history: a known product keeps its key and follows the validated row."""
+    since = dimension.label_before(run.label)
+    new = validated.read(run.label, after=since).withColumns(
+        {"load_timestamp": F.col(LOADED_AT), "inserted_on": F.lit(run.day)}
     )
-    dimension.write(run.label, changes.where(REPLACES).unionByName(new))
+    keyed = with_surrogate_keys(new, "product_id", "product_sk", len(dimension.labels(until=run.label)))
+    if since is None:
+        dimension.insert(run.label, keyed)
+    else:
+        dimension.write(run.label, marked_changes(keyed, validated.last_updates(run.label, after=since)))
+
 
+def current_versions(dimension: KeyedTable, run: Run, opened_after: str | None = None) -> DataFrame:
+    """The versions that are current after ``run``; with ``opened_after``, those that later runs opened.
 
-def current_versions(dimension: KeyedTable, run: Run, keys: DataFrame | None = None) -> DataFrame:
-    """The versions that are current after ``run``; at least those of the business ``keys``, if given."""
-    versions = dimension.read(run.label) if keys is None else dimension.covering(keys, run.label)
-    return versions.where("is_current")
+    The only update that a version ever gets is the one that ends it.
+    """
+    opened, ended = dimension.inserted(run.label, opened_after), dimension.updates(run.label, opened_after)
+    return opened.join(ended, dimension.key, "left_anti")
 
 
 def with_booked_version(
@@ -57,5 +58,5 @@ def with_booked_version(
 ) -> DataFrame:
     """Name the version that each fact is booked to: its business key and ``<entity>_version_start``."""
     start = F.col("effective_start_date").alias(f"{history.key.removesuffix('_id')}_version_start")
-    versions = dimension.as_inserted().select(history.surrogate, history.key, start)
-    return lookup(facts, versions, history.surrogate, origin=origin)
+    versions = dimension.inserted().select(history.surrogate, history.key, start)
+    return lookup(facts.drop(history.key), versions, history.surrogate, origin=origin)

@@ -4,22 +4,20 @@ Unlike the star, it records facts as they were first seen: a later correction or
 reach them. Customers take one action per run, and products keep no history.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import side_by_side
 from tillhouse.curated.customers import customer_profiles, profile_of
 from tillhouse.curated.dimensions import DEFERRED_CUSTOMER_HISTORY, current_versions, load_history, overwrite_products
+from tillhouse.curated.steps import Step, load_stages
 from tillhouse.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, PRODUCTS, USER_ACTIVITY, Feed
 from tillhouse.functions.money import line_amount, total
-from tillhouse.operators.joins import lookup, narrowed
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.keys import with_surrogate_keys
 from tillhouse.operators.stack import stack
-from tillhouse.quality.stage import validated_through
 from tillhouse.sources.runs import Run
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
@@ -27,31 +25,32 @@ from tillhouse.sources.warehouse import Warehouse
 PROFILES_JOB = "profiles"
 
 
-def load_profiles(warehouse: Warehouse, run_date: date) -> Run:
-    """Append what the facts lack from the validated tables, and write the profiles of ``run_date``."""
-    run = validated_through(warehouse, run_date)
-    load_profiles_run(warehouse, run)
-    return run
+def load_profiles(
+    warehouse: Warehouse,
+    run: Run | date,
+    feeds: Collection[Feed] = FEEDS,
+    before_stage: Callable[[], None] = lambda: None,
+) -> Run:
+    """Merge both dimensions, append what the facts lack and write the profiles. Repeating it changes nothing.
 
-
-def load_profiles_run(warehouse: Warehouse, run: Run, feeds: Collection[Feed] = FEEDS) -> None:
-    """Load, as ``run``, the tables that can be made from ``feeds``. Repeating it changes nothing."""
+    Args:
+        run: The run date, to load all that is validated; or a quality run, to load up to that one.
+        feeds: Load only the tables that are made from these. Keep it the same for a warehouse.
+        before_stage: May raise to stop between stages.
+    """
     stages = (
         (
-            (warehouse.profile_customers, {CUSTOMERS}, _load_customers),
-            (warehouse.profile_products, {PRODUCTS}, _load_products),
+            Step(warehouse.profile_customers, [CUSTOMERS], _load_customers),
+            Step(warehouse.profile_products, [PRODUCTS], _load_products),
         ),
         (
-            (warehouse.fact_orders, {CUSTOMERS, ORDERS}, _append_orders),
-            (warehouse.fact_order_items, {PRODUCTS, ORDER_ITEMS}, _append_items),
-            (warehouse.fact_user_activity, {CUSTOMERS, USER_ACTIVITY}, _append_activity),
+            Step(warehouse.fact_orders, [CUSTOMERS, ORDERS], _append_orders),
+            Step(warehouse.fact_order_items, [PRODUCTS, ORDER_ITEMS], _append_items),
+            Step(warehouse.fact_user_activity, [CUSTOMERS, USER_ACTIVITY], _append_activity),
         ),
-        ((warehouse.customer_360, {CUSTOMERS, ORDERS, USER_ACTIVITY}, _write_profiles),),
+        (Step(warehouse.customer_360, [CUSTOMERS, ORDERS, USER_ACTIVITY], _write_profiles),),
     )
-    with warehouse.job_log(PROFILES_JOB).attempt(run):
-        for stage in stages:
-            due = [load for table, needs, load in stage if needs <= set(feeds) and not table.has(run.label)]
-            side_by_side(warehouse.spark, [partial(load, warehouse, run) for load in due])
+    return load_stages(warehouse, PROFILES_JOB, run, stages, feeds, before_stage)
 
 
 def rebuild_profiles(
@@ -71,46 +70,45 @@ def _load_products(warehouse: Warehouse, run: Run) -> None:
 
 
 def _append_orders(warehouse: Warehouse, run: Run) -> None:
-    orders = _candidates(warehouse, ORDERS, warehouse.fact_orders, run)
-    booked = _with_current_customer(warehouse, orders, run).withColumn("order_day", F.col("order_date"))
-    _append_absent(warehouse.fact_orders, booked, orders.select(ORDERS.key), run)
+    fact = warehouse.fact_orders
+    orders = _bookable(warehouse, ORDERS, fact, run)
+    fact.write(run.label, orders.withColumn("order_day", F.col("order_date")))
 
 
-def _append_items(warehouse: Warehouse, run: Run) -> None:
-    items = _candidates(warehouse, ORDER_ITEMS, warehouse.fact_order_items, run)
-    products = warehouse.profile_products.covering(items.select("product_id"), run.label)
-    priced = lookup(items, products.select("product_id", "product_sk", "price"), "product_id")
-    priced = priced.withColumn("item_total", line_amount("quantity", "price"))
-    _append_absent(warehouse.fact_order_items, priced, items.select(ORDER_ITEMS.key), run)
+def _append_activity(warehouse: Warehouse, run: Run) -> None:
+    fact = warehouse.fact_user_activity
+    activity = _bookable(warehouse, USER_ACTIVITY, fact, run)
+    fact.write(run.label, activity.withColumn("activity_date", F.col("activity_time").cast("date")))
 
 
-def _append_activity(warehouse: Warehouse, run: Run) -> None:
-    activity = _candidates(warehouse, USER_ACTIVITY, warehouse.fact_user_activity, run)
-    booked = _with_current_customer(warehouse, activity, run)
-    booked = booked.withColumn("activity_date", F.col("activity_time").cast("date"))
-    _append_absent(warehouse.fact_user_activity, booked, activity.select(USER_ACTIVITY.key), run)
+def _append_items(warehouse: Warehouse, run: Run) -> None:
+    fact = warehouse.fact_order_items
+    items = warehouse.valid[ORDER_ITEMS].read(run.label, after=fact.label_before(run.label))
+    products = warehouse.profile_products.read(run.label, near=[items.select("product_id")])
+    priced = lookup(items, products.select("product_id", "product_sk", "price"), "product_id")
+    amounts = {"item_total": line_amount("quantity", "price"), "appended_on": F.lit(run.day)}
+    fact.write(run.label, priced.withColumns(amounts))
 
 
-def _candidates(warehouse: Warehouse, feed: Feed, fact: Table, run: Run) -> DataFrame:
-    """The validated rows that ``fact`` can still lack.
+def _bookable(warehouse: Warehouse, feed: Feed, fact: Table, run: Run) -> DataFrame:
+    """The validated rows that ``fact`` lacks and whose customer has a current version, with its key.
 
-    A row waits while its customer is between two versions, which never lasts beyond the next run.
+    A row waits only while its customer is between two versions, which lasts one run. So beside the
+    new rows the fact lacks just those of the last run whose customer's version has opened since.
     """
+    validated = warehouse.valid[feed]
     since = fact.label_before(run.label)
-    if CUSTOMERS in feed.parents:
-        since = fact.label_before(since)
-    return warehouse.valid[feed].changes(since, run.label).select(*feed.fields)
-
-
-def _with_current_customer(warehouse: Warehouse, rows: DataFrame, run: Run) -> DataFrame:
-    customers = current_versions(warehouse.profile_customers, run, rows.select("customer_id"))
-    return lookup(rows, customers.select("customer_id", "customer_sk"), "customer_id")
 
+    def booked(rows: DataFrame, opened_after: str | None) -> DataFrame:
+        versions = current_versions(warehouse.profile_customers, run, opened_after)
+        return lookup(rows.select(*feed.fields), versions.select("customer_id", "customer_sk"), "customer_id")
 
-def _append_absent(fact: Table, rows: DataFrame, keys: DataFrame, run: Run) -> None:
-    """Append the ``rows`` whose key is not in ``fact``. ``keys`` include theirs and are cheap to read."""
-    present = narrowed(fact.read(run.label).select(*keys.columns), keys)
-    fact.write(run.label, rows.join(present, keys.columns, "left_anti").withColumn("appended_on", F.lit(run.day)))
+    rows = booked(validated.read(run.label, after=since), opened_after=None)
+    # A first run ends no version, so nothing can have waited in it.
+    if before_last := fact.label_before(since):
+        waited = booked(validated.inserted(since, after=before_last), opened_after=since)
+        rows = rows.unionByName(validated.with_updates(waited, run.label, after=before_last))
+    return rows.withColumn("appended_on", F.lit(run.day))
 
 
 def _write_profiles(warehouse: Warehouse, run: Run) -> None:
@@ -123,12 +121,9 @@ def _write_profiles(warehouse: Warehouse, run: Run) -> None:
 
     movements = [
         table.written([since] if since else []),
-        appended(warehouse.fact_user_activity).select("customer_sk", F.lit(1).alias("total_activities")),
-        appended(warehouse.fact_orders).select(
-            "customer_sk",
-            F.lit(1).alias("total_orders"),
-            F.col("total_amount").alias("total_spend"),
-            F.col("order_date").alias("last_order_date"),
+        appended(warehouse.fact_user_activity).selectExpr("customer_sk", "1 AS total_activities"),
+        appended(warehouse.fact_orders).selectExpr(
+            "customer_sk", "1 AS total_orders", "total_amount AS total_spend", "order_date AS last_order_date"
         ),
     ]
     totals = (

@@ -46,8 +46,8 @@ def fact_sales_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_activity_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity fact after the dated runs: the customer key stays as first booked, the type follows changes."""
     warehouse = backfilled_star(spark, data_dir, [USER_ACTIVITY])
-    activity = with_booked_version(warehouse.fact_customer_activity.read(), warehouse.dim_customer, CUSTOMER_HISTORY)
-    return activity.select(
+    fact = warehouse.fact_customer_activity
+    return with_booked_version(fact.read(), warehouse.dim_customer, CUSTOMER_HISTORY, fact.inserted()).select(
         "activity_id", "customer_sk", "customer_id", "customer_version_start", "activity_type", "activity_time"
     )
 
@@ -94,11 +94,7 @@ def fact_orders_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_order_items_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items priced once, with the quantity and price of the run that first validated them."""
-    warehouse = backfilled_profiles(spark, data_dir, [PRODUCTS, ORDER_ITEMS])
-    products = warehouse.profile_products.as_inserted().select("product_sk", "product_id")
-    return lookup(warehouse.fact_order_items.read(), products, "product_sk").select(
-        "order_item_id", "order_id", "product_sk", "product_id", "quantity", "item_total", "appended_on"
-    )
+    return backfilled_profiles(spark, data_dir, [PRODUCTS, ORDER_ITEMS]).fact_order_items.read()
 
 
 def fact_user_activity_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,9 +128,9 @@ def customer_360_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sales_with_versions(warehouse: Warehouse) -> DataFrame:
-    sales = warehouse.fact_sales.read().drop("load_timestamp")
-    named = with_booked_version(sales, warehouse.dim_customer, CUSTOMER_HISTORY)
-    return with_booked_version(named, warehouse.dim_product, PRODUCT_HISTORY, origin=sales).select(
+    booked = warehouse.fact_sales.inserted()
+    named = with_booked_version(warehouse.fact_sales.read(), warehouse.dim_customer, CUSTOMER_HISTORY, booked)
+    return with_booked_version(named, warehouse.dim_product, PRODUCT_HISTORY, booked).select(
         "order_item_id",
         "order_id",
         "customer_sk",
@@ -151,13 +147,4 @@ def _sales_with_versions(warehouse: Warehouse) -> DataFrame:
 
 
 def _snapshots(warehouse: Warehouse) -> DataFrame:
-    return with_booked_version(warehouse.fact_customer_summary.read(), warehouse.dim_customer, CUSTOMER_HISTORY).select(
-        "customer_sk",
-        "customer_id",
-        "snapshot_date",
-        "total_orders",
-        "total_spent",
-        "last_order_date",
-        "avg_order_value",
-        "churn_flag",
-    )
+    return warehouse.fact_customer_summary.read().drop("last_activity", "load_timestamp")

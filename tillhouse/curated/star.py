@@ -1,27 +1,23 @@
 """The curated stage: a star schema with customer and product history, loaded run by run.
 
 Each table takes only what changed upstream since its own last run. The outcome equals merging the
-whole validated layer every time, but unchanged facts are neither shuffled nor written again.
+whole validated layer every time, but unchanged facts are not written again.
 """
 
 from collections.abc import Callable, Collection
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import side_by_side
 from tillhouse.curated.calendar import CALENDAR
-from tillhouse.curated.customers import snapshot_of
-from tillhouse.curated.dimensions import CUSTOMER_HISTORY, PRODUCT_HISTORY, current_versions, load_history
-from tillhouse.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, PRODUCTS, USER_ACTIVITY, Feed
-from tillhouse.functions.money import line_amount, total
-from tillhouse.operators.joins import lookup, narrowed
-from tillhouse.operators.sizing import measured
+from tillhouse.curated.dimensions import CUSTOMER_HISTORY, PRODUCT_HISTORY, load_history
+from tillhouse.curated.facts import merge_activity, merge_sales
+from tillhouse.curated.snapshots import merge_snapshot
+from tillhouse.curated.steps import Step, load_stages
+from tillhouse.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, PRODUCTS, USER_ACTIVITY, Feed
 from tillhouse.operators.stack import stack
-from tillhouse.operators.upsert import REPLACES, upsert_changes
-from tillhouse.quality.stage import validated_through
+from tillhouse.operators.upsert import CHANGE, INSERT, UPDATE
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.runs import Run, run_date_of
 from tillhouse.sources.tables import RUN, KeyedTable
@@ -29,40 +25,33 @@ from tillhouse.sources.warehouse import Warehouse
 
 STAR_JOB = "star"
 
-_SNAPSHOT_FIGURES = ("total_orders", "total_spent", "last_order_date", "last_activity", "avg_order_value", "churn_flag")
 
+def load_star(
+    warehouse: Warehouse,
+    run: Run | date,
+    feeds: Collection[Feed] = FEEDS,
+    before_stage: Callable[[], None] = lambda: None,
+) -> Run:
+    """Load the dimensions, then the facts, then the day's customer snapshot. Repeating it changes nothing.
 
-def load_star(warehouse: Warehouse, run_date: date) -> Run:
-    """Bring the star up to date with the validated tables, and take the snapshot of ``run_date``."""
-    run = validated_through(warehouse, run_date)
-    load_star_run(warehouse, run)
-    return run
-
-
-def load_star_run(
-    warehouse: Warehouse, run: Run, feeds: Collection[Feed] = FEEDS, before_stage: Callable[[], None] = lambda: None
-) -> None:
-    """Load, as ``run``, the tables that can be made from ``feeds``. Repeating it changes nothing.
-
-    ``before_stage`` may raise to stop between stages.
+    Args:
+        run: The run date, to load all that is validated; or a quality run, to load up to that one.
+        feeds: Load only the tables that can be made from these. Keep it the same for a warehouse.
+        before_stage: May raise to stop between stages.
     """
     stages = (
         (
-            (warehouse.dim_customer, {CUSTOMERS}, _load_customers),
-            (warehouse.dim_product, {PRODUCTS}, _load_products),
-            (warehouse.dim_date, {ORDER_ITEMS}, _load_dates),
+            Step(warehouse.dim_customer, [CUSTOMERS], _load_customers),
+            Step(warehouse.dim_product, [PRODUCTS], _load_products),
+            Step(warehouse.dim_date, [ORDER_ITEMS], _load_dates),
         ),
         (
-            (warehouse.fact_sales, {ORDER_ITEMS}, _merge_sales),
-            (warehouse.fact_customer_activity, {USER_ACTIVITY}, _merge_activity),
+            Step(warehouse.fact_sales, [ORDER_ITEMS], merge_sales),
+            Step(warehouse.fact_customer_activity, [USER_ACTIVITY], merge_activity),
         ),
-        ((warehouse.fact_customer_summary, {ORDER_ITEMS, USER_ACTIVITY}, _merge_snapshot),),
+        (Step(warehouse.fact_customer_summary, [ORDER_ITEMS, USER_ACTIVITY], merge_snapshot),),
     )
-    with warehouse.job_log(STAR_JOB).attempt(run):
-        for stage in stages:
-            before_stage()
-            due = [load for table, needs, load in stage if needs <= set(feeds) and not table.has(run.label)]
-            side_by_side(warehouse.spark, [partial(load, warehouse, run) for load in due])
+    return load_stages(warehouse, STAR_JOB, run, stages, feeds, before_stage)
 
 
 def merged_tables(warehouse: Warehouse) -> list[KeyedTable]:
@@ -79,15 +68,14 @@ def merged_tables(warehouse: Warehouse) -> list[KeyedTable]:
 def load_accounting(warehouse: Warehouse) -> DataFrame:
     """Per run date and table: rows inserted, rows changed and the size afterwards, counted in storage."""
     tables = merged_tables(warehouse)
-    loads = {(Run.from_label(label).day, table.name) for table in tables for label in table.labels()}
-    written = [
-        table.written().select(run_date_of(F.col(RUN)).alias("run_date"), F.lit(table.name).alias("table_name"), REPLACES)
-        for table in tables
-    ]
+    loads = [(table.name, label) for table in tables for label in table.labels()]
+    written = [table.written().select(F.lit(table.name).alias("table_name"), RUN, CHANGE) for table in tables]
     counts = (
-        stack([literal_rows(warehouse.spark, loads, "run_date date, table_name string"), *written])
-        .groupBy("run_date", "table_name")
-        .agg(F.count_if(~F.col(REPLACES)).alias("rows_inserted"), F.count_if(REPLACES).alias("rows_changed"))
+        stack([literal_rows(warehouse.spark, loads, f"table_name string, {RUN} string"), *written])
+        .groupBy(RUN, "table_name")
+        .agg(*[F.count_if(F.col(CHANGE) == change).alias(change) for change in (INSERT, UPDATE)])
+        .groupBy(run_date_of(F.col(RUN)).alias("run_date"), "table_name")
+        .agg(F.sum(INSERT).alias("rows_inserted"), F.sum(UPDATE).alias("rows_changed"))
     )
     so_far = Window.partitionBy("table_name").orderBy("run_date")
     return counts.withColumn("table_rows", F.sum("rows_inserted").over(so_far))
@@ -104,87 +92,3 @@ def _load_products(warehouse: Warehouse, run: Run) -> None:
 def _load_dates(warehouse: Warehouse, run: Run) -> None:
     if not warehouse.dim_date.labels():
         warehouse.dim_date.write(run.label, CALENDAR.dimension(warehouse.spark))
-
-
-def _merge_sales(warehouse: Warehouse, run: Run) -> None:
-    """Merge the items validated since the fact's last run, and all items of the products that changed since."""
-    validated, products = warehouse.valid[ORDER_ITEMS], warehouse.dim_product
-    since = warehouse.fact_sales.label_before(run.label)
-    if since is None:
-        _book_items(warehouse, run, validated.read(run.label).select(*ORDER_ITEMS.fields))
-        return
-    due = validated.changed_or_matching(products.updates(since, run.label).select("product_id"), since, run.label)
-    with measured(due.select(*ORDER_ITEMS.fields)) as items:
-        _book_items(warehouse, run, items)
-
-
-def _book_items(warehouse: Warehouse, run: Run, items: DataFrame) -> None:
-    """Book new items to the current versions; known ones keep their keys and take quantity and price."""
-    products = current_versions(warehouse.dim_product, run, items.select("product_id"))
-    customers = current_versions(warehouse.dim_customer, run).select("customer_id", "customer_sk")
-    orders = warehouse.valid[ORDERS].as_inserted(run.label).select("order_id", "customer_id", "order_date")
-    booked_orders = lookup(narrowed(orders, items.select("order_id")), customers, "customer_id").drop("customer_id")
-    priced = lookup(items, products.select("product_id", "product_sk", "price"), "product_id")
-    sales = lookup(priced, booked_orders, "order_id", origin=items).withColumns(
-        {
-            "date_id": F.col("order_date"),
-            "total_amount": line_amount("quantity", "price"),
-            "load_timestamp": F.localtimestamp(),
-        }
-    )
-    warehouse.fact_sales.upsert(run.label, sales, ["quantity", "total_amount"])
-
-
-def _merge_activity(warehouse: Warehouse, run: Run) -> None:
-    """Book new activity to the current versions; known activity keeps its key and takes type and time."""
-    fact = warehouse.fact_customer_activity
-    activity = warehouse.valid[USER_ACTIVITY].changes(fact.label_before(run.label), run.label)
-    activity = activity.select(*USER_ACTIVITY.fields)
-    customers = current_versions(warehouse.dim_customer, run, activity.select("customer_id"))
-    booked = lookup(activity, customers.select("customer_id", "customer_sk"), "customer_id")
-    fact.upsert(run.label, booked.withColumn("load_timestamp", F.localtimestamp()), ["activity_type", "activity_time"])
-
-
-def _merge_snapshot(warehouse: Warehouse, run: Run) -> None:
-    """Give every current version its row for the run's date: the last snapshot plus what was booked since."""
-    table = warehouse.fact_customer_summary
-    since = table.label_before(run.label)
-    movements = _booked_since(warehouse, since, run)
-    if since is not None:
-        previous = table.changes_on(Run.from_label(since).day, since)
-        movements.append(previous.select("customer_sk", "total_orders", "total_spent", "last_order_date", "last_activity"))
-    totals = (
-        stack(movements)
-        .groupBy("customer_sk")
-        .agg(
-            F.sum("total_orders").alias("total_orders"),
-            total("total_spent").alias("total_spent"),
-            F.max("last_order_date").alias("last_order_date"),
-            F.max("last_activity").alias("last_activity"),
-        )
-    )
-    customers = current_versions(warehouse.dim_customer, run).select("customer_sk", "signup_date")
-    snapshot = snapshot_of(customers.join(totals, "customer_sk", "left"), run.day)
-    snapshot = snapshot.withColumn("load_timestamp", F.localtimestamp()).select(*table.schema.names)
-    table.write(run.label, upsert_changes(snapshot, table.changes_on(run.day, run.label), table.key, _SNAPSHOT_FIGURES))
-
-
-def _booked_since(warehouse: Warehouse, since: str | None, run: Run) -> list[DataFrame]:
-    """What the facts written after ``since`` add to each customer version's figures.
-
-    A fact never moves to another version, order or time. So a changed sale adds its new amount less
-    its old one, an order counts when its first sale is booked, and the latest dates only grow.
-    """
-    sales, activity = warehouse.fact_sales, warehouse.fact_customer_activity
-    changed = sales.changes(since, run.label)
-    orders = changed.select("customer_sk", "order_id").distinct()
-    movements = [
-        changed.select("customer_sk", F.col("total_amount").alias("total_spent"), F.col("order_date").alias("last_order_date")),
-        activity.changes(since, run.label).select("customer_sk", F.col("activity_time").alias("last_activity")),
-    ]
-    if since is not None:
-        updated = sales.updates(since, run.label).select("order_item_id")
-        movements.append(sales.matching(updated, since).select("customer_sk", (-F.col("total_amount")).alias("total_spent")))
-        known = narrowed(sales.as_inserted(since).select(*orders.columns), changed.select("order_id"))
-        orders = orders.join(known.distinct(), orders.columns, "left_anti")
-    return [*movements, orders.select("customer_sk", F.lit(1).alias("total_orders"))]

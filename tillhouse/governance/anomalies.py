@@ -80,7 +80,7 @@ def run_anomaly_rules(warehouse: Warehouse, as_of: date) -> None:
     until = validated_through(warehouse, as_of).label
     orders = warehouse.valid[ORDERS].read(until)
     # Only order amounts matter among the columns that a run can update.
-    fixed = {feed: table.as_inserted(until) for feed, table in warehouse.valid.items()}
+    fixed = {feed: table.inserted(until) for feed, table in warehouse.valid.items()}
     recent_orders = _recent(fixed[ORDERS], as_of, RECENT_DAYS).select("order_id", "order_date")
     recent_sales = lookup(fixed[ORDER_ITEMS].select("order_id", "product_id"), recent_orders, "order_id")
     hits = stack(

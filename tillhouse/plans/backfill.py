@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.concurrency import side_by_side
-from tillhouse.curated.profiles import load_profiles_run
-from tillhouse.curated.star import load_star_run
+from tillhouse.curated.profiles import load_profiles
+from tillhouse.curated.star import load_star
 from tillhouse.feeds import FEEDS, Feed, with_ancestors
 from tillhouse.periods import RUN_DATES
 from tillhouse.quality.stage import run_quality, validated_through
@@ -26,7 +26,7 @@ def backfill(
     warehouse: Warehouse,
     raw: Mapping[Feed, DataFrame],
     run_dates: Sequence[date],
-    after_quality: Callable[[Warehouse, Run], None] | None = None,
+    after_quality: Callable[[Warehouse, Run], object] | None = None,
     retry_orphans: bool = False,
 ) -> None:
     """Run the quality stage on each date, and ``after_quality`` on the tables as that run left them.
@@ -48,7 +48,7 @@ def backfilled(
     data_dir: str,
     feeds: Iterable[Feed] = FEEDS,
     run_dates: Sequence[date] = RUN_DATES,
-    after_quality: Callable[[Warehouse, Run], None] | None = None,
+    after_quality: Callable[[Warehouse, Run], object] | None = None,
     retry_orphans: bool = False,
 ) -> Warehouse:
     """A temporary warehouse backfilled with ``feeds``, and their parents, from a data folder."""
@@ -62,7 +62,7 @@ def backfilled_star(
 ) -> Warehouse:
     """Like ``backfilled``, with as much of the star as those feeds give."""
     feeds = with_ancestors(feeds)
-    return backfilled(spark, data_dir, feeds, run_dates, partial(load_star_run, feeds=feeds))
+    return backfilled(spark, data_dir, feeds, run_dates, partial(load_star, feeds=feeds))
 
 
 def backfilled_profiles(
@@ -70,4 +70,4 @@ def backfilled_profiles(
 ) -> Warehouse:
     """Like ``backfilled``, with the tables of the append-only load that are made from ``feeds``."""
     feeds = tuple(feeds)
-    return backfilled(spark, data_dir, feeds, run_dates, partial(load_profiles_run, feeds=feeds))
+    return backfilled(spark, data_dir, feeds, run_dates, partial(load_profiles, feeds=feeds))

@@ -14,7 +14,7 @@ from tillhouse.ingest.loader import load_landed_files
 from tillhouse.periods import AS_OF
 from tillhouse.sources.inputs import read_landing_lines
 from tillhouse.sources.landing import restore_deliveries
-from tillhouse.sources.runs import STARTED, Alert, Run
+from tillhouse.sources.runs import Alert
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.cycle import run_cycle
@@ -31,7 +31,7 @@ def load_files_to_mart(
     """
     warehouse = Warehouse(spark, output_dir, alert)
     log = warehouse.job_log(END_TO_END_JOB)
-    with log.attempt(Run(len(log.runs(STARTED)) + 1, as_of)):
+    with log.attempt(log.next_run(as_of)):
         load_landed_files(warehouse, landing_dir)
         run_cycle(warehouse, as_of)
         # A cycle without new rows leaves the star alone, but the KPIs need a snapshot of this date.

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import FEEDS, LOADED_AT, Feed
 from tillhouse.functions.money import share
 from tillhouse.operators.stack import stack
-from tillhouse.operators.upsert import REPLACES
+from tillhouse.operators.upsert import CHANGE, INSERT, UPDATE
 from tillhouse.quality.checks import ERROR
-from tillhouse.quality.positions import spans_from_record
-from tillhouse.quality.stage import QUALITY_JOB
+from tillhouse.quality.stage import QUALITY_JOB, ROWS_READ
 from tillhouse.sources.literals import literal_rows
-from tillhouse.sources.runs import SUCCEEDED, run_date_of
+from tillhouse.sources.runs import SUCCEEDED, Run, run_date_of
 from tillhouse.sources.tables import RUN
 from tillhouse.sources.warehouse import Warehouse
 
@@ -28,34 +27,24 @@ def row_accounting(warehouse: Warehouse, run_dates: Sequence[date] = ()) -> Data
     nothing was read on them.
     """
     log = warehouse.job_log(QUALITY_JOB)
-    read = {(day, feed.name): 0 for day in run_dates for feed in FEEDS}
-    for run in log.runs(SUCCEEDED):
-        for name, span in spans_from_record(log.details(run)).items():
-            read[run.day, name] = read.get((run.day, name), 0) + span.rows
-
-    run_date = run_date_of(F.col(RUN)).alias("run_date")
+    read = [(Run(0, day).label, feed.name, 0) for day in run_dates for feed in FEEDS]
+    read += [(run.label, *batch) for run in log.runs(SUCCEEDED) for batch in log.details(run)[ROWS_READ].items()]
     tallies = [
-        literal_rows(
-            warehouse.spark,
-            [(*key, rows) for key, rows in read.items()],
-            "run_date date, source_table string, rows_read bigint",
-        ),
-        warehouse.exception_log.written().select(run_date, "source_table", F.lit(1).alias("rows_rejected")),
+        literal_rows(warehouse.spark, read, f"{RUN} string, source_table string, rows_read bigint"),
+        warehouse.exception_log.written().selectExpr(RUN, "source_table", "1 AS rows_rejected"),
     ]
     tallies += [
-        table.written().select(
-            run_date,
-            F.lit(feed.name).alias("source_table"),
-            (~F.col(REPLACES)).cast("int").alias("keys_inserted"),
-            F.col(REPLACES).cast("int").alias("keys_matched"),
+        table.written().selectExpr(
+            RUN,
+            f"'{feed.name}' AS source_table",
+            f"int({CHANGE} = '{INSERT}') AS keys_inserted",
+            f"int({CHANGE} = '{UPDATE}') AS keys_matched",
         )
         for feed, table in warehouse.valid.items()
     ]
-    counts = (
-        stack(tallies)
-        .groupBy("run_date", "source_table")
-        .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS])
-    )
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS]
+    per_run = stack(tallies).groupBy(RUN, "source_table").agg(*sums)
+    counts = per_run.groupBy(run_date_of(F.col(RUN)).alias("run_date"), "source_table").agg(*sums)
     so_far = Window.partitionBy("source_table").orderBy("run_date")
     return counts.withColumn("table_rows", F.sum("keys_inserted").over(so_far))
 
@@ -90,8 +79,8 @@ def recovered_keys(with_retry: Warehouse, without_retry: Warehouse) -> DataFrame
     """The keys that only a warehouse that holds orphans has validated, and the day on which it did."""
     recovered = [
         with_retry.valid[feed]
-        .as_inserted()
-        .join(without_retry.valid[feed].as_inserted(), feed.key, "left_anti")
+        .inserted()
+        .join(without_retry.valid[feed].inserted(), feed.key, "left_anti")
         .select(
             F.lit(feed.name).alias("source_table"),
             F.col(feed.key).alias("business_key"),

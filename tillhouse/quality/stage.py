@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping
 from contextlib import nullcontext
 from datetime import date
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +13,16 @@ from tillhouse.concurrency import side_by_side
 from tillhouse.feeds import STAGES, Feed
 from tillhouse.operators.sizing import cached, fits_broadcast
 from tillhouse.quality import checks
-from tillhouse.quality.positions import Span, next_spans, spans_from_record, spans_to_record
-from tillhouse.sources.runs import STARTED, SUCCEEDED, Run
+from tillhouse.quality.positions import next_spans, spans_from_record, spans_to_record
+from tillhouse.sources.runs import SUCCEEDED, Run
 from tillhouse.sources.warehouse import Warehouse
 
 QUALITY_JOB = "quality"
 
+# What a run records in the job log: the size of each feed's batch, and the stamps that it covers.
+ROWS_READ = "rows_read"
+_SPANS = "spans"
+
 
 def run_quality(
     warehouse: Warehouse,
@@ -41,20 +46,23 @@ def run_quality(
     """
     log = warehouse.job_log(QUALITY_JOB)
 
-    def consume(run: Run, spans: Mapping[str, Span]) -> None:
+    def consume(run: Run, details: Mapping[str, Any]) -> None:
+        spans = spans_from_record(details[_SPANS])
         batches = {feed: rows.where(spans[feed.name].selects()) for feed, rows in raw.items() if feed.name in spans}
-        validate_batches(warehouse, run, batches, spans, retry_orphans)
+        validate_batches(warehouse, run, batches, details, retry_orphans)
 
-    last = log.last(STARTED)
-    consumed = spans_from_record(log.details(last)) if last else {}
-    if last and not log.has(last, SUCCEEDED):
-        consume(last, consumed)
+    consumed = {}
+    if last := log.last_with(_SPANS):
+        details = log.details(last)
+        consumed = spans_from_record(details[_SPANS])
+        if not log.has(last, SUCCEEDED):
+            consume(last, details)
 
     spans = next_spans(raw, consumed, loaded_before)
     if not any(span.rows for span in spans.values()):
         return None
-    run = Run(last.number + 1 if last else 1, run_date)
-    consume(run, spans)
+    run = log.next_run(run_date)
+    consume(run, {ROWS_READ: {name: span.rows for name, span in spans.items()}, _SPANS: spans_to_record(spans)})
     return run
 
 
@@ -62,21 +70,28 @@ def validate_batches(
     warehouse: Warehouse,
     run: Run,
     batches: Mapping[Feed, DataFrame],
-    spans: Mapping[str, Span],
+    details: Mapping[str, Any],
     retry_orphans: bool = False,
     before_stage: Callable[[], None] = lambda: None,
 ) -> None:
     """Apply one batch per feed as ``run``, parents before children. Repeating it changes nothing.
 
-    ``spans`` says how many rows each batch has. ``before_stage`` may raise to stop between stages.
+    Args:
+        details: What the job log keeps of the run. ``details[ROWS_READ]`` has the size of each batch.
+        before_stage: May raise to stop between stages.
     """
-    with warehouse.job_log(QUALITY_JOB).attempt(run, spans_to_record(spans)):
+    log = warehouse.job_log(QUALITY_JOB)
+    if (unfinished := log.unfinished()) not in (None, run):
+        raise RuntimeError(f"quality run {unfinished.label} must be finished before {run.label} starts")
+    with log.attempt(run, details):
         for stage in STAGES:
             before_stage()
-            due = [
-                feed for feed in stage if feed in batches and (spans[feed.name].rows or retry_orphans and feed.parents)
+            steps = [
+                partial(_validate_feed, warehouse, run, feed, batches[feed], retry_orphans)
+                for feed in stage
+                # Held rows are due again whenever their parents may have grown.
+                if details[ROWS_READ].get(feed.name) or (retry_orphans and feed.parents and feed in batches)
             ]
-            steps = [partial(_validate_feed, warehouse, run, feed, batches[feed], retry_orphans) for feed in due]
             side_by_side(warehouse.spark, steps)
 
 
@@ -91,18 +106,13 @@ def validated_through(warehouse: Warehouse, run_date: date) -> Run:
     return Run(last.number if last else 0, run_date)
 
 
-def exception_label(run: Run, feed: Feed) -> str:
-    """The partition of the shared exception log that holds one run's rejections of one feed."""
-    return f"{run.label}_{feed.name}"
-
-
 def _validate_feed(warehouse: Warehouse, run: Run, feed: Feed, batch: DataFrame, retry_orphans: bool) -> None:
     batch = batch.select(*feed.columns)
     held = warehouse.held.get(feed) if retry_orphans else None
     if held and (previous := held.label_before(run.label)):
         batch = batch.unionByName(held.written([previous]).select(*feed.columns))
 
-    parents = {parent: warehouse.valid[parent].as_inserted(run.label).select(parent.key) for parent in feed.parents}
+    parents = {parent: warehouse.valid[parent].inserted(run.label).select(parent.key) for parent in feed.parents}
     checked = checks.check(batch, feed, parents)
 
     # Scanning a batch once per output is cheaper than caching it, unless its checks need a shuffle.
@@ -110,12 +120,12 @@ def _validate_feed(warehouse: Warehouse, run: Run, feed: Feed, batch: DataFrame,
         waits = checks.awaits_parent(feed) if held else F.lit(False)
 
         def upsert_good() -> None:
-            latest = checks.latest_good(rows.where(F.col(checks.ERROR).isNull()), feed)
+            latest = checks.latest_good(rows.where(F.col(checks.ERROR).isNull()).drop(checks.ERROR), feed)
             dated = latest.withColumns({"inserted_on": F.lit(run.day), "merged_on": F.lit(run.day)})
-            warehouse.valid[feed].upsert(run.label, dated, [*feed.updatable, "merged_on"], keep_unchanged=True)
+            warehouse.valid[feed].upsert(run.label, dated, origin=batch)
 
         def log_bad() -> None:
-            warehouse.exception_log.write(exception_label(run, feed), checks.exceptions(rows.where(~waits), feed))
+            warehouse.exception_log.write(f"{run.label}_{feed.name}", checks.exceptions(rows.where(~waits), feed))
 
         def hold_orphans() -> None:
             held.write(run.label, rows.where(waits))

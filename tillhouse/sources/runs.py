@@ -67,6 +67,10 @@ class JobLog:
     def has(self, run: Run, status: str) -> bool:
         return files.exists(self.spark, f"{self.path}/{run.label}.{status}.json")
 
+    def next_run(self, day: date) -> Run:
+        last = self.last(STARTED)
+        return Run(last.number + 1 if last else 1, day)
+
     def unfinished(self) -> Run | None:
         """The last run, if it has started but not succeeded."""
         last = self.last(STARTED)

@@ -11,20 +11,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.curated.star import load_star_run, merged_tables
-from tillhouse.feeds import FEEDS, ORDERS, PRODUCTS
+from tillhouse.curated.star import load_star, merged_tables
+from tillhouse.feeds import ORDERS, PRODUCTS, Feed
 from tillhouse.functions.money import MONEY, total
 from tillhouse.operators.stack import stack
-from tillhouse.quality.positions import next_spans
-from tillhouse.quality.stage import validate_batches
+from tillhouse.quality.stage import QUALITY_JOB, ROWS_READ, validate_batches
+from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.runs import Run
+from tillhouse.sources.tables import RUN
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.running import start_stream, wait_for
 
 DEFAULT_INTERVAL = "5 minutes"
 
 # A day of five-minute cycles.
-COMPACT_AFTER_RUNS = 288
+COMPACT_EVERY = 288
+
+# Under this name a cycle's quality run records the micro-batch that it handles.
+_BATCH = "batch"
 
 
 class CycleStopped(RuntimeError):
@@ -37,6 +41,7 @@ def start_cycles(
     today: Callable[[], date] = date.today,
     should_stop: Callable[[], bool] = lambda: False,
     retry_orphans: bool = False,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Run a cycle every ``interval``, or just once if that is None.
 
@@ -44,6 +49,7 @@ def start_cycles(
         today: Gives the date of a new cycle. A cycle that is finished after a restart keeps its own.
         should_stop: Asked between stages, so that a shutdown need not wait for a whole cycle.
         retry_orphans: Hold rows that lack only a parent for the following cycles.
+        compact_every: Compact the warehouse after every so many runs.
     """
 
     def stop_if_asked() -> None:
@@ -51,17 +57,18 @@ def start_cycles(
             raise CycleStopped("the cycle was stopped on request")
 
     def cycle(changes: DataFrame, batch_id: int) -> None:
-        run, rows = _snapshot(warehouse, changes, Run(batch_id + 1, today()))
-        batches = {feed: rows.where(F.col("source_table") == feed.name).select(*feed.columns) for feed in FEEDS}
-        spans = next_spans(batches, {})
-        if any(span.rows for span in spans.values()):
-            validate_batches(warehouse, run, batches, spans, retry_orphans, stop_if_asked)
-            load_star_run(warehouse, run, before_stage=stop_if_asked)
-            compact_tables(warehouse, COMPACT_AFTER_RUNS)
+        batches, rows_read = _split_by_feed(warehouse, changes)
+        if not any(rows_read.values()):
+            return
+        run = _run_of(warehouse, batch_id, today())
+        details = {ROWS_READ: rows_read, _BATCH: batch_id}
+        validate_batches(warehouse, run, batches, details, retry_orphans, stop_if_asked)
+        load_star(warehouse, run, before_stage=stop_if_asked)
+        if run.number % compact_every == 0:
+            warehouse.compact()
 
     changes = stack(
-        table.read_stream().select(F.lit(feed.name).alias("source_table"), *feed.columns)
-        for feed, table in warehouse.raw.items()
+        table.read_stream().select(F.lit(feed.name).alias("feed"), RUN) for feed, table in warehouse.raw.items()
     )
     return start_stream(changes, cycle, warehouse.checkpoint("cycle"), interval)
 
@@ -73,38 +80,47 @@ def run_cycle(
     wait_for([start_cycles(warehouse, None, lambda: run_date, should_stop, retry_orphans)])
 
 
-def compact_tables(warehouse: Warehouse, after_runs: int = 1) -> None:
-    """Compact the validated tables, dimensions and facts whose reads open more than ``after_runs`` partitions.
-
-    The snapshot table needs none, as it is read one date at a time.
-    """
-    for table in [*warehouse.valid.values(), *merged_tables(warehouse)]:
-        if table is not warehouse.fact_customer_summary and table.partitions_read() > after_runs:
-            table.compact()
-
-
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """The row count of each table that a cycle writes, and the sum of its money column if it has one."""
+    tables = [*warehouse.valid.values(), warehouse.exception_log, *merged_tables(warehouse)]
     amounts = {
-        warehouse.valid[PRODUCTS]: F.col("price"),
-        warehouse.valid[ORDERS]: F.col("total_amount"),
-        warehouse.dim_product: F.col("price"),
-        warehouse.fact_sales: F.col("total_amount"),
-        warehouse.fact_customer_summary: F.col("total_spent"),
+        warehouse.valid[PRODUCTS]: "price",
+        warehouse.valid[ORDERS]: "total_amount",
+        warehouse.dim_product: "price",
+        warehouse.fact_sales: "total_amount",
+        warehouse.fact_customer_summary: "total_spent",
     }
-    return stack(
-        table.read().select(
-            F.lit(table.name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            total(amounts.get(table, F.lit(None).cast(MONEY))).alias("amount_sum"),
+    rows = [
+        table.read().selectExpr(
+            f"'{table.name}' AS table_name", "true AS stored", f"CAST({amounts.get(table, 'NULL')} AS {MONEY}) AS amount"
         )
-        for table in [*warehouse.valid.values(), warehouse.exception_log, *merged_tables(warehouse)]
+        for table in tables
+    ]
+    names = literal_rows(warehouse.spark, [(table.name,) for table in tables], "table_name string")
+    return (
+        stack([names, *rows])
+        .groupBy("table_name")
+        .agg(F.count("stored").alias("row_count"), total("amount").alias("amount_sum"))
     )
 
 
-def _snapshot(warehouse: Warehouse, changes: DataFrame, run: Run) -> tuple[Run, DataFrame]:
-    """Store a cycle's rows by feed, so that each step reads only its own. The first attempt fixes the date."""
-    table = warehouse.cycle_batches
-    run = next((stored for stored in map(Run.from_label, table.labels()) if stored.number == run.number), run)
-    table.write(run.label, changes)
-    return run, table.written([run.label])
+def _split_by_feed(warehouse: Warehouse, changes: DataFrame) -> tuple[dict[Feed, DataFrame], dict[str, int]]:
+    """Each feed's part of a micro-batch, and its number of rows.
+
+    Every use of a micro-batch scans all of it, whatever is filtered or selected. But it always holds
+    whole partitions of the raw tables, and those never change, so each step can read its own.
+    """
+    gained = changes.groupBy("feed", RUN).count().collect()
+    batches, rows_read = {}, {}
+    for feed, table in warehouse.raw.items():
+        partitions = {label: rows for name, label, rows in gained if name == feed.name}
+        batches[feed] = table.written(sorted(partitions))
+        rows_read[feed.name] = sum(partitions.values())
+    return batches, rows_read
+
+
+def _run_of(warehouse: Warehouse, batch_id: int, today: date) -> Run:
+    """The run that began this micro-batch before a restart, or else a new one."""
+    log = warehouse.job_log(QUALITY_JOB)
+    last = log.last_with(_BATCH)
+    return last if last and log.details(last)[_BATCH] == batch_id else log.next_run(today)

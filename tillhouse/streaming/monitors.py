@@ -16,13 +16,12 @@ from tillhouse.feeds import CUSTOMERS, LOADED_AT, ORDER_ITEMS, ORDERS, PRODUCTS,
 from tillhouse.functions.money import total
 from tillhouse.functions.times import slot_start
 from tillhouse.governance.anomalies import SPIKE_FACTOR, exceeds_mean
+from tillhouse.operators.bloom import narrowed
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.sizing import cached
 from tillhouse.operators.stack import stack
-from tillhouse.operators.upsert import upsert_changes
 from tillhouse.quality import checks
-from tillhouse.sources.tables import KeyedTable
+from tillhouse.sources.tables import LatestTable
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.running import batch_label, start_stream
 
@@ -94,7 +93,7 @@ def watch_activity_spans(warehouse: Warehouse, customers: DataFrame, interval: s
         # A join may skip a side that cannot match, but the state is saved only when the batch is read.
         with cached(batch) as changed:
             changed.count()
-            warehouse.activity_spans.put(batch_label(batch_id), lookup(changed, customers, "customer_id", "left_semi"))
+            warehouse.activity_spans.write(batch_label(batch_id), lookup(changed, customers, "customer_id", "left_semi"))
 
     return [start_stream(spans, store, warehouse.checkpoint("activity_spans"), interval, "update")]
 
@@ -112,24 +111,20 @@ def watch_daily_sales(warehouse: Warehouse, customers: DataFrame, interval: str
     """
     orders, days = warehouse.live_orders, warehouse.daily_sales
 
-    def counted(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.select("order_date", F.lit(sign).alias("total_orders"), (F.col("total_amount") * sign).alias("daily_total"))
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
-        before = days.label_before(label)
         if not orders.has(label):
-            known = orders.matching(batch.select(ORDERS.key))
             good = checks.good_rows(batch, ORDERS, {CUSTOMERS: customers})
-            latest = latest_per_key(known.unionByName(good), orders.key, ORDERS.recency)
-            orders.write(label, upsert_changes(latest, known, orders.key, ORDERS.recency))
+            stored = orders.read(near=[batch.select(ORDERS.key)])
+            orders.write(label, _later_orders(checks.latest_good(good, ORDERS), stored))
 
-        movements = [counted(orders.written([label]), 1)]
-        if before is not None:
-            replaced = orders.matching(orders.updates(before, label).select(ORDERS.key), before)
-            movements += [counted(replaced, -1), days.written([before])]
+        # Each changed order enters its new day and, unless it is new, leaves its old one.
+        movements = orders.written([label]).selectExpr(
+            "stack(2, order_date, 1, total_amount, previous_date, -1, -previous_amount) "
+            "AS (order_date, total_orders, daily_total)"
+        )
         totals = (
-            stack(movements)
+            stack([daily_sales(warehouse), movements.where("order_date IS NOT NULL")])
             .groupBy("order_date")
             .agg(F.sum("total_orders").alias("total_orders"), total("daily_total").alias("daily_total"))
             .where(F.col("total_orders") > 0)
@@ -147,36 +142,22 @@ def daily_sales(warehouse: Warehouse) -> DataFrame:
 
 
 def watch_item_matches(warehouse: Warehouse, interval: str | None = None) -> list[StreamingQuery]:
-    """Keep ``item_matches``: for each item and order, when each was first loaded and which came first.
+    """Keep ``item_matches``: the items that were loaded before their order, or still have none.
 
     A stream-to-stream outer join would need a watermark to give up on an order. Here an item waits
-    in the table for as long as it takes, and is judged again whenever its order's first stamp changes.
+    in the table for as long as it takes. An order's first stamp can only get earlier, so a row that
+    is on time stays so and need not be kept.
     """
     arrivals, matches = warehouse.order_arrivals, warehouse.item_matches
 
-    def earliest(table: KeyedTable, rows: list[DataFrame], stamp: str) -> DataFrame:
-        return stack(rows).groupBy(*table.key).agg(F.min(stamp).alias(stamp))
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
         is_item = F.col("order_item_id").isNotNull()
-        if not arrivals.has(label):
-            orders = batch.where(~is_item).select("order_id", F.col(LOADED_AT).alias("order_loaded_at"))
-            known = arrivals.matching(orders.select("order_id"))
-            first = earliest(arrivals, [known, orders], "order_loaded_at")
-            arrivals.write(label, upsert_changes(first, known, arrivals.key, ["order_loaded_at"]))
-
-        items = batch.where(is_item).select(*matches.key, F.col(LOADED_AT).alias("item_loaded_at"))
-        moved_orders = arrivals.written([label]).select("order_id")
-        again = [matches.matching(items.select("order_item_id")), matches.matching(moved_orders)]
-        due = earliest(matches, [*again, items], "item_loaded_at")
-        order_stamps = arrivals.covering(moved_orders.union(items.select("order_id")))
-        status = (
-            F.when(F.col("order_loaded_at").isNull(), "orphan")
-            .when(F.col("order_loaded_at") > F.col("item_loaded_at"), "waited")
-            .otherwise("on_time")
-        )
-        matches.put(label, lookup(due, order_stamps, "order_id", "left").withColumn("status", status))
+        arrivals.write(label, batch.where(~is_item).groupBy("order_id").agg(F.min(LOADED_AT).alias("order_loaded_at")))
+
+        touched = batch.select("order_id")
+        items = batch.where(is_item).withColumnRenamed(LOADED_AT, "item_loaded_at")
+        matches.write(label, _changed_matches(items, matches.read(near=[touched]), narrowed(arrivals.read(), touched)))
 
     rows = stack(
         [
@@ -192,11 +173,43 @@ def early_and_orphaned_items(warehouse: Warehouse) -> DataFrame:
     return warehouse.item_matches.read().where(F.col("status") != "on_time")
 
 
-def _store_groups(table: KeyedTable, batch: DataFrame, batch_id: int) -> None:
+def _later_orders(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``arrived`` orders that are new or later than the ``stored`` ones, with the date and amount they replace."""
+    recency = F.struct(*ORDERS.recency)
+    return (
+        arrived.join(stored.select(ORDERS.key, recency.alias("stored")), ORDERS.key, "left")
+        .where(F.col("stored").isNull() | (recency > F.col("stored")))
+        .selectExpr(*ORDERS.columns, "stored.order_date AS previous_date", "stored.total_amount AS previous_amount")
+    )
+
+
+def _changed_matches(items: DataFrame, stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The pairs that enter the list, leave it or get other stamps, now that ``items`` and ``arrivals`` are in."""
+    listed = stored.where("status != 'on_time'").selectExpr(
+        *items.columns, "item_loaded_at AS listed_item_at", "order_loaded_at AS listed_order_at"
+    )
+    stamps = [F.min(name).alias(name) for name in ("item_loaded_at", "listed_item_at", "listed_order_at")]
+    rows = stack([items, listed])
+    pairs = rows.groupBy("order_item_id", "order_id").agg(*stamps)
+    orders = arrivals.groupBy("order_id").agg(F.min("order_loaded_at").alias("order_loaded_at"))
+    status = (
+        F.when(F.col("order_loaded_at").isNull(), "orphan")
+        .when(F.col("order_loaded_at") > F.col("item_loaded_at"), "waited")
+        .otherwise("on_time")
+    )
+    return (
+        lookup(pairs, orders, "order_id", "left", origin=rows)
+        .withColumn("status", status)
+        .where("status != 'on_time' OR listed_item_at IS NOT NULL")
+        .where("NOT (item_loaded_at <=> listed_item_at AND order_loaded_at <=> listed_order_at)")
+    )
+
+
+def _store_groups(table: LatestTable, batch: DataFrame, batch_id: int) -> None:
     """Store the groups that a batch of a streaming aggregate has changed."""
     label = batch_label(batch_id)
     if table.has(label):
         # The rows are stored already, but Spark saves the aggregate's state only when the batch is read.
         batch.write.format("noop").mode("append").save()
     else:
-        table.put(label, batch)
+        table.write(label, batch)
