@@ -4,19 +4,22 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-pytest.register_assert_rewrite("tests.support")
+from tests.shops import write_odd_shop, write_shop
+from tillhouse.session import RECOMMENDED_SETTINGS, build_session
+from tillhouse.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    from tillhouse.session import build_session
-
     session = build_session(
         "tillhouse-tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Short jobs end before the optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
+            "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         },
@@ -26,7 +29,34 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def cluster_spark(spark) -> SparkSession:
+    """A session in which no table counts as small, as on a cluster, and whose time zone skips an hour each year."""
+    session = spark.newSession()
+    for name in filter(session.conf.isModifiable, RECOMMENDED_SETTINGS):
+        session.conf.unset(name)
+    session.conf.set("spark.sql.artifact.isolation.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    return session
+
+
 @pytest.fixture(scope="session")
 def shop_dir() -> str:
     """A data folder with two years of trade."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_shop_dir(tmp_path_factory) -> str:
+    return write_odd_shop(tmp_path_factory.mktemp("odd_shop"))
+
+
+@pytest.fixture(scope="session")
+def empty_shop_dir(tmp_path_factory) -> str:
+    return write_shop(tmp_path_factory.mktemp("empty_shop"), {})
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))

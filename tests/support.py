@@ -1,31 +1,17 @@
 """Comparing Spark results with expected rows and with the SQL definitions."""
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tillhouse.definitions import sql_definition
 
-# Under these settings no table counts as small, so the jobs take the paths that they take on a cluster.
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-
-
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
 
 def bag(rows: DataFrame | pa.Table | Iterable[tuple]) -> Counter:
     """Rows without their order. Floating-point values count to ten digits."""
@@ -59,6 +45,14 @@ def assert_as_defined(rows: DataFrame, name: str, data_dir: str) -> None:
     assert_same_rows(rows.select(*compared), expected)
 
 
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan with which Spark has computed ``rows``."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain()
+    return plan.getvalue().partition("== Initial Plan ==")[0]
+
+
 def _comparable(value):
     if isinstance(value, float):
         return float(f"{value:.10g}")

@@ -12,9 +12,6 @@ from tillhouse.sources.scratch import materialize
 
 SESSION_GAP_MINUTES = 30
 
-# The activity types of the funnel in order, each with the name of its count.
-FUNNEL_STAGES = {"view": "viewed", "add_to_cart": "carted", "checkout": "checked_out", "purchase": "purchased"}
-
 
 def activity_kind() -> Column:
     """The activity type without outer spaces and ASCII case. ``lower`` would also fold signs such as the Kelvin."""
@@ -50,25 +47,42 @@ def sessions(activity: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> Dat
 
 
 def funnel(activity: DataFrame) -> DataFrame:
-    """Per day, the customers who reach each funnel stage through all earlier ones at strictly rising times.
+    """Per day, the customers who reach view, cart, checkout and purchase in that order, at strictly rising times.
 
-    Reaching a stage as early as possible never hurts, so each stage keeps one time per customer and
-    day, and the next stage looks for its first event after that. No customer's day is ever sorted.
+    Nothing is lost by taking the first two stages as early as possible and the last two as late as
+    possible. So the chain is closed from both ends with aggregates, and no customer's day is sorted.
     """
     visit = ["customer_id", "activity_date"]
+    stage, time = F.col("stage"), F.col("activity_time")
+    staged = activity.withColumns({"activity_date": time.cast("date"), "stage": activity_kind()})
     events = materialize(
-        activity.select(
-            "customer_id",
-            F.col("activity_time").cast("date").alias("activity_date"),
-            "activity_time",
-            activity_kind().alias("stage"),
-        ).where(F.col("stage").isin(*FUNNEL_STAGES))
+        staged.where(stage.isin("view", "add_to_cart", "checkout", "purchase")).select(*visit, stage, time)
+    )
+    ends = (
+        events.where(stage.isin("view", "purchase"))
+        .groupBy(*visit)
+        .agg(
+            F.min(F.when(stage == "view", time)).alias("first_view"),
+            F.max(F.when(stage == "purchase", time)).alias("last_purchase"),
+        )
+        .dropna(subset="first_view")
+    )
+    middles = (
+        lookup(events.where(stage.isin("add_to_cart", "checkout")), ends, visit)
+        .groupBy(*visit)
+        .agg(
+            F.min(F.when((stage == "add_to_cart") & (time > F.col("first_view")), time)).alias("first_cart"),
+            F.max(F.when(stage == "checkout", time)).alias("last_checkout"),
+            F.max(F.when((stage == "checkout") & (time < F.col("last_purchase")), time)).alias("paid_checkout"),
+        )
+    )
+    return (
+        stack([ends, middles])
+        .groupBy("activity_date")
+        .agg(
+            F.count("first_view").alias("viewed"),
+            F.count("first_cart").alias("carted"),
+            F.count_if(F.col("first_cart") < F.col("last_checkout")).alias("checked_out"),
+            F.count_if(F.col("first_cart") < F.col("paid_checkout")).alias("purchased"),
+        )
     )
-    reached = []
-    for stage in FUNNEL_STAGES:
-        steps = events.where(F.col("stage") == stage)
-        if reached:
-            steps = lookup(steps, reached[-1].drop("stage"), visit).where(F.col("activity_time") > F.col("reached_at"))
-        reached.append(steps.groupBy(*visit, "stage").agg(F.min("activity_time").alias("reached_at")))
-    counts = [F.count_if(F.col("stage") == stage).alias(name) for stage, name in FUNNEL_STAGES.items()]
-    return stack(reached).groupBy("activity_date").agg(*counts)

@@ -74,6 +74,11 @@ def category_revenue(sales: DataFrame) -> DataFrame:
     )
 
 
+def is_recent_activity(as_of: date, days: int = ENGAGEMENT_DAYS) -> Column:
+    """True from the day that lies ``days`` before ``as_of``. Later times count as recent too."""
+    return F.col("activity_time") >= F.lit(as_of - timedelta(days)).cast("timestamp_ntz")
+
+
 def engagement_rate(
     activity: DataFrame, customers: DataFrame, as_of: date, key: str, days: int = ENGAGEMENT_DAYS
 ) -> DataFrame:
@@ -81,7 +86,7 @@ def engagement_rate(
 
     By surrogate key a customer counts once for each version with such activity, so the rate can pass 100.
     """
-    recent = activity.where(F.col("activity_time") >= F.lit(as_of - timedelta(days)).cast("timestamp_ntz"))
+    recent = activity.where(is_recent_activity(as_of, days))
     engaged, base = F.col("customers_with_activity_this_month"), F.col("total_active_customer_base")
     return (
         recent.agg(F.count_distinct(key).alias("customers_with_activity_this_month"))

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics import activity, baskets, customers, history, kpis, mart, sales, sketches
+from tillhouse.curated.calendar import CALENDAR
 from tillhouse.curated.customers import customer_snapshot
 from tillhouse.curated.star import load_star
-from tillhouse.feeds import ORDER_ITEMS
+from tillhouse.feeds import CUSTOMERS, ORDER_ITEMS, USER_ACTIVITY
 from tillhouse.periods import AS_OF
 from tillhouse.plans.backfill import backfilled, backfilled_star
 from tillhouse.quality.full_load import FullLoad
@@ -27,7 +28,8 @@ def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of customers who have not been seen for more than 90 days."""
-    return kpis.churn_rate(_snapshot(spark, data_dir)).withColumn("churn_rate_pct", F.col("churn_rate_pct").cast(_PERCENT))
+    rate = kpis.churn_rate(_snapshot(spark, data_dir))
+    return rate.withColumn("churn_rate_pct", F.col("churn_rate_pct").cast(_PERCENT))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +45,8 @@ def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def engagement_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of customers with any activity in the last 30 days."""
     load = FullLoad.of(spark, data_dir)
-    rate = kpis.engagement_rate(load.activity, load.customers, AS_OF, "customer_id")
+    recent = load.valid_where(USER_ACTIVITY, kpis.is_recent_activity(AS_OF))
+    rate = kpis.engagement_rate(recent, load.keys(CUSTOMERS), AS_OF, "customer_id")
     return rate.withColumn("user_engagement_rate_pct", F.col("user_engagement_rate_pct").cast(_PERCENT))
 
 
@@ -79,6 +82,11 @@ def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.daily_trend(FullLoad.of(spark, data_dir).sales)
 
 
+def sales_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly rhythm of trade in each quarter, by the attributes of the date dimension."""
+    return sales.weekday_sales(FullLoad.of(spark, data_dir).sales, CALENDAR.dimension(spark))
+
+
 def sales_mart_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sales mart: revenue, units, orders and buyers by period and category, with all subtotals."""
     table = Warehouse.temporary(spark).sales_mart

@@ -97,6 +97,23 @@ def daily_trend(sales: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
     )
 
 
+def weekday_sales(sales: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Orders and revenue per quarter and day of the week, and the mean revenue of such a day with sales."""
+    days = sales.groupBy(F.col("order_date").alias("date_id")).agg(
+        F.count_distinct("order_id").alias("total_orders"), total("total_amount").alias("revenue")
+    )
+    return (
+        days.join(dim_date, "date_id")
+        .groupBy("year", "quarter", "day_name", "is_weekend")
+        .agg(
+            F.count("*").alias("trading_days"),
+            F.sum("total_orders").alias("total_orders"),
+            total("revenue").alias("revenue"),
+        )
+        .withColumn("revenue_per_day", rounded_ratio(F.col("revenue"), F.col("trading_days")))
+    )
+
+
 def sales_rollup(sales: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
     """Revenue, units, orders and buyers by month, quarter, year and 'all', per category and for 'all'.
 

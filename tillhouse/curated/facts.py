@@ -12,6 +12,7 @@ from tillhouse.feeds import ORDER_ITEMS, ORDERS, USER_ACTIVITY
 from tillhouse.functions.money import line_amount
 from tillhouse.operators.bloom import narrowed
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.sizing import fits_broadcast, sized
 from tillhouse.operators.upsert import marked_changes
 from tillhouse.sources.runs import Run
 from tillhouse.sources.warehouse import Warehouse
@@ -49,11 +50,16 @@ def _current_customers(warehouse: Warehouse, run: Run) -> DataFrame:
 
 def _new_sales(warehouse: Warehouse, since: str | None, run: Run) -> DataFrame:
     items = warehouse.valid[ORDER_ITEMS].read(run.label, after=since).select(*ORDER_ITEMS.fields)
-    products = current_versions(warehouse.dim_product, run).selectExpr("product_id", "product_sk", "price AS unit_price")
+    products = current_versions(warehouse.dim_product, run)
+    priced = lookup(items, products.selectExpr("product_id", "product_sk", "price AS unit_price"), "product_id")
     orders = warehouse.valid[ORDERS].inserted(run.label).select("order_id", "customer_id", "order_date")
-    # Orders meet their customers before their items, while they are fewer rows.
-    orders = lookup(narrowed(orders, items.select("order_id")), _current_customers(warehouse, run), "customer_id")
-    sales = lookup(lookup(items, products, "product_id"), orders, "order_id", origin=items)
+    customers = _current_customers(warehouse, run)
+    if fits_broadcast(customers):
+        sales = lookup(lookup(priced, orders, "order_id", origin=items), customers, "customer_id")
+    else:
+        # It takes a shuffle to meet the customers, so the orders do it, being fewer than their items.
+        booked = lookup(narrowed(orders, items.select("order_id")), customers, "customer_id")
+        sales = lookup(priced, sized(booked), "order_id", origin=items)
     return sales.withColumns(
         {
             "date_id": F.col("order_date"),

@@ -17,6 +17,7 @@ from tillhouse.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, PRODUCTS, USE
 from tillhouse.functions.money import line_amount, total
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keys import with_surrogate_keys
+from tillhouse.operators.sizing import sized
 from tillhouse.operators.stack import stack
 from tillhouse.sources.runs import Run
 from tillhouse.sources.tables import Table
@@ -85,7 +86,7 @@ def _append_items(warehouse: Warehouse, run: Run) -> None:
     fact = warehouse.fact_order_items
     items = warehouse.valid[ORDER_ITEMS].read(run.label, after=fact.label_before(run.label))
     products = warehouse.profile_products.read(run.label, near=[items.select("product_id")])
-    priced = lookup(items, products.select("product_id", "product_sk", "price"), "product_id")
+    priced = lookup(items, sized(products.select("product_id", "product_sk", "price")), "product_id")
     amounts = {"item_total": line_amount("quantity", "price"), "appended_on": F.lit(run.day)}
     fact.write(run.label, priced.withColumns(amounts))
 

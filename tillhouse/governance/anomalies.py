@@ -40,6 +40,11 @@ def exceeds_mean(rows: DataFrame, amount: str, factor: int) -> Column:
     return F.col(amount) * overall["count"] > overall["sum"] * factor
 
 
+def is_recent(as_of: date, days: int = RECENT_DAYS) -> Column:
+    """True for an order date at most ``days`` before ``as_of``. Later dates count as recent too."""
+    return F.col("order_date") >= F.lit(as_of - timedelta(days))
+
+
 def sales_spikes(orders: DataFrame, factor: int = SPIKE_FACTOR) -> DataFrame:
     """Days whose order total is above ``factor`` times the mean of all days with an order."""
     days = orders.groupBy("order_date").agg(total("total_amount").alias("total_amount"))
@@ -59,13 +64,13 @@ def order_outliers(orders: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame
 
 def inactive_customers(customers: DataFrame, orders: DataFrame, as_of: date, days: int = RECENT_DAYS) -> DataFrame:
     """Customers without a recent order, however new they are. Site activity does not count."""
-    buyers = _recent(orders, as_of, days).select("customer_id").distinct()
+    buyers = orders.where(is_recent(as_of, days)).select("customer_id").distinct()
     return _absent(customers, buyers, "INACTIVE_CUSTOMER", "customer_id", days)
 
 
 def unsold_products(products: DataFrame, sales: DataFrame, as_of: date, days: int = RECENT_DAYS) -> DataFrame:
     """Products without a recent sale, however new they are. ``sales`` are items with their ``order_date``."""
-    sold = _recent(sales, as_of, days).select("product_id").distinct()
+    sold = sales.where(is_recent(as_of, days)).select("product_id").distinct()
     return _absent(products, sold, "PRODUCT_NO_SALES", "product_id", days)
 
 
@@ -81,7 +86,7 @@ def run_anomaly_rules(warehouse: Warehouse, as_of: date) -> None:
     orders = warehouse.valid[ORDERS].read(until)
     # Only order amounts matter among the columns that a run can update.
     fixed = {feed: table.inserted(until) for feed, table in warehouse.valid.items()}
-    recent_orders = _recent(fixed[ORDERS], as_of, RECENT_DAYS).select("order_id", "order_date")
+    recent_orders = fixed[ORDERS].where(is_recent(as_of)).select("order_id", "order_date")
     recent_sales = lookup(fixed[ORDER_ITEMS].select("order_id", "product_id"), recent_orders, "order_id")
     hits = stack(
         [
@@ -96,11 +101,6 @@ def run_anomaly_rules(warehouse: Warehouse, as_of: date) -> None:
     warehouse.anomaly_hits.publish(as_of, hits.withColumns({"as_of": F.lit(as_of), "detected_at": F.localtimestamp()}))
 
 
-def _recent(rows: DataFrame, as_of: date, days: int) -> DataFrame:
-    """Rows dated at most ``days`` before ``as_of``. Later dates count as recent too."""
-    return rows.where(F.col("order_date") >= F.lit(as_of - timedelta(days)))
-
-
 def _high_amounts(rows: DataFrame, rule: str, key: str, factor: int) -> DataFrame:
     description = F.concat(F.lit(_DESCRIPTIONS[rule]), F.col("total_amount").cast("string"))
     return _hits(rows.where(exceeds_mean(rows, "total_amount", factor)), rule, key, description)

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import CUSTOMERS
-from tillhouse.governance import anomalies
+from tillhouse.feeds import CUSTOMERS, ORDERS, PRODUCTS
+from tillhouse.governance import anomalies, audits
 from tillhouse.governance.masking import customer_view
 from tillhouse.operators.stack import stack
 from tillhouse.periods import AS_OF
 from tillhouse.plans.backfill import backfilled, backfilled_star
 from tillhouse.quality.full_load import FullLoad
+from tillhouse.quality.stage import validated_through
 
 
 def anomaly_engine_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,8 @@ def high_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
 def inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers without an order in the last 30 days."""
     load = FullLoad.of(spark, data_dir)
-    return anomalies.inactive_customers(load.customers, load.orders, AS_OF)
+    recent_orders = load.valid_where(ORDERS, anomalies.is_recent(AS_OF))
+    return anomalies.inactive_customers(load.keys(CUSTOMERS), recent_orders, AS_OF)
 
 
 def order_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +47,7 @@ def order_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def unsold_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that were on no order of the last 30 days."""
     load = FullLoad.of(spark, data_dir)
-    return anomalies.unsold_products(load.products, load.sales, AS_OF)
+    return anomalies.unsold_products(load.keys(PRODUCTS), load.sales, AS_OF)
 
 
 def barely_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +60,14 @@ def masked_customer_view(spark: SparkSession, data_dir: str, roles: Sequence[str
     warehouse = backfilled_star(spark, data_dir, [CUSTOMERS])
     views = [customer_view(warehouse, role).select(F.lit(role).alias("viewer_role"), "*") for role in roles]
     return stack(views).drop("customer_sk", "load_timestamp")
+
+
+def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star in dated runs, then check its keys, its references and its last snapshot."""
+    warehouse = backfilled_star(spark, data_dir)
+    return audits.star_integrity(warehouse, validated_through(warehouse, AS_OF))
+
+
+def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrections that the dated runs do not apply, because they touch columns that stay as inserted."""
+    return audits.ignored_corrections(backfilled(spark, data_dir), FullLoad.of(spark, data_dir))

@@ -1,6 +1,6 @@
 """Loading landed files into the raw tables: each path once, and past any record that does not convert."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -12,7 +12,9 @@ from tillhouse.feeds import FEEDS, LOADED_AT, Feed
 from tillhouse.ingest.records import CSV_SUFFIX, parse_records
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.sizing import cached
+from tillhouse.operators.stack import stack
 from tillhouse.sources.landing import line_stream, with_delivery
+from tillhouse.sources.literals import no_rows
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.running import batch_label, start_stream, wait_for
 
@@ -55,6 +57,16 @@ def watch_feed(
     return start_stream(lines, load, warehouse.checkpoint(f"ingest/{stream}"), interval)
 
 
+def append_raw(warehouse: Warehouse, label: str, batches: Mapping[Feed, DataFrame]) -> None:
+    """Append typed rows that come from elsewhere than landed files. A ``label`` is appended only once."""
+    tables = {warehouse.raw[feed]: rows for feed, rows in batches.items()}
+    appends = [
+        partial(table.write, label, stack([rows, no_rows(warehouse.spark, table.schema)]))
+        for table, rows in tables.items()
+    ]
+    side_by_side(warehouse.spark, appends)
+
+
 def _load_batch(warehouse: Warehouse, landing_dir: str, feed: Feed, lines: DataFrame, label: str, keep_text: bool) -> None:
     """Number the lines, then store the records, the skipped lines and, last, the deliveries.
 

@@ -18,7 +18,7 @@ _MAX_WORDS = 1 << 21
 # Beyond this many keys the largest filter lets too much through to be worth building.
 _MAX_KEYS = 16 * _MAX_WORDS
 # A table with fewer bytes than this per key has few rows to spare.
-_TABLE_BYTES_PER_KEY = 32
+_TABLE_BYTES_PER_KEY = 16
 
 
 def narrowed(table: DataFrame, *key_sets: DataFrame, key_count: int | None = None) -> DataFrame:

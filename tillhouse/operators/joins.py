@@ -31,24 +31,20 @@ def lookup(
     few, the table is narrowed to them before it is shuffled, and if some are hot, those are salted.
 
     Args:
-        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``. The last two allow repeated keys in
-            ``table``.
+        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         origin: What ``rows`` were before earlier joins. Its keys are counted in their place, which
             spares computing those joins twice. It must have every key that ``rows`` have.
     """
     key = [key] if isinstance(key, str) else list(key)
-    require_same_types(rows, table, key)
-    tests_existence = how in ("left_semi", "left_anti")
-    if tests_existence:
+    if how in ("left_semi", "left_anti") and table.columns != key:
         table = table.select(*key)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
 
+    require_same_types(rows, table, key)
     origin = rows if origin is None else origin
     slot_rows = _rows_per_slot(origin, key)
     table = narrowed(table, origin.select(*key), key_count=sum(slot_rows.values()))
-    if tests_existence:
-        table = table.distinct()
 
     # The join sorts on the hash first, which is quicker than comparing ids that begin alike.
     content = [name for name in origin.columns if name in rows.columns]

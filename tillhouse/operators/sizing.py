@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from tillhouse.sources.scratch import materialize
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate, which starts from file sizes and takes no credit for filters. No job is run."""
@@ -16,6 +18,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= max(rows.sparkSession._jconf.autoBroadcastJoinThreshold(), 0)
 
 
+def sized(joined: DataFrame) -> DataFrame:
+    """The result of a join with a size to go by. Spark guesses the product of its sides, so a large guess is stored."""
+    return joined if fits_broadcast(joined) else materialize(joined)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` inside the block. The lineage stays, so a lost partition is computed again."""

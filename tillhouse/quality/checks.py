@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import Feed
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import latest_per_key
+from tillhouse.operators.membership import Membership
 
 ERROR = "error_message"
 
@@ -17,33 +17,44 @@ ERROR = "error_message"
 _JSON_OPTIONS = r"map('timestampNTZFormat', 'yyyy-MM-dd\'T\'HH:mm:ss.SSSSSS')"
 
 
-def passes_own_rules(feed: Feed) -> Column:
-    """True for a row that has no fault but, perhaps, its parents."""
-    return reduce(and_, [~rule.fails(rule.column) for rule in feed.rules])
+class Batch:
+    """Raw ``rows`` of a feed, to be judged by its rules and against the accepted rows of its ``parents``.
 
+    Args:
+        repeated_keys: Whether a parent may have several rows of one key.
+    """
 
-def check(rows: DataFrame, feed: Feed, parents: Mapping[Feed, DataFrame]) -> DataFrame:
-    """``rows`` with the message of their first failed rule in ``error_message``, null for good rows.
+    def __init__(self, rows: DataFrame, feed: Feed, parents: Mapping[Feed, DataFrame], repeated_keys: bool = False):
+        self._rows = rows
+        self._feed = feed
+        self._references = {
+            parent.key: Membership(rows, parents[parent], parent.key, repeated_keys) for parent in feed.parents
+        }
+
+    @property
+    def shuffles_rows(self) -> bool:
+        return any(reference.shuffles_rows for reference in self._references.values())
+
+    def checked(self) -> DataFrame:
+        """All rows, with the message of their first failed rule in ``error_message``, null for good rows."""
+        failures = [F.when(rule.fails(rule.column), rule.message) for rule in self._feed.rules]
+        rows = self._rows
+        for key, reference in self._references.items():
+            rows = reference.flagged(rows, f"_has_{key}", origin=self._rows)
+            failures.append(F.expr(f"if(_has_{key}, NULL, '{key} is NULL or Invalid FK')"))
+        return rows.withColumn(ERROR, F.coalesce(*failures)).selectExpr(*self._rows.columns, ERROR)
+
+    def good(self) -> DataFrame:
+        """The rows without a fault. As plain filters, the rules reach the scan."""
+        rows = self._rows.where(passes_own_rules(self._feed))
+        for reference in self._references.values():
+            rows = reference.members(rows, origin=self._rows)
+        return rows.selectExpr(*self._rows.columns)
 
-    ``parents`` holds the validated table of each parent feed. Each is joined for a flag: ``NOT IN``
-    inside a ``CASE`` would make Spark compare every row with every key.
-    """
-    failures = [F.when(rule.fails(rule.column), rule.message) for rule in feed.rules]
-    flagged = rows
-    for parent in feed.parents:
-        known = f"_has_{parent.key}"
-        keys = parents[parent].selectExpr(parent.key, f"true AS {known}")
-        flagged = lookup(flagged, keys, parent.key, "left", origin=rows)
-        failures.append(F.when(F.col(known).isNull(), f"{parent.key} is NULL or Invalid FK"))
-    return flagged.withColumn(ERROR, F.coalesce(*failures)).selectExpr(*rows.columns, ERROR)
-
-
-def good_rows(rows: DataFrame, feed: Feed, parents: Mapping[Feed, DataFrame]) -> DataFrame:
-    """The rows that ``check`` would pass, for callers that need no reasons. Parent keys may repeat."""
-    good = rows.where(passes_own_rules(feed))
-    for parent in feed.parents:
-        good = lookup(good, parents[parent], parent.key, "left_semi", origin=rows)
-    return good.selectExpr(*rows.columns)
+
+def passes_own_rules(feed: Feed) -> Column:
+    """True for a row that has no fault but, perhaps, its parents."""
+    return reduce(and_, [~rule.fails(rule.column) for rule in feed.rules])
 
 
 def awaits_parent(feed: Feed) -> Column:

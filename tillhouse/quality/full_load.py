@@ -6,14 +6,15 @@ only the feeds and columns that it uses.
 """
 
 from collections.abc import Callable
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.feeds import CUSTOMERS, LOADED_AT, ORDER_ITEMS, ORDERS, PRODUCTS, USER_ACTIVITY, Feed
 from tillhouse.functions.money import line_amount
+from tillhouse.operators.bloom import narrowed
 from tillhouse.operators.joins import lookup
-from tillhouse.quality import checks
+from tillhouse.quality.checks import Batch, latest_good, passes_own_rules
 from tillhouse.sources.inputs import read_raw
 
 
@@ -21,8 +22,8 @@ class FullLoad:
     """Validated tables over the raw rows that ``raw`` gives for each feed."""
 
     def __init__(self, raw: Callable[[Feed], DataFrame]):
-        self._raw = raw
-        self._good: dict[Feed, DataFrame] = {}
+        self._raw = cache(raw)
+        self._batches: dict[Feed, Batch] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> "FullLoad":
@@ -30,18 +31,28 @@ class FullLoad:
 
     def good(self, feed: Feed) -> DataFrame:
         """All good raw rows of a feed, superseded and repeated ones included."""
-        if feed not in self._good:
-            parents = {parent: self.good(parent) for parent in feed.parents}
-            self._good[feed] = checks.good_rows(self._raw(feed), feed, parents)
-        return self._good[feed]
+        return self._whole(feed).good()
 
     def checked(self, feed: Feed) -> DataFrame:
         """All raw rows of a feed, each with its ``error_message``."""
-        parents = {parent: self.good(parent).select(parent.key).distinct() for parent in feed.parents}
-        return checks.check(self._raw(feed), feed, parents)
+        return self._whole(feed).checked()
+
+    def keys(self, feed: Feed) -> DataFrame:
+        """The keys of the validated table, which take no sorting to find."""
+        return self.good(feed).select(feed.key).distinct()
 
     def valid(self, feed: Feed) -> DataFrame:
-        return checks.latest_good(self.good(feed), feed)
+        return latest_good(self.good(feed), feed)
+
+    def valid_where(self, feed: Feed, condition: Column) -> DataFrame:
+        """The validated rows that meet a selective ``condition`` on columns that are not upper-cased.
+
+        The filter cannot come before the choice of a key's latest row. But only the keys that have
+        some row that meets it need that choice.
+        """
+        raw = self._raw(feed)
+        candidates = narrowed(raw, raw.where(condition).select(feed.key))
+        return latest_good(self._batch(feed, candidates).good(), feed).where(condition)
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -66,8 +77,16 @@ class FullLoad:
         The joins that fetch these columns are also the item's parent checks, so the largest table
         meets each parent once instead of twice.
         """
-        items = self._raw(ORDER_ITEMS).where(checks.passes_own_rules(ORDER_ITEMS))
+        items = self._raw(ORDER_ITEMS).where(passes_own_rules(ORDER_ITEMS))
         sales = lookup(items, self.orders.select("order_id", "customer_id", "order_date"), "order_id")
         sales = lookup(sales, self.products.select("product_id", "category", "price"), "product_id", origin=items)
-        sales = checks.latest_good(sales, ORDER_ITEMS)
+        sales = latest_good(sales, ORDER_ITEMS)
         return sales.withColumn("total_amount", line_amount("quantity", "price")).drop("price", LOADED_AT)
+
+    def _whole(self, feed: Feed) -> Batch:
+        if feed not in self._batches:
+            self._batches[feed] = self._batch(feed, self._raw(feed))
+        return self._batches[feed]
+
+    def _batch(self, feed: Feed, rows: DataFrame) -> Batch:
+        return Batch(rows, feed, {parent: self.good(parent) for parent in feed.parents}, repeated_keys=True)

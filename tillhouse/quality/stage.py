@@ -7,12 +7,11 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.concurrency import side_by_side
 from tillhouse.feeds import STAGES, Feed
 from tillhouse.operators.sizing import cached, fits_broadcast
-from tillhouse.quality import checks
+from tillhouse.quality.checks import ERROR, Batch, awaits_parent, exceptions, latest_good
 from tillhouse.quality.positions import next_spans, spans_from_record, spans_to_record
 from tillhouse.sources.runs import SUCCEEDED, Run
 from tillhouse.sources.warehouse import Warehouse
@@ -106,28 +105,26 @@ def validated_through(warehouse: Warehouse, run_date: date) -> Run:
     return Run(last.number if last else 0, run_date)
 
 
-def _validate_feed(warehouse: Warehouse, run: Run, feed: Feed, batch: DataFrame, retry_orphans: bool) -> None:
-    batch = batch.select(*feed.columns)
+def _validate_feed(warehouse: Warehouse, run: Run, feed: Feed, rows: DataFrame, retry_orphans: bool) -> None:
+    rows = rows.select(*feed.columns)
     held = warehouse.held.get(feed) if retry_orphans else None
     if held and (previous := held.label_before(run.label)):
-        batch = batch.unionByName(held.written([previous]).select(*feed.columns))
-
-    parents = {parent: warehouse.valid[parent].inserted(run.label).select(parent.key) for parent in feed.parents}
-    checked = checks.check(batch, feed, parents)
+        rows = rows.unionByName(held.written([previous]).select(*feed.columns))
+    batch = Batch(rows, feed, {parent: warehouse.valid[parent].inserted(run.label) for parent in feed.parents})
 
     # Scanning a batch once per output is cheaper than caching it, unless its checks need a shuffle.
-    with nullcontext(checked) if all(map(fits_broadcast, parents.values())) else cached(checked) as rows:
-        waits = checks.awaits_parent(feed) if held else F.lit(False)
+    with (cached if batch.shuffles_rows else nullcontext)(batch.checked()) as checked:
 
         def upsert_good() -> None:
-            latest = checks.latest_good(rows.where(F.col(checks.ERROR).isNull()).drop(checks.ERROR), feed)
-            dated = latest.withColumns({"inserted_on": F.lit(run.day), "merged_on": F.lit(run.day)})
-            warehouse.valid[feed].upsert(run.label, dated, origin=batch)
+            latest = latest_good(checked.where(f"{ERROR} IS NULL"), feed)
+            dates = [f"DATE '{run.day}' AS {name}" for name in ("inserted_on", "merged_on")]
+            warehouse.valid[feed].upsert(run.label, latest.selectExpr(*feed.columns, *dates), origin=rows)
 
         def log_bad() -> None:
-            warehouse.exception_log.write(f"{run.label}_{feed.name}", checks.exceptions(rows.where(~waits), feed))
+            final = checked.where(~awaits_parent(feed)) if held else checked
+            warehouse.exception_log.write(f"{run.label}_{feed.name}", exceptions(final, feed))
 
         def hold_orphans() -> None:
-            held.write(run.label, rows.where(waits))
+            held.write(run.label, checked.where(awaits_parent(feed)))
 
         side_by_side(warehouse.spark, [upsert_good, log_bad, hold_orphans] if held else [upsert_good, log_bad])

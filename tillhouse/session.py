@@ -13,6 +13,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join partition even when that costs the next stage a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting where every partition of one side has turned out this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A run's inserts and updates go to two folders, which is no reason to sort them.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Every stream has a session of its own; without isolation they share their generated classes.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Every cycle repeats the same few hundred generated classes; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each Column makes building a plan several times slower.

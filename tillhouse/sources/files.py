@@ -9,12 +9,12 @@ from pyspark.sql import SparkSession
 EVERY_FILE_ONCE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
-def _hadoop_class(spark: SparkSession, name: str):
-    return getattr(spark._jvm, f"org.apache.hadoop.{name}")
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = _hadoop_class(spark, "fs.Path")(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -48,7 +48,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # The paths leave the JVM as one text, because fetching each would be a round trip.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listing = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
 def draft_path(folder: str) -> str:
@@ -61,7 +64,7 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
     file_system, target = _resolve(spark, path)
     if file_system.exists(target):
         raise FileExistsError(f"{path} was written by another job")
-    if not file_system.rename(_hadoop_class(spark, "fs.Path")(draft), target):
+    if not file_system.rename(_java_class(spark, "org.apache.hadoop.fs.Path")(draft), target):
         raise OSError(f"could not rename {draft} to {path}")
 
 

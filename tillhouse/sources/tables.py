@@ -115,10 +115,6 @@ class DatedTable(Table):
         last = max((Run.from_label(label).number for label in self.labels()), default=0)
         self.write(Run(last + 1, day).label, rows)
 
-    def dates(self) -> list[date]:
-        """The dates that have a result, even an empty one, in order."""
-        return sorted(self._newest())
-
     def read(self, until: str | None = None) -> DataFrame:
         """The results of all dates."""
         return self.written(list(self._newest(until).values())).drop(RUN)
@@ -128,6 +124,10 @@ class DatedTable(Table):
         label = self._newest().get(day)
         return self.written([label] if label else []).drop(RUN)
 
+    def latest(self) -> DataFrame:
+        """The result of the last date that has one."""
+        return self.on(max(self._newest(), default=date.min))
+
     def _newest(self, until: str | None = None) -> dict[date, str]:
         return {Run.from_label(label).day: label for label in self.labels(until=until)}
 
@@ -188,9 +188,7 @@ class KeyedTable(Table):
 
     def last_updates(self, until: str | None = None, after: str | None = None) -> DataFrame:
         """The key and the newest ``updatable`` values of each row that has ``updates``."""
-        labels = self._between(after, until)
-        updates = self._of_kind(UPDATE, labels)
-        return self._folded(updates) if len(labels) > 1 else updates.select(*self.key, *self.updatable)
+        return self._last_updates(self._between(after, until))
 
     def with_updates(self, rows: DataFrame, until: str | None = None, after: str | None = None) -> DataFrame:
         """Bring some of the table's rows, as they were after one run, up to a later one."""
@@ -240,10 +238,12 @@ class KeyedTable(Table):
         folders = [f"{self._folder(label)}/{CHANGE}={change}" for label in labels]
         return self._scan([folder for folder in folders if files.exists(self.spark, folder)]).drop(CHANGE)
 
+    def _last_updates(self, labels: Sequence[str]) -> DataFrame:
+        updates = self._of_kind(UPDATE, labels)
+        return self._folded(updates) if len(labels) > 1 else updates.select(*self.key, *self.updatable)
+
     def _with_updates(self, rows: DataFrame, labels: Sequence[str]) -> DataFrame:
-        if not labels:
-            return rows
-        return apply_updates(rows, self._folded(self._of_kind(UPDATE, labels)), self.key, self.updatable)
+        return apply_updates(rows, self._last_updates(labels), self.key, self.updatable) if labels else rows
 
     def _folded(self, changes: DataFrame, fixed: Sequence[str] = ()) -> DataFrame:
         """One row per key, with the last run's ``updatable`` values and whichever row's ``fixed`` ones."""

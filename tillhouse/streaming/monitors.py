@@ -61,7 +61,7 @@ def watch_customers(warehouse: Warehouse, interval: str | None = None) -> list[S
     )
 
     def log_bad(batch: DataFrame, batch_id: int) -> None:
-        entries = checks.exceptions(checks.check(batch, CUSTOMERS, {}), CUSTOMERS)
+        entries = checks.exceptions(checks.Batch(batch, CUSTOMERS, {}).checked(), CUSTOMERS)
         warehouse.exception_log.write(f"{batch_label(batch_id)}_live_customers", entries)
 
     store = partial(_store_groups, warehouse.live_customers)
@@ -114,7 +114,7 @@ def watch_daily_sales(warehouse: Warehouse, customers: DataFrame, interval: str
     def apply(batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
         if not orders.has(label):
-            good = checks.good_rows(batch, ORDERS, {CUSTOMERS: customers})
+            good = checks.Batch(batch, ORDERS, {CUSTOMERS: customers}).good()
             stored = orders.read(near=[batch.select(ORDERS.key)])
             orders.write(label, _later_orders(checks.latest_good(good, ORDERS), stored))
 

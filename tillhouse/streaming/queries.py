@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.concurrency import side_by_side
 from tillhouse.feeds import CUSTOMERS, FEEDS, LOADED_AT, ORDER_ITEMS, ORDERS, USER_ACTIVITY, Feed
+from tillhouse.ingest.loader import append_raw
 from tillhouse.periods import AS_OF, RUN_DATES
 from tillhouse.plans.backfill import cutoffs
 from tillhouse.quality.full_load import FullLoad
 from tillhouse.sources.inputs import read_raw_feeds
-from tillhouse.sources.literals import no_rows
 from tillhouse.sources.runs import Run
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
@@ -87,12 +86,8 @@ def _arrivals(warehouse: Warehouse, data_dir: str, feeds: Sequence[Feed]) -> Ite
     delivered = F.lit(False)
     for number, (run_date, cutoff) in enumerate(zip(RUN_DATES, cutoffs(RUN_DATES), strict=True), start=1):
         due = F.lit(True) if cutoff is None else stamp.isNull() | (stamp < F.lit(cutoff).cast("timestamp_ntz"))
-        appends = []
-        for feed, rows in history.items():
-            table = warehouse.raw[feed]
-            batch = no_rows(warehouse.spark, table.schema).unionByName(rows.where(due & ~delivered), allowMissingColumns=True)
-            appends.append(partial(table.write, Run(number, run_date).label, batch))
-        side_by_side(warehouse.spark, appends)
+        batches = {feed: rows.where(due & ~delivered) for feed, rows in history.items()}
+        append_raw(warehouse, Run(number, run_date).label, batches)
         delivered = due
         yield run_date
 
@@ -107,4 +102,4 @@ def _replayed(
 
 
 def _known_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(FullLoad.of(spark, data_dir).good(CUSTOMERS).select(CUSTOMERS.key).distinct())
+    return materialize(FullLoad.of(spark, data_dir).keys(CUSTOMERS))
