@@ -86,10 +86,11 @@ def odd_rows(seed: int = 1) -> Rows:
         offset = timedelta(minutes=30 * random.randint(-1, 5), microseconds=random.choice([0, 0, 1]))
         return mostly([midnight + offset])
 
-    names = ["Ann", "ann", " Bo", "\t", 'Cy, "Jr"', "～", "\U0001f600x", "é\\"]
-    kinds = ["view", " VIEW ", "add_to_cart", "checkout", "checKout", "Purchase", "search"]
+    names = ["Ann", "ann", " Bo", "\t", 'Cy, "Jr"', "\N{FULLWIDTH TILDE}", "\U0001f600x", "e\u0301\\"]
+    cities = ["Gießen", "GIESSEN", "Åre "]
+    kinds = ["view", " VIEW ", "add_to_cart", "checkout", "chec\N{KELVIN SIGN}out", "Purchase", "search"]
     makers = {
-        CUSTOMERS: (210, lambda: (key("C", 45), mostly(names, _BLANKS), mostly(["Gießen", "GIESSEN", "Åre "], _BLANKS))),
+        CUSTOMERS: (210, lambda: (key("C", 45), mostly(names, _BLANKS), mostly(cities, _BLANKS))),
         PRODUCTS: (120, lambda: (key("P", 24), mostly(names, _BLANKS), mostly(["toys", "Toys ", "all"], _BLANKS))),
         ORDERS: (900, lambda: (key("O", 220), key("C", 40), mostly(_DAYS))),
         ORDER_ITEMS: (2400, lambda: (key("I", 900), key("O", 230), key("P", 26))),

@@ -9,6 +9,7 @@ from tests.shops import raw_rows
 from tests.support import assert_same_rows
 from tillhouse.analytics.history import repricing_effect, segment_migration
 from tillhouse.curated.calendar import CALENDAR
+from tillhouse.curated.dimensions import current_versions
 from tillhouse.curated.profiles import load_profiles
 from tillhouse.curated.star import load_star
 from tillhouse.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, USER_ACTIVITY
@@ -82,14 +83,24 @@ def test_sales_keep_their_versions_but_follow_quantity_and_price(star):
     sales = star.fact_sales.read().join(star.dim_customer.read(), "customer_sk")
     assert_same_rows(
         sales.join(star.dim_product.read(), "product_sk").select("order_item_id", "city", "category", "total_amount"),
-        [("I1", "ULM", "TOYS", 200), ("I2", "AUE", "TOYS", 400), ("I3", "AUE", "TOYS", 200), ("I4", "HOF", "SPORT", 400)],
+        [
+            ("I1", "ULM", "TOYS", 200),
+            ("I2", "AUE", "TOYS", 400),
+            ("I3", "AUE", "TOYS", 200),
+            ("I4", "HOF", "SPORT", 400),
+        ],
     )
-    assert_same_rows(star.fact_customer_activity.read().select("activity_type", "activity_time"), [("search", LONG_AGO)])
+
+
+def test_corrected_activity_changes_only_its_type(star):
+    activity = star.fact_customer_activity.read().join(star.dim_customer.read(), "customer_sk")
+    assert_same_rows(activity.select("customer_id", "activity_type", "activity_time"), [("C2", "search", LONG_AGO)])
 
 
 def test_a_day_has_one_snapshot_and_a_new_version_starts_afresh(star):
+    snapshots = star.fact_customer_summary.read()
     assert_same_rows(
-        star.fact_customer_summary.read().select("customer_id", "snapshot_date", "total_orders", "total_spent", "churn_flag"),
+        snapshots.select("customer_id", "snapshot_date", "total_orders", "total_spent", "churn_flag"),
         [
             ("C1", DAY[0], 1, 10, "No"),
             ("C2", DAY[0], 1, 30, "Yes"),
@@ -107,6 +118,12 @@ def test_history_reports(star):
     )
 
 
+def test_compaction_revives_no_ended_version(star):
+    star.dim_customer.compact()
+    current = current_versions(star.dim_customer, validated_through(star, DAY[1]))
+    assert_same_rows(current.select("city"), [("HOF",), ("AUE",)])
+
+
 def test_repeating_a_load_writes_nothing(star):
     before = [table.labels() for table in star.tables]
     load_star(star, DAY[1])
@@ -118,7 +135,9 @@ def test_the_audit_finds_a_doubled_sale_with_a_lost_customer(star, monkeypatch):
     stray = sales.where("order_item_id = 'I1'").withColumn("customer_sk", -sales.customer_sk)
     monkeypatch.setattr(star.fact_sales, "inserted", lambda _: sales.union(stray))
     findings = star_integrity(star, validated_through(star, DAY[1])).where("violations > 0")
-    assert_same_rows(findings, [("fact_sales", "unique_order_item_id", 5, 2), ("fact_sales", "known_customer_sk", 5, 1)])
+    assert_same_rows(
+        findings, [("fact_sales", "unique_order_item_id", 5, 2), ("fact_sales", "known_customer_sk", 5, 1)]
+    )
 
 
 @pytest.mark.parametrize(("role", "names"), [("ADMIN", {"Ann", "Bo"}), ("admin", {"A***", "B***"})])

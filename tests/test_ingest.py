@@ -45,7 +45,7 @@ OUTCOMES = {
         "I1,O1,P1,2.5": ("I1", "O1", "P1", 3),
         "I1,O1,P1,-9223372036854775808.4": ("I1", "O1", "P1", -(2**63)),
         "I1,O1,P1,9223372036854775807.5": "quantity",
-        "I1,O1,P1,٣": "quantity",
+        "I1,O1,P1,\N{ARABIC-INDIC DIGIT THREE}": "quantity",
     },
     USER_ACTIVITY: {
         "A1,C1,view,2025-03-09T02:30:00.5": ("A1", "C1", "view", datetime(2025, 3, 9, 2, 30, 0, 500000)),
@@ -72,7 +72,8 @@ def test_lines_load_or_are_skipped_with_their_cause(cluster_spark, feed):
 
 def test_each_landed_path_is_loaded_once(warehouse, tmp_path):
     landing, table = tmp_path / "landing zone", warehouse.raw[CUSTOMERS]
-    deliver(landing / "customers/2025/a+b.csv", "﻿header\r\nC1,Ann,Ulm,\r\n\r\nC2,Bo,Ulm,never\r\nC3")
+    first = "\N{BYTE ORDER MARK}header\r\nC1,Ann,Ulm,\r\n\r\nC2,Bo,Ulm,never\r\nC3"
+    deliver(landing / "customers/2025/a+b.csv", first)
     deliver(landing / "customers/c.csv.tmp", "header\nC4\n")
     deliver(landing / "customers/d.csv.gz", "header\nC5\n")
     load_landed_files(warehouse, str(landing), [CUSTOMERS])

@@ -27,7 +27,7 @@ def live(cluster_spark, odd_shop_dir, tmp_path_factory) -> Warehouse:
     last_writes = [
         warehouse.feed_slots,
         warehouse.live_customers,
-        warehouse.exception_log,
+        warehouse.live_exception_log,
         warehouse.activity_spans,
         warehouse.daily_sales,
         warehouse.item_matches,
@@ -66,7 +66,7 @@ def live(cluster_spark, odd_shop_dir, tmp_path_factory) -> Warehouse:
     [
         ("feed_slots", lambda live: live.feed_slots.read()),
         ("live_customers", lambda live: live.live_customers.read()),
-        ("rejected_customers", lambda live: live.exception_log.read().drop("error_id", "recorded_at")),
+        ("rejected_customers", lambda live: live.live_exception_log.read().drop("error_id", "recorded_at")),
         ("churn_watch", partial(monitors.churn_watch, as_of=AS_OF)),
         ("daily_sales", monitors.daily_sales),
         ("early_and_orphaned_items", monitors.early_and_orphaned_items),

@@ -1,14 +1,17 @@
 """Stored tables, the job log and scratch space."""
 
+import os
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import assert_same_rows
+from tillhouse.concurrency import side_by_side
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.runs import SUCCEEDED, JobLog, Run
-from tillhouse.sources.scratch import CHECKPOINT_SETTING, materialize
+from tillhouse.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
 from tillhouse.sources.tables import DatedTable, KeyedTable, LatestTable, Table
 
 COLUMNS = "id string, born int, size int"
@@ -81,3 +84,12 @@ def test_steps_are_stored_in_the_folder_that_the_session_names(spark):
     stored = materialize(spark.range(3))
     assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in stored.inputFiles())
     assert stored.count() == 3
+
+
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    outside = scratch_folder(spark, "outside")
+    with scratch_scope():
+        inside = side_by_side(spark, [partial(scratch_folder, spark, "inside")] * 2)
+        assert all(map(os.path.isdir, inside))
+    assert not any(map(os.path.exists, inside))
+    assert os.path.isdir(outside)

@@ -48,14 +48,15 @@ def frequent_sets(sales: DataFrame, min_orders: int = 5, min_support: Fraction =
 def affinity_groups(sales: DataFrame, min_orders: int = 3, one_in: int = 10) -> DataFrame:
     """Group the products that a chain of links joins, naming each group by its smallest product id.
 
-    Two products are linked if they share ``min_orders`` orders, and at least ``one_in`` so many of the orders of each.
+    Two products are linked if they share at least ``min_orders`` orders, and if those make up at
+    least one in ``one_in`` of the orders of each.
     """
 
     def required(orders: Column) -> Column:
         return F.greatest(F.lit(min_orders), F.ceil(orders / one_in))
 
     lines = materialize(sales.groupBy("order_id", "product_id").agg(total("total_amount").alias("revenue")))
-    links = overlapping_pairs(lines.select(F.col("order_id").alias("group"), F.col("product_id").alias("item")), required)
+    links = overlapping_pairs(lines.select("order_id", "product_id").toDF("group", "item"), required)
     products = materialize(
         lines.groupBy("product_id")
         .agg(total("revenue").alias("revenue"))

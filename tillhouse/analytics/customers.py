@@ -27,7 +27,8 @@ def rfm_scores(orders: DataFrame, grades: int = RFM_GRADES) -> DataFrame:
     }
     count = buyers.count()
     values = buyers.select(F.posexplode(F.array(*graded.values())).alias("measure", "value"))
-    ranked = with_weight_before(values.groupBy("measure", "value").count(), ["measure", "value"], F.col("count"), "before")
+    distinct = values.groupBy("measure", "value").count()
+    ranked = with_weight_before(distinct, ["measure", "value"], F.col("count"), "before")
 
     # Each measure has one value per buyer, so the measures before it fill whole multiples of the count.
     below = F.col("before") - F.col("measure").cast("bigint") * count
@@ -38,10 +39,10 @@ def rfm_scores(orders: DataFrame, grades: int = RFM_GRADES) -> DataFrame:
         .select("measure", "value")
         .collect()
     )
-    scores = [
-        sum(((value > cut).cast("int") for cut_measure, cut in quantiles if cut_measure == measure), F.lit(1)).alias(name)
-        for measure, (name, value) in enumerate(graded.items())
-    ]
+    scores = []
+    for measure, (name, value) in enumerate(graded.items()):
+        exceeded = [(value > cut.value).cast("int") for cut in quantiles if cut.measure == measure]
+        scores.append(sum(exceeded, F.lit(1)).alias(name))
     return buyers.select("customer_id", "last_order_date", "total_orders", "total_spend", *scores)
 
 

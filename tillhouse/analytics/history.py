@@ -1,7 +1,7 @@
 """Reports that need the star's history: what versions, repricing and successive snapshots do to the figures.
 
-Facts are summed per surrogate key before they meet a dimension, so a bestseller or a shared account
-reaches the join as a few rows.
+Facts are summed before they meet a dimension, so a bestseller or a shared account reaches the join
+as one row per version or day.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -47,7 +47,7 @@ def repricing_effect(sales: DataFrame, dim_product: DataFrame) -> DataFrame:
 def city_revenue(sales: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Revenue and buyers by the city that customers had when their sales were booked, and by today's."""
     current_city = F.max(F.when(F.col("is_current"), F.col("city"))).over(Window.partitionBy("customer_id"))
-    versions = dim_customer.select("customer_sk", "customer_id", F.col("city").alias("booked"), current_city.alias("current"))
+    versions = dim_customer.withColumns({"booked": F.col("city"), "current": current_city})
     sides = (
         sales.groupBy("customer_sk")
         .agg(total("total_amount").alias("revenue"))
@@ -79,7 +79,11 @@ def lifetime_summary(dim_customer: DataFrame, sales: DataFrame, activity: DataFr
             ]
         )
         .groupBy("customer_sk")
-        .agg(F.count("orders").alias("orders"), total("spent").alias("spent"), F.count("activities").alias("activities"))
+        .agg(
+            F.count("orders").alias("orders"),
+            total("spent").alias("spent"),
+            F.count("activities").alias("activities"),
+        )
     )
     ended = ~F.col("is_current")
     return (

@@ -4,6 +4,8 @@ Most take all raw rows as one batch and store nothing. Those about history first
 star in dated runs.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,6 @@ from tillhouse.feeds import CUSTOMERS, ORDER_ITEMS, USER_ACTIVITY
 from tillhouse.periods import AS_OF
 from tillhouse.plans.backfill import backfilled, backfilled_star
 from tillhouse.quality.full_load import FullLoad
-from tillhouse.sources.runs import Run
 from tillhouse.sources.warehouse import Warehouse
 
 _PERCENT = "decimal(5,2)"
@@ -26,15 +27,15 @@ def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.monthly_revenue_growth(FullLoad.of(spark, data_dir).sales).drop("month")
 
 
-def churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_rate(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The share of customers who have not been seen for more than 90 days."""
-    rate = kpis.churn_rate(_snapshot(spark, data_dir))
+    rate = kpis.churn_rate(_snapshot(spark, data_dir, as_of))
     return rate.withColumn("churn_rate_pct", F.col("churn_rate_pct").cast(_PERCENT))
 
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Size, revenue and mean lifetime value of the five value segments."""
-    return kpis.customer_segments(_snapshot(spark, data_dir))
+    return kpis.customer_segments(_snapshot(spark, data_dir, as_of))
 
 
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,22 +43,17 @@ def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.category_revenue(FullLoad.of(spark, data_dir).sales)
 
 
-def engagement_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_rate(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The share of customers with any activity in the last 30 days."""
     load = FullLoad.of(spark, data_dir)
-    recent = load.valid_where(USER_ACTIVITY, kpis.is_recent_activity(AS_OF))
-    rate = kpis.engagement_rate(recent, load.keys(CUSTOMERS), AS_OF, "customer_id")
+    recent = load.valid_where(USER_ACTIVITY, kpis.is_recent_activity(as_of))
+    rate = kpis.engagement_rate(recent, load.keys(CUSTOMERS), as_of, "customer_id")
     return rate.withColumn("user_engagement_rate_pct", F.col("user_engagement_rate_pct").cast(_PERCENT))
 
 
 def kpi_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the five KPIs from the star after every dated run, and return each run's headline figures."""
-
-    def refresh(warehouse: Warehouse, run: Run) -> None:
-        load_star(warehouse, run)
-        mart.publish_kpis(warehouse, run)
-
-    return mart.headline_measures(backfilled(spark, data_dir, after_quality=refresh))
+    return mart.headline_measures(backfilled(spark, data_dir, later_jobs=[load_star, mart.publish_kpis]))
 
 
 def top_customers_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,11 +83,11 @@ def sales_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.weekday_sales(FullLoad.of(spark, data_dir).sales, CALENDAR.dimension(spark))
 
 
-def sales_mart_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_mart_rollup(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Write the sales mart: revenue, units, orders and buyers by period and category, with all subtotals."""
     table = Warehouse.temporary(spark).sales_mart
-    table.publish(AS_OF, sales.sales_rollup(FullLoad.of(spark, data_dir).sales))
-    return table.on(AS_OF)
+    table.publish(as_of, sales.sales_rollup(FullLoad.of(spark, data_dir).sales))
+    return table.on(as_of)
 
 
 def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,11 +148,11 @@ def rolling_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.rolling_engagement(FullLoad.of(spark, data_dir).activity)
 
 
-def category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_reach(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Store a summary per category and month, and estimate orders and buyers of any period from those."""
     table = Warehouse.temporary(spark).category_months
-    table.publish(AS_OF, sketches.category_months(FullLoad.of(spark, data_dir).sales))
-    return sketches.category_reach(table.on(AS_OF))
+    table.publish(as_of, sketches.category_months(FullLoad.of(spark, data_dir).sales))
+    return sketches.category_reach(table.on(as_of))
 
 
 def order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,6 +170,6 @@ def product_affinity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.affinity_groups(FullLoad.of(spark, data_dir).sales)
 
 
-def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def _snapshot(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
     load = FullLoad.of(spark, data_dir)
-    return customer_snapshot(load.customers, load.sales, load.activity, AS_OF, "customer_id")
+    return customer_snapshot(load.customers, load.sales, load.activity, as_of, "customer_id")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.curated.calendar import CALENDAR, Calendar
-from tillhouse.functions.money import MONEY, growth_percentage, or_zero, share, total
+from tillhouse.functions.money import MONEY, growth_percentage, or_zero, rounded_ratio, share, total
 from tillhouse.functions.times import month_start
 from tillhouse.operators.latest import top_per_group
 

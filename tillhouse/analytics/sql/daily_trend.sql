@@ -1,7 +1,8 @@
 -- The gap-free daily series with trailing week, year to date and the day 52 weeks before.
 -- uses: calendar_sales
 WITH days AS (
-    SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE AS date_id FROM calendar_sales
+    SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE AS date_id
+        FROM calendar_sales
 ),
 series AS (
     SELECT date_id, count(DISTINCT order_id) AS total_orders, coalesce(sum(total_amount), 0) AS revenue

@@ -3,7 +3,8 @@
 WITH dated AS (
     SELECT *,
         unnest([
-            strftime(order_date, '%Y-%m'), year(order_date) || '-Q' || quarter(order_date), strftime(order_date, '%Y'), 'all'
+            strftime(order_date, '%Y-%m'), year(order_date) || '-Q' || quarter(order_date),
+            strftime(order_date, '%Y'), 'all'
         ]) AS period
     FROM calendar_sales
 )

@@ -6,6 +6,7 @@ SELECT later.snapshot_date, coalesce(earlier.segment, 'New') AS from_segment, la
     count(*) FILTER (earlier.churn_flag = 'Yes' AND later.churn_flag = 'No') AS won_back
 FROM (SELECT run_date, lag(run_date) OVER (ORDER BY run_date) AS run_before FROM run_dates)
 JOIN segmented_snapshots AS later ON later.snapshot_date = run_date
-LEFT JOIN segmented_snapshots AS earlier ON earlier.snapshot_date = run_before AND earlier.customer_id = later.customer_id
+LEFT JOIN segmented_snapshots AS earlier
+    ON earlier.snapshot_date = run_before AND earlier.customer_id = later.customer_id
 WHERE run_before IS NOT NULL
 GROUP BY ALL

@@ -53,7 +53,8 @@ def _cycle(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Load a folder of raw Parquet tables as dated runs would have."""
-    backfill(warehouse, read_raw_feeds(warehouse.spark, options.data), sorted(options.dates), load_star)
+    raw = read_raw_feeds(warehouse.spark, options.data)
+    backfill(warehouse, raw, sorted(options.dates), [load_star, publish_kpis])
 
 
 def _profiles(warehouse: Warehouse, options: argparse.Namespace) -> None:

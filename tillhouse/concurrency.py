@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,11 +15,11 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     """Run ``actions`` at once and return their results in order.
 
     All of them end before the first failure is raised, so no write outlives the call. The threads
-    inherit the caller's job group, which keeps them cancellable.
+    inherit the caller's scratch scope, and its job group, which keeps them cancellable.
     """
     actions = list(actions)
     if len(actions) <= 1:
         return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

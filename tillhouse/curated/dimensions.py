@@ -49,8 +49,7 @@ def current_versions(dimension: KeyedTable, run: Run, opened_after: str | None =
 
     The only update that a version ever gets is the one that ends it.
     """
-    opened, ended = dimension.inserted(run.label, opened_after), dimension.updates(run.label, opened_after)
-    return opened.join(ended, dimension.key, "left_anti")
+    return dimension.never_updated(run.label, opened_after).where("is_current")
 
 
 def with_booked_version(

@@ -78,10 +78,10 @@ def _changed_sales(warehouse: Warehouse, since: str, run: Run) -> DataFrame:
     prices = prices.selectExpr("product_id", "price AS new_price")
 
     fact = warehouse.fact_sales
-    booked = narrowed(fact.inserted(since), quantities.select("order_item_id"), prices.select("product_id"))
-    stored = fact.with_updates(booked, since).join(quantities, "order_item_id", "left")
+    stored = fact.read(since, near=[quantities.select("order_item_id"), prices.select("product_id")])
+    corrected = stored.join(quantities, "order_item_id", "left")
     return (
-        lookup(stored, prices, "product_id", "left", origin=booked)
+        lookup(corrected, prices, "product_id", "left", origin=fact.inserted(since))
         .where("new_quantity != quantity OR new_price != unit_price")
         .withColumns(
             {

@@ -10,13 +10,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.curated.customers import customer_profiles, profile_of
+from tillhouse.curated.customers import profile_of
 from tillhouse.curated.dimensions import DEFERRED_CUSTOMER_HISTORY, current_versions, load_history, overwrite_products
 from tillhouse.curated.steps import Step, load_stages
 from tillhouse.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, PRODUCTS, USER_ACTIVITY, Feed
 from tillhouse.functions.money import line_amount, total
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.keys import with_surrogate_keys
 from tillhouse.operators.sizing import sized
 from tillhouse.operators.stack import stack
 from tillhouse.sources.runs import Run
@@ -54,14 +53,6 @@ def load_profiles(
     return load_stages(warehouse, PROFILES_JOB, run, stages, feeds, before_stage)
 
 
-def rebuild_profiles(
-    warehouse: Warehouse, customers: DataFrame, orders: DataFrame, activity: DataFrame, as_of: date
-) -> None:
-    """Profile every validated customer from all their data, in place of any earlier rebuild of that date."""
-    keyed = with_surrogate_keys(customers.select("customer_id", "name", "city"), "customer_id", "customer_sk")
-    warehouse.rebuilt_customer_360.publish(as_of, customer_profiles(keyed, orders, activity, as_of, "customer_id"))
-
-
 def _load_customers(warehouse: Warehouse, run: Run) -> None:
     load_history(warehouse.profile_customers, warehouse.valid[CUSTOMERS], DEFERRED_CUSTOMER_HISTORY, run)
 

@@ -3,14 +3,15 @@
 Those that store tables do so in a temporary warehouse, and their result is read back from it.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.curated import customers
 from tillhouse.curated.dimensions import CUSTOMER_HISTORY, PRODUCT_HISTORY, with_booked_version
-from tillhouse.curated.profiles import rebuild_profiles
+from tillhouse.curated.rebuild import rebuild_profiles, rebuild_snapshot
 from tillhouse.curated.star import load_accounting
 from tillhouse.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, USER_ACTIVITY
-from tillhouse.operators.joins import lookup
 from tillhouse.periods import AS_OF
 from tillhouse.plans.backfill import backfilled_profiles, backfilled_star
 from tillhouse.quality.full_load import FullLoad
@@ -52,14 +53,16 @@ def fact_activity_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def customer_summary_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_summary_snapshot(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Every customer's orders, spend, last order, mean order value and churn flag after one full load."""
-    return _snapshots(backfilled_star(spark, data_dir, run_dates=[AS_OF]))
+    warehouse = Warehouse.temporary(spark)
+    rebuild_snapshot(warehouse, FullLoad.of(spark, data_dir), as_of)
+    return warehouse.rebuilt_customer_summary.on(as_of)
 
 
 def customer_summary_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One snapshot per dated run. It counts the facts of the current version, so a new version starts afresh."""
-    return _snapshots(backfilled_star(spark, data_dir))
+    return backfilled_star(spark, data_dir).fact_customer_summary.read().drop("last_activity", "load_timestamp")
 
 
 def customer_360_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,12 +116,11 @@ def fact_user_activity_append(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_360(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """One profile per customer from all data: orders, spend, last order, activity count and days since."""
     warehouse = Warehouse.temporary(spark)
-    load = FullLoad.of(spark, data_dir)
-    rebuild_profiles(warehouse, load.customers, load.orders, load.activity, AS_OF)
-    return warehouse.rebuilt_customer_360.on(AS_OF).drop("run_date")
+    rebuild_profiles(warehouse, FullLoad.of(spark, data_dir), as_of)
+    return warehouse.rebuilt_customer_360.on(as_of).drop("run_date")
 
 
 def customer_360_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +146,3 @@ def _sales_with_versions(warehouse: Warehouse) -> DataFrame:
         "quantity",
         "total_amount",
     )
-
-
-def _snapshots(warehouse: Warehouse) -> DataFrame:
-    return warehouse.fact_customer_summary.read().drop("last_activity", "load_timestamp")

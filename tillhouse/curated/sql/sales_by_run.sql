@@ -8,6 +8,8 @@ FROM order_items_by_run AS items
 LEFT JOIN orders_by_run AS orders USING (run_date, order_id)
 LEFT JOIN products_by_run AS products USING (run_date, product_id)
 LEFT JOIN customer_versions AS buyer ON buyer.customer_id = orders.customer_id
-    AND buyer.effective_start_date <= items.inserted_on AND items.inserted_on < coalesce(buyer.effective_end_date, 'infinity')
+    AND buyer.effective_start_date <= items.inserted_on
+    AND items.inserted_on < coalesce(buyer.effective_end_date, 'infinity')
 LEFT JOIN product_versions AS sold ON sold.product_id = items.product_id
-    AND sold.effective_start_date <= items.inserted_on AND items.inserted_on < coalesce(sold.effective_end_date, 'infinity')
+    AND sold.effective_start_date <= items.inserted_on
+    AND items.inserted_on < coalesce(sold.effective_end_date, 'infinity')

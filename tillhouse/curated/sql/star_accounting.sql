@@ -8,7 +8,8 @@ WITH states AS (
 ),
 events AS (
     SELECT run_date, table_name,
-        CASE WHEN lag(content) OVER own IS NULL THEN 'insert' WHEN lag(content) OVER own <> content THEN 'change' END AS event
+        CASE WHEN lag(content) OVER own IS NULL THEN 'insert'
+            WHEN lag(content) OVER own <> content THEN 'change' END AS event
     FROM states
     WINDOW own AS (PARTITION BY table_name, id ORDER BY run_date)
     UNION ALL SELECT effective_start_date, 'dim_customer', 'insert' FROM customer_versions

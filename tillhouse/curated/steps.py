@@ -9,6 +9,7 @@ from tillhouse.concurrency import side_by_side
 from tillhouse.feeds import Feed
 from tillhouse.quality.stage import validated_through
 from tillhouse.sources.runs import Run
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -38,7 +39,7 @@ def load_stages(
     log = warehouse.job_log(job)
     run = run if isinstance(run, Run) else validated_through(warehouse, run)
     for due in sorted({log.unfinished() or run, run}):
-        with log.attempt(due):
+        with log.attempt(due), scratch_scope():
             for stage in stages:
                 before_stage()
                 steps = [step for step in stage if set(step.feeds) <= set(feeds) and not step.table.has(due.label)]

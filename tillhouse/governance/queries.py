@@ -1,6 +1,7 @@
 """Ready-made governance queries over the raw tables of a data folder."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,11 @@ from tillhouse.quality.full_load import FullLoad
 from tillhouse.quality.stage import validated_through
 
 
-def anomaly_engine_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_engine_run(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Validate the feeds, run all six rules on the stored tables, and return the recorded hits."""
-    warehouse = backfilled(spark, data_dir, run_dates=[AS_OF])
-    anomalies.run_anomaly_rules(warehouse, AS_OF)
-    return warehouse.anomaly_hits.on(AS_OF).drop("as_of", "detected_at")
+    warehouse = backfilled(spark, data_dir, run_dates=[as_of])
+    anomalies.run_anomaly_rules(warehouse, as_of)
+    return warehouse.anomaly_hits.on(as_of).drop("as_of", "detected_at")
 
 
 def sales_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,11 +33,11 @@ def high_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.high_spenders(FullLoad.of(spark, data_dir).orders)
 
 
-def inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def inactive_customers(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Customers without an order in the last 30 days."""
     load = FullLoad.of(spark, data_dir)
-    recent_orders = load.valid_where(ORDERS, anomalies.is_recent(AS_OF))
-    return anomalies.inactive_customers(load.keys(CUSTOMERS), recent_orders, AS_OF)
+    recent_orders = load.valid_where(ORDERS, anomalies.is_recent(as_of))
+    return anomalies.inactive_customers(load.keys(CUSTOMERS), recent_orders, as_of)
 
 
 def order_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +45,10 @@ def order_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.order_outliers(FullLoad.of(spark, data_dir).orders)
 
 
-def unsold_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def unsold_products(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Products that were on no order of the last 30 days."""
     load = FullLoad.of(spark, data_dir)
-    return anomalies.unsold_products(load.keys(PRODUCTS), load.sales, AS_OF)
+    return anomalies.unsold_products(load.keys(PRODUCTS), load.sales, as_of)
 
 
 def barely_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:

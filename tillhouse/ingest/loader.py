@@ -67,7 +67,9 @@ def append_raw(warehouse: Warehouse, label: str, batches: Mapping[Feed, DataFram
     side_by_side(warehouse.spark, appends)
 
 
-def _load_batch(warehouse: Warehouse, landing_dir: str, feed: Feed, lines: DataFrame, label: str, keep_text: bool) -> None:
+def _load_batch(
+    warehouse: Warehouse, landing_dir: str, feed: Feed, lines: DataFrame, label: str, keep_text: bool
+) -> None:
     """Number the lines, then store the records, the skipped lines and, last, the deliveries.
 
     A first pass counts the lines of each block, from which the second knows where its blocks begin.
@@ -94,12 +96,15 @@ def _load_batch(warehouse: Warehouse, landing_dir: str, feed: Feed, lines: DataF
 
 def _judged_blocks(lines: DataFrame, landing_dir: str, earlier: DataFrame) -> DataFrame:
     """One row per block of a file: its delivery, whether to read it, and the ``shift`` from position to line number."""
-    blocks = lines.groupBy("file", "modified", "block").agg(F.min("position").alias("start"), F.count("*").alias("lines"))
+    blocks = lines.groupBy("file", "modified", "block").agg(
+        F.min("position").alias("start"), F.count("*").alias("lines")
+    )
     lines_before = F.sum("lines").over(Window.partitionBy("file_path", "file").orderBy("block")) - F.col("lines")
     is_earliest = F.col("arrived_at") == F.min("arrived_at").over(Window.partitionBy("file_path"))
     loaded = earlier.where(F.col("status") == "read").select("file_path", F.lit(True).alias("was_loaded"))
     return (
         with_delivery(blocks, landing_dir)
+        .repartition("file_path")
         .join(loaded, "file_path", "left")
         .withColumn("status", F.when(is_earliest & F.col("was_loaded").isNull(), "read").otherwise("repeat"))
         .withColumn("shift", F.col("first_line") + lines_before - F.col("start"))

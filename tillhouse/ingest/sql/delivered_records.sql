@@ -24,7 +24,8 @@ converted AS (
         try_cast(regexp_extract(fields[3], '^\d{4}-\d\d-\d\d$') AS DATE) AS third_as_date,
         try_cast(regexp_extract(fields[4], '^\d{4}-\d\d-\d\d$') AS DATE) AS fourth_as_date,
         try_cast(regexp_extract(fields[4], '^[+-]?\d+(\.\d+)?$') AS DECIMAL(10, 2)) AS fourth_as_money,
-        try_cast(try_cast(regexp_extract(fields[4], '^[+-]?\d+(\.\d+)?$') AS DECIMAL(38, 0)) AS BIGINT) AS fourth_as_count,
+        try_cast(try_cast(regexp_extract(fields[4], '^[+-]?\d+(\.\d+)?$') AS DECIMAL(38, 0)) AS BIGINT)
+            AS fourth_as_count,
         try_cast(
             regexp_extract(fields[4], '^\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?$') AS TIMESTAMP
         ) AS fourth_as_time

@@ -2,7 +2,8 @@
 -- uses: delivered_records
 SELECT file_path, arrived_at,
     CASE
-        WHEN NOT regexp_matches(file_path, '^(customers|products|orders|order_items|user_activity)/.*\.csv$') THEN 'unmatched'
+        WHEN NOT regexp_matches(file_path, '^(customers|products|orders|order_items|user_activity)/.*\.csv$')
+            THEN 'unmatched'
         WHEN arrived_at > min(arrived_at) OVER (PARTITION BY file_path) THEN 'repeat'
         ELSE 'read'
     END AS status,

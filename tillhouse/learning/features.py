@@ -25,13 +25,10 @@ def customer_histories(orders: DataFrame, activity: DataFrame, cutoffs: Sequence
 
     Both tables are read once and reduced to customer days; only those are repeated for each cutoff.
     """
+    purchases = orders.selectExpr("customer_id", "order_date AS day", "total_amount")
+    events = activity.selectExpr("customer_id", "date(activity_time) AS day", "1 AS event")
     days = (
-        stack(
-            [
-                orders.select("customer_id", F.col("order_date").alias("day"), "total_amount"),
-                activity.select("customer_id", F.col("activity_time").cast("date").alias("day"), F.lit(1).alias("event")),
-            ]
-        )
+        stack([purchases, events])
         .groupBy("customer_id", "day")
         .agg(
             F.count("total_amount").alias("orders"),

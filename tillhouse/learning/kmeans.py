@@ -25,14 +25,17 @@ class Iteration:
     reassigned: float
 
 
+def squared_distances(features: Sequence[str], centres: Centres) -> Column:
+    """An array with a row's squared distance from each centre."""
+    offsets = [[f"(`{name}` - {at!r}D)" for name, at in zip(features, centre, strict=True)] for centre in centres]
+    distances = [" + ".join(f"{offset} * {offset}" for offset in some) for some in offsets]
+    return F.expr(f"array({', '.join(distances)})")
+
+
 def nearest_centre(features: Sequence[str], centres: Centres) -> Column:
     """The index of the nearest centre; the lowest one on a tie."""
-    distances = [
-        " + ".join(f"(`{name}` - {value!r}D) * (`{name}` - {value!r}D)" for name, value in zip(features, centre, strict=True))
-        for centre in centres
-    ]
-    listed = F.expr(f"array({', '.join(distances)})")
-    return (F.array_position(listed, F.array_min(listed)) - 1).cast("int")
+    distances = squared_distances(features, centres)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def iterations(points: DataFrame, features: Sequence[str], centres: Centres) -> Iterator[Iteration]:
@@ -52,4 +55,5 @@ def iterations(points: DataFrame, features: Sequence[str], centres: Centres) ->
         )
         means = {row.cluster: tuple(value / row.weight for value in row.sums) for row in clusters}
         previous, centres = centres, [means.get(index, centre) for index, centre in enumerate(centres)]
-        yield Iteration(previous, centres, sum(row.moved for row in clusters) / max(sum(row.weight for row in clusters), 1))
+        weight = sum(row.weight for row in clusters)
+        yield Iteration(previous, centres, sum(row.moved for row in clusters) / max(weight, 1))

@@ -32,7 +32,7 @@ def anomaly_scores(orders: DataFrame, sales: DataFrame, activity: DataFrame) ->
         F.count("*").alias("items"), F.sum("quantity").alias("units"), total("total_amount").alias("list_value")
     )
     orders = materialize(
-        orders.select("order_id", "customer_id", F.col("order_date").alias("day"), F.col("total_amount").alias("amount"))
+        orders.selectExpr("order_id", "customer_id", "order_date AS day", "total_amount AS amount")
         .join(baskets, "order_id", "left")
         .fillna(0, ["items", "units"])
     )

@@ -39,7 +39,8 @@ def predict_churn(orders: DataFrame, activity: DataFrame, cutoff: date) -> DataF
 def predict_spend(orders: DataFrame, activity: DataFrame, cutoff: date) -> DataFrame:
     """For each buyer, the spend of the next quarter: a Poisson model of their orders times their usual order value."""
     customers = _histories(orders, activity, cutoff, F.col("past_orders") > 0)
-    expected_orders = _fitted(customers.where(F.col("cutoff") < F.lit(cutoff)), F.col("next_orders"), model_features(), "poisson")
+    earlier = customers.where(F.col("cutoff") < F.lit(cutoff))
+    expected_orders = _fitted(earlier, F.col("next_orders"), model_features(), "poisson")
     buyers = customers.where(F.col("cutoff") == F.lit(cutoff))
     shop_value = buyers.select(F.sum("past_spend").cast("double") / F.sum("past_orders")).scalar()
     order_value = (F.col("past_spend") + shop_value * _PRIOR_ORDERS) / (F.col("past_orders") + _PRIOR_ORDERS)
@@ -67,6 +68,7 @@ def _fitted(rows: DataFrame, label: Column, features: Sequence[Column], family:
             return F.lit(lowest or 0.0)
         vectors = VectorAssembler(inputCols=names, outputCol="features").transform(training)
         model = GeneralizedLinearRegression(family=family, regParam=_RIDGE).fit(vectors)
-    terms = [feature * round(float(weight), _PLACES) for feature, weight in zip(features, model.coefficients, strict=True)]
+    weights = [round(float(weight), _PLACES) for weight in model.coefficients]
+    terms = [feature * weight for feature, weight in zip(features, weights, strict=True)]
     linear = sum(terms, F.lit(round(model.intercept, _PLACES)))
     return 1 / (1 + F.exp(-linear)) if family == "binomial" else F.exp(linear)

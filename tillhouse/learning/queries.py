@@ -1,9 +1,12 @@
 """Ready-made models over the raw tables of a data folder, all rows validated as one batch."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.curated.customers import customer_profiles
+from tillhouse.feeds import CUSTOMERS
 from tillhouse.learning import forecast, outliers, predictions, recommendations, segments
 from tillhouse.periods import AS_OF, FORECAST_CUTOFF, MODEL_CUTOFF
 from tillhouse.quality.full_load import FullLoad
@@ -17,29 +20,31 @@ def customer_value_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five customer segments learned from ordering, spending and activity together."""
     load = FullLoad.of(spark, data_dir)
-    return segments.behaviour_clusters(customer_profiles(load.customers, load.orders, load.activity, AS_OF, "customer_id"))
+    profiles = customer_profiles(load.keys(CUSTOMERS), load.orders, load.activity, AS_OF, "customer_id")
+    return segments.behaviour_clusters(profiles)
 
 
-def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_prediction(spark: SparkSession, data_dir: str, cutoff: date = MODEL_CUTOFF) -> DataFrame:
     """Each active customer's probability of falling silent for the held-out quarter, beside what happened."""
     load = FullLoad.of(spark, data_dir)
-    return predictions.predict_churn(load.orders, load.activity, MODEL_CUTOFF)
+    return predictions.predict_churn(load.orders, load.activity, cutoff)
 
 
-def customer_spend_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_spend_prediction(spark: SparkSession, data_dir: str, cutoff: date = MODEL_CUTOFF) -> DataFrame:
     """Each buyer's predicted spend in the held-out quarter, beside what they spent."""
     load = FullLoad.of(spark, data_dir)
-    return predictions.predict_spend(load.orders, load.activity, MODEL_CUTOFF)
+    return predictions.predict_spend(load.orders, load.activity, cutoff)
 
 
-def category_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_sales_forecast(spark: SparkSession, data_dir: str, cutoff: date = FORECAST_CUTOFF) -> DataFrame:
     """Each category's forecast daily revenue for the four held-out weeks, beside the actual revenue."""
-    return forecast.forecast_revenue(FullLoad.of(spark, data_dir).sales, FORECAST_CUTOFF)
+    return forecast.forecast_revenue(FullLoad.of(spark, data_dir).sales, cutoff)
 
 
-def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = MODEL_CUTOFF) -> DataFrame:
     """Ten products for each buyer that they had not bought when the held-out quarter began."""
-    return recommendations.recommend(FullLoad.of(spark, data_dir).sales.where(F.col("order_date") <= F.lit(MODEL_CUTOFF)))
+    sales = FullLoad.of(spark, data_dir).sales
+    return recommendations.recommend(sales.where(F.col("order_date") <= F.lit(cutoff)))
 
 
 def learned_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import top_per_group
 from tillhouse.operators.ranking import with_weight_before
+from tillhouse.operators.stack import stack
 from tillhouse.sources.scratch import materialize
 
 # Names the chart of all products. Validated categories are never empty.
@@ -31,10 +32,10 @@ def recommend(sales: DataFrame, offers: int = 10) -> DataFrame:
     bought = materialize(sales.select("customer_id", "product_id", "category").distinct())
     chart = F.explode(F.array("category", F.lit(_WHOLE_SHOP))).alias("chart")
     entries = materialize(_chart_entries(bought.groupBy("product_id", "category").count().select("*", chart)))
-    charts = materialize(
-        entries.groupBy("chart").agg(F.min("place").alias("top"), F.max("place").alias("end"), F.sum("buyers").alias("sold"))
-    )
-    tastes = materialize(bought.select("customer_id", chart).groupBy("customer_id", "chart").agg(F.count("*").alias("owned")))
+    extent = [F.min("place").alias("top"), F.max("place").alias("end"), F.sum("buyers").alias("sold")]
+    charts = materialize(entries.groupBy("chart").agg(*extent))
+    owned = bought.select("customer_id", chart).groupBy("customer_id", "chart").agg(F.count("*").alias("owned"))
+    tastes = materialize(owned)
 
     own_taste = F.when(F.col("chart") != _WHOLE_SHOP, F.col("owned") / F.col("sold")).otherwise(0.0)
     stretches = lookup(tastes, charts, "chart").select(
@@ -47,9 +48,10 @@ def recommend(sales: DataFrame, offers: int = 10) -> DataFrame:
         "customer_id", "product_id", (F.col("affinity") * F.col("buyers")).alias("score")
     )
     unbought = (
-        candidates.groupBy("customer_id", "product_id")
-        .agg(F.max("score").alias("score"))
-        .join(bought, ["customer_id", "product_id"], "left_anti")
+        stack([candidates, bought.selectExpr("customer_id", "product_id", "true AS owned")])
+        .groupBy("customer_id", "product_id")
+        .agg(F.max("score").alias("score"), F.max("owned").alias("owned"))
+        .where("owned IS NULL")
     )
     best = top_per_group(unbought, ["customer_id"], "score DESC, product_id", offers, "offer_rank")
     return best.select("customer_id", "offer_rank", "product_id")
@@ -85,6 +87,6 @@ def _prior_per_purchase(tastes: DataFrame, charts: DataFrame) -> float:
 
 def _places(stretches: DataFrame) -> DataFrame:
     """One row per place of each stretch. The pieces of a huge account's stretch go to different tasks."""
-    pieces = stretches.withColumn("top", F.explode(F.sequence("top", "end", F.lit(_PIECE)))).repartition("customer_id", "top")
+    pieces = stretches.withColumn("top", F.explode(F.sequence("top", "end", F.lit(_PIECE))))
     places = F.sequence("top", F.least(F.col("top") + _PIECE - 1, "end"))
-    return pieces.select("customer_id", "affinity", F.explode(places).alias("place"))
+    return pieces.repartition("customer_id", "top").select("customer_id", "affinity", F.explode(places).alias("place"))

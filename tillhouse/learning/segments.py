@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.curated.customers import order_totals
 from tillhouse.functions.money import or_zero
-from tillhouse.learning.kmeans import Centres, iterations, nearest_centre
+from tillhouse.learning.kmeans import Centres, iterations, nearest_centre, squared_distances
 from tillhouse.operators.sizing import cached
 from tillhouse.sources.scratch import materialize
 
@@ -26,10 +26,11 @@ def value_tiers(orders: DataFrame, tolerance: float = 0.001, max_iterations: int
     buyers = materialize(order_totals(orders, "customer_id").select("customer_id", "total_spend"))
     buyers = buyers.withColumn("x", F.log("total_spend"))
     mean, deviation = (value or 0.0 for value in buyers.agg(F.avg("x"), F.stddev_pop("x")).first())
+    start = [(mean - deviation,), (mean,), (mean + deviation,)]
 
     # Buyers with equal spend move together, so the iterations need only the distinct amounts.
     with cached(buyers.groupBy("x").agg(F.count("*").alias("weight"))) as amounts:
-        for last in islice(iterations(amounts, ["x"], [(mean - deviation,), (mean,), (mean + deviation,)]), max_iterations):
+        for last in islice(iterations(amounts, ["x"], start), max_iterations):
             if all(math.dist(*move) <= tolerance for move in zip(last.before, last.after, strict=True)):
                 break
 
@@ -50,7 +51,8 @@ def behaviour_clusters(
     The start is equal-sized groups from the least to the most engaged. Iterating ends when at most
     ``tolerance`` of the customers are nearer to another cluster's mean than to their own.
     """
-    customers = materialize(profiles.withColumn("total_spend", or_zero("total_spend")).select("customer_id", *_BEHAVIOUR))
+    profiles = profiles.withColumn("total_spend", or_zero("total_spend"))
+    customers = materialize(profiles.select("customer_id", *_BEHAVIOUR))
     scaled = _standardised(customers)
     features = [name for name in scaled.columns if name not in customers.columns]
 
@@ -86,7 +88,7 @@ def _equal_group_means(scaled: DataFrame, features: list[str], groups: int) -> C
     rows = ordered.groupBy(group.alias("group")).agg(*[F.round(F.avg(name), 9) for name in features]).collect()
     means = list(dict.fromkeys(tuple(row[1:]) for row in sorted(rows))) or [(0.0,) * len(features)]
     while len(means) < groups:
-        distances = [sum((F.col(name) - value) ** 2 for name, value in zip(features, mean, strict=True)) for mean in means]
-        farthest = scaled.orderBy(F.array_min(F.array(*distances)).desc(), *features).select(*features).first()
+        distance = F.array_min(squared_distances(features, means))
+        farthest = scaled.orderBy(distance.desc(), *features).select(*features).first()
         means.append(tuple(farthest or means[0]))
     return means

@@ -10,12 +10,13 @@ from tillhouse.operators.bloom import narrowed, require_same_types
 from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.sources.literals import literal_rows
 
-# Keys are counted in this many hash slots, which bounds what is collected to find the hot ones.
-_SLOTS = 1 << 16
-# The rows are cut into at most this many fair shares, which bounds the broadcast list of hot slots.
-_MAX_SHARES = 4096
+# The rows are thought of as fair shares, several for each shuffle partition. A key with more is hot.
 _SHARES_PER_PARTITION = 8
 _MIN_SHARE_ROWS = 500
+# This bounds the broadcast list of hot slots.
+_MAX_SHARES = 4096
+# Keys are counted in hash slots, so at most 65,536 counts are collected to find the hot ones.
+_SLOTS_PER_SHARE = 16
 
 
 def lookup(
@@ -29,6 +30,7 @@ def lookup(
 
     A small table is broadcast. For a large one the keys of ``rows`` are counted first. If they are
     few, the table is narrowed to them before it is shuffled, and if some are hot, those are salted.
+    Spark's own skew handling would not do: it passes over a join that has an aggregate as one side.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -43,32 +45,24 @@ def lookup(
 
     require_same_types(rows, table, key)
     origin = rows if origin is None else origin
-    slot_rows = _rows_per_slot(origin, key)
-    table = narrowed(table, origin.select(*key), key_count=sum(slot_rows.values()))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = min(partitions * _SHARES_PER_PARTITION, _MAX_SHARES)
+    slots = shares * _SLOTS_PER_SHARE
+    slot_rows = dict(origin.groupBy(F.pmod(F.xxhash64(*key), F.lit(slots))).count().collect())
+    row_count = sum(slot_rows.values())
+    table = narrowed(table, origin.select(*key), key_count=row_count)
 
     # The join sorts on the hash first, which is quicker than comparing ids that begin alike.
     content = [name for name in origin.columns if name in rows.columns]
     rows, table = (side.withColumn("_hash", F.xxhash64(*key)) for side in (rows, table))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if hot_slots := _hot_slots(slot_rows, partitions):
-        rows, table = _salted(rows, table, hot_slots, content)
+    fair_share = max(row_count / shares, _MIN_SHARE_ROWS)
+    if hot_slots := {slot: math.ceil(count / fair_share) for slot, count in slot_rows.items() if count > fair_share}:
+        rows, table = _salted(rows, table, slots, hot_slots, content)
     return rows.join(table, ["_hash", *key], how).drop("_hash")
 
 
-def _rows_per_slot(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
-    counts = rows.groupBy(F.pmod(F.xxhash64(*key), F.lit(_SLOTS)).alias("slot")).count().toArrow().to_pydict()
-    return dict(zip(counts["slot"], counts["count"], strict=True))
-
-
-def _hot_slots(slot_rows: Mapping[int, int], partitions: int) -> dict[int, int]:
-    """The slots with more than a fair share of the rows, each with its number of shares."""
-    shares = min(partitions * _SHARES_PER_PARTITION, _MAX_SHARES)
-    fair_share = max(sum(slot_rows.values()) / shares, _MIN_SHARE_ROWS)
-    return {slot: math.ceil(count / fair_share) for slot, count in slot_rows.items() if count > fair_share}
-
-
 def _salted(
-    rows: DataFrame, table: DataFrame, hot_slots: Mapping[int, int], content: Sequence[str]
+    rows: DataFrame, table: DataFrame, slots: int, hot_slots: Mapping[int, int], content: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Spread the rows of each hot slot over its shares, and give every share the table rows that it needs."""
     shares = F.broadcast(literal_rows(rows.sparkSession, hot_slots.items(), "_slot bigint, _shares int"))
@@ -77,7 +71,7 @@ def _salted(
     one_salt = F.pmod(F.hash(*content, F.spark_partition_id()), F.col("_shares"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_shares") - 1))
     return tuple(
-        side.withColumn("_slot", F.pmod("_hash", F.lit(_SLOTS)))
+        side.withColumn("_slot", F.pmod("_hash", F.lit(slots)))
         .join(shares, "_slot", "left")
         .fillna({"_shares": 1})
         .withColumn("_salt", salt)

@@ -41,7 +41,8 @@ def overlapping_pairs(members: DataFrame, required: Callable[[Column], Column])
         .groupBy("item")
         .agg(F.collect_list("group").alias("set_aside"))
     )
-    items = materialize(items.join(set_aside, "item", "left").withColumn("set_aside", F.coalesce("set_aside", F.array())))
+    items = items.join(set_aside, "item", "left")
+    items = materialize(items.withColumn("set_aside", F.coalesce("set_aside", F.array())))
 
     remaining = lookup(members, items, "item").where(~F.array_contains("set_aside", F.col("group")))
     candidates = materialize(

@@ -14,7 +14,8 @@ def with_weight_before(rows: DataFrame, order: Sequence[Column | str], weight: C
     The rows are split into ranges; each range keeps a running sum and starts from the total of the
     ranges before it. Spark picks the range bounds anew on every evaluation, so the split is stored.
     """
-    ranges = materialize(rows.repartitionByRange(*order).withColumns({"_range": F.spark_partition_id(), "_weight": weight}))
+    split = rows.repartitionByRange(*order)
+    ranges = materialize(split.withColumns({"_range": F.spark_partition_id(), "_weight": weight}))
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     # One row per shuffle partition.
     starts = (

@@ -47,8 +47,9 @@ def marked_changes(inserts: DataFrame, updates: DataFrame) -> DataFrame:
 
 def apply_updates(stored: DataFrame, updates: DataFrame, key: Sequence[str], updatable: Sequence[str]) -> DataFrame:
     """The ``stored`` rows, with the ``updatable`` columns taken from ``updates`` where a key has one."""
+    untouched = f"source.{key[0]} IS NULL"
     values = [
-        f"if(source.{key[0]} IS NULL, stored.{name}, source.{name}) AS {name}" if name in updatable else f"stored.{name}"
+        f"if({untouched}, stored.{name}, source.{name}) AS {name}" if name in updatable else f"stored.{name}"
         for name in stored.columns
     ]
     return _matched(stored.alias("stored"), updates.alias("source"), key).selectExpr(*values)

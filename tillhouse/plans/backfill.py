@@ -16,6 +16,8 @@ from tillhouse.sources.inputs import read_raw_feeds
 from tillhouse.sources.runs import Run
 from tillhouse.sources.warehouse import Warehouse
 
+Job = Callable[[Warehouse, Run], object]
+
 
 def cutoffs(run_dates: Sequence[date]) -> list[date | None]:
     """Up to which day each run takes rows: the end of its own date, and no limit for the last run."""
@@ -26,21 +28,26 @@ def backfill(
     warehouse: Warehouse,
     raw: Mapping[Feed, DataFrame],
     run_dates: Sequence[date],
-    after_quality: Callable[[Warehouse, Run], object] | None = None,
+    later_jobs: Sequence[Job] = (),
     retry_orphans: bool = False,
 ) -> None:
-    """Run the quality stage on each date, and ``after_quality`` on the tables as that run left them.
+    """On each date run the quality stage, and then the ``later_jobs`` in order.
 
-    Later stages read the validated tables as of their own run, so each may overlap with the next
-    date's quality run.
+    A job reads its inputs as its own run left them. So the dates move through the jobs as on an
+    assembly line: while one job works on a date, the job before it takes the next.
     """
-    waiting = []
-    for run_date, loaded_before in zip(run_dates, cutoffs(run_dates), strict=True):
-        quality = partial(run_quality, warehouse, raw, run_date, loaded_before, retry_orphans)
-        side_by_side(warehouse.spark, [quality, *waiting])
-        if after_quality is not None:
-            waiting = [partial(after_quality, warehouse, validated_through(warehouse, run_date))]
-    side_by_side(warehouse.spark, waiting)
+    validated: list[Run] = []
+
+    def validate(index: int) -> None:
+        run_quality(warehouse, raw, run_dates[index], cutoffs(run_dates)[index], retry_orphans)
+        validated.append(validated_through(warehouse, run_dates[index]))
+
+    for beat in range(len(run_dates) + len(later_jobs)):
+        due = [partial(validate, beat)] if beat < len(run_dates) else []
+        for delay, job in enumerate(later_jobs, start=1):
+            if 0 <= beat - delay < len(run_dates):
+                due.append(partial(job, warehouse, validated[beat - delay]))
+        side_by_side(warehouse.spark, due)
 
 
 def backfilled(
@@ -48,12 +55,12 @@ def backfilled(
     data_dir: str,
     feeds: Iterable[Feed] = FEEDS,
     run_dates: Sequence[date] = RUN_DATES,
-    after_quality: Callable[[Warehouse, Run], object] | None = None,
+    later_jobs: Sequence[Job] = (),
     retry_orphans: bool = False,
 ) -> Warehouse:
     """A temporary warehouse backfilled with ``feeds``, and their parents, from a data folder."""
     warehouse = Warehouse.temporary(spark)
-    backfill(warehouse, read_raw_feeds(spark, data_dir, with_ancestors(feeds)), run_dates, after_quality, retry_orphans)
+    backfill(warehouse, read_raw_feeds(spark, data_dir, with_ancestors(feeds)), run_dates, later_jobs, retry_orphans)
     return warehouse
 
 
@@ -62,7 +69,7 @@ def backfilled_star(
 ) -> Warehouse:
     """Like ``backfilled``, with as much of the star as those feeds give."""
     feeds = with_ancestors(feeds)
-    return backfilled(spark, data_dir, feeds, run_dates, partial(load_star, feeds=feeds))
+    return backfilled(spark, data_dir, feeds, run_dates, [partial(load_star, feeds=feeds)])
 
 
 def backfilled_profiles(
@@ -70,4 +77,4 @@ def backfilled_profiles(
 ) -> Warehouse:
     """Like ``backfilled``, with the tables of the append-only load that are made from ``feeds``."""
     feeds = tuple(feeds)
-    return backfilled(spark, data_dir, feeds, run_dates, partial(load_profiles, feeds=feeds))
+    return backfilled(spark, data_dir, feeds, run_dates, [partial(load_profiles, feeds=feeds)])

@@ -47,8 +47,8 @@ def published_measures(warehouse: Warehouse, as_of: date) -> DataFrame:
     return figures.union(hits)
 
 
-def files_to_kpi_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def files_to_kpi_mart(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Restore a data folder's archived deliveries, run everything on them, and return the published measures."""
     landing_dir = scratch_folder(spark, "landing")
     restore_deliveries(read_landing_lines(spark, data_dir), landing_dir)
-    return published_measures(load_files_to_mart(spark, landing_dir, scratch_folder(spark, "warehouse"), AS_OF), AS_OF)
+    return published_measures(load_files_to_mart(spark, landing_dir, scratch_folder(spark, "warehouse"), as_of), as_of)

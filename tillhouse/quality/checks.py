@@ -25,8 +25,8 @@ class Batch:
     """
 
     def __init__(self, rows: DataFrame, feed: Feed, parents: Mapping[Feed, DataFrame], repeated_keys: bool = False):
-        self._rows = rows
-        self._feed = feed
+        self.rows = rows
+        self.feed = feed
         self._references = {
             parent.key: Membership(rows, parents[parent], parent.key, repeated_keys) for parent in feed.parents
         }
@@ -37,19 +37,19 @@ class Batch:
 
     def checked(self) -> DataFrame:
         """All rows, with the message of their first failed rule in ``error_message``, null for good rows."""
-        failures = [F.when(rule.fails(rule.column), rule.message) for rule in self._feed.rules]
-        rows = self._rows
+        failures = [F.when(rule.fails(rule.column), rule.message) for rule in self.feed.rules]
+        rows = self.rows
         for key, reference in self._references.items():
-            rows = reference.flagged(rows, f"_has_{key}", origin=self._rows)
+            rows = reference.flagged(rows, f"_has_{key}", origin=self.rows)
             failures.append(F.expr(f"if(_has_{key}, NULL, '{key} is NULL or Invalid FK')"))
-        return rows.withColumn(ERROR, F.coalesce(*failures)).selectExpr(*self._rows.columns, ERROR)
+        return rows.withColumn(ERROR, F.coalesce(*failures)).selectExpr(*self.rows.columns, ERROR)
 
     def good(self) -> DataFrame:
         """The rows without a fault. As plain filters, the rules reach the scan."""
-        rows = self._rows.where(passes_own_rules(self._feed))
+        rows = self.rows.where(passes_own_rules(self.feed))
         for reference in self._references.values():
-            rows = reference.members(rows, origin=self._rows)
-        return rows.selectExpr(*self._rows.columns)
+            rows = reference.members(rows, origin=self.rows)
+        return rows.selectExpr(*self.rows.columns)
 
 
 def passes_own_rules(feed: Feed) -> Column:

@@ -29,13 +29,19 @@ class FullLoad:
     def of(cls, spark: SparkSession, data_dir: str) -> "FullLoad":
         return cls(partial(read_raw, spark, data_dir))
 
+    def batch(self, feed: Feed) -> Batch:
+        """All raw rows of a feed, to be judged against the good rows of its parents."""
+        if feed not in self._batches:
+            self._batches[feed] = self._batch_of(feed, self._raw(feed))
+        return self._batches[feed]
+
     def good(self, feed: Feed) -> DataFrame:
         """All good raw rows of a feed, superseded and repeated ones included."""
-        return self._whole(feed).good()
+        return self.batch(feed).good()
 
     def checked(self, feed: Feed) -> DataFrame:
         """All raw rows of a feed, each with its ``error_message``."""
-        return self._whole(feed).checked()
+        return self.batch(feed).checked()
 
     def keys(self, feed: Feed) -> DataFrame:
         """The keys of the validated table, which take no sorting to find."""
@@ -52,7 +58,7 @@ class FullLoad:
         """
         raw = self._raw(feed)
         candidates = narrowed(raw, raw.where(condition).select(feed.key))
-        return latest_good(self._batch(feed, candidates).good(), feed).where(condition)
+        return latest_good(self._batch_of(feed, candidates).good(), feed).where(condition)
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -83,10 +89,5 @@ class FullLoad:
         sales = latest_good(sales, ORDER_ITEMS)
         return sales.withColumn("total_amount", line_amount("quantity", "price")).drop("price", LOADED_AT)
 
-    def _whole(self, feed: Feed) -> Batch:
-        if feed not in self._batches:
-            self._batches[feed] = self._batch(feed, self._raw(feed))
-        return self._batches[feed]
-
-    def _batch(self, feed: Feed, rows: DataFrame) -> Batch:
+    def _batch_of(self, feed: Feed, rows: DataFrame) -> Batch:
         return Batch(rows, feed, {parent: self.good(parent) for parent in feed.parents}, repeated_keys=True)

@@ -14,6 +14,11 @@ from tillhouse.periods import AS_OF, RUN_DATES
 from tillhouse.plans.backfill import backfilled
 from tillhouse.quality import reports
 from tillhouse.quality.full_load import FullLoad
+from tillhouse.quality.stage import apply_batch, log_rejections
+from tillhouse.sources.runs import Run
+from tillhouse.sources.warehouse import Warehouse
+
+_ONLY_RUN = Run(1, AS_OF)
 
 
 def data_quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,12 +127,15 @@ def exception_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _validated(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return backfilled(spark, data_dir, [feed], [AS_OF]).valid[feed].read().select(*feed.columns)
+    warehouse = Warehouse.temporary(spark)
+    apply_batch(warehouse, _ONLY_RUN, FullLoad.of(spark, data_dir).batch(feed))
+    return warehouse.valid[feed].read().select(*feed.columns)
 
 
 def _rejected(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    log = backfilled(spark, data_dir, [feed], [AS_OF]).exception_log.read()
-    return log.where(F.col("source_table") == feed.name).drop("error_id", "recorded_at")
+    warehouse = Warehouse.temporary(spark)
+    log_rejections(warehouse, _ONLY_RUN, feed, FullLoad.of(spark, data_dir).checked(feed))
+    return warehouse.exception_log.read().drop("error_id", "recorded_at")
 
 
 def _merged(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

@@ -68,8 +68,9 @@ def exception_summary(checked: Mapping[Feed, DataFrame]) -> DataFrame:
         .groupBy("source_table", "load_date", ERROR)
         .agg(F.count("*").alias("rejected_rows"), F.count_distinct("business_key").alias("rejected_keys"))
     )
+    same_day = Window.partitionBy("source_table", "load_date")
     return (
-        per_outcome.withColumn("rows_read", F.sum("rejected_rows").over(Window.partitionBy("source_table", "load_date")))
+        per_outcome.withColumn("rows_read", F.sum("rejected_rows").over(same_day))
         .where(F.col(ERROR).isNotNull())
         .withColumn("reject_share", share(F.col("rejected_rows"), F.col("rows_read")))
     )

@@ -27,4 +27,5 @@ FROM retried_orders ANTI JOIN merged_orders USING (order_id)
 UNION ALL
 SELECT 'order_items', order_item_id, recovered_on FROM retried_items ANTI JOIN merged_order_items USING (order_item_id)
 UNION ALL
-SELECT 'user_activity', activity_id, recovered_on FROM retried_activity ANTI JOIN merged_user_activity USING (activity_id)
+SELECT 'user_activity', activity_id, recovered_on FROM retried_activity
+    ANTI JOIN merged_user_activity USING (activity_id)

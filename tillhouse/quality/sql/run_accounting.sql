@@ -24,7 +24,8 @@ counts AS (
         count(DISTINCT id) FILTER (error_message IS NULL AND inserted_on = dated.run_date) AS keys_inserted,
         count(DISTINCT id) FILTER (error_message IS NULL AND inserted_on < dated.run_date) AS keys_matched
     FROM run_dates AS runs
-    JOIN (VALUES ('customers'), ('products'), ('orders'), ('order_items'), ('user_activity')) AS feeds (source_table) ON true
+    JOIN (VALUES ('customers'), ('products'), ('orders'), ('order_items'), ('user_activity'))
+        AS feeds (source_table) ON true
     LEFT JOIN dated ON dated.run_date = runs.run_date AND dated.source_table = feeds.source_table
     GROUP BY ALL
 )

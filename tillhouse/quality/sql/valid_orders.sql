@@ -5,5 +5,6 @@ FROM checked_orders AS checked
 WHERE error_message IS NULL
 QUALIFY row_number() OVER (
     PARTITION BY order_id
-    ORDER BY _load_timestamp DESC NULLS LAST, checked.customer_id DESC, checked.order_date DESC, checked.total_amount DESC
+    ORDER BY _load_timestamp DESC NULLS LAST,
+        checked.customer_id DESC, checked.order_date DESC, checked.total_amount DESC
 ) = 1

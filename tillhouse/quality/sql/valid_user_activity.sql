@@ -5,5 +5,6 @@ FROM checked_user_activity AS checked
 WHERE error_message IS NULL
 QUALIFY row_number() OVER (
     PARTITION BY activity_id
-    ORDER BY _load_timestamp DESC NULLS LAST, checked.customer_id DESC, checked.activity_type DESC, checked.activity_time DESC
+    ORDER BY _load_timestamp DESC NULLS LAST,
+        checked.customer_id DESC, checked.activity_type DESC, checked.activity_time DESC
 ) = 1

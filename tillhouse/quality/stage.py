@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 
 from tillhouse.concurrency import side_by_side
 from tillhouse.feeds import STAGES, Feed
-from tillhouse.operators.sizing import cached, fits_broadcast
+from tillhouse.operators.sizing import cached
 from tillhouse.quality.checks import ERROR, Batch, awaits_parent, exceptions, latest_good
 from tillhouse.quality.positions import next_spans, spans_from_record, spans_to_record
 from tillhouse.sources.runs import SUCCEEDED, Run
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.warehouse import Warehouse
 
 QUALITY_JOB = "quality"
@@ -82,7 +83,7 @@ def validate_batches(
     log = warehouse.job_log(QUALITY_JOB)
     if (unfinished := log.unfinished()) not in (None, run):
         raise RuntimeError(f"quality run {unfinished.label} must be finished before {run.label} starts")
-    with log.attempt(run, details):
+    with log.attempt(run, details), scratch_scope():
         for stage in STAGES:
             before_stage()
             steps = [
@@ -105,26 +106,33 @@ def validated_through(warehouse: Warehouse, run_date: date) -> Run:
     return Run(last.number if last else 0, run_date)
 
 
-def _validate_feed(warehouse: Warehouse, run: Run, feed: Feed, rows: DataFrame, retry_orphans: bool) -> None:
-    rows = rows.select(*feed.columns)
-    held = warehouse.held.get(feed) if retry_orphans else None
-    if held and (previous := held.label_before(run.label)):
-        rows = rows.unionByName(held.written([previous]).select(*feed.columns))
-    batch = Batch(rows, feed, {parent: warehouse.valid[parent].inserted(run.label) for parent in feed.parents})
-
+def apply_batch(warehouse: Warehouse, run: Run, batch: Batch, hold_orphans: bool = False) -> None:
+    """Upsert the latest good row of each key and log the bad rows; with ``hold_orphans``, set those aside."""
+    feed = batch.feed
     # Scanning a batch once per output is cheaper than caching it, unless its checks need a shuffle.
     with (cached if batch.shuffles_rows else nullcontext)(batch.checked()) as checked:
 
         def upsert_good() -> None:
             latest = latest_good(checked.where(f"{ERROR} IS NULL"), feed)
             dates = [f"DATE '{run.day}' AS {name}" for name in ("inserted_on", "merged_on")]
-            warehouse.valid[feed].upsert(run.label, latest.selectExpr(*feed.columns, *dates), origin=rows)
+            warehouse.valid[feed].upsert(run.label, latest.selectExpr(*feed.columns, *dates), origin=batch.rows)
+
+        writes, decided = [upsert_good], checked
+        if hold_orphans:
+            writes.append(partial(warehouse.held[feed].write, run.label, checked.where(awaits_parent(feed))))
+            decided = checked.where(~awaits_parent(feed))
+        side_by_side(warehouse.spark, [*writes, partial(log_rejections, warehouse, run, feed, decided)])
 
-        def log_bad() -> None:
-            final = checked.where(~awaits_parent(feed)) if held else checked
-            warehouse.exception_log.write(f"{run.label}_{feed.name}", exceptions(final, feed))
 
-        def hold_orphans() -> None:
-            held.write(run.label, checked.where(awaits_parent(feed)))
+def log_rejections(warehouse: Warehouse, run: Run, feed: Feed, checked: DataFrame) -> None:
+    """Append a feed's bad rows to the exception log, once for each run."""
+    warehouse.exception_log.write(f"{run.label}_{feed.name}", exceptions(checked, feed))
 
-        side_by_side(warehouse.spark, [upsert_good, log_bad, hold_orphans] if held else [upsert_good, log_bad])
+
+def _validate_feed(warehouse: Warehouse, run: Run, feed: Feed, rows: DataFrame, retry_orphans: bool) -> None:
+    rows = rows.select(*feed.columns)
+    held = warehouse.held.get(feed) if retry_orphans else None
+    if held and (previous := held.label_before(run.label)):
+        rows = rows.unionByName(held.written([previous]).select(*feed.columns))
+    parents = {parent: warehouse.valid[parent].inserted(run.label) for parent in feed.parents}
+    apply_batch(warehouse, run, Batch(rows, feed, parents), hold_orphans=held is not None)

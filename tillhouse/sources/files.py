@@ -1,7 +1,9 @@
 """Listing, renaming and small text files, on any file system that Spark can reach."""
 
 import uuid
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 # Options of a file stream that takes all files below a folder. By default Spark would pass over
@@ -9,13 +11,18 @@ from pyspark.sql import SparkSession
 EVERY_FILE_ONCE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
-def _java_class(spark: SparkSession, name: str):
-    return getattr(spark._jvm, name)
+class TemporaryFolder:
+    """A folder with a new name below ``parent``. It goes when this application ends, unless it is removed before."""
 
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self._file_system, self._location = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
 
-def _resolve(spark: SparkSession, path: str):
-    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -28,15 +35,6 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a folder with a new name below ``parent``; it goes when this application ends."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    file_system, location = _resolve(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
-
-
 def absolute_path(spark: SparkSession, path: str) -> str:
     """``path`` from the root of its file system, without scheme and host."""
     file_system, location = _resolve(spark, path)
@@ -49,8 +47,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     # The paths leave the JVM as one text, because fetching each would be a round trip.
-    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
-    listing = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    context = spark.sparkContext
+    paths = _java_class(context, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listing = _java_class(context, "scala.Predef").genericWrapArray(paths).mkString("\n")
     return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
@@ -61,10 +60,10 @@ def draft_path(folder: str) -> str:
 
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished draft its real name, which must be free."""
-    file_system, target = _resolve(spark, path)
+    (file_system, source), (_, target) = _resolve(spark, draft), _resolve(spark, path)
     if file_system.exists(target):
         raise FileExistsError(f"{path} was written by another job")
-    if not file_system.rename(_java_class(spark, "org.apache.hadoop.fs.Path")(draft), target):
+    if not file_system.rename(source, target):
         raise OSError(f"could not rename {draft} to {path}")
 
 
@@ -87,3 +86,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+@lru_cache(maxsize=8)
+def _java_class(context: SparkContext, name: str):
+    return getattr(context._jvm, name)
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = _java_class(spark.sparkContext, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

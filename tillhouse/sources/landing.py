@@ -8,7 +8,6 @@ them may be too long for a single writer. So each lies in pieces, in folders nam
 ``delivery=<arrival>-<first line>-<path>``. Both forms can share a landing folder.
 """
 
-import re
 from collections.abc import Iterable
 from functools import partial
 
@@ -66,14 +65,13 @@ def line_stream(spark: SparkSession, landing_dir: str, feed: Feed, suffix: str)
     """
     folder = f"{landing_dir}/{feed.name}"
     files.make_folder(spark, folder)
-    ending = re.escape(suffix)
-    line = F.col("value")
+    line, file = F.col("value"), F.col("_metadata.file_path")
     return (
         spark.readStream.options(**files.EVERY_FILE_ONCE)
         .text(folder, lineSep="\n")
-        .where(F.col("_metadata.file_path").rlike(rf"(?:{ending}|/delivery=[^/]+{ending}/[^/]+)\z"))
+        .where(file.endswith(suffix) | file.contains(f"{suffix}/part-"))
         .select(
-            F.col("_metadata.file_path").alias("file"),
+            file.alias("file"),
             F.col("_metadata.file_modification_time").alias("modified"),
             F.col("_metadata.file_block_start").alias("block"),
             F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text"),
@@ -87,12 +85,12 @@ def with_delivery(blocks: DataFrame, landing_dir: str) -> DataFrame:
     location = _unescaped(F.regexp_replace("file", r"\A[^/]*:(?://[^/]*)?", ""))
     is_piece = location.rlike(_PIECE)
     arrival, first_line, path = (F.regexp_extract(location, _PIECE, group) for group in (1, 2, 3))
+    below_root = F.substr(location, F.lit(len(root) + 2))
+    archived_arrival = F.to_timestamp_ntz(arrival, F.lit(_ARRIVAL_FORMAT))
     return blocks.withColumns(
         {
-            "file_path": F.when(is_piece, F.url_decode(_unescaped(path))).otherwise(F.substr(location, F.lit(len(root) + 2))),
-            "arrived_at": F.when(is_piece, F.to_timestamp_ntz(arrival, F.lit(_ARRIVAL_FORMAT))).otherwise(
-                F.col("modified").cast("timestamp_ntz")
-            ),
+            "file_path": F.when(is_piece, F.url_decode(_unescaped(path))).otherwise(below_root),
+            "arrived_at": F.when(is_piece, archived_arrival).otherwise(F.col("modified").cast("timestamp_ntz")),
             "first_line": F.when(is_piece, first_line.cast("bigint")).otherwise(1),
         }
     )

@@ -40,8 +40,8 @@ class Run:
 
 
 def run_date_of(label: Column) -> Column:
-    """The date in a run's label; null for a label without one."""
-    return F.split_part(label, F.lit("_"), F.lit(2)).try_cast("date")
+    """The date in a run's label."""
+    return F.split_part(label, F.lit("_"), F.lit(2)).cast("date")
 
 
 # Called with the job's name, the run and the error; the place to send a mail or to page someone.

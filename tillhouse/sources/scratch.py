@@ -1,13 +1,18 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources import files
+from tillhouse.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without one."""
@@ -22,8 +27,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new shared folder that lasts as long as this application."""
-    return files.make_temporary_folder(spark, shared_folder(spark), f"tillhouse-{purpose}")
+    """A new shared folder that lasts as long as the enclosing ``scratch_scope``, or else this application."""
+    folder = TemporaryFolder(spark, shared_folder(spark), f"tillhouse-{purpose}")
+    _made_in_scope.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block, so that a job that runs for months piles up none."""
+    made: list[TemporaryFolder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

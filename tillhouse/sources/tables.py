@@ -14,7 +14,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tillhouse.operators.bloom import narrowed
 from tillhouse.operators.latest import latest_per_key
@@ -66,7 +66,8 @@ class Table:
 
     def written(self, labels: Sequence[str] | None = None) -> DataFrame:
         """The rows that some runs wrote, all by default, with each run's label in the column ``run``."""
-        return self._scan([self._folder(label) for label in (self.labels() if labels is None else labels)])
+        labels = self.labels() if labels is None else labels
+        return self._scan([self._folder(label) for label in labels], [RUN, *self._subfolders])
 
     def read(self, until: str | None = None) -> DataFrame:
         """The table as it stands, or as it stood after the run ``until``."""
@@ -87,11 +88,12 @@ class Table:
         rows.selectExpr(*typed, *partition_by).write.parquet(f"{draft}/{below}", partitionBy=list(partition_by) or None)
         files.publish(self.spark, draft, self._folder(label))
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema = StructType([*self.schema, *[StructField(name, StringType()) for name in (RUN, *self._subfolders)]])
+    def _scan(self, folders: Sequence[str], folder_columns: Sequence[str] = ()) -> DataFrame:
+        columns = ", ".join([self._columns, *[f"{name} string" for name in folder_columns]])
         if not folders:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+            return no_rows(self.spark, StructType.fromDDL(columns))
+        reader = self.spark.read.schema(columns)
+        return (reader.option("basePath", self.path) if folder_columns else reader).parquet(*folders)
 
     def _folder(self, label: str) -> str:
         return f"{self.path}/{RUN}={label}"
@@ -175,24 +177,26 @@ class KeyedTable(Table):
             near: Take at least the rows that match these values of columns that never change.
         """
         labels = self._between(after, until)
-        rows = narrowed(self._of_kind(INSERT, labels).drop(RUN), *near)
+        rows = narrowed(self._of_kind(INSERT, labels), *near)
         return self._with_updates(rows, labels[1:])
 
     def inserted(self, until: str | None = None, after: str | None = None) -> DataFrame:
         """The rows as they were inserted, which is still right for all but the ``updatable`` columns."""
-        return self._of_kind(INSERT, self._between(after, until)).drop(RUN)
+        return self._of_kind(INSERT, self._between(after, until))
 
-    def updates(self, until: str | None = None, after: str | None = None) -> DataFrame:
-        """The updates that ``inserted`` does not show, with their ``run``. A key may come repeatedly."""
-        return self._of_kind(UPDATE, self._between(after, until))
+    def never_updated(self, until: str | None = None, after: str | None = None) -> DataFrame:
+        """The rows that no run has updated since they were inserted or compacted. Only keys are joined."""
+        labels = self._between(after, until)
+        rows = self._of_kind(INSERT, labels)
+        return rows.join(self._of_kind(UPDATE, labels[1:]), self.key, "left_anti") if len(labels) > 1 else rows
 
     def last_updates(self, until: str | None = None, after: str | None = None) -> DataFrame:
-        """The key and the newest ``updatable`` values of each row that has ``updates``."""
+        """The key and the newest ``updatable`` values of each row that the runs updated."""
         return self._last_updates(self._between(after, until))
 
-    def with_updates(self, rows: DataFrame, until: str | None = None, after: str | None = None) -> DataFrame:
-        """Bring some of the table's rows, as they were after one run, up to a later one."""
-        return self._with_updates(rows, self._between(after, until))
+    def with_updates(self, rows: DataFrame, until: str, after: str) -> DataFrame:
+        """Apply to some of the table's rows the updates of the runs between two labels."""
+        return self._with_updates(rows, self.labels(after, until))
 
     def changes(self, until: str | None = None, after: str | None = None) -> DataFrame:
         """One row for each key that the runs wrote: whole if they inserted it, else its newest update."""
@@ -234,13 +238,15 @@ class KeyedTable(Table):
     def _between(self, after: str | None, until: str | None) -> list[str]:
         return self._since_compaction(until) if after is None else self.labels(after, until)
 
-    def _of_kind(self, change: str, labels: Sequence[str]) -> DataFrame:
+    def _of_kind(self, change: str, labels: Sequence[str], with_run: bool = False) -> DataFrame:
         folders = [f"{self._folder(label)}/{CHANGE}={change}" for label in labels]
-        return self._scan([folder for folder in folders if files.exists(self.spark, folder)]).drop(CHANGE)
+        folders = [folder for folder in folders if files.exists(self.spark, folder)]
+        return self._scan(folders, [RUN, CHANGE] if with_run else [])
 
     def _last_updates(self, labels: Sequence[str]) -> DataFrame:
-        updates = self._of_kind(UPDATE, labels)
-        return self._folded(updates) if len(labels) > 1 else updates.select(*self.key, *self.updatable)
+        if len(labels) > 1:
+            return self._folded(self._of_kind(UPDATE, labels, with_run=True))
+        return self._of_kind(UPDATE, labels).select(*self.key, *self.updatable)
 
     def _with_updates(self, rows: DataFrame, labels: Sequence[str]) -> DataFrame:
         return apply_updates(rows, self._last_updates(labels), self.key, self.updatable) if labels else rows

@@ -13,6 +13,10 @@ from tillhouse.sources.tables import DatedTable, KeyedTable, LatestTable, Table
 
 T = TypeVar("T", bound=Table)
 
+_EXCEPTION = (
+    "error_id string, source_table string, business_key string, error_type string, error_message string, "
+    "rejected_record string, recorded_at timestamp_ntz"
+)
 _VALIDITY = "effective_start_date date, effective_end_date date, is_current boolean, load_timestamp timestamp_ntz"
 _CUSTOMER = "customer_sk bigint, customer_id string, name string, city string, signup_date date"
 _PRODUCT = "product_sk bigint, product_id string, product_name string, category string, price decimal(10,2)"
@@ -20,6 +24,10 @@ _PROFILE = (
     "run_date date, customer_sk bigint, customer_id string, name string, city string, total_orders bigint, "
     "total_spend decimal(38,2), last_order_date date, total_activities bigint, days_since_last_order int"
 )
+_SNAPSHOT = (
+    "customer_sk bigint, customer_id string, snapshot_date date, total_orders bigint, total_spent decimal(38,2), "
+    "last_order_date date, avg_order_value decimal(38,2), churn_flag string"
+)
 _KPIS = {
     "monthly_revenue_growth": (
         "year int, month int, month_name string, monthly_revenue decimal(38,2), prev_month_revenue decimal(38,2), "
@@ -118,12 +126,7 @@ class Warehouse:
         }
 
     def _declare_governance(self) -> None:
-        self.exception_log = self._add(
-            Table,
-            "governance/dq_exception_log",
-            "error_id string, source_table string, business_key string, error_type string, error_message string, "
-            "rejected_record string, recorded_at timestamp_ntz",
-        )
+        self.exception_log = self._add(Table, "governance/dq_exception_log", _EXCEPTION)
         self.anomaly_hits = self._add(
             DatedTable,
             "governance/anomaly_rule_hits",
@@ -160,9 +163,7 @@ class Warehouse:
         self.fact_customer_summary = self._add(
             KeyedTable,
             "curated/fact_customer_summary",
-            "customer_sk bigint, customer_id string, snapshot_date date, total_orders bigint, "
-            "total_spent decimal(38,2), last_order_date date, avg_order_value decimal(38,2), churn_flag string, "
-            "last_activity timestamp_ntz, load_timestamp timestamp_ntz",
+            f"{_SNAPSHOT}, last_activity timestamp_ntz, load_timestamp timestamp_ntz",
             key=["customer_sk", "snapshot_date"],
             updatable=[
                 "total_orders",
@@ -204,7 +205,10 @@ class Warehouse:
         self.customer_360 = self._add(DatedTable, "profiles/customer_360", _PROFILE)
 
     def _declare_mart(self) -> None:
-        self.kpis = {name: self._add(DatedTable, f"mart/{name}", f"run_date date, {kpi}") for name, kpi in _KPIS.items()}
+        self.kpis = {
+            name: self._add(DatedTable, f"mart/{name}", f"run_date date, {columns}") for name, columns in _KPIS.items()
+        }
+        self.rebuilt_customer_summary = self._add(DatedTable, "mart/rebuilt_customer_summary", _SNAPSHOT)
         self.rebuilt_customer_360 = self._add(DatedTable, "mart/rebuilt_customer_360", _PROFILE)
         self.sales_mart = self._add(
             DatedTable,
@@ -228,6 +232,7 @@ class Warehouse:
         self.live_customers = self._add(
             LatestTable, "live/live_customers", f"{_columns_of(CUSTOMERS)}, good_rows bigint", key=["customer_id"]
         )
+        self.live_exception_log = self._add(Table, "live/live_exception_log", _EXCEPTION)
         self.activity_spans = self._add(
             LatestTable,
             "live/activity_spans",
@@ -241,7 +246,9 @@ class Warehouse:
             key=["order_id"],
         )
         self.daily_sales = self._add(
-            Table, "live/daily_sales", "order_date date, total_orders bigint, daily_total decimal(38,2), is_spike boolean"
+            Table,
+            "live/daily_sales",
+            "order_date date, total_orders bigint, daily_total decimal(38,2), is_spike boolean",
         )
         self.order_arrivals = self._add(Table, "live/order_arrivals", "order_id string, order_loaded_at timestamp_ntz")
         self.item_matches = self._add(

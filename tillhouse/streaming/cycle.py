@@ -92,7 +92,9 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     }
     rows = [
         table.read().selectExpr(
-            f"'{table.name}' AS table_name", "true AS stored", f"CAST({amounts.get(table, 'NULL')} AS {MONEY}) AS amount"
+            f"'{table.name}' AS table_name",
+            "true AS stored",
+            f"CAST({amounts.get(table, 'NULL')} AS {MONEY}) AS amount",
         )
         for table in tables
     ]

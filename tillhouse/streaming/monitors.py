@@ -62,16 +62,18 @@ def watch_customers(warehouse: Warehouse, interval: str | None = None) -> list[S
 
     def log_bad(batch: DataFrame, batch_id: int) -> None:
         entries = checks.exceptions(checks.Batch(batch, CUSTOMERS, {}).checked(), CUSTOMERS)
-        warehouse.exception_log.write(f"{batch_label(batch_id)}_live_customers", entries)
+        warehouse.live_exception_log.write(batch_label(batch_id), entries)
 
-    store = partial(_store_groups, warehouse.live_customers)
+    customers, store = checks.normalised(latest, CUSTOMERS), partial(_store_groups, warehouse.live_customers)
     return [
-        start_stream(checks.normalised(latest, CUSTOMERS), store, warehouse.checkpoint("live_customers"), interval, "update"),
+        start_stream(customers, store, warehouse.checkpoint("live_customers"), interval, "update"),
         start_stream(rows, log_bad, warehouse.checkpoint("live_customer_exceptions"), interval),
     ]
 
 
-def watch_activity_spans(warehouse: Warehouse, customers: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
+def watch_activity_spans(
+    warehouse: Warehouse, customers: DataFrame, interval: str | None = None
+) -> list[StreamingQuery]:
     """Keep ``activity_spans``: the first and last activity and the active days of each of ``customers``.
 
     The state holds a customer's distinct days, not their events, so the calendar bounds it. Customers
@@ -93,14 +95,16 @@ def watch_activity_spans(warehouse: Warehouse, customers: DataFrame, interval: s
         # A join may skip a side that cannot match, but the state is saved only when the batch is read.
         with cached(batch) as changed:
             changed.count()
-            warehouse.activity_spans.write(batch_label(batch_id), lookup(changed, customers, "customer_id", "left_semi"))
+            known = lookup(changed, customers, "customer_id", "left_semi")
+            warehouse.activity_spans.write(batch_label(batch_id), known)
 
     return [start_stream(spans, store, warehouse.checkpoint("activity_spans"), interval, "update")]
 
 
 def churn_watch(warehouse: Warehouse, as_of: date) -> DataFrame:
     """The stored activity spans, flagged on reading: a customer churns by time passing, not by a row arriving."""
-    return warehouse.activity_spans.read().withColumn("churn_flag", churn_flag(F.col("last_activity").cast("date"), as_of))
+    last_seen = F.col("last_activity").cast("date")
+    return warehouse.activity_spans.read().withColumn("churn_flag", churn_flag(last_seen, as_of))
 
 
 def watch_daily_sales(warehouse: Warehouse, customers: DataFrame, interval: str | None = None) -> list[StreamingQuery]:

@@ -37,10 +37,10 @@ def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(spark, data_dir, [CUSTOMERS], monitors.watch_customers).live_customers.read()
 
 
-def churn_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_watch(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each customer's first and last activity and active days, flagged if silent for over 90 days."""
     watch = partial(monitors.watch_activity_spans, customers=_known_customers(spark, data_dir))
-    return monitors.churn_watch(_replayed(spark, data_dir, [USER_ACTIVITY], watch), AS_OF)
+    return monitors.churn_watch(_replayed(spark, data_dir, [USER_ACTIVITY], watch), as_of)
 
 
 def sales_spike_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.sources.scratch import scratch_scope
+
 
 def start_stream(
     rows: DataFrame,
@@ -21,7 +23,7 @@ def start_stream(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    return writer.trigger(**trigger).foreachBatch(handle_batch).start()
+    return writer.trigger(**trigger).foreachBatch(scratch_scope()(handle_batch)).start()
 
 
 def wait_for(streams: Iterable[StreamingQuery]) -> None:
