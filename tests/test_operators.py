@@ -44,6 +44,13 @@ def test_lookup_spreads_a_hot_key_over_the_tasks(spark):
     assert max(rows for _, rows in tasks) < 30_000 / 4
 
 
+def test_a_few_rows_pick_their_keys_out_of_a_large_table(spark):
+    table = spark.range(3_000_000).selectExpr("id AS key", "-id AS value")
+    joined = lookup(literal_rows(spark, [(7,), (7,), (-1,), (None,)], "key bigint"), table, "key", "left")
+    assert_same_rows(joined, [(7, -7), (7, -7), (-1, None), (None, None)])
+    assert "LeftSemi, BuildRight" in final_plan(joined)
+
+
 def test_lookup_refuses_keys_that_would_hash_differently(cluster_spark):
     with pytest.raises(TypeError, match="same type"):
         lookup(cluster_spark.range(5), cluster_spark.range(5).selectExpr("int(id) AS id"), "id")

@@ -33,15 +33,6 @@ def live(cluster_spark, odd_shop_dir, tmp_path_factory) -> Warehouse:
         warehouse.item_matches,
     ]
 
-    def start_all():
-        return [
-            *monitors.watch_feed_slots(warehouse),
-            *monitors.watch_customers(warehouse),
-            *monitors.watch_activity_spans(warehouse, customers),
-            *monitors.watch_daily_sales(warehouse, customers),
-            *monitors.watch_item_matches(warehouse),
-        ]
-
     def write_and_crash(table, label, rows):
         Table.write(table, label, rows)
         raise OSError("crashed before the commit")
@@ -50,12 +41,12 @@ def live(cluster_spark, odd_shop_dir, tmp_path_factory) -> Warehouse:
         batches = {feed: raw_rows(cluster_spark, feed, rows[number::3]) for feed, rows in odd_rows().items()}
         append_raw(warehouse, str(number), batches)
         if number != 1:
-            wait_for(start_all())
+            wait_for(monitors.watch_all(warehouse, customers))
             continue
         with pytest.MonkeyPatch.context() as crash:
             for table in last_writes:
                 crash.setattr(table, "write", partial(write_and_crash, table))
-            for stream in start_all():
+            for stream in monitors.watch_all(warehouse, customers):
                 with pytest.raises(StreamingQueryException, match="crashed before the commit"):
                     stream.awaitTermination()
     return warehouse

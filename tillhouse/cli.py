@@ -8,6 +8,7 @@ from datetime import date
 from tillhouse.analytics.mart import publish_kpis
 from tillhouse.curated.profiles import load_profiles
 from tillhouse.curated.star import STAR_JOB, load_star
+from tillhouse.feeds import CUSTOMERS
 from tillhouse.governance.anomalies import run_anomaly_rules
 from tillhouse.governance.audits import star_integrity
 from tillhouse.governance.views import register_views
@@ -20,6 +21,7 @@ from tillhouse.sources.inputs import read_raw_feeds
 from tillhouse.sources.runs import SUCCEEDED, Run
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.cycle import DEFAULT_INTERVAL, run_cycle, start_cycles
+from tillhouse.streaming.monitors import watch_all
 from tillhouse.streaming.running import wait_for
 
 Job = Callable[[Warehouse, argparse.Namespace], None]
@@ -51,6 +53,11 @@ def _cycle(warehouse: Warehouse, options: argparse.Namespace) -> None:
         wait_for([start_cycles(warehouse, options.interval, retry_orphans=options.retry_orphans)])
 
 
+def _watch(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Bring the live tables up to date, for the customers that are validated by now."""
+    wait_for(watch_all(warehouse, warehouse.valid[CUSTOMERS].inserted(), options.interval))
+
+
 def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Load a folder of raw Parquet tables as dated runs would have."""
     raw = read_raw_feeds(warehouse.spark, options.data)
@@ -120,6 +127,8 @@ def _parser() -> argparse.ArgumentParser:
     schedule.add_argument("--interval", default=DEFAULT_INTERVAL, help="default: %(default)s")
     schedule.add_argument("--once", type=date.fromisoformat, metavar="DATE", help="run one cycle with this date")
 
+    command("watch", _watch).add_argument("--interval", help="keep watching at this interval, such as '1 minute'")
+
     history = command("backfill", _backfill)
     history.add_argument("--data", required=True, help="the folder that holds raw_<feed>.parquet")
     history.add_argument("--dates", required=True, nargs="+", type=date.fromisoformat, help="one run on each")

@@ -31,17 +31,15 @@ def merge_sales(warehouse: Warehouse, run: Run) -> None:
 
 def merge_activity(warehouse: Warehouse, run: Run) -> None:
     """Book the new activity, and give known activity its latest type."""
-    fact, validated = warehouse.fact_customer_activity, warehouse.valid[USER_ACTIVITY]
+    fact = warehouse.fact_customer_activity
     since = fact.label_before(run.label)
-    activity = validated.read(run.label, after=since).select(*USER_ACTIVITY.fields)
-    new = lookup(activity, _current_customers(warehouse, run), "customer_id")
-    new = new.withColumn("load_timestamp", F.localtimestamp())
+    activity = warehouse.valid[USER_ACTIVITY].read(run.label, after=since).select(*USER_ACTIVITY.fields)
+    booked = lookup(activity, _current_customers(warehouse, run), "customer_id")
+    new = booked.withColumn("load_timestamp", F.localtimestamp())
     if since is None:
         fact.insert(run.label, new)
-        return
-    corrected = validated.last_updates(run.label, after=since).select(*fact.key, *fact.updatable)
-    stored = fact.read(since, near=[corrected.select(*fact.key)])
-    fact.write(run.label, marked_changes(new, corrected.join(stored, corrected.columns, "left_anti")))
+    else:
+        fact.write(run.label, marked_changes(new, _changed_activity(warehouse, since, run)))
 
 
 def _current_customers(warehouse: Warehouse, run: Run) -> DataFrame:
@@ -92,3 +90,11 @@ def _changed_sales(warehouse: Warehouse, since: str, run: Run) -> DataFrame:
         )
         .withColumn("total_amount", line_amount("quantity", "unit_price"))
     )
+
+
+def _changed_activity(warehouse: Warehouse, since: str, run: Run) -> DataFrame:
+    """The id and new type of the known activity that gets another one."""
+    types = warehouse.valid[USER_ACTIVITY].last_updates(run.label, after=since).select("activity_id", "activity_type")
+    stored = warehouse.fact_customer_activity.read(since, near=[types.select("activity_id")])
+    both = types.join(stored.selectExpr("activity_id", "activity_type AS stored_type"), "activity_id")
+    return both.where("activity_type != stored_type")

@@ -14,6 +14,7 @@ from tillhouse.operators.bloom import narrowed
 from tillhouse.operators.stack import stack
 from tillhouse.operators.upsert import upsert_changes
 from tillhouse.sources.runs import Run
+from tillhouse.sources.tables import KeyedTable
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -54,18 +55,23 @@ def merge_snapshot(warehouse: Warehouse, run: Run) -> None:
 
 def _booked_since(warehouse: Warehouse, since: str | None, run: Run) -> list[DataFrame]:
     """What the facts written after ``since`` add to each customer version's figures."""
-    sales = warehouse.fact_sales
-    new_sales = sales.inserted(run.label, after=since)
-    new_orders = new_sales.select("customer_sk", "order_id").distinct()
-    if since is not None:
-        known = narrowed(sales.inserted(since).select("customer_sk", "order_id"), new_sales.select("order_id"))
-        new_orders = new_orders.join(known.distinct(), ["customer_sk", "order_id"], "left_anti")
-    amounts = sales.written(sales.labels(since, run.label)).selectExpr(
+    fact = warehouse.fact_sales
+    written = fact.written(fact.labels(since, run.label))
+    amounts = written.selectExpr(
         "customer_sk", "total_amount - coalesce(previous_amount, 0) AS total_spent", "order_date AS last_order_date"
     )
     activity = warehouse.fact_customer_activity.inserted(run.label, after=since)
     return [
         amounts,
-        new_orders.selectExpr("customer_sk", "1 AS total_orders"),
+        _first_bookings(fact, since, run).selectExpr("customer_sk", "1 AS total_orders"),
         activity.selectExpr("customer_sk", "activity_time AS last_activity"),
     ]
+
+
+def _first_bookings(sales: KeyedTable, since: str | None, run: Run) -> DataFrame:
+    """The pairs of customer version and order that have a sale now, but had none after the run ``since``."""
+    bookings = sales.inserted(run.label, after=since).selectExpr("customer_sk", "order_id", "true AS is_new")
+    if since is not None:
+        earlier = sales.inserted(since).selectExpr("customer_sk", "order_id", "false AS is_new")
+        bookings = bookings.union(narrowed(earlier, bookings.select("order_id")))
+    return bookings.groupBy("customer_sk", "order_id").agg(F.every("is_new").alias("is_new")).where("is_new")

@@ -8,7 +8,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -30,9 +29,13 @@ class Rule:
     """A row is rejected with ``message`` when ``fails`` holds for its ``column``."""
 
     column: str
-    fails: Callable[[str], Column]
+    fails: Callable[[str], str]
     message: str
 
+    @property
+    def condition(self) -> str:
+        return self.fails(self.column)
+
 
 @dataclass(frozen=True, eq=False)
 class Feed:

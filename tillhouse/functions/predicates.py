@@ -1,19 +1,16 @@
-"""The tests that quality rules are made of. None of them ever evaluates to null."""
+"""The tests that quality rules are made of, as SQL conditions. None of them ever evaluates to null."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-
-def is_missing(column: str) -> Column:
+def is_missing(column: str) -> str:
     """Null. An empty string is a value."""
-    return F.expr(f"{column} IS NULL")
+    return f"{column} IS NULL"
 
 
-def is_blank(column: str) -> Column:
+def is_blank(column: str) -> str:
     """Null, empty or only spaces. Tabs and other white space count as content."""
-    return F.expr(f"{column} IS NULL OR trim({column}) = ''")
+    return f"{column} IS NULL OR trim({column}) = ''"
 
 
-def is_not_positive(column: str) -> Column:
+def is_not_positive(column: str) -> str:
     """Null, zero or negative."""
-    return F.expr(f"{column} IS NULL OR {column} <= 0")
+    return f"{column} IS NULL OR {column} <= 0"

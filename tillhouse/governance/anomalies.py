@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, USER_ACTIVITY
 from tillhouse.functions.money import total
+from tillhouse.operators.bloom import narrowed
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.sizing import fits_broadcast, sized
 from tillhouse.operators.stack import stack
 from tillhouse.quality.stage import validated_through
 from tillhouse.sources.warehouse import Warehouse
@@ -68,9 +70,15 @@ def inactive_customers(customers: DataFrame, orders: DataFrame, as_of: date, day
     return _absent(customers, buyers, "INACTIVE_CUSTOMER", "customer_id", days)
 
 
-def unsold_products(products: DataFrame, sales: DataFrame, as_of: date, days: int = RECENT_DAYS) -> DataFrame:
-    """Products without a recent sale, however new they are. ``sales`` are items with their ``order_date``."""
-    sold = sales.where(is_recent(as_of, days)).select("product_id").distinct()
+def unsold_products(
+    products: DataFrame, items: DataFrame, orders: DataFrame, as_of: date, days: int = RECENT_DAYS
+) -> DataFrame:
+    """Products that are on no recent order, however new they are."""
+    recent = sized(orders.where(is_recent(as_of, days)).select("order_id"))
+    lines = items.select("order_id", "product_id")
+    if not fits_broadcast(recent):
+        lines = sized(narrowed(lines, recent))
+    sold = lookup(lines, recent, "order_id", "left_semi").select("product_id").distinct()
     return _absent(products, sold, "PRODUCT_NO_SALES", "product_id", days)
 
 
@@ -86,15 +94,13 @@ def run_anomaly_rules(warehouse: Warehouse, as_of: date) -> None:
     orders = warehouse.valid[ORDERS].read(until)
     # Only order amounts matter among the columns that a run can update.
     fixed = {feed: table.inserted(until) for feed, table in warehouse.valid.items()}
-    recent_orders = fixed[ORDERS].where(is_recent(as_of)).select("order_id", "order_date")
-    recent_sales = lookup(fixed[ORDER_ITEMS].select("order_id", "product_id"), recent_orders, "order_id")
     hits = stack(
         [
             sales_spikes(orders),
             high_spenders(orders),
             inactive_customers(fixed[CUSTOMERS], fixed[ORDERS], as_of),
             order_outliers(orders),
-            unsold_products(fixed[PRODUCTS], recent_sales, as_of),
+            unsold_products(fixed[PRODUCTS], fixed[ORDER_ITEMS], fixed[ORDERS], as_of),
             barely_active_customers(fixed[USER_ACTIVITY]),
         ]
     )

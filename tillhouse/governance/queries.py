@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import CUSTOMERS, ORDERS, PRODUCTS
+from tillhouse.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillhouse.governance import anomalies, audits
 from tillhouse.governance.masking import customer_view
 from tillhouse.operators.stack import stack
@@ -48,7 +48,8 @@ def order_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def unsold_products(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Products that were on no order of the last 30 days."""
     load = FullLoad.of(spark, data_dir)
-    return anomalies.unsold_products(load.keys(PRODUCTS), load.sales, as_of)
+    recent_orders = load.valid_where(ORDERS, anomalies.is_recent(as_of))
+    return anomalies.unsold_products(load.keys(PRODUCTS), load.valid(ORDER_ITEMS), recent_orders, as_of)
 
 
 def barely_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:

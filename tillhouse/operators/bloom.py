@@ -25,16 +25,16 @@ def narrowed(table: DataFrame, *key_sets: DataFrame, key_count: int | None = Non
     """A part of ``table`` that includes every row that matches a row of one of the ``key_sets``.
 
     Other rows may stay, so an exact join has to follow. All of them stay if the table is small or
-    the keys are many.
+    the keys are many. Keys that are few enough to broadcast serve as their own filter.
 
     Args:
         key_sets: Each has some of the table's columns, and should be cheap to read twice.
         key_count: The number of rows in all key sets, if the caller knows it.
     """
-    for keys in key_sets:
-        require_same_types(table, keys, keys.columns)
     if not key_sets or fits_broadcast(table):
         return table
+    if len(key_sets) == 1 and fits_broadcast(key_sets[0]):
+        return table.join(F.broadcast(key_sets[0]), key_sets[0].columns, "left_semi").select(*table.columns)
     if key_count is None:
         key_count = sum(keys.count() for keys in key_sets)
     if key_count > min(_MAX_KEYS, estimated_bytes(table) // _TABLE_BYTES_PER_KEY):
@@ -43,6 +43,7 @@ def narrowed(table: DataFrame, *key_sets: DataFrame, key_count: int | None = Non
     size = min(key_count // _KEYS_PER_WORD + 1, _MAX_WORDS)
     probed = table.withColumn("_wanted", F.lit(False))
     for keys in key_sets:
+        require_same_types(table, keys, keys.columns)
         words = _with_bits(keys, keys.columns, size).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
         probed = (
             _with_bits(probed, keys.columns, size)

@@ -28,8 +28,8 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key.
 
-    A small table is broadcast. For a large one the keys of ``rows`` are counted first. If they are
-    few, the table is narrowed to them before it is shuffled, and if some are hot, those are salted.
+    A small table is broadcast. A large one is narrowed to the keys of ``rows`` before it is shuffled,
+    if those are few. Unless the rows are small too, their keys are counted and the hot ones salted.
     Spark's own skew handling would not do: it passes over a join that has an aggregate as one side.
 
     Args:
@@ -43,8 +43,11 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
 
-    require_same_types(rows, table, key)
     origin = rows if origin is None else origin
+    if fits_broadcast(origin):
+        return rows.join(narrowed(table, origin.select(*key)), key, how)
+
+    require_same_types(rows, table, key)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = min(partitions * _SHARES_PER_PARTITION, _MAX_SHARES)
     slots = shares * _SLOTS_PER_SHARE

@@ -18,9 +18,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= max(rows.sparkSession._jconf.autoBroadcastJoinThreshold(), 0)
 
 
-def sized(joined: DataFrame) -> DataFrame:
-    """The result of a join with a size to go by. Spark guesses the product of its sides, so a large guess is stored."""
-    return joined if fits_broadcast(joined) else materialize(joined)
+def sized(rows: DataFrame) -> DataFrame:
+    """``rows`` with a size to go by. Spark overrates what joins and filters leave, so what looks large is stored."""
+    return rows if fits_broadcast(rows) else materialize(rows)
 
 
 @contextmanager

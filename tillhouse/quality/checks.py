@@ -1,8 +1,6 @@
 """Judging raw rows by their feed's rules, and choosing the row that counts for each key."""
 
 from collections.abc import Mapping
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,12 +35,13 @@ class Batch:
 
     def checked(self) -> DataFrame:
         """All rows, with the message of their first failed rule in ``error_message``, null for good rows."""
-        failures = [F.when(rule.fails(rule.column), rule.message) for rule in self.feed.rules]
+        faults = {rule.condition: rule.message for rule in self.feed.rules}
         rows = self.rows
         for key, reference in self._references.items():
             rows = reference.flagged(rows, f"_has_{key}", origin=self.rows)
-            failures.append(F.expr(f"if(_has_{key}, NULL, '{key} is NULL or Invalid FK')"))
-        return rows.withColumn(ERROR, F.coalesce(*failures)).selectExpr(*self.rows.columns, ERROR)
+            faults[f"_has_{key} IS NULL"] = f"{key} is NULL or Invalid FK"
+        first_fault = " ".join(f"WHEN {condition} THEN '{message}'" for condition, message in faults.items())
+        return rows.selectExpr(*self.rows.columns, f"CASE {first_fault} END AS {ERROR}")
 
     def good(self) -> DataFrame:
         """The rows without a fault. As plain filters, the rules reach the scan."""
@@ -54,13 +53,13 @@ class Batch:
 
 def passes_own_rules(feed: Feed) -> Column:
     """True for a row that has no fault but, perhaps, its parents."""
-    return reduce(and_, [~rule.fails(rule.column) for rule in feed.rules])
+    return F.expr(" AND ".join(f"NOT ({rule.condition})" for rule in feed.rules))
 
 
 def awaits_parent(feed: Feed) -> Column:
     """True for a checked row whose only fault is to name parents that are not validated yet."""
-    names_parents = [F.col(parent.key).isNotNull() for parent in feed.parents]
-    return reduce(and_, [F.col(ERROR).isNotNull(), passes_own_rules(feed), *names_parents])
+    filled = [ERROR, *[parent.key for parent in feed.parents]]
+    return passes_own_rules(feed) & F.expr(" AND ".join(f"{name} IS NOT NULL" for name in filled))
 
 
 def normalised(rows: DataFrame, feed: Feed) -> DataFrame:

@@ -9,10 +9,11 @@ from dataclasses import asdict, dataclass
 from datetime import date
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import LOADED_AT, Feed
+from tillhouse.operators.sizing import sized
 from tillhouse.operators.stack import stack
 
 
@@ -32,26 +33,27 @@ class Span:
         """The empty span that begins where this one ends."""
         return Span(0, self.rows_before + self.rows, self.through, self.through)
 
-    def selects(self) -> Column:
-        """True for the rows of the span."""
-        return self.selects_up_to(F.col(LOADED_AT) <= _stamp(self.through))
+    def take(self, table: DataFrame) -> DataFrame:
+        """The span's rows. A small part of a large table is copied out, so that a run scans the table only once."""
+        rows = table.where(self.up_to(f"<= {_stamp(self.through)}"))
+        return sized(rows) if self.rows < self.rows_before else rows
 
-    def selects_up_to(self, within_limit: Column) -> Column:
-        """True for the rows from the span's start on, as far as ``within_limit`` holds."""
-        stamped = within_limit if self.after is None else within_limit & (F.col(LOADED_AT) > _stamp(self.after))
-        return stamped if self.rows_before else stamped | F.col(LOADED_AT).isNull()
+    def up_to(self, limit: str) -> str:
+        """The condition for the rows from the span's start on, as far as their stamp passes the SQL test ``limit``."""
+        stamped = f"{LOADED_AT} {limit}"
+        if self.after is not None:
+            stamped += f" AND {LOADED_AT} > {_stamp(self.after)}"
+        return stamped if self.rows_before else f"({stamped}) OR {LOADED_AT} IS NULL"
 
 
 def next_spans(
     raw: Mapping[Feed, DataFrame], consumed: Mapping[str, Span], loaded_before: date | None = None
 ) -> dict[str, Span]:
     """Find, in one job, what each feed has gained since the ``consumed`` spans. Keys are feed names."""
-    spans = {name: span.following() for name, span in consumed.items()}
-    limit = F.col(LOADED_AT).isNotNull() if loaded_before is None else F.col(LOADED_AT) < _stamp(str(loaded_before))
+    spans = {feed.name: Span() for feed in raw} | {name: span.following() for name, span in consumed.items()}
+    limit = "IS NOT NULL" if loaded_before is None else f"< {_stamp(loaded_before)}"
     gained = [
-        rows.where(spans.setdefault(feed.name, Span()).selects_up_to(limit)).select(
-            F.lit(feed.name).alias("feed"), LOADED_AT
-        )
+        rows.where(spans[feed.name].up_to(limit)).selectExpr(f"'{feed.name}' AS feed", LOADED_AT)
         for feed, rows in raw.items()
     ]
     extents = stack(gained).groupBy("feed").agg(F.count("*"), F.max(LOADED_AT).cast("string"))
@@ -69,5 +71,5 @@ def spans_from_record(record: Mapping[str, Any]) -> dict[str, Span]:
     return {name: Span(**fields) for name, fields in record.items()}
 
 
-def _stamp(text: str | None) -> Column:
-    return F.lit(text).cast("timestamp_ntz")
+def _stamp(moment: str | date | None) -> str:
+    return "NULL" if moment is None else f"TIMESTAMP_NTZ '{moment}'"

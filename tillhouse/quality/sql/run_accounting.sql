@@ -18,15 +18,16 @@ dated AS (
 counts AS (
     SELECT
         runs.run_date,
-        feeds.source_table,
+        runs.source_table,
         count(dated.run_date) AS rows_read,
         count(error_message) AS rows_rejected,
         count(DISTINCT id) FILTER (error_message IS NULL AND inserted_on = dated.run_date) AS keys_inserted,
         count(DISTINCT id) FILTER (error_message IS NULL AND inserted_on < dated.run_date) AS keys_matched
-    FROM run_dates AS runs
-    JOIN (VALUES ('customers'), ('products'), ('orders'), ('order_items'), ('user_activity'))
-        AS feeds (source_table) ON true
-    LEFT JOIN dated ON dated.run_date = runs.run_date AND dated.source_table = feeds.source_table
+    FROM (
+        SELECT run_date, unnest(['customers', 'products', 'orders', 'order_items', 'user_activity']) AS source_table
+        FROM run_dates
+    ) AS runs
+    LEFT JOIN dated ON dated.run_date = runs.run_date AND dated.source_table = runs.source_table
     GROUP BY ALL
 )
 SELECT *, (sum(keys_inserted) OVER (PARTITION BY source_table ORDER BY run_date))::BIGINT AS table_rows

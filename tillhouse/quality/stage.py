@@ -48,7 +48,7 @@ def run_quality(
 
     def consume(run: Run, details: Mapping[str, Any]) -> None:
         spans = spans_from_record(details[_SPANS])
-        batches = {feed: rows.where(spans[feed.name].selects()) for feed, rows in raw.items() if feed.name in spans}
+        batches = {feed: partial(spans[feed.name].take, rows) for feed, rows in raw.items() if feed.name in spans}
         validate_batches(warehouse, run, batches, details, retry_orphans)
 
     consumed = {}
@@ -69,7 +69,7 @@ def run_quality(
 def validate_batches(
     warehouse: Warehouse,
     run: Run,
-    batches: Mapping[Feed, DataFrame],
+    batches: Mapping[Feed, Callable[[], DataFrame]],
     details: Mapping[str, Any],
     retry_orphans: bool = False,
     before_stage: Callable[[], None] = lambda: None,
@@ -77,6 +77,7 @@ def validate_batches(
     """Apply one batch per feed as ``run``, parents before children. Repeating it changes nothing.
 
     Args:
+        batches: What fetches each feed's rows.
         details: What the job log keeps of the run. ``details[ROWS_READ]`` has the size of each batch.
         before_stage: May raise to stop between stages.
     """
@@ -129,8 +130,10 @@ def log_rejections(warehouse: Warehouse, run: Run, feed: Feed, checked: DataFram
     warehouse.exception_log.write(f"{run.label}_{feed.name}", exceptions(checked, feed))
 
 
-def _validate_feed(warehouse: Warehouse, run: Run, feed: Feed, rows: DataFrame, retry_orphans: bool) -> None:
-    rows = rows.select(*feed.columns)
+def _validate_feed(
+    warehouse: Warehouse, run: Run, feed: Feed, fetch: Callable[[], DataFrame], retry_orphans: bool
+) -> None:
+    rows = fetch().select(*feed.columns)
     held = warehouse.held.get(feed) if retry_orphans else None
     if held and (previous := held.label_before(run.label)):
         rows = rows.unionByName(held.written([previous]).select(*feed.columns))

@@ -6,13 +6,14 @@ after the whole cycle has succeeded; a cycle without new files does not start at
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.curated.star import load_star, merged_tables
-from tillhouse.feeds import ORDERS, PRODUCTS, Feed
+from tillhouse.feeds import FEEDS, ORDERS, PRODUCTS, Feed
 from tillhouse.functions.money import MONEY, total
 from tillhouse.operators.stack import stack
 from tillhouse.quality.stage import QUALITY_JOB, ROWS_READ, validate_batches
@@ -57,11 +58,12 @@ def start_cycles(
             raise CycleStopped("the cycle was stopped on request")
 
     def cycle(changes: DataFrame, batch_id: int) -> None:
-        batches, rows_read = _split_by_feed(warehouse, changes)
-        if not any(rows_read.values()):
+        gained = _new_partitions(changes)
+        if not any(gained.values()):
             return
         run = _run_of(warehouse, batch_id, today())
-        details = {ROWS_READ: rows_read, _BATCH: batch_id}
+        batches = {feed: partial(warehouse.raw[feed].written, sorted(counts)) for feed, counts in gained.items()}
+        details = {ROWS_READ: {feed.name: sum(counts.values()) for feed, counts in gained.items()}, _BATCH: batch_id}
         validate_batches(warehouse, run, batches, details, retry_orphans, stop_if_asked)
         load_star(warehouse, run, before_stage=stop_if_asked)
         if run.number % compact_every == 0:
@@ -106,19 +108,14 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _split_by_feed(warehouse: Warehouse, changes: DataFrame) -> tuple[dict[Feed, DataFrame], dict[str, int]]:
-    """Each feed's part of a micro-batch, and its number of rows.
+def _new_partitions(changes: DataFrame) -> dict[Feed, dict[str, int]]:
+    """For each feed, the labels and row counts of the raw partitions in a micro-batch.
 
     Every use of a micro-batch scans all of it, whatever is filtered or selected. But it always holds
-    whole partitions of the raw tables, and those never change, so each step can read its own.
+    whole partitions, and those never change, so each step can read just its own feed's.
     """
-    gained = changes.groupBy("feed", RUN).count().collect()
-    batches, rows_read = {}, {}
-    for feed, table in warehouse.raw.items():
-        partitions = {label: rows for name, label, rows in gained if name == feed.name}
-        batches[feed] = table.written(sorted(partitions))
-        rows_read[feed.name] = sum(partitions.values())
-    return batches, rows_read
+    counts = changes.groupBy("feed", RUN).count().collect()
+    return {feed: {label: rows for name, label, rows in counts if name == feed.name} for feed in FEEDS}
 
 
 def _run_of(warehouse: Warehouse, batch_id: int, today: date) -> Run:

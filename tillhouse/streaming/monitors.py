@@ -36,6 +36,17 @@ _SLOT_COUNTS = {
 }
 
 
+def watch_all(warehouse: Warehouse, customers: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
+    """Start the streams of all live tables. Orders and activity count if they belong to one of ``customers``."""
+    return [
+        *watch_feed_slots(warehouse, interval),
+        *watch_customers(warehouse, interval),
+        *watch_activity_spans(warehouse, customers, interval),
+        *watch_daily_sales(warehouse, customers, interval),
+        *watch_item_matches(warehouse, interval),
+    ]
+
+
 def watch_feed_slots(warehouse: Warehouse, interval: str | None = None) -> list[StreamingQuery]:
     """Keep ``feed_slots``: how many rows each feed loaded in every five minutes in which a run is due."""
     stamps = stack(
