@@ -1,10 +1,13 @@
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.defined_queries import QUERIES
 from tests.shops import write_odd_shop, write_shop
+from tests.support import assert_as_defined
 from tillhouse.session import RECOMMENDED_SETTINGS, build_session
 from tillhouse.sources.warehouse import Warehouse
 
@@ -17,9 +20,12 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             # Short jobs end before the optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.buffer.pageSize": "1m",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         },
@@ -60,3 +66,29 @@ def empty_shop_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session", autouse=True)
+def comparisons(request, spark, cluster_spark, shop_dir, odd_shop_dir, empty_shop_dir) -> Iterator[dict[tuple, Future]]:
+    """The selected comparisons with SQL definitions, by shop and definition.
+
+    On so little data one query leaves most cores idle, so they run a few at a time beside the other tests.
+    """
+    shops = {"usual": (spark, shop_dir), "odd": (cluster_spark, odd_shop_dir), "empty": (spark, empty_shop_dir)}
+
+    def compare(shop: str, definition: str) -> None:
+        session, data_dir = shops[shop]
+        assert_as_defined(QUERIES[definition](session, data_dir), definition, data_dir)
+
+    cases = [item.callspec.params for item in request.session.items if _is_comparison(item)]
+    pool = ThreadPoolExecutor(3)
+    yield {(case["shop"], case["definition"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    items.sort(key=_is_comparison)
+
+
+def _is_comparison(item: pytest.Item) -> bool:
+    return item.path.name == "test_definitions.py"

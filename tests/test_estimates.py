@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import assert_same_rows, defined_rows
 from tillhouse.analytics import queries
+from tillhouse.analytics.baskets import frequent_sets
 
 
 @pytest.fixture(params=["shop_dir", "odd_shop_dir"])
@@ -79,3 +80,11 @@ def test_affinity_groups_equal_merging_all_linked_pairs(spark, data_dir):
         queries.product_affinity_groups(spark, data_dir),
         [(product, min(group), len(group), sum(map(revenue.get, group))) for product, group in groups.items()],
     )
+
+
+def test_an_order_of_the_whole_catalogue_counts_like_any_other(spark):
+    singles = spark.range(4 * 900).selectExpr("string(id) AS order_id", "string(id % 900) AS product_id")
+    wholesale = spark.range(900).selectExpr("'wholesale'", "string(id)")
+    pairs = spark.range(8).selectExpr("concat('pair', id DIV 2)", "string(id % 2)")
+    found = frequent_sets(singles.union(wholesale).union(pairs))
+    assert_same_rows(found.drop("support"), [(("0", "1"), 2, 5)])

@@ -3,7 +3,7 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,35 +11,47 @@ from tillhouse.functions.money import share, total
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.overlap import overlapping_pairs
+from tillhouse.operators.sizing import sized
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.scratch import materialize
 
+# The search for sets that begin alike stays distributed until their baskets hold at most this many entries.
+_ENTRIES_PER_TASK = 1_000_000
+
 
 def frequent_sets(sales: DataFrame, min_orders: int = 5, min_support: Fraction = Fraction(1, 1000)) -> DataFrame:
-    """The sets of two or more products that are in ``min_orders`` orders and in ``min_support`` of all orders."""
+    """The sets of two or more products that are in ``min_orders`` orders and in ``min_support`` of all orders.
+
+    Each basket is mined as a sequence of one step. FP-growth would find the same sets, but its tree
+    is as deep as the longest basket, and one wholesale order can overflow the stack.
+    """
     members = materialize(sales.select("order_id", "product_id").distinct())
     orders = members.select("order_id").distinct().count()
     needed = max(min_orders, math.ceil(orders * min_support))
 
     # At most (mean basket size / min_support) products are frequent, however large the data. Keeping
     # only those before collecting a basket bounds even an order that holds the whole catalogue.
-    frequent = materialize(members.groupBy("product_id").count().where(F.col("count") >= needed))
+    frequent = sized(members.groupBy("product_id").count().where(F.col("count") >= needed))
     baskets = materialize(
         lookup(members, frequent, "product_id", "left_semi")
         .groupBy("order_id")
-        .agg(F.collect_list("product_id").alias("items"))
-        .where(F.size("items") >= 2)
-        .select("items")
+        .agg(F.collect_list("product_id").alias("products"))
+        .where(F.size("products") >= 2)
+        .select("products")
     )
-    count = baskets.count()
+    count, longest = baskets.agg(F.count("*"), F.max(F.size("products"))).first()
     if count >= needed:
-        # FP-growth rounds support times count up; asking for half an order less keeps that exact.
-        found = FPGrowth(minSupport=(needed - 0.5) / count).fit(baskets).freqItemsets
+        # The miner rounds support times count up; asking for half an order less keeps that exact.
+        miner = PrefixSpan(
+            minSupport=(needed - 0.5) / count, maxPatternLength=longest, maxLocalProjDBSize=_ENTRIES_PER_TASK
+        )
+        found = miner.findFrequentSequentialPatterns(baskets.select(F.array("products").alias("sequence")))
     else:
-        found = literal_rows(sales.sparkSession, [], "items array<string>, freq bigint")
-    return found.where(F.size("items") >= 2).select(
-        F.sort_array("items").alias("product_ids"),
-        F.size("items").alias("set_size"),
+        found = literal_rows(sales.sparkSession, [], "sequence array<array<string>>, freq bigint")
+    products = F.sort_array(F.flatten("sequence"))
+    return found.where(F.size(products) >= 2).select(
+        products.alias("product_ids"),
+        F.size(products).alias("set_size"),
         F.col("freq").alias("total_orders"),
         share(F.col("freq"), F.lit(orders)).alias("support"),
     )

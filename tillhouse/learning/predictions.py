@@ -25,6 +25,9 @@ _PLACES = 6
 # A customer's mean order value is pulled to the shop's as if they had this many average orders more.
 _PRIOR_ORDERS = 3
 
+# In training no account weighs more than one with about this many orders, or a shared one would decide the fit.
+_HEAVIEST_ACCOUNT = 20
+
 
 def predict_churn(orders: DataFrame, activity: DataFrame, cutoff: date) -> DataFrame:
     """For each customer who is not churned on ``cutoff``, the probability of no activity in the next quarter."""
@@ -59,16 +62,18 @@ def _histories(orders: DataFrame, activity: DataFrame, cutoff: date, eligible: C
 def _fitted(rows: DataFrame, label: Column, features: Sequence[Column], family: str) -> Column:
     """Fit a logistic ('binomial') or 'poisson' regression, and return its prediction as an expression.
 
-    Without two different labels there is nothing to tell customers apart by, and all get the same value.
+    No prediction exceeds the highest label seen. Without two different labels there is nothing to
+    tell customers apart by, and all get the same value.
     """
     names = [f"x{index}" for index in range(len(features))]
-    with cached(rows.select(label.cast("double"), *features).toDF("label", *names)) as training:
+    influence = 1 / (1 + F.col("past_orders") / _HEAVIEST_ACCOUNT)
+    with cached(rows.select(label.cast("double"), influence, *features).toDF("label", "weight", *names)) as training:
         lowest, highest = training.agg(F.min("label"), F.max("label")).first()
         if lowest == highest:
             return F.lit(lowest or 0.0)
         vectors = VectorAssembler(inputCols=names, outputCol="features").transform(training)
-        model = GeneralizedLinearRegression(family=family, regParam=_RIDGE).fit(vectors)
+        model = GeneralizedLinearRegression(family=family, regParam=_RIDGE, weightCol="weight").fit(vectors)
     weights = [round(float(weight), _PLACES) for weight in model.coefficients]
     terms = [feature * weight for feature, weight in zip(features, weights, strict=True)]
     linear = sum(terms, F.lit(round(model.intercept, _PLACES)))
-    return 1 / (1 + F.exp(-linear)) if family == "binomial" else F.exp(linear)
+    return 1 / (1 + F.exp(-linear)) if family == "binomial" else F.least(F.exp(linear), F.lit(highest))

@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A run's inserts and updates go to two folders, which is no reason to sort them.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # By default a listing of many landed files takes one task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Every stream has a session of its own; without isolation they share their generated classes.
     "spark.sql.artifact.isolation.enabled": "false",
     # Every cycle repeats the same few hundred generated classes; the default cache holds 100.

@@ -18,7 +18,8 @@ from tillhouse.concurrency import side_by_side
 from tillhouse.feeds import FEEDS, Feed
 from tillhouse.sources import files
 
-PIECE_LINES = 1_000_000
+# One task writes at most this many lines of a delivery.
+PIECE_LINES = 500_000
 
 _ARRIVAL_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]"
 _PIECE = r"/delivery=([0-9T.]+)-([0-9]+)-([^/]+)/[^/]+\z"
@@ -35,18 +36,19 @@ def restore_deliveries(
 
     Every delivery below the folders of ``feeds`` lands, also those that the loaders will pass over.
     """
-    first_line = F.col("line_no") - (F.col("line_no") - 1) % piece_lines
-    arrival = F.regexp_replace(F.col("arrived_at").cast("string"), "[-:]", "")
-    delivery = F.concat_ws("-", F.translate(arrival, " ", "T"), first_line, F.url_encode("file_path"))
+    line_no = F.col("line_no")
+    piece = Window.partitionBy("file_path", "arrived_at", "piece").orderBy(line_no)
+    arrival = F.translate(F.col("arrived_at").cast("string"), " -:", "T")
+    delivery = F.concat_ws("-", arrival, F.first(line_no).over(piece), F.url_encode("file_path"))
     # Lines that the archive lacks come back empty, so all others keep their numbers.
-    line_before = F.coalesce(F.lag("line_no").over(Window.partitionBy("delivery").orderBy("line_no")), first_line - 1)
-    text = F.concat(F.repeat(F.lit("\n"), (F.col("line_no") - line_before - 1).cast("int")), "line_text")
+    lacking = F.coalesce(line_no - F.lag(line_no).over(piece) - 1, F.lit(0))
+    text = F.concat(F.repeat(F.lit("\n"), lacking.cast("int")), "line_text")
 
     def restore(feed: Feed) -> None:
         (
             lines.where(F.col("file_path").startswith(f"{feed.name}/"))
-            .withColumn("delivery", delivery)
-            .withColumn("value", text)
+            .withColumn("piece", F.expr(f"line_no DIV {piece_lines}"))
+            .withColumns({"delivery": delivery, "value": text})
             .sortWithinPartitions("delivery", "line_no")
             .select("delivery", "value")
             .write.mode("append")
