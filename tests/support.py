@@ -45,12 +45,16 @@ def assert_as_defined(rows: DataFrame, name: str, data_dir: str) -> None:
     assert_same_rows(rows.select(*compared), expected)
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain()
+    return plan.getvalue()
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan with which Spark has computed ``rows``."""
     rows.collect()
-    with redirect_stdout(StringIO()) as plan:
-        rows.explain()
-    return plan.getvalue().partition("== Initial Plan ==")[0]
+    return plan_of(rows).partition("== Initial Plan ==")[0]
 
 
 def _comparable(value):

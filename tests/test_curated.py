@@ -13,6 +13,7 @@ from tillhouse.curated.dimensions import current_versions
 from tillhouse.curated.profiles import load_profiles
 from tillhouse.curated.star import load_star
 from tillhouse.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, USER_ACTIVITY
+from tillhouse.governance.anomalies import run_anomaly_rules
 from tillhouse.governance.audits import star_integrity
 from tillhouse.governance.views import register_views
 from tillhouse.quality.stage import run_quality, validated_through
@@ -140,6 +141,22 @@ def test_the_audit_finds_a_doubled_sale_with_a_lost_customer(star, monkeypatch):
     )
 
 
+def test_anomaly_hits_of_earlier_dates_stay_and_a_repeat_doubles_none(star):
+    quiet_day = date(2025, 3, 1)
+    for day in (DAY[1], quiet_day, quiet_day):
+        run_anomaly_rules(star, day)
+    assert_same_rows(
+        star.anomaly_hits.read().select("as_of", "rule_name", "business_key"),
+        [
+            (DAY[1], "LOW_ACTIVITY", "C2"),
+            (quiet_day, "LOW_ACTIVITY", "C2"),
+            (quiet_day, "INACTIVE_CUSTOMER", "C1"),
+            (quiet_day, "INACTIVE_CUSTOMER", "C2"),
+            (quiet_day, "PRODUCT_NO_SALES", "P1"),
+        ],
+    )
+
+
 @pytest.mark.parametrize(("role", "names"), [("ADMIN", {"Ann", "Bo"}), ("admin", {"A***", "B***"})])
 def test_views_show_names_to_the_administrator_only(star, role, names):
     session = star.spark.newSession()

@@ -10,11 +10,6 @@ from tillhouse.analytics import queries
 from tillhouse.analytics.baskets import frequent_sets
 
 
-@pytest.fixture(params=["shop_dir", "odd_shop_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 def orders_by_product(sales: list[dict]) -> dict[str, set[str]]:
     orders = defaultdict(set)
     for sale in sales:

@@ -77,9 +77,9 @@ def test_each_landed_path_is_loaded_once(warehouse, tmp_path):
     deliver(landing / "customers/c.csv.tmp", "header\nC4\n")
     deliver(landing / "customers/d.csv.gz", "header\nC5\n")
     load_landed_files(warehouse, str(landing), [CUSTOMERS])
-    labels = table.labels()
+    stored = set(Path(warehouse.root).rglob("*"))
     load_landed_files(warehouse, str(landing), [CUSTOMERS])
-    assert table.labels() == labels
+    assert set(Path(warehouse.root).rglob("*")) == stored
 
     deliver(landing / "customers/2025/a+b.csv", "header\nC6\n", datetime(2025, 2, 1))
     deliver(landing / "customers/old.csv", "header\nC7\n", datetime(2020, 1, 1))
@@ -110,3 +110,14 @@ def test_lines_keep_their_numbers_when_many_tasks_read_one_delivery(spark, tmp_p
     load_landed_files(warehouse, str(landing), [ORDER_ITEMS])
     numbers = [*range(2, 1001), *[number for number in range(2, 1001) if number % 7]]
     assert_same_rows(warehouse.raw[ORDER_ITEMS].read().select("line_no", "quantity"), [(n, n) for n in numbers])
+
+
+def test_an_archive_that_is_restored_in_part_and_then_twice_loads_once(warehouse, tmp_path):
+    landing = str(tmp_path / "landing")
+    archived = [("order_items/old.csv", datetime(2024, 1, 1), number, f"I,O,P,{number}") for number in range(1, 10)]
+    lines = literal_rows(warehouse.spark, archived, LANDING_LINES_SCHEMA)
+    for restored in ([lines.where("line_no < 5")], [lines, lines]):
+        for some in restored:
+            restore_deliveries(some, landing, [ORDER_ITEMS], piece_lines=5)
+        load_landed_files(warehouse, landing, [ORDER_ITEMS])
+    assert_same_rows(warehouse.raw[ORDER_ITEMS].read().select("line_no", "quantity"), [(n, n) for n in range(2, 10)])

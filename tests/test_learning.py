@@ -9,11 +9,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, defined_rows
+from tests.support import assert_as_defined, assert_same_rows, defined_rows
 from tillhouse.learning import queries
 from tillhouse.learning.forecast import forecast_revenue
 from tillhouse.learning.outliers import mahalanobis_scores
 from tillhouse.learning.predictions import predict_churn, predict_spend
+from tillhouse.learning.segments import behaviour_clusters
 from tillhouse.periods import AS_OF, FORECAST_CUTOFF, MODEL_CUTOFF
 from tillhouse.quality.full_load import FullLoad
 from tillhouse.sources.literals import literal_rows
@@ -29,8 +30,8 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * (~outcomes).sum())
 
 
-def test_value_tiers_equal_plain_k_means(spark, shop_dir):
-    tiers = queries.customer_value_tiers(spark, shop_dir).toPandas()
+def test_value_tiers_equal_plain_k_means(spark, data_dir):
+    tiers = queries.customer_value_tiers(spark, data_dir).toPandas()
     x = np.log(tiers.total_spend.astype(float).to_numpy())
     centres = x.mean() + x.std() * np.array([-1, 0, 1])
     for _ in range(100):
@@ -57,6 +58,18 @@ def test_behaviour_clusters_have_settled_and_beat_equal_groups(spark, shop_dir):
     assert spread(customers.cluster_id) <= spread((features.sum(axis=1).rank(method="first") - 1) * 5 // len(features))
 
 
+def test_all_clusters_are_used_when_most_customers_have_done_nothing(spark):
+    profiles = spark.range(1000).selectExpr(
+        "string(id) AS customer_id",
+        "if(id < 120, id % 9 + 1, 0) AS total_orders",
+        "if(id < 120, decimal(id * id + 1), NULL) AS total_spend",
+        "7L AS total_activities",
+    )
+    customers = behaviour_clusters(profiles).toPandas()
+    assert customers.cluster_id.nunique() == 5
+    assert customers.cluster_id[customers.total_orders == 0].nunique() == 1
+
+
 def test_churn_model_beats_recency_without_seeing_the_outcome(spark, shop_dir):
     predicted = queries.churn_prediction(spark, shop_dir)
     rows = predicted.toPandas()
@@ -88,9 +101,25 @@ def test_forecast_keeps_up_with_a_flat_mean_without_seeing_the_outcome(spark, la
     assert_same_rows(forecast_revenue(known, FORECAST_CUTOFF).drop("actual_revenue"), forecast.drop("actual_revenue"))
 
 
-def test_offers_are_new_to_the_customer_and_keep_up_with_the_bestsellers(spark, shop_dir):
+@pytest.mark.parametrize(
+    ("query", "estimate", "definition"),
+    [
+        (queries.churn_prediction, "churn_probability", "churn_outcomes"),
+        (queries.customer_spend_prediction, "predicted_spend", "spend_outcomes"),
+        (queries.category_sales_forecast, "forecast_revenue", "revenue_outcomes"),
+    ],
+)
+def test_odd_rows_give_the_right_outcomes_and_usable_estimates(spark, odd_shop_dir, query, estimate, definition):
+    rows = query(spark, odd_shop_dir)
+    assert_as_defined(rows.drop(estimate), definition, odd_shop_dir)
+    estimates = [value for (value,) in rows.select(estimate).collect()]
+    assert estimates
+    assert all(0 <= value < np.inf for value in estimates)
+
+
+def test_offers_are_new_to_the_customer_and_keep_up_with_the_bestsellers(spark, data_dir):
     owned, bought_later = defaultdict(set), defaultdict(set)
-    for sale in defined_rows("sales_lines", shop_dir).to_pylist():
+    for sale in defined_rows("sales_lines", data_dir).to_pylist():
         if sale["order_date"] <= AS_OF:
             (owned if sale["order_date"] <= MODEL_CUTOFF else bought_later)[sale["customer_id"]].add(sale["product_id"])
     buyers = Counter(product for products in owned.values() for product in products)
@@ -98,10 +127,10 @@ def test_offers_are_new_to_the_customer_and_keep_up_with_the_bestsellers(spark,
     bestsellers = {customer: [item for item in chart if item not in some][:10] for customer, some in owned.items()}
 
     offers = defaultdict(list)
-    for customer, rank, product in sorted(queries.product_recommendations(spark, shop_dir).collect()):
+    for customer, rank, product in sorted(queries.product_recommendations(spark, data_dir).collect()):
         offers[customer].append(product)
         assert rank == len(offers[customer])
-    assert offers.keys() == owned.keys()
+    assert offers.keys() == {customer for customer, some in owned.items() if len(some) < len(chart)}
     assert all(len(set(offers[customer]) - some) == len(bestsellers[customer]) for customer, some in owned.items())
 
     def hits(lists) -> int:

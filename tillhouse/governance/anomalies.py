@@ -15,8 +15,11 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.sizing import fits_broadcast, sized
 from tillhouse.operators.stack import stack
 from tillhouse.quality.stage import validated_through
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.warehouse import Warehouse
 
+ANOMALY_JOB = "anomalies"
+
 SPIKE_FACTOR = 2
 OUTLIER_FACTOR = 3
 RECENT_DAYS = 30
@@ -89,12 +92,19 @@ def barely_active_customers(activity: DataFrame, minimum: int = MIN_ACTIVITIES)
 
 
 def run_anomaly_rules(warehouse: Warehouse, as_of: date) -> None:
-    """Record the hits of all six rules under ``as_of``. The hits of other dates stay."""
+    """Record the hits of all six rules under ``as_of``. The hits of earlier dates stay."""
     until = validated_through(warehouse, as_of).label
-    orders = warehouse.valid[ORDERS].read(until)
+    log = warehouse.job_log(ANOMALY_JOB)
+    with log.attempt(log.next_run(as_of)), scratch_scope():
+        stamps = {"as_of": F.lit(as_of), "detected_at": F.localtimestamp()}
+        warehouse.anomaly_hits.publish(as_of, _all_hits(warehouse, until, as_of).withColumns(stamps))
+
+
+def _all_hits(warehouse: Warehouse, until: str, as_of: date) -> DataFrame:
     # Only order amounts matter among the columns that a run can update.
+    orders = warehouse.valid[ORDERS].read(until)
     fixed = {feed: table.inserted(until) for feed, table in warehouse.valid.items()}
-    hits = stack(
+    return stack(
         [
             sales_spikes(orders),
             high_spenders(orders),
@@ -104,7 +114,6 @@ def run_anomaly_rules(warehouse: Warehouse, as_of: date) -> None:
             barely_active_customers(fixed[USER_ACTIVITY]),
         ]
     )
-    warehouse.anomaly_hits.publish(as_of, hits.withColumns({"as_of": F.lit(as_of), "detected_at": F.localtimestamp()}))
 
 
 def _high_amounts(rows: DataFrame, rule: str, key: str, factor: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Loading landed files into the raw tables: each path once, and past any record that does not convert."""
 
 from collections.abc import Iterable, Mapping
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -15,9 +16,13 @@ from tillhouse.operators.sizing import cached
 from tillhouse.operators.stack import stack
 from tillhouse.sources.landing import line_stream, with_delivery
 from tillhouse.sources.literals import no_rows
+from tillhouse.sources.runs import Run
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.running import batch_label, start_stream, wait_for
 
+# What names a piece of a delivery. A plain file is a delivery in one piece.
+_PIECE = ("file_path", "arrived_at", "first_line")
+
 
 def load_landed_files(
     warehouse: Warehouse,
@@ -51,7 +56,8 @@ def watch_feed(
     stream = f"{feed.name}{suffix}"
 
     def load(lines: DataFrame, batch_id: int) -> None:
-        _load_batch(warehouse, landing_dir, feed, lines, f"{batch_label(batch_id)}_{stream}", keep_text)
+        with warehouse.job_log(f"ingest_{stream}").attempt(Run(batch_id + 1, date.today())):
+            _load_batch(warehouse, landing_dir, feed, lines, f"{batch_label(batch_id)}_{stream}", keep_text)
 
     lines = line_stream(warehouse.spark, landing_dir, feed, suffix)
     return start_stream(lines, load, warehouse.checkpoint(f"ingest/{stream}"), interval)
@@ -91,24 +97,33 @@ def _load_batch(
             "line_text",
         )
         _store_records(warehouse, feed, parse_records(numbered, feed), label, keep_text)
-        log.write(label, blocks.groupBy("file_path", "arrived_at", "status").agg(F.sum("lines").alias("lines")))
+        log.write(label, blocks.groupBy(*_PIECE, "status").agg(F.sum("lines").alias("lines")))
 
 
 def _judged_blocks(lines: DataFrame, landing_dir: str, earlier: DataFrame) -> DataFrame:
-    """One row per block of a file: its delivery, whether to read it, and the ``shift`` from position to line number."""
+    """One row per block of a file: its delivery, whether to read it, and the ``shift`` from position to line number.
+
+    Of a path's deliveries the one that an ``earlier`` batch began is read, or else the earliest; and
+    of that delivery each piece once.
+    """
     blocks = lines.groupBy("file", "modified", "block").agg(
         F.min("position").alias("start"), F.count("*").alias("lines")
     )
-    lines_before = F.sum("lines").over(Window.partitionBy("file_path", "file").orderBy("block")) - F.col("lines")
-    is_earliest = F.col("arrived_at") == F.min("arrived_at").over(Window.partitionBy("file_path"))
-    loaded = earlier.where(F.col("status") == "read").select("file_path", F.lit(True).alias("was_loaded"))
-    return (
-        with_delivery(blocks, landing_dir)
-        .repartition("file_path")
-        .join(loaded, "file_path", "left")
-        .withColumn("status", F.when(is_earliest & F.col("was_loaded").isNull(), "read").otherwise("repeat"))
-        .withColumn("shift", F.col("first_line") + lines_before - F.col("start"))
+    loaded = earlier.where("status = 'read'").select(*_PIECE)
+    # The loaded pieces have no file, which puts them first in both orders.
+    chosen_arrival = F.first("arrived_at").over(
+        Window.partitionBy("file_path").orderBy(F.isnotnull("file"), "arrived_at")
     )
+    chosen_file = F.first("file").over(Window.partitionBy(*_PIECE).orderBy("file"))
+    is_due = (F.col("arrived_at") == chosen_arrival) & (F.col("file") == chosen_file)
+    lines_before = F.sum("lines").over(Window.partitionBy("file_path", "file").orderBy("block")) - F.col("lines")
+    judged = stack([with_delivery(blocks, landing_dir), loaded]).repartition("file_path")
+    return judged.withColumns(
+        {
+            "status": F.when(is_due, "read").otherwise("repeat"),
+            "shift": F.col("first_line") + lines_before - F.col("start"),
+        }
+    ).dropna(subset="file")
 
 
 def _store_records(warehouse: Warehouse, feed: Feed, records: DataFrame, label: str, keep_text: bool) -> None:

@@ -1,70 +1,56 @@
 """Turning delivered lines into typed records, or into the cause for skipping them."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import FEEDS, Feed
 from tillhouse.functions.csv_fields import convert, field_text, split_line
-from tillhouse.operators.stack import stack
 
 CSV_SUFFIX = ".csv"
 ARCHIVE_SUFFIX = ".csv.gz"
 
+# The columns that hold a line's fields as text, as many as the widest feed has.
+_TEXTS = [f"_text_{index}" for index in range(max(len(feed.fields) for feed in FEEDS))]
+
 
 def is_record() -> Column:
     """False for the first line, which is the header whatever it holds, and for lines of only spaces."""
-    return (F.col("line_no") > 1) & (F.trim("line_text") != "")
+    return (F.col("line_no") != 1) & (F.trim("line_text") != "")
 
 
 def parse_records(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The records among ``lines``, with the feed's typed fields and these columns added.
+    """The records among ``lines``, with the feed's typed fields. Missing fields are null and extra ones ignored.
 
     ``cause`` is null for a record that loads, 'quoting' if its quotes are broken, and otherwise the
     first field that does not convert. ``delivered_fields`` holds the fields before conversion.
-    ``field_count`` may differ from the feed's: missing fields are null and extra ones are ignored.
     """
-    texts = {name: F.col(f"_{name}_text") for name in feed.fields}
-    causes = [F.when(F.col("_written").isNull(), "quoting")]
-    causes += [F.when(text.isNotNull() & F.col(name).isNull(), name) for name, text in texts.items()]
-    return (
-        lines.where(is_record())
-        .withColumn("_written", split_line(F.col("line_text")))
-        .withColumns({f"_{name}_text": field_text(F.get("_written", index)) for index, name in enumerate(feed.fields)})
-        .withColumns({name: convert(texts[name], data_type) for name, data_type in feed.fields.items()})
-        .select(
-            *lines.columns,
-            *feed.fields,
-            F.coalesce(*causes).alias("cause"),
-            F.array(*texts.values()).alias("delivered_fields"),
-            F.size("_written").alias("field_count"),
-        )
+    typed = _with_texts(lines.where(is_record())).withColumns(_values(feed))
+    return typed.select(
+        *lines.columns,
+        *feed.fields,
+        _cause({name: F.col(name) for name in feed.fields}).alias("cause"),
+        F.array(*_TEXTS[: len(feed.fields)]).alias("delivered_fields"),
     )
 
 
 def delivery_report(lines: DataFrame) -> DataFrame:
-    """What the loaders make of each delivery in an archive of lines, without loading anything.
+    """What the loaders make of each delivery in an archive of lines, in one pass and without loading anything.
 
     ``status`` is 'unmatched' for a path that no feed takes, 'repeat' for a path that came before, and
     'read' otherwise. Only a delivery that is read has records; the ragged ones are among the loaded.
     """
     path = F.col("file_path")
     taken_by = {feed: path.startswith(f"{feed.name}/") & path.endswith(CSV_SUFFIX) for feed in FEEDS}
-    loads = F.col("cause").isNull()
-    outcomes = [
-        parse_records(lines.where(taken), feed).select(
-            "file_path",
-            "arrived_at",
-            loads.alias("loaded_records"),
-            (~loads).alias("skipped_records"),
-            (loads & (F.col("field_count") != len(feed.fields))).alias("ragged_records"),
-        )
-        for feed, taken in taken_by.items()
-    ]
-    counts = ("loaded_records", "skipped_records", "ragged_records")
+    outcomes = [F.when(taken, _outcome(feed)) for feed, taken in taken_by.items()]
+    counted = {"loaded_records": ["whole", "ragged"], "skipped_records": ["skipped"], "ragged_records": ["ragged"]}
+    counts = [F.count_if(F.col("outcome").isin(some)).alias(name) for name, some in counted.items()]
     deliveries = (
-        stack([lines.select("file_path", "arrived_at", F.lit(True).alias("lines")), *outcomes])
+        _with_texts(lines)
+        .withColumn("outcome", F.when(is_record(), F.coalesce(*outcomes)))
         .groupBy("file_path", "arrived_at")
-        .agg(*[F.count_if(name).alias(name) for name in ("lines", *counts)])
+        .agg(F.count("*").alias("lines"), *counts)
     )
     status = (
         F.when(~F.greatest(*taken_by.values()), "unmatched")
@@ -76,5 +62,24 @@ def delivery_report(lines: DataFrame) -> DataFrame:
         "arrived_at",
         "status",
         "lines",
-        *[F.when(F.col("status") == "read", F.col(name)).otherwise(0).alias(name) for name in counts],
+        *[F.when(F.col("status") == "read", F.col(name)).otherwise(0).alias(name) for name in counted],
     )
+
+
+def _with_texts(lines: DataFrame) -> DataFrame:
+    split = lines.withColumn("_written", split_line(F.col("line_text")))
+    return split.withColumns({text: field_text(F.get("_written", index)) for index, text in enumerate(_TEXTS)})
+
+
+def _values(feed: Feed) -> dict[str, Column]:
+    return {name: convert(F.col(_TEXTS[index]), feed.fields[name]) for index, name in enumerate(feed.fields)}
+
+
+def _cause(values: Mapping[str, Column]) -> Column:
+    lost = [F.when(F.isnotnull(_TEXTS[index]) & values[name].isNull(), name) for index, name in enumerate(values)]
+    return F.coalesce(F.when(F.isnull("_written"), "quoting"), *lost)
+
+
+def _outcome(feed: Feed) -> Column:
+    skipped, ragged = _cause(_values(feed)).isNotNull(), F.size("_written") != len(feed.fields)
+    return F.when(skipped, "skipped").when(ragged, "ragged").otherwise("whole")

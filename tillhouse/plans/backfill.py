@@ -4,12 +4,13 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.concurrency import side_by_side
 from tillhouse.curated.profiles import load_profiles
 from tillhouse.curated.star import load_star
-from tillhouse.feeds import FEEDS, Feed, with_ancestors
+from tillhouse.feeds import FEEDS, LOADED_AT, Feed, with_ancestors
 from tillhouse.periods import RUN_DATES
 from tillhouse.quality.stage import run_quality, validated_through
 from tillhouse.sources.inputs import read_raw_feeds
@@ -19,9 +20,11 @@ from tillhouse.sources.warehouse import Warehouse
 Job = Callable[[Warehouse, Run], object]
 
 
-def cutoffs(run_dates: Sequence[date]) -> list[date | None]:
-    """Up to which day each run takes rows: the end of its own date, and no limit for the last run."""
-    return [*(day + timedelta(days=1) for day in run_dates[:-1]), None]
+def run_date_of_row(run_dates: Sequence[date]) -> Column:
+    """The date of the run that takes a raw row. Rows without a stamp go with the first."""
+    loaded_on = F.coalesce(F.col(LOADED_AT).cast("date"), F.lit(run_dates[0]))
+    *earlier, last = map(F.lit, run_dates)
+    return F.coalesce(*[F.when(loaded_on <= day, day) for day in earlier], last)
 
 
 def backfill(
@@ -33,13 +36,16 @@ def backfill(
 ) -> None:
     """On each date run the quality stage, and then the ``later_jobs`` in order.
 
+    Each run takes the rows stamped up to the end of its date, and the last takes all that are left.
+
     A job reads its inputs as its own run left them. So the dates move through the jobs as on an
     assembly line: while one job works on a date, the job before it takes the next.
     """
+    loaded_before = [*(day + timedelta(days=1) for day in run_dates[:-1]), None]
     validated: list[Run] = []
 
     def validate(index: int) -> None:
-        run_quality(warehouse, raw, run_dates[index], cutoffs(run_dates)[index], retry_orphans)
+        run_quality(warehouse, raw, run_dates[index], loaded_before[index], retry_orphans)
         validated.append(validated_through(warehouse, run_dates[index]))
 
     for beat in range(len(run_dates) + len(later_jobs)):

@@ -3,18 +3,16 @@
 Those that store tables do so in a temporary warehouse, and their result is read back from it.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import side_by_side
 from tillhouse.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, PRODUCTS, USER_ACTIVITY, Feed
 from tillhouse.periods import AS_OF, RUN_DATES
-from tillhouse.plans.backfill import backfilled
+from tillhouse.plans.backfill import backfilled, run_date_of_row
 from tillhouse.quality import reports
 from tillhouse.quality.full_load import FullLoad
 from tillhouse.quality.stage import apply_batch, log_rejections
+from tillhouse.sources.inputs import read_raw_feeds
 from tillhouse.sources.runs import Run
 from tillhouse.sources.warehouse import Warehouse
 
@@ -116,8 +114,8 @@ def merge_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_parent_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders, items and activity that the dated runs gain by holding orphans until their parent comes."""
-    loads = [partial(backfilled, spark, data_dir, retry_orphans=retry) for retry in (True, False)]
-    return reports.recovered_keys(*side_by_side(spark, loads))
+    warehouse = backfilled(spark, data_dir, retry_orphans=True)
+    return reports.recovered_keys(warehouse, read_raw_feeds(spark, data_dir), run_date_of_row(RUN_DATES))
 
 
 def exception_summary(spark: SparkSession, data_dir: str) -> DataFrame:

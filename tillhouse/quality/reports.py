@@ -3,14 +3,16 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import FEEDS, LOADED_AT, Feed
 from tillhouse.functions.money import share
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.sizing import sized
 from tillhouse.operators.stack import stack
 from tillhouse.operators.upsert import CHANGE, INSERT, UPDATE
-from tillhouse.quality.checks import ERROR
+from tillhouse.quality.checks import ERROR, passes_own_rules
 from tillhouse.quality.stage import QUALITY_JOB, ROWS_READ
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.runs import SUCCEEDED, Run, run_date_of
@@ -76,18 +78,23 @@ def exception_summary(checked: Mapping[Feed, DataFrame]) -> DataFrame:
     )
 
 
-def recovered_keys(with_retry: Warehouse, without_retry: Warehouse) -> DataFrame:
-    """The keys that only a warehouse that holds orphans has validated, and the day on which it did."""
-    recovered = [
-        with_retry.valid[feed]
-        .inserted()
-        .join(without_retry.valid[feed].inserted(), feed.key, "left_anti")
-        .select(
-            F.lit(feed.name).alias("source_table"),
-            F.col(feed.key).alias("business_key"),
-            F.col("inserted_on").alias("recovered_on"),
-        )
-        for feed in FEEDS
-        if feed.parents
-    ]
+def recovered_keys(warehouse: Warehouse, raw: Mapping[Feed, DataFrame], taken_on: Column) -> DataFrame:
+    """The keys that a warehouse has validated only because it held orphans, and the day on which it did.
+
+    Unaided, a key needs a row whose parents were validated, also unaided, by the run that took it.
+
+    Args:
+        taken_on: The date of the run that took a raw row.
+    """
+    unaided = {feed: table.inserted().select(feed.key, "inserted_on") for feed, table in warehouse.valid.items()}
+    recovered = []
+    for feed in [feed for feed in FEEDS if feed.parents]:
+        in_time = rows = raw[feed].where(passes_own_rules(feed))
+        for parent in feed.parents:
+            joined = lookup(in_time, sized(unaided[parent]), parent.key, origin=rows)
+            in_time = joined.where(F.col("inserted_on") <= taken_on).drop("inserted_on")
+        unaided[feed] = in_time.groupBy(feed.key).agg(F.min(taken_on).alias("inserted_on"))
+        gained = warehouse.valid[feed].inserted().join(unaided[feed], feed.key, "left_anti")
+        named = gained.select(F.lit(feed.name), feed.key, "inserted_on")
+        recovered.append(named.toDF("source_table", "business_key", "recovered_on"))
     return stack(recovered)

@@ -103,7 +103,7 @@ class Warehouse:
 
     def _declare_raw(self) -> None:
         lineage = "file_path string, line_no bigint, delivered_fields array<string>"
-        delivery = "file_path string, arrived_at timestamp_ntz, status string, lines bigint"
+        delivery = "file_path string, arrived_at timestamp_ntz, first_line bigint, status string, lines bigint"
         self.raw = {feed: self._add(Table, f"raw/{feed.name}", f"{_columns_of(feed)}, {lineage}") for feed in FEEDS}
         self.deliveries = {feed: self._add(Table, f"raw/{feed.name}_deliveries", delivery) for feed in FEEDS}
         self.load_errors = self._add(

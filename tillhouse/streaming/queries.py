@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.feeds import CUSTOMERS, FEEDS, LOADED_AT, ORDER_ITEMS, ORDERS, USER_ACTIVITY, Feed
+from tillhouse.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, USER_ACTIVITY, Feed
 from tillhouse.ingest.loader import append_raw
 from tillhouse.periods import AS_OF, RUN_DATES
-from tillhouse.plans.backfill import cutoffs
+from tillhouse.plans.backfill import run_date_of_row
 from tillhouse.quality.full_load import FullLoad
 from tillhouse.sources.inputs import read_raw_feeds
-from tillhouse.sources.runs import Run
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import monitors
@@ -82,13 +81,10 @@ def _stop_after_first_stage(warehouse: Warehouse, run_date: date) -> None:
 def _arrivals(warehouse: Warehouse, data_dir: str, feeds: Sequence[Feed]) -> Iterator[date]:
     """Append the rows loaded up to each run date to the raw tables, and yield that date."""
     history = read_raw_feeds(warehouse.spark, data_dir, feeds)
-    stamp = F.col(LOADED_AT)
-    delivered = F.lit(False)
-    for number, (run_date, cutoff) in enumerate(zip(RUN_DATES, cutoffs(RUN_DATES), strict=True), start=1):
-        due = F.lit(True) if cutoff is None else stamp.isNull() | (stamp < F.lit(cutoff).cast("timestamp_ntz"))
-        batches = {feed: rows.where(due & ~delivered) for feed, rows in history.items()}
-        append_raw(warehouse, Run(number, run_date).label, batches)
-        delivered = due
+    taken_on = run_date_of_row(RUN_DATES)
+    for run_date in RUN_DATES:
+        batches = {feed: rows.where(taken_on == F.lit(run_date)) for feed, rows in history.items()}
+        append_raw(warehouse, run_date.isoformat(), batches)
         yield run_date
 
 
