@@ -109,21 +109,47 @@ def test_components_of_a_chain_a_star_and_a_loop(spark):
     assert sorted(members.values(), key=min) == [set(range(61)), set(range(100, 140)), {200, 201}, {300}]
 
 
-def test_overlapping_pairs_equal_counting_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(overlap, "_BLOCK", 7)
-    monkeypatch.setattr(overlap, "_MAX_SET_ASIDE", 3)
+def found_and_all_overlaps(spark, sizes: list[int]) -> tuple[list[tuple], list[tuple]]:
+    """For random groups of some ``sizes``: the links that Spark finds, and all pairs that overlap enough."""
     random = Random(3)
-    groups = [random.sample(range(80), size) for size in [80, 50, 30, 20, 15, 14] + [2, 3, 5, 8] * 30]
+    groups = [random.sample(range(80), size) for size in sizes]
     counts = Counter(item for group in groups for item in group)
     shared = Counter(pair for group in groups for pair in combinations(sorted(group), 2))
-    expected = [pair for pair, both in shared.items() if all(both >= max(3, counts[item] / 2) for item in pair)]
+    pairs = [pair for pair, both in shared.items() if all(both >= max(3, counts[item] / 2) for item in pair)]
 
     members = [(number, item) for number, group in enumerate(groups) for item in group]
-    found = overlap.overlapping_pairs(
+    found = overlap.overlap_links(
         literal_rows(spark, members, "group int, item int"), lambda count: F.greatest(F.lit(3), F.ceil(count / 2))
     )
-    assert expected
-    assert_same_rows(found, expected)
+    return list(map(tuple, found.collect())), pairs
+
+
+def connected_sets(links: list[tuple]) -> set[frozenset]:
+    reach = {}
+    for link in links:
+        merged = frozenset().union(*[reach.get(end, {end}) for end in link])
+        reach.update(dict.fromkeys(merged, merged))
+    return set(reach.values())
+
+
+def test_overlap_links_equal_counting_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "_BLOCK", 7)
+    monkeypatch.setattr(overlap, "_MAX_SET_ASIDE", 3)
+    found, pairs = found_and_all_overlaps(spark, [80, 50, 30, 20, 15, 14] + [2, 3, 5, 8] * 30)
+    assert pairs
+    assert_same_rows(found, pairs)
+
+
+def test_links_to_leaders_are_fewer_but_connect_the_same_items(cluster_spark, monkeypatch):
+    monkeypatch.setattr(overlap, "_BLOCK", 25)
+    found, pairs = found_and_all_overlaps(cluster_spark, [50, 45, 40, 40, 20, 14] + [2, 3, 5] * 15)
+    assert set(found) < set(pairs)
+    assert connected_sets(found) == connected_sets(pairs)
+
+
+def test_items_that_share_three_huge_groups_take_one_link_each(spark):
+    members = spark.range(3 * 30_000).selectExpr("id % 3 AS group", "id DIV 3 AS item")
+    assert overlap.overlap_links(members, lambda _: F.lit(3)).count() == 29_999
 
 
 def test_a_ratio_is_rounded_once(spark):

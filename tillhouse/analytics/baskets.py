@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import share, total
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.overlap import overlapping_pairs
+from tillhouse.operators.overlap import overlap_links
 from tillhouse.operators.sizing import sized
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.scratch import materialize
@@ -68,7 +68,7 @@ def affinity_groups(sales: DataFrame, min_orders: int = 3, one_in: int = 10) ->
         return F.greatest(F.lit(min_orders), F.ceil(orders / one_in))
 
     lines = materialize(sales.groupBy("order_id", "product_id").agg(total("total_amount").alias("revenue")))
-    links = overlapping_pairs(lines.select("order_id", "product_id").toDF("group", "item"), required)
+    links = overlap_links(lines.select("order_id", "product_id").toDF("group", "item"), required)
     products = materialize(
         lines.groupBy("product_id")
         .agg(total("revenue").alias("revenue"))

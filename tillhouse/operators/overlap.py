@@ -3,6 +3,10 @@
 It is a prefix filter (Chaudhuri, Ganti and Kaushik, 2006). An item that needs t shared groups can set
 aside its t - 1 largest ones: any partner must still meet it in one of the others. Candidates come
 from the remaining groups only, and the groups set aside are then probed for those candidates alone.
+
+Items that meet all they need in the same few huge groups overlap pairwise, however many they are.
+They are linked to one leader instead, which alone stays in those groups. What any of them would reach
+through huge groups only, the leader reaches too, so the links connect exactly the same items.
 """
 
 from collections.abc import Callable
@@ -14,16 +18,18 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import top_per_group
 from tillhouse.sources.scratch import materialize
 
-# None of these changes the result. Groups up to this size are cheaper to pair up than to probe.
+# None of these changes what is connected. Groups up to this size are cheaper to pair up than to probe.
 _SMALL_GROUP = 12
 # An item sets aside at most this many groups; its other groups yield candidates as usual.
 _MAX_SET_ASIDE = 100
-# What remains of a group is paired in blocks of about this many items, each pair of blocks on its own.
+# A group with more items is huge. What remains of it is paired in blocks of about this size, two at a time.
 _BLOCK = 1000
 
 
-def overlapping_pairs(members: DataFrame, required: Callable[[Column], Column]) -> DataFrame:
-    """The pairs of items, ``left`` < ``right``, that share as many groups as each of them requires.
+def overlap_links(members: DataFrame, required: Callable[[Column], Column]) -> DataFrame:
+    """Pairs of items, ``left`` < ``right``, that share as many groups as each of them requires.
+
+    Every such pair is listed, or is connected by a chain of listed ones.
 
     Args:
         members: Distinct, stored rows of ``group`` and ``item``.
@@ -35,21 +41,37 @@ def overlapping_pairs(members: DataFrame, required: Callable[[Column], Column])
     in_large = materialize(lookup(members, large, "group"))
 
     largest = top_per_group(in_large, ["item"], "size DESC, group", _MAX_SET_ASIDE, "rank")
-    set_aside = (
-        largest.join(items, "item")
-        .where(F.col("rank") < F.col("required"))
-        .groupBy("item")
-        .agg(F.collect_list("group").alias("set_aside"))
+    rank, group = F.col("rank"), F.col("group")
+    items = materialize(
+        items.join(largest, "item", "left")
+        .groupBy(*items.columns)
+        .agg(
+            F.collect_list(F.when(rank < F.col("required"), group)).alias("set_aside"),
+            F.sort_array(F.collect_list(F.when(F.col("size") > _BLOCK, group))).alias("huge"),
+        )
     )
-    items = items.join(set_aside, "item", "left")
-    items = materialize(items.withColumn("set_aside", F.coalesce("set_aside", F.array())))
+    items = _with_leaders(items)
 
-    remaining = lookup(members, items, "item").where(~F.array_contains("set_aside", F.col("group")))
+    remaining = lookup(members, items.drop("huge", "leader"), "item").where(~F.array_contains("set_aside", group))
     candidates = materialize(
         _candidates(remaining.select("group", "item", "groups", "required", F.size("set_aside").alias("unseen")))
     )
+    led = items.dropna(subset="leader").select("leader", "item")
     proven = candidates.where(F.col("missing") <= 0).select("left", "right")
-    return proven.union(_confirmed(candidates.where(F.col("missing") > 0), items, in_large))
+    return proven.union(led).union(_confirmed(candidates.where(F.col("missing") > 0), items, in_large))
+
+
+def _with_leaders(items: DataFrame) -> DataFrame:
+    """Give a ``leader`` to each item that can follow one, and let it set aside all its ``huge`` groups."""
+    kind = ["huge", "required"]
+    # A list that has reached the limit may not be whole.
+    satisfied = items.where(F.size("huge").between(F.col("required"), _MAX_SET_ASIDE - 1))
+    if satisfied.isEmpty():
+        return items.withColumn("leader", F.lit(None))
+    leaders = satisfied.groupBy(*kind).agg(F.min("item").alias("leader"))
+    followers = lookup(satisfied, leaders, kind).where("item != leader").select("item", "leader")
+    set_aside = F.when(F.isnull("leader"), F.col("set_aside")).otherwise(F.col("huge"))
+    return materialize(items.join(followers, "item", "left").withColumn("set_aside", set_aside))
 
 
 def _candidates(remaining: DataFrame) -> DataFrame:
