@@ -68,12 +68,16 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
 
 
 def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    write_bytes(spark, folder, name, text.encode())
+
+
+def write_bytes(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
     """Write a small new file, which appears whole or not at all."""
     draft = draft_path(folder)
     file_system, location = _resolve(spark, draft)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     publish(spark, draft, f"{folder}/{name}")

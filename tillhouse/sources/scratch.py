@@ -26,10 +26,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new shared folder that lasts as long as the enclosing ``scratch_scope``, or else this application."""
+def scratch_folder(spark: SparkSession, purpose: str, scoped: bool = True) -> str:
+    """A new shared folder. It lasts as long as this application or, if ``scoped``, an enclosing ``scratch_scope``."""
     folder = TemporaryFolder(spark, shared_folder(spark), f"tillhouse-{purpose}")
-    _made_in_scope.get([]).append(folder)
+    if scoped:
+        _made_in_scope.get([]).append(folder)
     return folder.path
 
 
