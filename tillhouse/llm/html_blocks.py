@@ -10,7 +10,7 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rb rp rt ruby s "
     "samp small source span strike strong sub sup time tt u var wbr".split()
 )
-_EMPTY = frozenset("area base body col embed head hr html input link meta param track".split())
+_EMPTY = frozenset("area base body col embed head hr html img input link meta param source track wbr".split())
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 _NEVER_TEXT = frozenset("audio button canvas datalist object select svg template video".split())
 # An element that may lack its end tag is ended by the start of one of these.
@@ -54,6 +54,7 @@ _MARKUP = re.compile(
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_MAY_HIDE = re.compile("hidden|none", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
@@ -102,8 +103,7 @@ class Page:
                 continue
             tag = tag.lower()
             if tag in _INLINE:
-                if tag == "a":
-                    self._in_link = not closing
+                self._inline(tag, bool(closing), attributes)
             elif tag == "br":
                 self._pieces.append(" ")
             elif closing:
@@ -126,11 +126,23 @@ class Page:
         if self._in_link:
             self._link_chars += len(text.strip())
 
+    def _inline(self, tag: str, closing: bool, attributes: str) -> None:
+        """Inline elements are followed only where they are hidden."""
+        if closing and self._open.get(tag):
+            self._end(tag)
+        elif not closing and (self._open.get(tag) or (_MAY_HIDE.search(attributes) and _describe(tag, attributes)[1])):
+            self._enter(tag, attributes)
+        elif tag == "a":
+            self._in_link = not closing
+
     def _start(self, tag: str, attributes: str) -> None:
         if tag not in _NEVER_TEXT and not self._current.hidden:
             self._end_block()
         while (self._current.tag == "p" and tag not in _NEVER_TEXT) or tag in _ENDED_BY.get(self._current.tag, ()):
             self._leave()
+        self._enter(tag, attributes)
+
+    def _enter(self, tag: str, attributes: str) -> None:
         if tag in _EMPTY or attributes.endswith("/"):
             return
         traits, hidden = _describe(tag, attributes)
@@ -139,11 +151,11 @@ class Page:
         self._open[tag] = self._open.get(tag, 0) + 1
 
     def _end(self, tag: str) -> None:
-        if not self._current.hidden:
-            self._end_block()
-        if self._open.get(tag):
-            while self._leave() != tag:
+        while True:
+            if not self._current.hidden:
                 self._end_block()
+            if not self._open.get(tag) or self._leave() == tag:
+                return
 
     def _leave(self) -> str:
         element, self._current = self._current, self._current.parent

@@ -8,7 +8,7 @@ page together, so a short paragraph inside an article stays and a long one among
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import compress
+from itertools import compress, islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,10 @@ CHROME = sum(TRAITS[name] for name in ("navigation", "footer", "aside", "form",
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _TAG_GROUPS = (("p",), ("h1",), _HEADINGS[1:], ("li", "dt", "dd"), ("td", "th"), ("pre", "blockquote", "figcaption"))
 _GROUP_OF_TAG = {tag: group for group, tags in enumerate(_TAG_GROUPS, 1) for tag in tags}
-# Text set apart counts this much towards a trunk, and text next to the page's headline that much.
-_CHROME_WEIGHT, _HEADLINE_WEIGHT = 0.001, 4
+# Towards a trunk, text counts this many times if it is set apart, next to the headline, or in an article.
+_CHROME_WEIGHT, _HEADLINE_WEIGHT, _ARTICLE_WEIGHT = 0.0001, 6, 4
+# How many measures ``_block_facts`` gives for a block.
+_FACTS = 18
 
 
 def train_extractor(
@@ -63,10 +65,10 @@ def train_extractor(
 
 
 def extract_main_text(pages: DataFrame, model: ChainModel, *, html: str = "html", output: str = "text") -> DataFrame:
-    """Add the column ``output``: the main blocks of each whole page, in order, joined by one space. Nothing is shuffled.
+    """Add the column ``output``: the main blocks of each whole page, in order, joined by one space.
 
     It is empty for a page that is null, empty or has no main text. Broken markup, deep nesting and very long pages
-    are read in linear time. Repeated rows get equal results, and no rows give no rows.
+    are read in linear time, without a shuffle. Repeated rows get equal results, and no rows give no rows.
     """
     return pages.withColumn(output, over_texts(pages.sparkSession, partial(main_texts, model=model), "string", html))
 
@@ -81,7 +83,7 @@ def main_texts(htmls: pa.Array, model: ChainModel) -> pa.Array:
 
 def block_features(pages: Sequence[Page]) -> np.ndarray:
     """A row of numbers from 0 to 1 for each block."""
-    facts = np.array([fact for page in pages for fact in _block_facts(page)], np.int64).reshape(-1, 13)
+    facts = np.array([fact for page in pages for fact in _block_facts(page)], np.int64).reshape(-1, _FACTS)
     chars, link_chars, tag_group, shared_traits, own_traits, steps_up, steps_down, *flags = facts.T
     traits = np.array(list(TRAITS.values()))
     return np.column_stack(
@@ -104,24 +106,24 @@ def _block_facts(page: Page) -> Iterator[tuple[int, ...]]:
     """For each block, the measures behind its features.
 
     A block's way leaves the line from the root to the trunk at a fork. The traits above the fork are shared with
-    the trunk and say little, as of a form around the whole page; those below it are the block's own.
+    the trunk, and those below it are the block's own.
     """
     if not page.blocks:
         return
-    trunk, headline = _trunk_and_headline(page)
-    line = list(_upwards(trunk))
-    places, shared = {}, 0
-    for steps_up, element in reversed(list(enumerate(line))):
-        shared |= element.traits
-        places[element] = (shared, 0, steps_up, 0)
+    outline = _Outline(page)
+    trunk, headline = outline.trunk, outline.headline()
+    places = {element: (outline.traits[element], 0, up, 0) for up, element in enumerate(_upwards(trunk))}
     for element in page.elements:
         if element not in places:
             shared, own, steps_up, steps_down = places[element.parent]
             places[element] = (shared, own | element.traits, steps_up, steps_down + 1)
 
     page_has_article = any(element.traits & TRAITS["article"] for element in page.elements)
+    in_trunk = [block for block in page.blocks if trunk in (block.element, block.element.parent)]
+    longest = max(in_trunk, key=lambda block: (not outline.traits[block.element] & CHROME, len(block.text)))
     for number, block in enumerate(page.blocks):
         text, (shared, own, steps_up, steps_down) = block.text, places[block.element]
+        plain = not steps_up and not (shared | own) & CHROME and block.link_chars < len(text)
         yield (
             len(text),
             block.link_chars,
@@ -132,6 +134,11 @@ def _block_facts(page: Page) -> Iterator[tuple[int, ...]]:
             steps_down,
             text[-1] in '.!?"”。…',
             "©" in text,
+            plain,
+            plain and steps_down <= 1,
+            plain and steps_down <= 1 and block.element.tag == longest.element.tag,
+            plain and block is longest,
+            plain and steps_down <= 1 and block.element.tag == "p",
             number == headline,
             number < headline,
             number >= trunk.end,
@@ -139,32 +146,52 @@ def _block_facts(page: Page) -> Iterator[tuple[int, ...]]:
         )
 
 
-def _trunk_and_headline(page: Page) -> tuple[Element, int]:
-    """The element whose own paragraphs hold the most text outside links, and the number of its heading or -1."""
-    titles = [block.element for block in page.blocks if block.element.tag == "h1" and not block.link_chars]
-    # An element around the last top heading or an article is a frame of the page, whatever it is called.
-    anchors = titles[-1:] + [element for element in page.elements if element.tag in ("article", "main")][:1]
-    frames = {element for anchor in anchors for element in _upwards(anchor)}
-    near_title = set(list(_upwards(titles[-1]))[1:3]) if titles else set()
-    chrome = {None: False}
-    for element in page.elements:
-        chrome[element] = chrome[element.parent] or bool(element.traits & CHROME and element not in frames)
-
-    weights: dict[Element, float] = defaultdict(float)
-    for block in page.blocks:
-        element = block.element
-        is_paragraph = element.end - element.first <= 1 and element.parent and element not in frames
-        holder = element.parent if is_paragraph else element
-        weight = _CHROME_WEIGHT if chrome[element] else _HEADLINE_WEIGHT if holder in near_title else 1
-        weights[holder] += weight * (len(block.text) - block.link_chars)
-    trunk = max(weights, key=weights.get)
-
-    for around in list(_upwards(trunk))[:3]:
-        for number in range(min(trunk.first + 2, trunk.end) - 1, around.first - 1, -1):
-            element = page.blocks[number].element
-            if element.tag in _HEADINGS[: 1 if titles else 2] and not chrome[element]:
-                return trunk, number
-    return trunk, -1
+class _Outline:
+    """A page's top heading, each element's ``traits`` with those that it inherits, and its ``trunk``."""
+
+    def __init__(self, page: Page):
+        self._page = page
+        self._title = self._find_title()
+        # An element around the title or the main element is a frame of the page, whatever it is called.
+        main = next((element for element in page.elements if element.tag == "main"), None)
+        self._frames = {*_upwards(self._title), *_upwards(main)} - {self._title}
+        self.traits: dict[Element | None, int] = {None: 0}
+        for element in page.elements:
+            own = element.traits & ~CHROME if element in self._frames else element.traits
+            self.traits[element] = self.traits[element.parent] | own
+        self.trunk = self._find_trunk()
+
+    def headline(self) -> int:
+        """The number of the heading that opens the trunk or comes closely before it; else -1."""
+        tags = _HEADINGS[: 1 if self._title else 2]
+        around = list(islice(_upwards(self.trunk), 3))[-1]
+        for number in reversed(range(around.first, min(self.trunk.first + 2, self.trunk.end))):
+            element = self._page.blocks[number].element
+            if element.tag in tags and not self.traits[element] & CHROME:
+                return number
+        return -1
+
+    def _find_title(self) -> Element | None:
+        """Of the top headings that are no links, the last of those with the fewest ancestors that set them apart."""
+        set_apart: dict[Element | None, int] = {None: 0}
+        for element in self._page.elements:
+            set_apart[element] = set_apart[element.parent] + bool(element.traits & (CHROME | TRAITS["header"]))
+        titles = [block.element for block in self._page.blocks if block.element.tag == "h1" and not block.link_chars]
+        return min(reversed(titles), key=set_apart.get, default=None)
+
+    def _find_trunk(self) -> Element:
+        title = self._title
+        title_holder = next((element for element in _upwards(title) if element.end - element.first > 1), None)
+        weights: dict[Element, float] = defaultdict(float)
+        for block in self._page.blocks:
+            element, traits = block.element, self.traits[block.element]
+            is_paragraph = element.end - element.first <= 1 and element.parent and element not in self._frames
+            holder = element.parent if is_paragraph else element
+            follows_title = title and holder.parent is title_holder and holder.first == title.end
+            weight = _HEADLINE_WEIGHT if holder is title_holder or follows_title else 1
+            weight *= _CHROME_WEIGHT if traits & CHROME else _ARTICLE_WEIGHT if traits & TRAITS["article"] else 1
+            weights[holder] += weight * (len(block.text) - block.link_chars)
+        return max(weights, key=weights.get)
 
 
 def _upwards(element: Element | None) -> Iterator[Element]:

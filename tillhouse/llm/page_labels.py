@@ -84,12 +84,17 @@ class _Composer:
         self._random = Random(seed)
         self._semantic = self._random.choice((0, 0, 0.5, 1))
         self._named = self._random.choice((0, 0.7, 1))
+        self._clutter = self._random.choice((0, 1, 5)) if self._named else 0.3
         self._paragraph_tag = self._random.choice(("p", "p", "p", "p", "div"))
 
     def page(self) -> str:
+        if self._chance(0.04):
+            return self._article() if self._chance(0.5) else self._text(_MAIN, 1, self._random.choice((5, 80)), 0.5)
         top = self._some((self._header, 0.7), (self._menu, 0.8), (self._notice, 0.3), (self._advert, 0.3))
         after = self._some((self._comments, 0.4), (self._sidebar, 0.2), (self._form, 0.2), (self._advert, 0.2))
-        column = self._some((self._menu, 0.15), (self._advert, 0.15)) + self._some((self._article, 0.95)) + after
+        # Only names can show that a page has no article at all.
+        article = self._some((self._article, 0.88 if self._named == 1 else 1))
+        column = self._some((self._menu, 0.15), (self._advert, 0.15)) + article + after
         column = self._part("main", column) if self._chance(0.5) else column
         left, right = self._some((self._sidebar, 0.25)), self._some((self._sidebar, 0.4))
         if self._chance(0.1):
@@ -103,6 +108,7 @@ class _Composer:
         title = self._tagged(self._random.choice(("h1", "h1", "h1", "h2")), self._text(_MAIN, 2, 12, 0.3))
         title = self._some((lambda: self._part("title", title) if self._chance(0.25) else title, 0.85))
         body = self._paragraph(_MAIN) + self._several(self._passage, 0, self._random.choice((1, 5, 14)))
+        body = self._text(_MAIN, 20, 300, 0.9) if self._chance(0.05) else body
         body = self._part("body", body) if self._chance(0.35) else body
         end = self._some((self._comments, 0.12), (self._menu, 0.15), (self._footer, 0.1), (self._form, 0.08))
         return self._part("article", title + body + end) if self._chance(0.95) else title + body
@@ -119,9 +125,9 @@ class _Composer:
             (lambda: self._tagged("blockquote", self._paragraph(_MAIN)), 0.03),
             (lambda: self._tagged(self._random.choice(("pre", "blockquote")), self._text(_MAIN, 3, 40, 0.4)), 0.04),
             (lambda: self._tagged("section", subheading + self._several(lambda: self._paragraph(_MAIN), 1, 3)), 0.05),
-            (self._advert, 0.04),
-            (self._sidebar, 0.02),
-            (self._notice, 0.01),
+            (self._advert, 0.04 * self._clutter),
+            (self._sidebar, 0.02 * self._clutter),
+            (self._notice, 0.01 * self._clutter),
         )
         return extras + self._paragraph(_MAIN)
 
@@ -146,10 +152,13 @@ class _Composer:
             content = author + self._several(lambda: self._paragraph(_OTHER, 70), 1, 2)
             return self._part("comment", content) if tag == "div" else self._tagged(tag, content)
 
+        if self._chance(0.15):
+            return self._part("comments", self._some((self._caption, 0.7)) + self._several(self._remark, 1, 5))
         signed, linked = self._chance(0.7), self._chance(0.5)
         tag = self._random.choice(("div", "div", "li", "article" if self._semantic else "div"))
         comments = self._several(comment, 1, 6)
-        return self._part("comments", self._some((self._caption, 0.7)) + (f"<ol>{comments}</ol>" if tag == "li" else comments))
+        comments = self._tagged("ol", comments) if tag == "li" else comments
+        return self._part("comments", self._some((self._caption, 0.7)) + comments)
 
     def _footer(self) -> str:
         line = self._some((lambda: "&copy; ", 0.6)) + self._text(_OTHER, 2, 25, 0.6)
