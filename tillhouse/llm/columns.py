@@ -39,9 +39,11 @@ def count_below(bounds: Sequence[int], value: Column) -> Column:
     """How many of the ascending ``bounds`` are less than ``value``, by binary search."""
     table = F.from_json(F.lit(str(list(bounds))), "array<bigint>")
     steps = F.lit([1 << bit for bit in range(len(bounds).bit_length(), -1, -1)])
-    return F.aggregate(
-        steps, F.lit(0), lambda passed, step: passed + F.when(F.get(table, passed + step - 1) < value, step).otherwise(0)
-    )
+
+    def advanced(passed: Column, step: Column) -> Column:
+        return passed + F.when(F.get(table, passed + step - 1) < value, step).otherwise(0)
+
+    return F.aggregate(steps, F.lit(0), advanced)
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:

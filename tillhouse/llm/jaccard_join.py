@@ -159,12 +159,12 @@ class _Join:
 
         signature = over_texts(spark, signatures, "struct<n_shingles: long, keys: array<long>>", self.text)
         rows = self.documents.select(F.col(self.key), self.address, signature).toDF("doc_id", "address", "signature")
-        rows = materialize(rows.select("doc_id", "address", "signature.*", F.monotonically_increasing_id().alias("row_no")))
-        rows = rows.withColumn("digest", F.col("address.digest"))
+        rows = rows.select("doc_id", "address", "signature.*", F.monotonically_increasing_id().alias("row_no"))
+        rows = materialize(rows).withColumn("digest", F.col("address.digest"))
 
         first = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_no", "address", "n_shingles")
-        nodes = rows.where("n_shingles > 0").groupBy("digest").agg(F.min("row_no").alias("node"), F.min(first).alias("first"))
-        nodes = materialize(nodes)
+        equal_texts = rows.where("n_shingles > 0").groupBy("digest")
+        nodes = materialize(equal_texts.agg(F.min("row_no").alias("node"), F.min(first).alias("first")))
 
         # A key's first row is also the first of its text, so every leader is a node.
         entries = rows.select(F.col("row_no").alias("node"), F.explode("keys").alias("key"))
@@ -209,15 +209,18 @@ class _Join:
         seat = F.struct(*_CIRCLE, "tile.chunk", "tile.other_chunk", side.alias("side"))
         seated = placed.groupBy("node", "label", bundle.alias("bundle")).agg(F.collect_list(seat).alias("seats"))
         width, similarity = self.width, self.similarity
-        links = seated.join(texts, "node").groupBy("bundle")
-        links = links.applyInArrow(lambda rows: _bundle_links(rows, width, similarity, spanning), "node long, root long")
-        return materialize(links)
+
+        def links_in(rows: pa.Table) -> pa.Table:
+            return _bundle_links(rows, width, similarity, spanning)
+
+        return materialize(seated.join(texts, "node").groupBy("bundle").applyInArrow(links_in, "node long, root long"))
 
 
 def _with_settled(members: DataFrame, classes: DataFrame) -> DataFrame:
     """Label the members by class. Those in their circle's largest class are settled among themselves."""
     labelled = materialize(members.select(*_CIRCLE, "node", "n_shingles").join(classes, "node"))
-    largest = labelled.groupBy(*_CIRCLE, "label").count().groupBy(*_CIRCLE).agg(F.max_by("label", "count").alias("largest"))
+    sizes = labelled.groupBy(*_CIRCLE, "label").count()
+    largest = sizes.groupBy(*_CIRCLE).agg(F.max_by("label", "count").alias("largest"))
     return lookup(labelled, materialize(largest), _CIRCLE).withColumn("settled", F.expr("label = largest"))
 
 

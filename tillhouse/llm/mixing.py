@@ -57,7 +57,7 @@ def list_sources(documents: DataFrame, source: str = "source") -> list[Source]:
 def capped_targets(
     sizes: Mapping[Source, int], weights: Mapping[Source, float], total: float, max_passes: float
 ) -> dict[Source, float]:
-    """Share ``total`` by weight. No source gets more than ``max_passes`` times its size; the others share the excess."""
+    """Share ``total`` by weight. No source gets more than ``max_passes`` times its size; others share the excess."""
     weight = {name: Fraction(weights.get(name, 0)) for name in sizes}
     if total < 0 or max_passes < 0 or any(value < 0 for value in weight.values()):
         raise ValueError("weights, the total and the number of passes cannot be negative")
@@ -92,7 +92,7 @@ def mix_sources(
     one of them for all. No rows give an empty mix.
     """
     spark = documents.sparkSession
-    identity = digest(F.to_json(F.struct(F.col(key).alias("k"), F.col(source).alias("s"), F.sha2(text, 256).alias("t"))))
+    identity = digest(F.to_json(F.array(F.col(key).cast("string"), F.col(source), F.sha2(text, 256))))
     sized = materialize(
         documents.select(
             F.monotonically_increasing_id().alias("row_no"),

@@ -133,8 +133,9 @@ def _hyperparameters(hosts: DataFrame, sites: DataFrame) -> tuple[float, float,
     """The corpus's share of good documents, and the strengths of the priors of hosts and of paths."""
     n, good = (float(total or 0) for total in hosts.agg(F.sum("host_n"), F.sum("host_good")).first())
     rate = (good + 1) / (n + 2)
-    in_corpus = hosts.select("host_n", "host_good", F.lit(n), F.lit(good))
-    return rate, _prior_strength(in_corpus, rate), _prior_strength(sites.select("n", "good", "host_n", "host_good"), rate)
+    in_corpus = hosts.select("host_n", "host_good", F.lit(max(n, 1.0)), F.lit(good))
+    in_hosts = sites.select("n", "good", "host_n", "host_good")
+    return rate, _prior_strength(in_corpus, rate), _prior_strength(in_hosts, rate)
 
 
 def _prior_strength(groups: DataFrame, rate: float) -> float:
