@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import list_array
+from tillhouse.llm.batches import list_array, struct_array
 from tillhouse.llm.tasks import over_texts, ship_library
 
 # How the public 50k vocabularies cut a text into pieces, which are encoded separately.
@@ -27,7 +27,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 # Each worker remembers this many pieces and token pairs, and starts afresh when a memo is full.
-_MEMO_ENTRIES = 500_000
+_MEMO_ENTRIES = 300_000
 _LONGEST_MEMO_PIECE = 40
 _DECODED_ROWS = 256
 
@@ -66,6 +66,16 @@ class BytePairTokenizer:
 
         return spelled(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the ``ids`` from ``encode`` and the bytes ``decoded`` from them, in one visit to Python."""
+        encoder, spellings = self._encoder, self._spellings
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encoder.value.encode_texts(texts)
+            return struct_array(ids=ids, decoded=_spell(ids, spellings.value))
+
+        return over_texts(self._spark, there_and_back, "struct<ids: array<int>, decoded: binary>", text)
+
 
 class Encoder:
     """The backtracking encoder for one vocabulary, given as the rank of each token's bytes."""

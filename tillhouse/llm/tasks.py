@@ -20,6 +20,7 @@ from tillhouse.sources.files import write_bytes
 from tillhouse.sources.scratch import scratch_folder, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = Lock()
@@ -48,8 +49,12 @@ def task_text(text: Column | str) -> Column:
 def over_texts(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str
 ) -> Column:
-    """Apply ``function`` to whole texts, about a megabyte of them at a time, which bounds its working memory."""
+    """Apply ``function`` to whole texts, about a megabyte of them at a time, which bounds its working memory.
+
+    A worker also holds the whole batch and its results, so the session gets small batches unless it has chosen a size.
+    """
     ship_library(spark)
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "8m"))
 
     @F.arrow_udf(result_type)
     def in_slices(texts: pa.Array) -> pa.Array:
