@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_as_defined, assert_same_rows, defined_rows
 from tillhouse.learning import queries
+from tillhouse.learning.features import customer_histories
 from tillhouse.learning.forecast import forecast_revenue
 from tillhouse.learning.outliers import mahalanobis_scores
 from tillhouse.learning.predictions import predict_churn, predict_spend
-from tillhouse.learning.segments import behaviour_clusters
+from tillhouse.learning.recommendations import recommend
+from tillhouse.learning.segments import behaviour_clusters, value_tiers
 from tillhouse.periods import AS_OF, FORECAST_CUTOFF, MODEL_CUTOFF
 from tillhouse.quality.full_load import FullLoad
 from tillhouse.sources.literals import literal_rows
@@ -85,6 +87,7 @@ def test_spend_model_beats_past_spend_without_seeing_the_outcome(spark, shop_dir
     assert (rows.predicted_spend >= 0).all()
     agreement = rows.rank().corr().actual_spend
     assert agreement.predicted_spend > agreement.past_spend
+    assert rows.predicted_spend.sum() == pytest.approx(rows.actual_spend.sum(), rel=0.15)
     blind = predict_spend(*_known_by_the_cutoff(spark, shop_dir), MODEL_CUTOFF)
     assert_same_rows(blind.drop("actual_spend"), predicted.drop("actual_spend"))
 
@@ -139,6 +142,35 @@ def test_offers_are_new_to_the_customer_and_keep_up_with_the_bestsellers(spark,
     assert hits(offers) >= 0.9 * hits(bestsellers)
 
 
+def test_two_tastes_get_different_offers(spark):
+    sales = [
+        (f"{category} fan {fan}", f"{category} {(fan + step) % 20}", category)
+        for category, fans in (("books", 20), ("toys", 60))
+        for fan in range(fans)
+        for step in range(4)
+    ]
+    offers = recommend(literal_rows(spark, sales, "customer_id string, product_id string, category string")).collect()
+    assert len(offers) == 800
+    assert all(offer.customer_id.split()[0] == offer.product_id.split()[0] for offer in offers)
+
+
+def test_the_models_learn_from_all_history(spark):
+    def ago(days: int):
+        return MODEL_CUTOFF - timedelta(days)
+
+    columns = "customer_id string, category string, order_date date, total_amount int"
+    sales = literal_rows(spark, [("C1", "old", ago(800), 900), ("C1", "new", ago(10), 5)], columns)
+    activity = literal_rows(spark, [], "customer_id string, activity_time timestamp_ntz")
+    assert customer_histories(sales, activity, [MODEL_CUTOFF]).first().days_known == 800
+    assert forecast_revenue(sales, MODEL_CUTOFF).where("category = 'old' AND forecast_revenue > 0").count() > 0
+
+
+def test_tiers_that_have_not_settled_come_with_a_warning(spark):
+    orders = spark.range(1, 99).selectExpr("id AS customer_id", "id AS total_amount", "date(NULL) AS order_date")
+    with pytest.warns(RuntimeWarning, match="not settled"):
+        value_tiers(orders, max_iterations=1)
+
+
 def test_a_row_that_breaks_a_relation_outscores_one_that_is_merely_large(spark):
     random = np.random.default_rng(5)
     rows = [(str(n), size, size + random.normal(0, 0.1)) for n, size in enumerate(random.normal(size=500).tolist())]

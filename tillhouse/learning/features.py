@@ -11,8 +11,8 @@ from tillhouse.operators.stack import stack
 
 HORIZON_DAYS = 91
 
-# Spans longer than this, or never seen at all, count as this long.
-_LONG_AGO = 730
+# What a customer has never done counts as this many days ago.
+_NEVER = 730
 
 
 def training_cutoffs(cutoff: date, quarters: int = 2) -> list[date]:
@@ -48,7 +48,7 @@ def customer_histories(orders: DataFrame, activity: DataFrame, cutoffs: Sequence
         .agg(
             F.min(F.when(past & (F.col("active") > 0), age)).alias("days_inactive"),
             F.min(F.when(past & (F.col("orders") > 0), age)).alias("days_since_order"),
-            F.max(F.when(age.between(0, _LONG_AGO), age)).alias("days_known"),
+            F.max(F.when(past, age)).alias("days_known"),
             *[summed("active", age.between(0, span)).alias(f"active_days_{span}") for span in (30, 90, 365)],
             *[summed("orders", age.between(0, span)).alias(f"orders_{span}") for span in (90, 365)],
             summed("orders", past).alias("past_orders"),
@@ -63,7 +63,7 @@ def customer_histories(orders: DataFrame, activity: DataFrame, cutoffs: Sequence
 def model_features() -> list[Column]:
     """The inputs of the customer models, from a history row. Logarithms keep a huge account from dominating."""
     silence, since_order, known = (
-        F.least(F.col(name), F.lit(_LONG_AGO)) for name in ("days_inactive", "days_since_order", "days_known")
+        F.coalesce(name, F.lit(_NEVER)) for name in ("days_inactive", "days_since_order", "days_known")
     )
     # Two silent weeks mean more for a daily visitor than for a monthly one.
     visits_missed = silence * (F.col("active_days_365") + 1) / (F.least(known, F.lit(365)) + 30)

@@ -7,47 +7,48 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero, total
 from tillhouse.functions.times import days_before
-from tillhouse.governance.anomalies import SPIKE_FACTOR
 from tillhouse.sources.scratch import materialize
 
-_HISTORY_DAYS = 364
 
-
-def forecast_revenue(sales: DataFrame, cutoff: date, horizon_days: int = 28, half_life_days: float = 28) -> DataFrame:
+def forecast_revenue(
+    sales: DataFrame,
+    cutoff: date,
+    horizon_days: int = 28,
+    half_life_days: float = 28,
+    spike_factor: float | None = 2,
+) -> DataFrame:
     """Forecast each category that has sold by ``cutoff``; its actual revenue stands beside the forecast.
 
-    Sale days and wholesale orders do not repeat on a schedule, so days are capped at the spike limit
-    before learning. The weekday pattern is learned from all categories together, as small ones have
-    too few sales for their own. Each category's level is an exponentially weighted mean of its days
-    with that pattern taken out.
+    The weekday pattern is learned from all categories together, as small ones have too few sales for their
+    own. Each category's level is an exponentially weighted mean of all its days with that pattern taken out.
+
+    Args:
+        spike_factor: Sale days and wholesale orders do not repeat on a schedule, so a day counts for at most
+            this many times its category's mean. None lets every day count in full.
     """
     days = materialize(
         sales.groupBy("category", F.col("order_date").alias("date_id")).agg(total("total_amount").alias("revenue"))
     )
     age = days_before("date_id", cutoff)
-    limit = F.avg("revenue").over(Window.partitionBy("category")) * SPIKE_FACTOR
-    history = days.where(age.between(0, _HISTORY_DAYS - 1)).withColumn("usual", F.least("revenue", limit))
+    limit = F.avg("revenue").over(Window.partitionBy("category")) * F.lit(spike_factor).cast("decimal(8,3)")
+    history = days.where(age >= 0).withColumn("usual", F.least("revenue", limit))
 
     pattern, length = _weekday_pattern(history, cutoff)
     decay = 0.5 ** (1 / half_life_days)
     exposure = sum(decay**back * pattern[(cutoff - timedelta(back)).weekday()] for back in range(length))
     # Decimal terms add up to the same level in any order.
-    weighted = (F.col("usual") * F.pow(F.lit(decay), age)).cast("decimal(38,8)")
+    weighted = (F.col("usual") * F.pow(F.lit(decay), age)).cast("decimal(38,14)")
     levels = history.groupBy("category").agg((F.sum(weighted).cast("double") / exposure).alias("level"))
 
     horizon = F.sequence(F.lit(cutoff + timedelta(1)), F.lit(cutoff + timedelta(horizon_days)))
     return (
-        days.where(age >= 0)
-        .select("category")
-        .distinct()
-        .join(levels, "category", "left")
-        .withColumn("date_id", F.explode(horizon))
+        levels.withColumn("date_id", F.explode(horizon))
         .join(days, ["category", "date_id"], "left")
         .select(
             "category",
             "date_id",
             or_zero("revenue").alias("actual_revenue"),
-            (F.coalesce("level", F.lit(0.0)) * F.lit(pattern)[F.weekday("date_id")]).alias("forecast_revenue"),
+            (F.col("level") * F.lit(pattern)[F.weekday("date_id")]).alias("forecast_revenue"),
         )
     )
 

@@ -40,18 +40,32 @@ def predict_churn(orders: DataFrame, activity: DataFrame, cutoff: date) -> DataF
 
 
 def predict_spend(orders: DataFrame, activity: DataFrame, cutoff: date) -> DataFrame:
-    """For each buyer, the spend of the next quarter: a Poisson model of their orders times their usual order value."""
+    """For each buyer, the spend of the next quarter: a Poisson model of their orders times their usual order value.
+
+    The predictions are scaled so that they would have added up to the spend of the last known quarter. Accounts
+    of each order of magnitude have their own scale, so that a shared one neither sets nor follows the others'.
+    """
     customers = _histories(orders, activity, cutoff, F.col("past_orders") > 0)
     earlier = customers.where(F.col("cutoff") < F.lit(cutoff))
     expected_orders = _fitted(earlier, F.col("next_orders"), model_features(), "poisson")
     buyers = customers.where(F.col("cutoff") == F.lit(cutoff))
-    shop_value = buyers.select(F.sum("past_spend").cast("double") / F.sum("past_orders")).scalar()
-    order_value = (F.col("past_spend") + shop_value * _PRIOR_ORDERS) / (F.col("past_orders") + _PRIOR_ORDERS)
-    return buyers.select(
-        "customer_id",
-        "past_spend",
-        F.col("next_spend").alias("actual_spend"),
-        (expected_orders * order_value).alias("predicted_spend"),
+    (shop_value,) = buyers.select(F.sum("past_spend").cast("double") / F.sum("past_orders")).first()
+    order_value = (F.col("past_spend") + (shop_value or 0.0) * _PRIOR_ORDERS) / (F.col("past_orders") + _PRIOR_ORDERS)
+    estimates = {"estimate": expected_orders * order_value, "magnitude": F.floor(F.log(100.0, "past_orders"))}
+
+    last_quarter = customers.where(F.col("cutoff") == F.lit(max(training_cutoffs(cutoff)))).withColumns(estimates)
+    scale = F.round((F.sum("next_spend") + 1) / (F.sum("estimate") + 1), _PLACES)
+    # A count of orders has at most ten such magnitudes.
+    scales = F.broadcast(last_quarter.groupBy("magnitude").agg(scale.alias("scale")))
+    return (
+        buyers.withColumns(estimates)
+        .join(scales, "magnitude", "left")
+        .select(
+            "customer_id",
+            "past_spend",
+            F.col("next_spend").alias("actual_spend"),
+            (F.col("estimate") * F.coalesce("scale", F.lit(1.0))).alias("predicted_spend"),
+        )
     )
 
 
@@ -62,8 +76,7 @@ def _histories(orders: DataFrame, activity: DataFrame, cutoff: date, eligible: C
 def _fitted(rows: DataFrame, label: Column, features: Sequence[Column], family: str) -> Column:
     """Fit a logistic ('binomial') or 'poisson' regression, and return its prediction as an expression.
 
-    No prediction exceeds the highest label seen. Without two different labels there is nothing to
-    tell customers apart by, and all get the same value.
+    Without two different labels there is nothing to tell customers apart by, and all get the same value.
     """
     names = [f"x{index}" for index in range(len(features))]
     influence = 1 / (1 + F.col("past_orders") / _HEAVIEST_ACCOUNT)
@@ -76,4 +89,4 @@ def _fitted(rows: DataFrame, label: Column, features: Sequence[Column], family:
     weights = [round(float(weight), _PLACES) for weight in model.coefficients]
     terms = [feature * weight for feature, weight in zip(features, weights, strict=True)]
     linear = sum(terms, F.lit(round(model.intercept, _PLACES)))
-    return 1 / (1 + F.exp(-linear)) if family == "binomial" else F.least(F.exp(linear), F.lit(highest))
+    return 1 / (1 + F.exp(-linear)) if family == "binomial" else F.exp(linear)

@@ -1,6 +1,7 @@
 """Customer segments whose limits are found in the data."""
 
 import math
+import warnings
 from itertools import islice, pairwise
 
 from pyspark.sql import DataFrame
@@ -33,6 +34,8 @@ def value_tiers(orders: DataFrame, tolerance: float = 0.001, max_iterations: int
         for last in islice(iterations(amounts, ["x"], start), max_iterations):
             if all(math.dist(*move) <= tolerance for move in zip(last.before, last.after, strict=True)):
                 break
+        else:
+            warnings.warn(f"the tiers have not settled in {max_iterations} iterations", RuntimeWarning, stacklevel=2)
 
     tier = nearest_centre(["x"], last.before)
     return buyers.select(
@@ -61,6 +64,8 @@ def behaviour_clusters(
         for chosen, following in islice(pairwise(steps), max_iterations):
             if following.reassigned <= tolerance:
                 break
+        else:
+            warnings.warn(f"the clusters have not settled in {max_iterations} iterations", RuntimeWarning, stacklevel=2)
     return scaled.select(*customers.columns, nearest_centre(features, chosen.before).alias("cluster_id"))
 
 
