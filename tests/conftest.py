@@ -23,6 +23,13 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
             ),
+            # Without native libraries Hadoop starts a process for each file that it makes or renames.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.buffer.pageSize": "1m",
             "spark.sql.ui.explainMode": "simple",

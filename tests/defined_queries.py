@@ -47,6 +47,9 @@ WHOLE_JOBS = {
     "profiles_by_run": curated.customer_360_load_run,
     "feed_slots": streaming.feed_five_minute_counts,
     "churn_watch": streaming.churn_watch,
+    "paths_by_pattern": ingest.ingest_by_pattern,
+    "daily_segments": analytics.daily_customer_kpis,
+    "row_outcomes": streaming.late_parent_retry,
 }
 
 STORED_TABLES = {

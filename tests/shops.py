@@ -53,6 +53,15 @@ def raw_rows(spark: SparkSession, feed: Feed, rows: Sequence[tuple]) -> DataFram
     return spark.createDataFrame(_table(rows, to_arrow_schema(feed.schema)), feed.schema)
 
 
+def append_rows(folder: Path | str, rows: Rows) -> dict[Feed, str]:
+    """Add a file to each feed's raw table below ``folder``, and return the paths of the tables."""
+    tables = {feed: Path(folder) / f"raw [{feed.name}] 100%" for feed in rows}
+    for feed, table in tables.items():
+        table.mkdir(parents=True, exist_ok=True)
+        pq.write_table(_table(rows[feed], to_arrow_schema(feed.schema)), table / f"{len([*table.iterdir()])}.parquet")
+    return {feed: str(table).replace("[", r"\[") for feed, table in tables.items()}
+
+
 def write_shop(folder: Path, rows: Rows, lines: Sequence[tuple] = ()) -> str:
     """Write a data folder; the feeds that ``rows`` leave out are empty."""
     for feed in FEEDS:
@@ -120,6 +129,12 @@ def _delivered_lines(rows: Rows, random: Random) -> Iterator[tuple]:
         return text if text.isalnum() else ' "' + text.replace('"', '""') + '" '
 
     names = ["a.csv", "2024/b c+d%20=é.csv", "_e.csv", "f.csv.gz", "g.CSV", "h.csv.tmp"]
+    names += [
+        "клиенты_магазина_москва_январь_февраль.csv",
+        "i" * 1000 + ".csv",
+        "j" * 300 + ".csv.gz",
+        "k" * 5000 + ".tmp",
+    ]
     for feed, records in rows.items():
         deliveries = [(f"{feed.name}/{name}", random.choice(_STAMPS[1:-1])) for name in names]
         deliveries += [(f"{feed.name}/a.csv", _STAMPS[-1]), (f"other/{feed.name}.csv", _STAMPS[1])]

@@ -38,11 +38,14 @@ def defined_rows(name: str, data_dir: str) -> pa.Table:
 
 
 def assert_as_defined(rows: DataFrame, name: str, data_dir: str) -> None:
-    """The definitions leave out surrogate keys, whose values mean nothing."""
-    expected = defined_rows(name, data_dir)
+    """The definitions leave out surrogate keys. Their values mean nothing, so they are held to their laws instead."""
+    actual, expected = rows.toArrow(), defined_rows(name, data_dir)
     compared = [column for column in rows.columns if not column.endswith("_sk")]
     assert compared == expected.column_names
-    assert_same_rows(rows.select(*compared), expected)
+    assert [_kind(actual[column].type) for column in compared] == [_kind(column.type) for column in expected.columns]
+    assert_same_rows(actual.select(compared), expected)
+    for surrogate in set(rows.columns) - set(compared):
+        _assert_names_one_version(actual, surrogate)
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -57,6 +60,24 @@ def final_plan(rows: DataFrame) -> str:
     return plan_of(rows).partition("== Initial Plan ==")[0]
 
 
+def _assert_names_one_version(rows: pa.Table, surrogate: str) -> None:
+    """A surrogate key is positive, and goes one to one with a business key and the start of its version."""
+    entity = surrogate.removesuffix("_sk")
+    starts = [name for name in ("effective_start_date", f"{entity}_version_start") if name in rows.column_names]
+    dates = [name for name in ("snapshot_date", "run_date") if name in rows.column_names]
+    assert all(key > 0 for key in rows[surrogate].to_pylist())
+    version = [f"{entity}_id", *starts]
+    assert len(bag(rows.select([surrogate, *version]))) == len(bag(rows.select([surrogate])))
+    assert len(bag(rows.select([surrogate, *version, *dates]))) == len(bag(rows.select([*version, *dates])))
+
+
+def _kind(column_type: pa.DataType) -> str:
+    """A type without its width. DuckDB sums whole numbers as decimals without places."""
+    if pa.types.is_decimal(column_type):
+        return f"{column_type.scale} places" if column_type.scale else "whole"
+    return "whole" if pa.types.is_integer(column_type) else str(column_type)
+
+
 def _comparable(value):
     if isinstance(value, float):
         return float(f"{value:.10g}")

@@ -1,8 +1,11 @@
 """A warehouse run from the command line, job by job."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
+from tests.support import assert_same_rows
 from tillhouse.cli import main
+from tillhouse.sources.warehouse import Warehouse
 
 FILES = {
     "customers": "C1,Ann,Ulm,2025-01-01",
@@ -12,9 +15,10 @@ FILES = {
     "user_activity": "A1,C1,view,2025-06-01 10:00:00",
 }
 
+ALERTS = []
 
-@pytest.mark.usefixtures("spark")
-def test_jobs_take_landed_files_to_answers_in_sql(tmp_path, capsys):
+
+def test_jobs_take_landed_files_to_answers_in_sql(spark, tmp_path, capsys):
     landing, warehouse = tmp_path / "landing", str(tmp_path / "warehouse")
     for feed, line in FILES.items():
         (landing / feed).mkdir(parents=True)
@@ -22,10 +26,10 @@ def test_jobs_take_landed_files_to_answers_in_sql(tmp_path, capsys):
     with pytest.raises(SystemExit, match="no star"):
         main(["kpis", warehouse])
 
-    main(["ingest", warehouse, "--landing", str(landing)])
+    (landing / "orders/first.csv").rename(landing / "orders/first.txt")
+    main(["ingest", warehouse, "--landing", str(landing), "--pattern", r"orders=.*\.txt"])
     main(["cycle", warehouse, "--once", "2025-06-30"])
     main(["anomalies", warehouse, "--date", "2025-06-30"])
-    main(["kpis", warehouse])
     for statement, answer in {
         "SELECT concat(category, ' ', total_revenue) FROM kpi_category_revenue": "TOYS 25.00",
         "SELECT name FROM fact_sales JOIN dim_customer USING (customer_sk)": "A***",
@@ -33,3 +37,16 @@ def test_jobs_take_landed_files_to_answers_in_sql(tmp_path, capsys):
     }.items():
         main(["sql", warehouse, statement])
         assert answer in capsys.readouterr().out
+
+    main(["compact", warehouse])
+    assert "curated/fact_sales/run=00000001_2025-06-30\n" in capsys.readouterr().out
+    main(["kpis", warehouse])
+    assert_same_rows(Warehouse(spark, warehouse).kpis["category_revenue"].latest().select("category"), [("TOYS",)])
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_failed_command_calls_the_receiver_that_it_names(tmp_path):
+    with pytest.raises(AnalysisException):
+        options = ["--data", str(tmp_path / "absent"), "--dates", "2025-06-30", "--alert", f"{__name__}:ALERTS.append"]
+        main(["backfill", str(tmp_path), *options])
+    assert [(alert.job, alert.message[:33]) for alert in ALERTS] == [("backfill", "PIPELINE FAILED: [PATH_NOT_FOUND]")]

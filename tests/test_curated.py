@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.shops import raw_rows
+from tests.shops import append_rows
 from tests.support import assert_same_rows
 from tillhouse.analytics.history import repricing_effect, segment_migration
 from tillhouse.curated.calendar import CALENDAR
@@ -13,10 +13,12 @@ from tillhouse.curated.dimensions import current_versions
 from tillhouse.curated.profiles import load_profiles
 from tillhouse.curated.star import load_star
 from tillhouse.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, USER_ACTIVITY
-from tillhouse.governance.anomalies import run_anomaly_rules
+from tillhouse.governance.anomalies import run_anomaly_rules, track_hit_changes
 from tillhouse.governance.audits import star_integrity
 from tillhouse.governance.views import register_views
+from tillhouse.plans.maintenance import compact_tables, free_superseded
 from tillhouse.quality.stage import run_quality, validated_through
+from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.warehouse import Warehouse
 
 DAY = [date(2025, 1, day) for day in range(1, 7)]
@@ -25,8 +27,8 @@ LONG_AGO = datetime(2024, 1, 1)
 
 def validate(warehouse: Warehouse, hour: int, day: date, rows) -> None:
     stamp = datetime(2025, 1, 1, hour)
-    raw = {feed: raw_rows(warehouse.spark, feed, [(*row, stamp) for row in some]) for feed, some in rows.items()}
-    run_quality(warehouse, raw, day)
+    stamped = {feed: [(*row, stamp) for row in some] for feed, some in rows.items()}
+    run_quality(warehouse, append_rows(warehouse.root, stamped), day)
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +51,8 @@ def star(spark, tmp_path_factory) -> Warehouse:
     }
     validate(warehouse, 2, DAY[0], same_day)
     load_star(warehouse, DAY[0])
-    warehouse.compact()
+    compact_tables(warehouse)
+    assert free_superseded(warehouse) == []
 
     moves = {
         CUSTOMERS: [("C1", "Ann", "Hof", DAY[0])],
@@ -114,11 +117,16 @@ def test_a_day_has_one_snapshot_and_a_new_version_starts_afresh(star):
 def test_history_reports(star):
     assert_same_rows(repricing_effect(star.fact_sales.read(), star.dim_product.read()), [("P1", 4, 1200, 60, 1140)])
     assert_same_rows(
-        segment_migration(star.fact_customer_summary.read()),
+        segment_migration(star.fact_customer_summary.read(), DAY[0]),
         [(DAY[1], "One-Time Buyer", "One-Time Buyer", 1, 0, 0), (DAY[1], "One-Time Buyer", "High Value", 1, 0, 0)],
     )
 
 
+def test_after_an_empty_first_run_all_customers_are_new(star):
+    moves = segment_migration(star.fact_customer_summary.read(), first_run=date(2024, 12, 31))
+    assert_same_rows(moves.where(moves.snapshot_date == DAY[0]), [(DAY[0], "New", "One-Time Buyer", 2, 0, 0)])
+
+
 def test_compaction_revives_no_ended_version(star):
     star.dim_customer.compact()
     current = current_versions(star.dim_customer, validated_through(star, DAY[1]))
@@ -157,6 +165,24 @@ def test_anomaly_hits_of_earlier_dates_stay_and_a_repeat_doubles_none(star):
     )
 
 
+def test_hits_are_followed_from_date_to_date(warehouse):
+    table = warehouse.anomaly_hits
+    for number, keys in enumerate(["ab", "a", "", "ab"]):
+        hits = [(DAY[number], "RULE", key, f"seen {number}", None) for key in keys]
+        table.publish(DAY[number], literal_rows(warehouse.spark, hits, table.schema.toDDL()))
+        if number:
+            track_hit_changes(warehouse)
+    assert_same_rows(
+        warehouse.anomaly_changes.in_storage().drop("rule_name", "run"),
+        [
+            *[(DAY[number], key, "new", f"seen {number}", DAY[number]) for number in (0, 3) for key in "ab"],
+            (DAY[1], "a", "continuing", "seen 1", DAY[0]),
+            (DAY[1], "b", "cleared", "seen 0", DAY[0]),
+            (DAY[2], "a", "cleared", "seen 1", DAY[0]),
+        ],
+    )
+
+
 @pytest.mark.parametrize(("role", "names"), [("ADMIN", {"Ann", "Bo"}), ("admin", {"A***", "B***"})])
 def test_views_show_names_to_the_administrator_only(star, role, names):
     session = star.spark.newSession()
@@ -180,6 +206,8 @@ def test_orders_wait_while_their_customer_is_between_versions(warehouse):
     with pytest.raises(InterruptedError):
         load(2, "Aue", "O1", 2, before_stage=stop_after_the_dimension)
     load(3, "Hof", "O3", 1)
+    compact_tables(warehouse, thorough=True)
+    free_superseded(warehouse)
     load(4, "Hof", "O1", 3)
 
     booked = warehouse.fact_orders.read().join(warehouse.profile_customers.read(), "customer_sk")

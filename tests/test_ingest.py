@@ -11,7 +11,7 @@ import pytest
 from tests.support import assert_same_rows
 from tillhouse.feeds import CUSTOMERS, LOADED_AT, ORDER_ITEMS, ORDERS, USER_ACTIVITY
 from tillhouse.ingest.loader import load_landed_files
-from tillhouse.ingest.records import ARCHIVE_SUFFIX, parse_records
+from tillhouse.ingest.records import ARCHIVE_PATTERNS, parse_records
 from tillhouse.sources.inputs import LANDING_LINES_SCHEMA
 from tillhouse.sources.landing import restore_deliveries
 from tillhouse.sources.literals import literal_rows
@@ -84,7 +84,8 @@ def test_each_landed_path_is_loaded_once(warehouse, tmp_path):
     deliver(landing / "customers/2025/a+b.csv", "header\nC6\n", datetime(2025, 2, 1))
     deliver(landing / "customers/old.csv", "header\nC7\n", datetime(2020, 1, 1))
     load_landed_files(warehouse, str(landing), [CUSTOMERS])
-    load_landed_files(warehouse, str(landing), [CUSTOMERS], suffix=ARCHIVE_SUFFIX)
+    load_landed_files(warehouse, str(landing), [CUSTOMERS], patterns=ARCHIVE_PATTERNS)
+    load_landed_files(warehouse, str(landing), [CUSTOMERS], patterns={CUSTOMERS: r"customers/(old|c)\..*"})
     assert_same_rows(
         table.read().select("file_path", "line_no", "customer_id", LOADED_AT),
         [
@@ -92,6 +93,7 @@ def test_each_landed_path_is_loaded_once(warehouse, tmp_path):
             ("customers/2025/a+b.csv", 5, "C3", datetime(2025, 1, 1)),
             ("customers/old.csv", 2, "C7", datetime(2020, 1, 1)),
             ("customers/d.csv.gz", 2, "C5", datetime(2025, 1, 1)),
+            ("customers/c.csv.tmp", 2, "C4", datetime(2025, 1, 1)),
         ],
     )
     assert_same_rows(

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, final_plan
 from tillhouse.functions.money import rounded_ratio
 from tillhouse.operators import overlap
-from tillhouse.operators.bloom import narrowed
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import KeyCensus, lookup
 from tillhouse.operators.keys import with_surrogate_keys
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.membership import Membership
+from tillhouse.operators.narrowing import narrowed
 from tillhouse.operators.ranking import with_weight_before
 from tillhouse.sources.literals import literal_rows
 
@@ -65,6 +65,21 @@ def test_narrowing_keeps_all_wanted_rows_and_few_others(cluster_spark):
     assert len(kept - wanted) < 2000
 
 
+def test_narrowing_takes_any_ids_and_a_range_of_many(cluster_spark):
+    ids = [(text,) for text in ("", "it's", "a\\", "${x}", "\U0001f600", "\N{FULLWIDTH TILDE}")]
+    table = literal_rows(cluster_spark, [*ids, ("other",), (None,)], "id string")
+    assert_same_rows(narrowed(table, literal_rows(cluster_spark, [*ids, (None,)], "id string")), ids)
+    for count in (0, 5000, 30_000):
+        assert narrowed(cluster_spark.range(100_000), cluster_spark.range(7, 7 + count)).count() == count
+
+
+def test_lookups_that_share_a_census_count_their_rows_once(cluster_spark):
+    census = KeyCensus(skewed_rows(cluster_spark), "key", "payload")
+    assert max(census.rows_by_slot(["key"]).values()) >= 10_000
+    census.rows = None
+    assert sum(census.rows_by_slot(["payload"]).values()) == 30_000
+
+
 def test_membership_in_a_large_table_does_not_shuffle_the_rows(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")

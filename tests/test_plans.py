@@ -1,11 +1,15 @@
 """What the physical plans must and must not contain."""
 
+import re
+
 import pytest
 
 from tests.defined_queries import REPORTS
 from tests.support import plan_of
 from tillhouse.feeds import ORDERS
+from tillhouse.operators.narrowing import narrowed
 from tillhouse.quality.full_load import FullLoad
+from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.tables import KeyedTable
 
 
@@ -23,6 +27,27 @@ def test_rules_and_column_choices_reach_the_scan(spark, odd_shop_dir):
     assert "_load_timestamp" not in plan
 
 
+def test_the_latest_orders_meet_their_items_without_another_shuffle(cluster_spark, shop_dir):
+    plan = plan_of(FullLoad.of(cluster_spark, shop_dir).sales)
+    # One for the items and one for the orders.
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*\border_id#", plan)) == 2
+
+
+def test_a_few_keys_read_a_few_pages_of_a_compacted_table(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    table = KeyedTable(session, str(tmp_path), "id string, size bigint", key=["id"], updatable=["size"])
+    rows = session.range(600_000).selectExpr("hex(xxhash64(id)) AS id", "id AS size")
+    table.insert("1", rows)
+    table.compact()
+
+    found = narrowed(table.inserted(), literal_rows(session, rows.select("id").head(20), "id string"))
+    assert sorted(row.size for row in found.collect()) == list(range(20))
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 50_000
+
+
 def test_a_later_stage_opens_only_the_runs_that_are_new_to_it(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint, size bigint", key=["id"], updatable=["size"])
     for run in (1, 2):

@@ -3,10 +3,11 @@
 import json
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
-from tests.shops import raw_rows
+from tests.shops import append_rows
 from tests.support import assert_same_rows
 from tillhouse.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillhouse.quality.stage import QUALITY_JOB, run_quality, validated_through
@@ -16,10 +17,9 @@ STAMP = [datetime(2025, 1, day, 8, 0, 0, 123456) for day in range(1, 5)]
 TEN, TWENTY = Decimal("10.00"), Decimal("20.00")
 
 
-def validate(warehouse, day: int, rows, **options):
+def validate(warehouse, day: int, tables, **options):
     """Run the stage on the rows that have been loaded by ``DAY[day]``."""
-    raw = {feed: raw_rows(warehouse.spark, feed, some) for feed, some in rows.items()}
-    return run_quality(warehouse, raw, DAY[day], loaded_before=DAY[day + 1], **options)
+    return run_quality(warehouse, tables, DAY[day], loaded_before=DAY[day + 1], **options)
 
 
 def test_the_latest_good_row_counts_and_each_bad_row_is_logged_with_its_first_fault(warehouse):
@@ -32,7 +32,7 @@ def test_the_latest_good_row_counts_and_each_bad_row_is_logged_with_its_first_fa
         ("", "\t", " Ulm", DAY[0], None),
         (None, None, None, None, None),
     ]
-    validate(warehouse, 1, {CUSTOMERS: customers})
+    validate(warehouse, 1, append_rows(warehouse.root, {CUSTOMERS: customers}))
 
     valid = warehouse.valid[CUSTOMERS].read().select("customer_id", "name", "city")
     assert_same_rows(valid, [("C1", "Ann", "GIESSEN"), ("", "\t", " ULM")])
@@ -49,6 +49,7 @@ def test_the_latest_good_row_counts_and_each_bad_row_is_logged_with_its_first_fa
 
 def test_a_known_product_changes_only_price_and_category_and_a_run_without_rows_does_nothing(warehouse):
     rows = {PRODUCTS: [("P1", "Kite", "toys", TEN, STAMP[0]), ("P1", "Renamed", "sport", TWENTY, STAMP[1])]}
+    rows = append_rows(warehouse.root, rows)
     assert validate(warehouse, 0, rows).number == 1
     assert validate(warehouse, 1, rows).number == 2
     assert validate(warehouse, 1, rows) is None
@@ -60,6 +61,7 @@ def test_a_failed_run_stays_invisible_and_is_finished_by_the_next_call(warehouse
         CUSTOMERS: [("C1", "Ann", "Ulm", DAY[0], STAMP[0]), ("C2", None, "Ulm", DAY[0], STAMP[0])],
         ORDERS: [("O1", "C1", DAY[0], TEN, STAMP[0]), ("O1", "C1", DAY[1], TWENTY, STAMP[1])],
     }
+    rows = append_rows(warehouse.root, rows)
 
     def fail(*_, **__):
         raise OSError("the storage is away")
@@ -68,7 +70,7 @@ def test_a_failed_run_stays_invisible_and_is_finished_by_the_next_call(warehouse
         outage.setattr(warehouse.valid[ORDERS], "upsert", fail)
         validate(warehouse, 0, rows)
     assert validated_through(warehouse, DAY[0]).number == 0
-    assert warehouse.job_log(QUALITY_JOB).failures()[0]["message"] == "the storage is away"
+    assert warehouse.job_log(QUALITY_JOB).attempts().first().message == "PIPELINE FAILED: the storage is away"
 
     validate(warehouse, 1, rows)
     assert_same_rows(warehouse.valid[ORDERS].read(), [("O1", "C1", DAY[0], TWENTY, STAMP[0], DAY[0], DAY[1])])
@@ -82,9 +84,30 @@ def test_a_late_customer_frees_a_held_order_and_its_item_in_one_run(warehouse):
         ORDERS: [(f"O{n}", customer, DAY[0], TEN, STAMP[0]) for n, customer in enumerate([None, "C1", "never"])],
         ORDER_ITEMS: [("I1", "O1", "P1", 1, STAMP[0])],
     }
+    rows = append_rows(warehouse.root, rows)
     for day in (0, 1):
         validate(warehouse, day, rows, retry_orphans=True)
     assert_same_rows(warehouse.valid[ORDER_ITEMS].read().select("order_item_id", "inserted_on"), [("I1", DAY[1])])
-    held = warehouse.held[ORDERS]
-    assert_same_rows(held.written(held.labels()[-1:]).select("order_id"), [("O2",)])
+    assert_same_rows(warehouse.held[ORDERS].read().select("order_id"), [("O2",)])
     assert_same_rows(warehouse.exception_log.read().select("business_key"), [("O0",)])
+
+
+def test_appended_rows_are_each_taken_once_whatever_their_stamps(warehouse):
+    def customer(number: int, stamp: datetime | None, name: str | None = "Ann") -> tuple:
+        return f"C{number}", name, "Ulm", DAY[0], stamp
+
+    validate(warehouse, 1, append_rows(warehouse.root, {CUSTOMERS: [customer(0, STAMP[1]), customer(1, STAMP[3])]}))
+    late = [customer(2, STAMP[1]), customer(3, STAMP[0]), customer(4, None), customer(5, STAMP[0], name=None)]
+    tables = append_rows(warehouse.root, {CUSTOMERS: late})
+    validate(warehouse, 2, tables)
+    assert run_quality(warehouse, tables, DAY[3]).number == 3
+    assert run_quality(warehouse, tables, DAY[3]) is None
+
+    written = warehouse.valid[CUSTOMERS].written().select("customer_id", "merged_on")
+    assert_same_rows(written, [("C0", DAY[1]), ("C1", DAY[3]), ("C2", DAY[2]), ("C3", DAY[2]), ("C4", DAY[2])])
+    assert_same_rows(warehouse.exception_log.read().select("business_key"), [("C5",)])
+
+    first, second = sorted(Path(warehouse.root).glob("raw */*.parquet"))
+    first.write_bytes(second.read_bytes())
+    with pytest.raises(ValueError, match="has changed since it was read"):
+        run_quality(warehouse, tables, DAY[3])

@@ -1,17 +1,21 @@
 """The live tables when rows come in any order and batches come twice, and the cycle on its timer."""
 
 from datetime import date, datetime
+from decimal import Decimal
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.shops import odd_rows, raw_rows
+from tests.shops import append_rows, odd_rows, raw_rows
 from tests.support import assert_as_defined, assert_same_rows
-from tillhouse.feeds import CUSTOMERS
+from tillhouse.feeds import CUSTOMERS, ORDERS, USER_ACTIVITY
+from tillhouse.governance.views import run_sql
 from tillhouse.ingest.loader import append_raw
 from tillhouse.periods import AS_OF
-from tillhouse.quality.full_load import FullLoad
+from tillhouse.plans.maintenance import compact_tables, free_superseded
+from tillhouse.quality.stage import run_quality
+from tillhouse.sources.inputs import raw_tables
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import monitors
@@ -23,7 +27,7 @@ from tillhouse.streaming.running import wait_for
 def live(cluster_spark, odd_shop_dir, tmp_path_factory) -> Warehouse:
     """All monitors after three batches that ignore the stamps. The second is stored, but crashes before its commit."""
     warehouse = Warehouse(cluster_spark, str(tmp_path_factory.mktemp("live")))
-    customers = FullLoad.of(cluster_spark, odd_shop_dir).keys(CUSTOMERS)
+    run_quality(warehouse, raw_tables(odd_shop_dir, [CUSTOMERS]), AS_OF)
     last_writes = [
         warehouse.feed_slots,
         warehouse.live_customers,
@@ -41,14 +45,16 @@ def live(cluster_spark, odd_shop_dir, tmp_path_factory) -> Warehouse:
         batches = {feed: raw_rows(cluster_spark, feed, rows[number::3]) for feed, rows in odd_rows().items()}
         append_raw(warehouse, str(number), batches)
         if number != 1:
-            wait_for(monitors.watch_all(warehouse, customers))
+            wait_for(monitors.watch_all(warehouse))
             continue
         with pytest.MonkeyPatch.context() as crash:
             for table in last_writes:
                 crash.setattr(table, "write", partial(write_and_crash, table))
-            for stream in monitors.watch_all(warehouse, customers):
+            for stream in monitors.watch_all(warehouse):
                 with pytest.raises(StreamingQueryException, match="crashed before the commit"):
                     stream.awaitTermination()
+        compact_tables(warehouse)
+        free_superseded(warehouse)
     return warehouse
 
 
@@ -67,14 +73,48 @@ def test_a_live_table_depends_on_neither_order_nor_restarts(live, odd_shop_dir,
     assert_as_defined(read(live), definition, odd_shop_dir)
 
 
-def test_timed_cycles_pick_up_rows_as_they_come(warehouse):
+def test_timed_cycles_pick_up_rows_as_they_come_and_a_move_within_a_day_counts_one_customer(warehouse):
     today = date(2025, 1, 1)
-    cycles = start_cycles(warehouse, "1 second", lambda: today, compact_every=2)
+    cycles = start_cycles(warehouse, "1 second", lambda: today)
     try:
         for city in ("Ulm", "Aue"):
             rows = raw_rows(warehouse.spark, CUSTOMERS, [("C1", "Ann", city, today, datetime(2025, 1, 1))])
             append_raw(warehouse, city, {CUSTOMERS: rows})
             cycles.processAllAvailable()
+            compact_tables(warehouse)
+            free_superseded(warehouse)
     finally:
         cycles.stop()
     assert_same_rows(warehouse.dim_customer.read().select("city", "is_current"), [("ULM", False), ("AUE", True)])
+    assert warehouse.fact_customer_summary.read().count() == 2
+    session = Warehouse(warehouse.spark.newSession(), warehouse.root)
+    assert run_sql(session, "SELECT total_customers FROM kpi_churn_rate", "ANALYST").collect() == [(1,)]
+
+
+def test_orders_and_activity_count_once_their_customer_is_validated(warehouse):
+    day, stamp = date(2025, 1, 1), datetime(2025, 1, 1)
+
+    def validate(customer: str) -> None:
+        run_quality(warehouse, append_rows(warehouse.root, {CUSTOMERS: [(customer, "Ann", "Ulm", day, stamp)]}), day)
+
+    def total_after(stream) -> Decimal:
+        stream.processAllAvailable()
+        return monitors.daily_sales(warehouse).first().daily_total
+
+    validate("C1")
+    (sales,) = monitors.watch_daily_sales(warehouse, interval="100 milliseconds")
+    try:
+        validate("C2")
+        rows = {
+            ORDERS: [(f"O{n}", f"C{n}", day, Decimal(10**n), stamp) for n in (1, 2, 3, 4)],
+            USER_ACTIVITY: [(f"A{n}", f"C{n}", "view", stamp, stamp) for n in (3, 4)],
+        }
+        append_raw(warehouse, "1", {feed: raw_rows(warehouse.spark, feed, some) for feed, some in rows.items()})
+        wait_for(monitors.watch_activity_spans(warehouse))
+        assert total_after(sales) == 110
+        validate("C3")
+        assert total_after(sales) == 1110
+    finally:
+        sales.stop()
+    assert_same_rows(warehouse.unmatched_orders.read().select("order_id"), [("O4",)])
+    assert_same_rows(monitors.churn_watch(warehouse, day).select("customer_id"), [("C3",)])

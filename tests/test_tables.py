@@ -61,21 +61,55 @@ def test_publishing_a_date_again_replaces_only_that_date(spark, tmp_path):
     assert_same_rows(table.read(), [(7,), (1,)])
     assert_same_rows(table.latest(), [(1,)])
     assert_same_rows(table.on(date(2025, 1, 3)), [])
+    assert table.in_storage().count() == 2
+
+
+def test_a_table_frees_only_the_superseded_partitions_that_it_wrote_itself(spark, tmp_path):
+    earlier_job, table = (LatestTable(spark, str(tmp_path), COLUMNS, key=["id"]) for _ in range(2))
+    earlier_job.write("1", literal_rows(spark, [("a", 1, 1)], COLUMNS))
+    table.write("2", literal_rows(spark, [("a", 2, 2)], COLUMNS))
+    table.compact()
+    assert table.free_superseded() == [f"{tmp_path}/run=1"]
+    assert sorted(os.listdir(tmp_path)) == ["run=1", "run=2_merged-2-from-1"]
+
+    table.write("2", literal_rows(spark, [("a", 9, 9)], COLUMNS))
+    assert_same_rows(table.read(), [("a", 2, 2)])
+    with pytest.raises(LookupError, match="only be read together"):
+        table.written_since("1")
+
+
+def test_storage_stays_near_the_live_rows_and_the_large_partition_is_not_rewritten(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, size bigint", key=["id"], updatable=["size"])
+    for run in range(7):
+        rows = spark.range(50_000) if run == 0 else spark.range(49_950, 50_000 + 50 * run)
+        table.upsert(str(run), rows.selectExpr("id", f"{run} AS size"))
+        table.compact()
+        table.free_superseded()
+    stored = sorted(os.listdir(tmp_path))
+    assert stored[0] == "run=0_merged-1-from-0" and len(stored) <= 3 and table.run_count() == 7
+    assert table.in_storage().count() < 51_000
+    table.compact()
+    assert sorted(os.listdir(tmp_path)) == stored
+
+    table.compact(thorough=True)
+    table.free_superseded()
+    assert_same_rows(table.in_storage().groupBy("size").count(), [(0, 49_950), (6, 350)])
 
 
 def test_a_failure_is_recorded_alerted_and_raised(spark, tmp_path):
     alerts = []
-    log = JobLog(spark, str(tmp_path), "job", lambda job, run, error: alerts.append((job, run, str(error))))
+    log = JobLog(spark, str(tmp_path), "job", alerts.append)
     run = log.next_run(date(2025, 1, 2))
     with pytest.raises(OSError, match="disk full"), log.attempt(run, {"rows": 3}):
         raise OSError("disk full")
-    assert alerts == [("job", run, "disk full")]
-    assert [failure["message"] for failure in log.failures()] == ["disk full"]
+    assert [(alert.job, alert.run_date, str(alert.error)) for alert in alerts] == [("job", run.day, "disk full")]
     assert log.unfinished() == run
 
     with log.attempt(run, {"rows": 4}):
         pass
     assert (log.unfinished(), log.last(SUCCEEDED), log.details(run)) == (None, run, {"rows": 3})
+    attempts = log.attempts().select("attempt", "status", "message")
+    assert_same_rows(attempts, [(1, "failed", "PIPELINE FAILED: disk full"), (2, SUCCEEDED, None)])
     with pytest.raises(ValueError, match="would come before"), log.attempt(Run(2, date(2025, 1, 1))):
         pass
 

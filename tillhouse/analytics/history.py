@@ -4,6 +4,8 @@ Facts are summed before they meet a dimension, so a bestseller or a shared accou
 as one row per version or day.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,18 +24,16 @@ def repricing_effect(sales: DataFrame, dim_product: DataFrame) -> DataFrame:
         F.sum("quantity").alias("quantity"),
         total("total_amount").alias("total_amount"),
     )
-    is_first = F.row_number().over(Window.partitionBy("product_id").orderBy("product_sk")) == 1
-    prices = dim_product.select(
-        "product_id",
-        "price",
-        F.when(~is_first, F.col("effective_start_date")).alias("valid_from"),
-        F.col("effective_end_date").alias("valid_before"),
-    )
-    day = F.col("order_date")
-    valid = F.coalesce(day >= F.col("valid_from"), F.lit(True)) & F.coalesce(day < F.col("valid_before"), F.lit(True))
+    prices = dim_product.selectExpr("product_id", "effective_start_date AS order_date", "product_sk", "price")
+    # A product's versions and sale days form one timeline, on which a day's versions come before its sales.
+    timeline = Window.partitionBy("product_id").orderBy("order_date", F.asc_nulls_last("product_sk"))
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    price = F.coalesce(F.last("price", ignorenulls=True).over(so_far), F.first("price", ignorenulls=True).over(whole))
     return (
-        days.join(prices, "product_id")
-        .where(valid)
+        stack([days, prices])
+        .withColumn("price", price)
+        .where(F.col("product_sk").isNull())
         .groupBy("product_id")
         .agg(
             F.sum("sale_count").alias("sale_count"),
@@ -101,11 +101,14 @@ def lifetime_summary(dim_customer: DataFrame, sales: DataFrame, activity: DataFr
     )
 
 
-def segment_migration(snapshots: DataFrame) -> DataFrame:
+def segment_migration(snapshots: DataFrame, first_run: date) -> DataFrame:
     """How many customers went from each segment to each other, and into and out of churn, between snapshots.
 
     Every snapshot lists all customers known by then, so a customer's previous row is in the previous
     snapshot. If several runs of one date gave a customer several versions, the newest stands for that date.
+
+    Args:
+        first_run: The date of the first snapshot, which has none before it. It need not have any rows.
     """
     own_rows = Window.partitionBy("customer_id").orderBy("snapshot_date", "customer_sk")
     day = F.col("snapshot_date")
@@ -115,7 +118,7 @@ def segment_migration(snapshots: DataFrame) -> DataFrame:
         .withColumn("to_segment", customer_segment())
         .withColumn("from_segment", F.lag("to_segment", default="New").over(own_rows))
         .withColumn("flag_before", F.lag("churn_flag").over(own_rows))
-        .where(day > snapshots.select(F.min(day)).scalar())
+        .where(day > F.lit(first_run))
     )
     before, after = F.col("flag_before"), F.col("churn_flag")
     return moves.groupBy("snapshot_date", "from_segment", "to_segment").agg(

@@ -1,6 +1,6 @@
 """The five KPIs. They take plain DataFrames, so they serve the stored star and a full load alike."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,17 +11,19 @@ from tillhouse.functions.times import month_start
 
 ENGAGEMENT_DAYS = 30
 
+# Each value segment and its band. A customer is in the first that they fit.
+SEGMENTS = {
+    "VIP": "total_spent >= 1000 AND total_orders >= 5",
+    "High Value": "total_spent >= 500",
+    "Active Regular": "total_orders > 1",
+    "One-Time Buyer": "total_orders = 1",
+    "Prospect": "true",
+}
+
 
 def customer_segment() -> Column:
-    """The value segment of a snapshot row: the first band that its spend and order count fit."""
-    spent, orders = F.col("total_spent"), F.col("total_orders")
-    return (
-        F.when((spent >= 1000) & (orders >= 5), "VIP")
-        .when(spent >= 500, "High Value")
-        .when(orders > 1, "Active Regular")
-        .when(orders == 1, "One-Time Buyer")
-        .otherwise("Prospect")
-    )
+    """The value segment of a snapshot row."""
+    return F.coalesce(*[F.when(F.expr(band), segment) for segment, band in SEGMENTS.items()])
 
 
 def monthly_revenue_growth(sales: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
@@ -76,7 +78,7 @@ def category_revenue(sales: DataFrame) -> DataFrame:
 
 def is_recent_activity(as_of: date, days: int = ENGAGEMENT_DAYS) -> Column:
     """True from the day that lies ``days`` before ``as_of``. Later times count as recent too."""
-    return F.col("activity_time") >= F.lit(as_of - timedelta(days)).cast("timestamp_ntz")
+    return F.col("activity_time") >= F.date_sub(F.lit(as_of), days).cast("timestamp_ntz")
 
 
 def engagement_rate(

@@ -1,14 +1,17 @@
 """The KPI mart: the five KPIs worked out on the stored star and published under each run's date."""
 
+from collections.abc import Callable
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics import kpis
 from tillhouse.concurrency import side_by_side
 from tillhouse.curated.dimensions import current_versions
-from tillhouse.curated.snapshots import snapshot_after
+from tillhouse.curated.snapshots import current_snapshot, snapshot_after
+from tillhouse.functions.money import percentage, total
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.stack import stack
 from tillhouse.sources.runs import Run
@@ -17,48 +20,90 @@ from tillhouse.sources.warehouse import Warehouse
 MART_JOB = "kpi_mart"
 
 
-def star_kpis(warehouse: Warehouse, run: Run) -> dict[str, DataFrame]:
-    """The five KPIs on the star as ``run`` left it, by the name of their mart table.
+def star_kpis(warehouse: Warehouse, run: Run, as_of: date | None = None) -> dict[str, Callable[[], DataFrame]]:
+    """What works out each of the five KPIs on the star as ``run`` left it, by the name of its mart table.
 
     A sale counts under the category of the product version that it is booked to, even an ended one.
+
+    Args:
+        as_of: The day whose snapshot and recent activity count; by default the run's.
     """
-    sales = warehouse.fact_sales.read(run.label).select("order_id", "product_sk", "order_date", "total_amount")
-    categories = warehouse.dim_product.inserted(run.label).select("product_sk", "category")
-    by_category = lookup(sales, categories, "product_sk", origin=warehouse.fact_sales.inserted(run.label))
-    snapshot = snapshot_after(warehouse, run)
-    activity = warehouse.fact_customer_activity.inserted(run.label)
-    customers = current_versions(warehouse.dim_customer, run)
+    as_of = as_of or run.day
+
+    def sales() -> DataFrame:
+        return warehouse.fact_sales.read(run.label).select("order_id", "product_sk", "order_date", "total_amount")
+
+    def category_revenue() -> DataFrame:
+        categories = warehouse.dim_product.inserted(run.label).select("product_sk", "category")
+        booked = warehouse.fact_sales.inserted(run.label)
+        return kpis.category_revenue(lookup(sales(), categories, "product_sk", origin=booked))
+
+    def engagement_rate() -> DataFrame:
+        activity = warehouse.fact_customer_activity.inserted(run.label)
+        return kpis.engagement_rate(activity, current_versions(warehouse.dim_customer, run), as_of, "customer_sk")
+
     return {
-        "monthly_revenue_growth": kpis.monthly_revenue_growth(sales),
-        "churn_rate": kpis.churn_rate(snapshot),
-        "customer_segments": kpis.customer_segments(snapshot),
-        "category_revenue": kpis.category_revenue(by_category),
-        "engagement_rate": kpis.engagement_rate(activity, customers, run.day, "customer_sk"),
+        "monthly_revenue_growth": lambda: kpis.monthly_revenue_growth(sales()),
+        "churn_rate": lambda: kpis.churn_rate(current_snapshot(warehouse, run, as_of)),
+        "customer_segments": lambda: kpis.customer_segments(current_snapshot(warehouse, run, as_of)),
+        "category_revenue": category_revenue,
+        "engagement_rate": engagement_rate,
     }
 
 
 def publish_kpis(warehouse: Warehouse, run: Run) -> None:
-    """Store all five KPI results of a star run. Repeating it changes nothing."""
+    """Store all five KPI results of a star run, to keep them when the star moves on. Repeating it changes nothing."""
+
+    def publish(name: str, kpi: Callable[[], DataFrame]) -> None:
+        warehouse.kpis[name].write(run.label, kpi().withColumn("run_date", F.lit(run.day)))
+
     with warehouse.job_log(MART_JOB).attempt(run):
-        writes = [
-            partial(warehouse.kpis[name].write, run.label, result.withColumn("run_date", F.lit(run.day)))
-            for name, result in star_kpis(warehouse, run).items()
-        ]
-        side_by_side(warehouse.spark, writes)
+        side_by_side(warehouse.spark, [partial(publish, *named) for named in star_kpis(warehouse, run).items()])
+
+
+def snapshot_scopes(warehouse: Warehouse, run: Run) -> DataFrame:
+    """Size, churn and revenue by segment and in 'all', of a day's 'stored' snapshot rows and of the 'current' ones.
+
+    They differ by the versions that have ended during the day.
+    """
+    scopes = {"stored": snapshot_after(warehouse, run), "current": current_snapshot(warehouse, run)}
+    segments = F.explode(F.array(kpis.customer_segment(), F.lit("all")))
+    customers, churned = F.count("*"), F.count_if(F.col("churn_flag") == "Yes")
+    return (
+        stack(rows.withColumn("scope", F.lit(scope)) for scope, rows in scopes.items())
+        .withColumn("customer_segment", segments)
+        .groupBy("scope", "customer_segment")
+        .agg(
+            customers.alias("total_customers"),
+            churned.alias("churned_customers"),
+            percentage(churned, customers).cast("decimal(5,2)").alias("churn_rate_pct"),
+            total("total_spent").alias("total_segment_revenue"),
+        )
+    )
+
+
+def kpi_label(name: str) -> Column:
+    """What tells the rows of a KPI apart, as one text."""
+    month = F.month(F.to_date("month_name", "MMM"))
+    labels = {
+        "monthly_revenue_growth": F.format_string("%04d-%02d", "year", month),
+        "customer_segments": F.col("customer_segment"),
+        "category_revenue": F.col("category"),
+    }
+    return labels.get(name, F.lit("all"))
 
 
 def headline_measures(warehouse: Warehouse) -> DataFrame:
     """The main figure of each published KPI in long form: ``run_date``, ``measure``, ``label``, ``value``."""
     headlines = {
-        "monthly_revenue_growth": ("monthly_revenue", F.format_string("%04d-%02d", "year", "month")),
-        "churn_rate": ("churn_rate_pct", F.lit("all")),
-        "customer_segments": ("total_segment_revenue", F.col("customer_segment")),
-        "category_revenue": ("category_aov", F.col("category")),
-        "engagement_rate": ("user_engagement_rate_pct", F.lit("all")),
+        "monthly_revenue_growth": "monthly_revenue",
+        "churn_rate": "churn_rate_pct",
+        "customer_segments": "total_segment_revenue",
+        "category_revenue": "category_aov",
+        "engagement_rate": "user_engagement_rate_pct",
     }
-    return stack(
-        warehouse.kpis[name]
-        .read()
-        .select("run_date", F.lit(measure).alias("measure"), label.alias("label"), F.col(measure).alias("value"))
-        for name, (measure, label) in headlines.items()
+    figures = (
+        warehouse.kpis[name].read().select("run_date", F.lit(measure), kpi_label(name), measure)
+        for name, measure in headlines.items()
     )
+    return stack(rows.toDF("run_date", "measure", "label", "value") for rows in figures)

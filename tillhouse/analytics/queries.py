@@ -9,12 +9,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.analytics import activity, baskets, customers, history, kpis, mart, sales, sketches
+from tillhouse.analytics import activity, baskets, customers, daily_segments, history, kpis, mart, sales, sketches
 from tillhouse.curated.calendar import CALENDAR
 from tillhouse.curated.customers import customer_snapshot
 from tillhouse.curated.star import load_star
 from tillhouse.feeds import CUSTOMERS, ORDER_ITEMS, USER_ACTIVITY
-from tillhouse.periods import AS_OF
+from tillhouse.periods import AS_OF, FIRST_TRADING_DAY, RUN_DATES
 from tillhouse.plans.backfill import backfilled, backfilled_star
 from tillhouse.quality.full_load import FullLoad
 from tillhouse.sources.warehouse import Warehouse
@@ -119,7 +119,16 @@ def customer_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers move between value segments, and into and out of churn, from snapshot to snapshot."""
     star = backfilled_star(spark, data_dir)
-    return history.segment_migration(star.fact_customer_summary.read())
+    return history.segment_migration(star.fact_customer_summary.read(), RUN_DATES[0])
+
+
+def daily_customer_kpis(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_TRADING_DAY, last_day: date = AS_OF
+) -> DataFrame:
+    """Write each day's customers, churn and revenue by segment, from what had happened by that day."""
+    warehouse = Warehouse.temporary(spark)
+    daily_segments.backfill_daily_segments(warehouse, FullLoad.of(spark, data_dir), first_day, last_day)
+    return daily_segments.stored_daily_segments(warehouse)
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from tillhouse.curated.calendar import CALENDAR, Calendar
 from tillhouse.functions.money import MONEY, growth_percentage, or_zero, rounded_ratio, share, total
 from tillhouse.functions.times import month_start
 from tillhouse.operators.latest import top_per_group
+from tillhouse.sources.scratch import materialize
 
 _DAYS_OF_52_WEEKS = 364
 
@@ -20,6 +21,8 @@ def top_customers(sales: DataFrame, customers: DataFrame, limit: int = 100) -> D
     buyers = sales.groupBy("customer_id").agg(
         F.count_distinct("order_id").alias("total_orders"), total("total_amount").alias("revenue")
     )
+    # The ranking and the total need different columns, so Spark would work out the sales once for each.
+    buyers = materialize(buyers)
     best_first = [F.desc("revenue"), F.asc("customer_id")]
     top = (
         buyers.orderBy(*best_first)

@@ -2,22 +2,25 @@
 
 import argparse
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from tillhouse.analytics.mart import publish_kpis
 from tillhouse.curated.profiles import load_profiles
 from tillhouse.curated.star import STAR_JOB, load_star
-from tillhouse.feeds import CUSTOMERS
-from tillhouse.governance.anomalies import run_anomaly_rules
+from tillhouse.feeds import FEEDS, Feed
+from tillhouse.governance.anomalies import run_anomaly_rules, track_hit_changes
 from tillhouse.governance.audits import star_integrity
-from tillhouse.governance.views import register_views
+from tillhouse.governance.views import run_sql
 from tillhouse.ingest.loader import load_landed_files
-from tillhouse.ingest.records import ARCHIVE_SUFFIX, CSV_SUFFIX
+from tillhouse.ingest.records import ARCHIVE_PATTERNS
 from tillhouse.plans.backfill import backfill
 from tillhouse.plans.end_to_end import load_files_to_mart
+from tillhouse.plans.maintenance import compact_tables, free_superseded
 from tillhouse.session import build_session
-from tillhouse.sources.inputs import read_raw_feeds
+from tillhouse.sources.alerts import alerting
+from tillhouse.sources.inputs import raw_tables
 from tillhouse.sources.runs import SUCCEEDED, Run
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.cycle import DEFAULT_INTERVAL, run_cycle, start_cycles
@@ -31,37 +34,42 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    options.job(Warehouse(build_session(f"tillhouse {options.command}"), options.warehouse), options)
+    with alerting(options.command, options.alert) as alert:
+        options.job(Warehouse(build_session(f"tillhouse {options.command}"), options.warehouse, alert), options)
 
 
 def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Run everything once, from landed files to the KPI mart."""
-    load_files_to_mart(warehouse.spark, options.landing, warehouse.root, options.date)
+    load_files_to_mart(warehouse.spark, options.landing, warehouse.root, options.date, warehouse.alert)
 
 
 def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Load newly landed files into the raw tables."""
-    suffix = ARCHIVE_SUFFIX if options.archives else CSV_SUFFIX
-    load_landed_files(warehouse, options.landing, suffix=suffix, interval=options.interval)
+    patterns = {**(ARCHIVE_PATTERNS if options.archives else {}), **dict(options.pattern)}
+    load_landed_files(warehouse, options.landing, patterns=patterns, interval=options.interval)
 
 
 def _cycle(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Validate new raw rows and load the star, at an interval."""
     if options.once:
         run_cycle(warehouse, options.once, retry_orphans=options.retry_orphans)
-    else:
-        wait_for([start_cycles(warehouse, options.interval, retry_orphans=options.retry_orphans)])
+        return
+    cycles = start_cycles(warehouse, options.interval, retry_orphans=options.retry_orphans)
+    # The cycles go on meanwhile. What one compaction supersedes is freed before the next, when its readers have ended.
+    while options.compact_minutes and not cycles.awaitTermination(60 * options.compact_minutes):
+        free_superseded(warehouse)
+        compact_tables(warehouse)
+    wait_for([cycles])
 
 
 def _watch(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Bring the live tables up to date, for the customers that are validated by now."""
-    wait_for(watch_all(warehouse, warehouse.valid[CUSTOMERS].inserted(), options.interval))
+    """Bring the live tables up to date."""
+    wait_for(watch_all(warehouse, interval=options.interval))
 
 
 def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Load a folder of raw Parquet tables as dated runs would have."""
-    raw = read_raw_feeds(warehouse.spark, options.data)
-    backfill(warehouse, raw, sorted(options.dates), [load_star, publish_kpis])
+    backfill(warehouse, raw_tables(options.data), sorted(options.dates), [load_star, publish_kpis])
 
 
 def _profiles(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -70,8 +78,9 @@ def _profiles(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _anomalies(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Record the hits of the anomaly rules."""
+    """Record the hits of the anomaly rules, and which of them are new or have cleared."""
     run_anomaly_rules(warehouse, options.date)
+    track_hit_changes(warehouse)
 
 
 def _kpis(warehouse: Warehouse, _options: argparse.Namespace) -> None:
@@ -84,15 +93,23 @@ def _audit(warehouse: Warehouse, _options: argparse.Namespace) -> None:
     star_integrity(warehouse, _last_star_run(warehouse)).orderBy("table_name", "check_name").show(truncate=False)
 
 
-def _compact(warehouse: Warehouse, _options: argparse.Namespace) -> None:
-    """Fold stored updates into their rows."""
-    warehouse.compact()
+def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Merge and sort the tables' recent runs, and print the folders that are no longer needed."""
+    compact_tables(warehouse, options.thorough)
+    for path in free_superseded(warehouse):
+        print(path)
 
 
 def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Query the warehouse as a role sees it."""
-    register_views(warehouse, options.role)
-    warehouse.spark.sql(options.statement).show(options.rows, truncate=False)
+    run_sql(warehouse, options.statement, options.role, options.date).show(options.rows, truncate=False)
+
+
+def _feed_pattern(option: str) -> tuple[Feed, str]:
+    feeds, (name, _, pattern) = {feed.name: feed for feed in FEEDS}, option.partition("=")
+    if name not in feeds or not pattern:
+        raise argparse.ArgumentTypeError(f"expected FEED=REGEX, with one of the feeds {', '.join(feeds)}")
+    return feeds[name], pattern
 
 
 def _last_star_run(warehouse: Warehouse) -> Run:
@@ -110,6 +127,9 @@ def _parser() -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         options.set_defaults(job=job)
         options.add_argument("warehouse", help="the folder of the stored tables")
+        options.add_argument(
+            "--alert", type=pkgutil.resolve_name, metavar="MODULE:FUNCTION", help="call this with every failure"
+        )
         if dated:
             options.add_argument("--date", type=date.fromisoformat, default=date.today(), help="default: today")
         return options
@@ -119,10 +139,14 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest", _ingest)
     ingest.add_argument("--landing", required=True, help="the folder of delivered files")
     ingest.add_argument("--archives", action="store_true", help="load the gzip archives instead of the plain files")
+    ingest.add_argument(
+        "--pattern", type=_feed_pattern, action="append", default=[], metavar="FEED=REGEX", help="the paths to load"
+    )
     ingest.add_argument("--interval", help="keep watching at this interval, such as '1 minute'")
 
     cycle = command("cycle", _cycle)
     cycle.add_argument("--retry-orphans", action="store_true", help="hold rows until their parent comes")
+    cycle.add_argument("--compact-minutes", type=int, help="compact the warehouse this often, beside the cycles")
     schedule = cycle.add_mutually_exclusive_group()
     schedule.add_argument("--interval", default=DEFAULT_INTERVAL, help="default: %(default)s")
     schedule.add_argument("--once", type=date.fromisoformat, metavar="DATE", help="run one cycle with this date")
@@ -137,10 +161,11 @@ def _parser() -> argparse.ArgumentParser:
     command("anomalies", _anomalies, dated=True)
     command("kpis", _kpis)
     command("audit", _audit)
-    command("compact", _compact)
+    command("compact", _compact).add_argument("--thorough", action="store_true", help="leave no replaced row")
 
     sql = command("sql", _sql)
     sql.add_argument("statement")
     sql.add_argument("--role", default="ANALYST", help="default: %(default)s")
+    sql.add_argument("--date", type=date.fromisoformat, help="the day of the KPIs; default: that of the last cycle")
     sql.add_argument("--rows", type=int, default=50, help="how many rows to print; default: %(default)s")
     return parser

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import LOADED_AT
-from tillhouse.operators.bloom import narrowed
 from tillhouse.operators.history import History, version_changes
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import KeyCensus, lookup
 from tillhouse.operators.keys import with_surrogate_keys
+from tillhouse.operators.narrowing import narrowed
 from tillhouse.operators.upsert import marked_changes
 from tillhouse.sources.runs import Run
 from tillhouse.sources.tables import KeyedTable
@@ -27,8 +27,7 @@ def load_history(dimension: KeyedTable, validated: KeyedTable, history: History,
         since = dimension.label_before(since)
     source = validated.changes(run.label, after=since)
     current = narrowed(current_versions(dimension, run), source.select(history.key))
-    earlier_loads = len(dimension.labels(until=run.label))
-    dimension.write(run.label, version_changes(source, current, history, run.day, earlier_loads))
+    dimension.write(run.label, version_changes(source, current, history, run.day, dimension.run_count(run.label)))
 
 
 def overwrite_products(dimension: KeyedTable, validated: KeyedTable, run: Run) -> None:
@@ -37,7 +36,7 @@ def overwrite_products(dimension: KeyedTable, validated: KeyedTable, run: Run) -
     new = validated.read(run.label, after=since).withColumns(
         {"load_timestamp": F.col(LOADED_AT), "inserted_on": F.lit(run.day)}
     )
-    keyed = with_surrogate_keys(new, "product_id", "product_sk", len(dimension.labels(until=run.label)))
+    keyed = with_surrogate_keys(new, "product_id", "product_sk", dimension.run_count(run.label))
     if since is None:
         dimension.insert(run.label, keyed)
     else:
@@ -53,7 +52,7 @@ def current_versions(dimension: KeyedTable, run: Run, opened_after: str | None =
 
 
 def with_booked_version(
-    facts: DataFrame, dimension: KeyedTable, history: History, origin: DataFrame | None = None
+    facts: DataFrame, dimension: KeyedTable, history: History, origin: DataFrame | KeyCensus | None = None
 ) -> DataFrame:
     """Name the version that each fact is booked to: its business key and ``<entity>_version_start``."""
     start = F.col("effective_start_date").alias(f"{history.key.removesuffix('_id')}_version_start")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.curated.dimensions import current_versions
 from tillhouse.feeds import ORDER_ITEMS, ORDERS, USER_ACTIVITY
 from tillhouse.functions.money import line_amount
-from tillhouse.operators.bloom import narrowed
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import KeyCensus, lookup
+from tillhouse.operators.narrowing import narrowed
 from tillhouse.operators.sizing import fits_broadcast, sized
 from tillhouse.operators.upsert import marked_changes
 from tillhouse.sources.runs import Run
@@ -48,16 +48,18 @@ def _current_customers(warehouse: Warehouse, run: Run) -> DataFrame:
 
 def _new_sales(warehouse: Warehouse, since: str | None, run: Run) -> DataFrame:
     items = warehouse.valid[ORDER_ITEMS].read(run.label, after=since).select(*ORDER_ITEMS.fields)
+    census = KeyCensus(items, "product_id", "order_id")
     products = current_versions(warehouse.dim_product, run)
-    priced = lookup(items, products.selectExpr("product_id", "product_sk", "price AS unit_price"), "product_id")
+    products = products.selectExpr("product_id", "product_sk", "price AS unit_price")
+    priced = lookup(items, products, "product_id", origin=census)
     orders = warehouse.valid[ORDERS].inserted(run.label).select("order_id", "customer_id", "order_date")
     customers = _current_customers(warehouse, run)
     if fits_broadcast(customers):
-        sales = lookup(lookup(priced, orders, "order_id", origin=items), customers, "customer_id")
+        sales = lookup(lookup(priced, orders, "order_id", origin=census), customers, "customer_id")
     else:
         # It takes a shuffle to meet the customers, so the orders do it, being fewer than their items.
         booked = lookup(narrowed(orders, items.select("order_id")), customers, "customer_id")
-        sales = lookup(priced, sized(booked), "order_id", origin=items)
+        sales = lookup(priced, sized(booked), "order_id", origin=census)
     return sales.withColumns(
         {
             "date_id": F.col("order_date"),
@@ -75,8 +77,11 @@ def _changed_sales(warehouse: Warehouse, since: str, run: Run) -> DataFrame:
     prices = current_versions(warehouse.dim_product, run, opened_after=since)
     prices = prices.selectExpr("product_id", "price AS new_price")
 
+    # The fact is sorted by product, so a corrected item is looked for under its product.
     fact = warehouse.fact_sales
-    stored = fact.read(since, near=[quantities.select("order_item_id"), prices.select("product_id")])
+    ids, items = quantities.select("order_item_id"), warehouse.valid[ORDER_ITEMS].inserted(since).select(*fact.order)
+    items = narrowed(items, ids).join(ids, "order_item_id", "left_semi")
+    stored = fact.read(since, near=[items, prices.select("product_id")])
     corrected = stored.join(quantities, "order_item_id", "left")
     return (
         lookup(corrected, prices, "product_id", "left", origin=fact.inserted(since))

@@ -109,7 +109,7 @@ def _write_profiles(warehouse: Warehouse, run: Run) -> None:
     since = table.label_before(run.label)
 
     def appended(fact: Table) -> DataFrame:
-        return fact.written(fact.labels(since, run.label))
+        return fact.written_since(since, run.label)
 
     movements = [
         table.written([since] if since else []),

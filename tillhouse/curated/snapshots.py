@@ -4,38 +4,73 @@ A fact never moves to another version, order or time. So a changed sale adds its
 old one, an order counts when its first sale is booked to a version, and the latest dates only grow.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.curated.customers import snapshot_of
 from tillhouse.curated.dimensions import current_versions
 from tillhouse.functions.money import total
-from tillhouse.operators.bloom import narrowed
+from tillhouse.operators.narrowing import narrowed
 from tillhouse.operators.stack import stack
 from tillhouse.operators.upsert import upsert_changes
 from tillhouse.sources.runs import Run
-from tillhouse.sources.tables import KeyedTable
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
+_VERSION = ("customer_sk", "customer_id", "signup_date")
+
+
+def snapshot_after(
+    warehouse: Warehouse, run: Run, day: date | None = None, near: Sequence[DataFrame] = ()
+) -> DataFrame:
+    """The snapshot of ``day``, by default the run's, as that run left it. Only that date's partitions are read.
+
+    It includes the last rows of versions that ended during the day.
+    """
+    table, day = warehouse.fact_customer_summary, day or run.day
+    days = {label: Run.from_label(label).day for label in table.labels(until=run.label)}
+    before = max((label for label in days if days[label] < day), default=None)
+    return table.read(max((label for label in days if days[label] <= day), default=""), before, near)
 
-def snapshot_after(warehouse: Warehouse, run: Run) -> DataFrame:
-    """The snapshot of a run's date as that run left it. Only that date's partitions are read."""
-    table = warehouse.fact_customer_summary
-    earlier_days = [label for label in table.labels() if Run.from_label(label).day < run.day]
-    return table.read(run.label, after=max(earlier_days, default=None))
+
+def current_snapshot(warehouse: Warehouse, run: Run, day: date | None = None) -> DataFrame:
+    """Like ``snapshot_after``, but with each customer once, as the last version that they had on that day."""
+    day = day or run.day
+    versions = warehouse.dim_customer.read(run.label)
+    ended = versions.where(F.col("effective_end_date") == F.lit(day)).select("customer_sk")
+    return snapshot_after(warehouse, run, day).join(ended, "customer_sk", "left_anti")
 
 
 def merge_snapshot(warehouse: Warehouse, run: Run) -> None:
-    """Give every current version its row for the run's date. A later run of that date writes only changes."""
+    """Give every current version its row for the run's date.
+
+    A later run of that date reads and writes only the versions that have opened or have had a booking since.
+    """
     table = warehouse.fact_customer_summary
     since = table.label_before(run.label)
     last_run = Run.from_label(since) if since else None
     movements = _booked_since(warehouse, since, run)
-    if last_run:
-        previous = snapshot_after(warehouse, last_run)
-        movements.append(previous)
+    versions = current_versions(warehouse.dim_customer, run).select(*_VERSION)
+    if not last_run or last_run.day < run.day:
+        carried = [snapshot_after(warehouse, last_run)] if last_run else []
+        table.insert(run.label, _rolled_forward(versions, [movements, *carried], run.day))
+        return
+
+    booked = movements.select("customer_sk")
+    stored = snapshot_after(warehouse, last_run, near=[booked])
+    stored = materialize(stored.join(booked.distinct(), "customer_sk", "left_semi"))
+    still_current = narrowed(versions, stored.select("customer_id")).join(stored, "customer_sk", "left_semi")
+    opened = current_versions(warehouse.dim_customer, run, opened_after=since).select(*_VERSION)
+    snapshot = _rolled_forward(stack([still_current, opened]), [movements, stored], run.day)
+    table.write(run.label, upsert_changes(snapshot, stored, table.key, table.updatable))
+
+
+def _rolled_forward(versions: DataFrame, figures: Sequence[DataFrame], day: date) -> DataFrame:
     totals = (
-        stack(movements)
+        stack(figures)
         .groupBy("customer_sk")
         .agg(
             F.sum("total_orders").alias("total_orders"),
@@ -44,34 +79,26 @@ def merge_snapshot(warehouse: Warehouse, run: Run) -> None:
             F.max("last_activity").alias("last_activity"),
         )
     )
-    customers = current_versions(warehouse.dim_customer, run).select("customer_sk", "customer_id", "signup_date")
-    snapshot = snapshot_of(customers.join(totals, "customer_sk", "left"), run.day)
-    snapshot = snapshot.withColumn("load_timestamp", F.localtimestamp())
-    if last_run and last_run.day == run.day:
-        table.write(run.label, upsert_changes(snapshot, previous, table.key, table.updatable))
-    else:
-        table.insert(run.label, snapshot)
+    snapshot = snapshot_of(versions.join(totals, "customer_sk", "left"), day)
+    return snapshot.withColumn("load_timestamp", F.localtimestamp())
 
 
-def _booked_since(warehouse: Warehouse, since: str | None, run: Run) -> list[DataFrame]:
+def _booked_since(warehouse: Warehouse, since: str | None, run: Run) -> DataFrame:
     """What the facts written after ``since`` add to each customer version's figures."""
-    fact = warehouse.fact_sales
-    written = fact.written(fact.labels(since, run.label))
-    amounts = written.selectExpr(
+    amounts = warehouse.fact_sales.written_since(since, run.label).selectExpr(
         "customer_sk", "total_amount - coalesce(previous_amount, 0) AS total_spent", "order_date AS last_order_date"
     )
+    orders = _first_bookings(warehouse, since, run).selectExpr("customer_sk", "1 AS total_orders")
     activity = warehouse.fact_customer_activity.inserted(run.label, after=since)
-    return [
-        amounts,
-        _first_bookings(fact, since, run).selectExpr("customer_sk", "1 AS total_orders"),
-        activity.selectExpr("customer_sk", "activity_time AS last_activity"),
-    ]
+    return stack([amounts, orders, activity.selectExpr("customer_sk", "activity_time AS last_activity")])
 
 
-def _first_bookings(sales: KeyedTable, since: str | None, run: Run) -> DataFrame:
-    """The pairs of customer version and order that have a sale now, but had none after the run ``since``."""
-    bookings = sales.inserted(run.label, after=since).selectExpr("customer_sk", "order_id", "true AS is_new")
+def _first_bookings(warehouse: Warehouse, since: str | None, run: Run) -> DataFrame:
+    """Store and return the pairs of order and customer version that have had their first sale after ``since``."""
+    table = warehouse.order_bookings
+    pairs = warehouse.fact_sales.inserted(run.label, after=since).select(*table.schema.names)
+    new = pairs.distinct()
     if since is not None:
-        earlier = sales.inserted(since).selectExpr("customer_sk", "order_id", "false AS is_new")
-        bookings = bookings.union(narrowed(earlier, bookings.select("order_id")))
-    return bookings.groupBy("customer_sk", "order_id").agg(F.every("is_new").alias("is_new")).where("is_new")
+        new = new.join(narrowed(table.read(since), pairs.select("order_id")), pairs.columns, "left_anti")
+    table.write(run.label, new)
+    return table.written([run.label])

@@ -19,11 +19,11 @@ from tillhouse.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, PRODUCTS, USER_ACTIVI
 from tillhouse.operators.stack import stack
 from tillhouse.operators.upsert import CHANGE, INSERT, UPDATE
 from tillhouse.sources.literals import literal_rows
-from tillhouse.sources.runs import Run, run_date_of
+from tillhouse.sources.runs import SUCCEEDED, Run, run_date_of
 from tillhouse.sources.tables import RUN, KeyedTable
 from tillhouse.sources.warehouse import Warehouse
 
-STAR_JOB = "star"
+STAR_JOB = "curated"
 
 
 def load_star(
@@ -54,6 +54,11 @@ def load_star(
     return load_stages(warehouse, STAR_JOB, run, stages, feeds, before_stage)
 
 
+def last_star_run(warehouse: Warehouse) -> Run:
+    """The last complete run of the star; before the first, one after which all tables are empty."""
+    return warehouse.job_log(STAR_JOB).last(SUCCEEDED) or Run(0, date.min)
+
+
 def merged_tables(warehouse: Warehouse) -> list[KeyedTable]:
     """The tables that every run merges into, in load order."""
     return [
@@ -66,7 +71,10 @@ def merged_tables(warehouse: Warehouse) -> list[KeyedTable]:
 
 
 def load_accounting(warehouse: Warehouse) -> DataFrame:
-    """Per run date and table: rows inserted, rows changed and the size afterwards, counted in storage."""
+    """Per run date and table: rows inserted, rows changed and the size afterwards, counted in storage.
+
+    Runs that compaction has merged count as their last.
+    """
     tables = merged_tables(warehouse)
     loads = [(table.name, label) for table in tables for label in table.labels()]
     written = [table.written().select(F.lit(table.name).alias("table_name"), RUN, CHANGE) for table in tables]

@@ -4,17 +4,19 @@ Each rule returns ``rule_name``, ``business_key`` and ``anomaly_desc``, one row
 """
 
 from datetime import date, timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, USER_ACTIVITY
 from tillhouse.functions.money import total
-from tillhouse.operators.bloom import narrowed
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.sizing import fits_broadcast, sized
+from tillhouse.operators.narrowing import narrowed
+from tillhouse.operators.sizing import sized
 from tillhouse.operators.stack import stack
 from tillhouse.quality.stage import validated_through
+from tillhouse.sources.runs import Run
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.warehouse import Warehouse
 
@@ -78,9 +80,7 @@ def unsold_products(
 ) -> DataFrame:
     """Products that are on no recent order, however new they are."""
     recent = sized(orders.where(is_recent(as_of, days)).select("order_id"))
-    lines = items.select("order_id", "product_id")
-    if not fits_broadcast(recent):
-        lines = sized(narrowed(lines, recent))
+    lines = narrowed(items.select("order_id", "product_id"), recent)
     sold = lookup(lines, recent, "order_id", "left_semi").select("product_id").distinct()
     return _absent(products, sold, "PRODUCT_NO_SALES", "product_id", days)
 
@@ -91,13 +91,41 @@ def barely_active_customers(activity: DataFrame, minimum: int = MIN_ACTIVITIES)
     return _hits(rare, "LOW_ACTIVITY", "customer_id", F.lit(_DESCRIPTIONS["LOW_ACTIVITY"]))
 
 
-def run_anomaly_rules(warehouse: Warehouse, as_of: date) -> None:
-    """Record the hits of all six rules under ``as_of``. The hits of earlier dates stay."""
-    until = validated_through(warehouse, as_of).label
+def run_anomaly_rules(warehouse: Warehouse, run: Run | date) -> None:
+    """Record the hits of all six rules under the run's date. The hits of earlier dates stay.
+
+    Args:
+        run: The date, to judge all that is validated; or a quality run, to judge the tables as it left them.
+    """
+    run = run if isinstance(run, Run) else validated_through(warehouse, run)
     log = warehouse.job_log(ANOMALY_JOB)
-    with log.attempt(log.next_run(as_of)), scratch_scope():
-        stamps = {"as_of": F.lit(as_of), "detected_at": F.localtimestamp()}
-        warehouse.anomaly_hits.publish(as_of, _all_hits(warehouse, until, as_of).withColumns(stamps))
+    with log.attempt(log.next_run(run.day)), scratch_scope():
+        stamps = {"as_of": F.lit(run.day), "detected_at": F.localtimestamp()}
+        warehouse.anomaly_hits.publish(run.day, _all_hits(warehouse, run.label, run.day).withColumns(stamps))
+
+
+def track_hit_changes(warehouse: Warehouse) -> None:
+    """Record for each date with hits which are new, continuing or cleared, and since when they have been open.
+
+    A date is compared with the open hits of the one before it, so earlier hits are not read again. The last
+    date that was tracked is done anew, since its rules may have run again.
+    """
+    hits, changes = warehouse.anomaly_hits, warehouse.anomaly_changes
+    days, tracked = hits.days(), max(changes.days(), default=date.min)
+    key = ["rule_name", "business_key"]
+    for before, day in pairwise([date.min, *days]):
+        if day < tracked:
+            continue
+        were_open = changes.on(before).where("status != 'cleared'").alias("earlier")
+        compared = hits.on(day).alias("now").join(were_open, key, "full")
+        status = "CASE WHEN as_of IS NULL THEN 'cleared' WHEN open_since IS NULL THEN 'new' ELSE 'continuing' END"
+        columns = [
+            f"DATE '{day}' AS run_date",
+            f"{status} AS status",
+            "coalesce(now.anomaly_desc, earlier.anomaly_desc) AS anomaly_desc",
+            "coalesce(open_since, as_of) AS open_since",
+        ]
+        changes.publish(day, compared.selectExpr(*key, *columns))
 
 
 def _all_hits(warehouse: Warehouse, until: str, as_of: date) -> DataFrame:

@@ -23,6 +23,13 @@ def anomaly_engine_run(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     return warehouse.anomaly_hits.on(as_of).drop("as_of", "detected_at")
 
 
+def anomaly_hit_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all six rules after each dated quality run, and show which hits are new, continuing or cleared."""
+    warehouse = backfilled(spark, data_dir, later_jobs=[anomalies.run_anomaly_rules])
+    anomalies.track_hit_changes(warehouse)
+    return warehouse.anomaly_changes.read()
+
+
 def sales_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days whose order total is more than twice the mean daily total."""
     return anomalies.sales_spikes(FullLoad.of(spark, data_dir).orders)

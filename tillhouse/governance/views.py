@@ -1,30 +1,57 @@
 """The warehouse as SQL views, for readers who query it by name."""
 
+from collections.abc import Callable
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from tillhouse.curated.star import STAR_JOB, merged_tables
+from tillhouse.analytics.mart import star_kpis
+from tillhouse.curated.star import last_star_run, merged_tables
 from tillhouse.governance.masking import UNMASKED_ROLES, masked
-from tillhouse.sources.runs import SUCCEEDED
 from tillhouse.sources.warehouse import Warehouse
 
 
-def register_views(warehouse: Warehouse, role: str) -> list[str]:
+def run_sql(warehouse: Warehouse, statement: str, role: str, as_of: date | None = None) -> DataFrame:
+    """Answer ``statement`` from the views of ``register_views``, so always from the last finished cycle."""
+    register_views(warehouse, role, as_of, wanted=lambda name: name in statement.lower())
+    return warehouse.spark.sql(statement)
+
+
+def register_views(
+    warehouse: Warehouse, role: str, as_of: date | None = None, wanted: Callable[[str], bool] = lambda name: True
+) -> list[str]:
     """Make temporary views of what ``role`` may see, and return their names.
 
-    All roles get the star, the last profiles and KPIs, and the anomaly hits. The validated tables and
-    the logs hold full names, so only roles that see those get them. The star's views show its last
-    complete run, even while another is being written; call again to move on.
+    All roles get the star, the five ``kpi_`` views on it, the last profiles and the anomaly hits. The validated
+    tables and the logs hold full names, so only roles that see those get them. The views show the star's last
+    complete run, even while another is being written; call again to move on. No figure has to be published first.
+
+    Args:
+        as_of: The day whose snapshot and recent activity the KPIs count; by default that of the last run.
     """
-    last = warehouse.job_log(STAR_JOB).last(SUCCEEDED)
-    until = last.label if last else ""
-    views: dict[str, DataFrame] = {table.name: table.read(until) for table in merged_tables(warehouse)}
-    views |= {table.name: table.read() for table in (warehouse.dim_date, warehouse.anomaly_hits)}
-    views |= {f"kpi_{name}": table.latest() for name, table in warehouse.kpis.items()}
-    views[warehouse.customer_360.name] = warehouse.customer_360.latest()
+    run = last_star_run(warehouse)
+    views: dict[str, Callable[[], DataFrame]] = {
+        **{table.name: partial(table.read, run.label) for table in merged_tables(warehouse)},
+        **{table.name: table.read for table in (warehouse.dim_date, warehouse.anomaly_hits)},
+        **{f"kpi_{name}": partial(_without_month, kpi) for name, kpi in star_kpis(warehouse, run, as_of).items()},
+        warehouse.customer_360.name: warehouse.customer_360.latest,
+    }
+    with_names = {table.name: partial(table.read, run.label) for table in warehouse.valid.values()}
+    with_names |= {table.name: table.read for table in (warehouse.exception_log, warehouse.load_errors)}
     if role in UNMASKED_ROLES:
-        views |= {table.name: table.read(until) for table in warehouse.valid.values()}
-        views |= {table.name: table.read() for table in (warehouse.exception_log, warehouse.load_errors)}
+        views |= with_names
+    else:
+        for name in filter(wanted, with_names):
+            warehouse.spark.catalog.dropTempView(name)
 
-    for name, rows in views.items():
+    names = sorted(filter(wanted, views))
+    for name in names:
+        rows = views[name]()
         (masked(rows, "name", role) if "name" in rows.columns else rows).createOrReplaceTempView(name)
-    return sorted(views)
+    return names
+
+
+def _without_month(kpi: Callable[[], DataFrame]) -> DataFrame:
+    """Only the mart keeps the month's number beside its name."""
+    return kpi().drop("month")

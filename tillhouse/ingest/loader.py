@@ -1,5 +1,6 @@
 """Loading landed files into the raw tables: each path once, and past any record that does not convert."""
 
+import hashlib
 from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import partial
@@ -10,37 +11,42 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.concurrency import side_by_side
 from tillhouse.feeds import FEEDS, LOADED_AT, Feed
-from tillhouse.ingest.records import CSV_SUFFIX, parse_records
+from tillhouse.ingest.records import CSV_PATTERNS, is_taken, parse_records
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.sizing import cached
+from tillhouse.operators.narrowing import narrowed
+from tillhouse.operators.sizing import cached, sized
 from tillhouse.operators.stack import stack
 from tillhouse.sources.landing import line_stream, with_delivery
 from tillhouse.sources.literals import no_rows
-from tillhouse.sources.runs import Run
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.running import batch_label, start_stream, wait_for
+from tillhouse.streaming.running import start_stream, wait_for
 
 # What names a piece of a delivery. A plain file is a delivery in one piece.
 _PIECE = ("file_path", "arrived_at", "first_line")
 
+# Under this name a run records the pattern and the micro-batch that it handles.
+_BATCH = "batch"
+
 
 def load_landed_files(
     warehouse: Warehouse,
     landing_dir: str,
     feeds: Iterable[Feed] = FEEDS,
-    suffix: str = CSV_SUFFIX,
+    patterns: Mapping[Feed, str] | None = None,
     keep_text: bool = False,
     interval: str | None = None,
 ) -> None:
     """Load the files that have landed since the last call, all feeds at once.
 
     Args:
-        suffix: The ending of the paths to load; case matters. Each ending has its own position, so
-            '.csv.gz' backfills the archives that '.csv' passes over.
+        patterns: For some feeds, a regular expression for the whole paths to load, in the place of
+            ``CSV_PATTERNS``. A new pattern catches up on the files that earlier ones passed over,
+            and loads none of theirs again.
         keep_text: Also store each record's fields as delivered, in ``delivered_fields``.
         interval: Keep watching at this interval instead of returning.
     """
-    starts = [partial(watch_feed, warehouse, landing_dir, feed, suffix, keep_text, interval) for feed in feeds]
+    patterns = {**CSV_PATTERNS, **(patterns or {})}
+    starts = [partial(watch_feed, warehouse, landing_dir, feed, patterns[feed], keep_text, interval) for feed in feeds]
     wait_for(side_by_side(warehouse.spark, starts))
 
 
@@ -48,19 +54,25 @@ def watch_feed(
     warehouse: Warehouse,
     landing_dir: str,
     feed: Feed,
-    suffix: str = CSV_SUFFIX,
+    pattern: str,
     keep_text: bool = False,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Start the stream that loads one feed's landing folder. See ``load_landed_files``."""
-    stream = f"{feed.name}{suffix}"
+    """Start the stream that loads one feed's landing folder; a feed can have one at a time."""
+    log = warehouse.job_log(ingest_job(feed))
 
     def load(lines: DataFrame, batch_id: int) -> None:
-        with warehouse.job_log(f"ingest_{stream}").attempt(Run(batch_id + 1, date.today())):
-            _load_batch(warehouse, landing_dir, feed, lines, f"{batch_label(batch_id)}_{stream}", keep_text)
+        run = log.run_for(_BATCH, [pattern, batch_id], date.today())
+        log.require_turn(run)
+        with log.attempt(run, {_BATCH: [pattern, batch_id]}):
+            _load_batch(warehouse, landing_dir, feed, pattern, lines, run.label, keep_text)
+
+    position = warehouse.checkpoint(f"ingest/{feed.name}-{hashlib.sha256(pattern.encode()).hexdigest()[:16]}")
+    return start_stream(line_stream(warehouse.spark, landing_dir, feed, pattern), load, position, interval)
 
-    lines = line_stream(warehouse.spark, landing_dir, feed, suffix)
-    return start_stream(lines, load, warehouse.checkpoint(f"ingest/{stream}"), interval)
+
+def ingest_job(feed: Feed) -> str:
+    return f"ingest_{feed.name}"
 
 
 def append_raw(warehouse: Warehouse, label: str, batches: Mapping[Feed, DataFrame]) -> None:
@@ -74,7 +86,7 @@ def append_raw(warehouse: Warehouse, label: str, batches: Mapping[Feed, DataFram
 
 
 def _load_batch(
-    warehouse: Warehouse, landing_dir: str, feed: Feed, lines: DataFrame, label: str, keep_text: bool
+    warehouse: Warehouse, landing_dir: str, feed: Feed, pattern: str, lines: DataFrame, label: str, keep_text: bool
 ) -> None:
     """Number the lines, then store the records, the skipped lines and, last, the deliveries.
 
@@ -86,11 +98,15 @@ def _load_batch(
         return
     # The batch is one fixed file scan, so a line has the same position in both passes.
     lines = lines.withColumn("position", F.monotonically_increasing_id())
-    with cached(_judged_blocks(lines, landing_dir, log.read())) as blocks:
-        if not blocks.count():
+    counts = lines.groupBy("file", "modified", "block").agg(
+        F.min("position").alias("start"), F.count("*").alias("lines")
+    )
+    with cached(with_delivery(counts, landing_dir).where(is_taken(feed, pattern))) as found:
+        if not found.count():
             return
+        blocks = _judged_blocks(found, narrowed(log.read(), found.select("file_path")))
         to_read = blocks.where(F.col("status") == "read").select("file", "block", "file_path", "arrived_at", "shift")
-        numbered = lookup(lines, to_read, ["file", "block"]).select(
+        numbered = lookup(lines, sized(to_read), ["file", "block"]).select(
             "file_path",
             (F.col("position") + F.col("shift")).alias("line_no"),
             F.col("arrived_at").alias(LOADED_AT),
@@ -100,15 +116,12 @@ def _load_batch(
         log.write(label, blocks.groupBy(*_PIECE, "status").agg(F.sum("lines").alias("lines")))
 
 
-def _judged_blocks(lines: DataFrame, landing_dir: str, earlier: DataFrame) -> DataFrame:
-    """One row per block of a file: its delivery, whether to read it, and the ``shift`` from position to line number.
+def _judged_blocks(blocks: DataFrame, earlier: DataFrame) -> DataFrame:
+    """For each block of a delivered file: whether to read it, and the ``shift`` from position to line number.
 
     Of a path's deliveries the one that an ``earlier`` batch began is read, or else the earliest; and
     of that delivery each piece once.
     """
-    blocks = lines.groupBy("file", "modified", "block").agg(
-        F.min("position").alias("start"), F.count("*").alias("lines")
-    )
     loaded = earlier.where("status = 'read'").select(*_PIECE)
     # The loaded pieces have no file, which puts them first in both orders.
     chosen_arrival = F.first("arrived_at").over(
@@ -117,7 +130,7 @@ def _judged_blocks(lines: DataFrame, landing_dir: str, earlier: DataFrame) -> Da
     chosen_file = F.first("file").over(Window.partitionBy(*_PIECE).orderBy("file"))
     is_due = (F.col("arrived_at") == chosen_arrival) & (F.col("file") == chosen_file)
     lines_before = F.sum("lines").over(Window.partitionBy("file_path", "file").orderBy("block")) - F.col("lines")
-    judged = stack([with_delivery(blocks, landing_dir), loaded]).repartition("file_path")
+    judged = stack([blocks, loaded]).repartition("file_path")
     return judged.withColumns(
         {
             "status": F.when(is_due, "read").otherwise("repeat"),
@@ -138,6 +151,6 @@ def _store_records(warehouse: Warehouse, feed: Feed, records: DataFrame, label:
             warehouse.spark,
             [
                 partial(warehouse.raw[feed].write, label, parsed.where(~skipped)),
-                partial(warehouse.load_errors.write, label, errors),
+                partial(warehouse.load_errors.write, f"{label}_{feed.name}", errors),
             ],
         )

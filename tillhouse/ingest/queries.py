@@ -4,7 +4,7 @@ They restore the deliveries as files in a temporary landing folder, run the load
 their result back from the tables that the loaders wrote.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +12,21 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds import CUSTOMERS, FEEDS, LOADED_AT, ORDER_ITEMS, ORDERS, PRODUCTS, USER_ACTIVITY, Feed
 from tillhouse.ingest.loader import load_landed_files
-from tillhouse.ingest.records import ARCHIVE_SUFFIX, delivery_report
+from tillhouse.ingest.records import ARCHIVE_PATTERNS, CSV_PATTERNS, delivery_report, taken_lines
 from tillhouse.operators.stack import stack
 from tillhouse.periods import RUN_DATES
 from tillhouse.sources.inputs import read_landing_lines
 from tillhouse.sources.landing import restore_deliveries
 from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.tables import RUN
 from tillhouse.sources.warehouse import Warehouse
 
+# Patterns that also take some feeds' files in upper case and other feeds' archives.
+WIDER_PATTERNS = {
+    **dict.fromkeys((CUSTOMERS, PRODUCTS), r".*\.(csv|CSV)"),
+    **dict.fromkeys((ORDERS, ORDER_ITEMS), r".*\.csv(\.gz)?"),
+}
+
 
 def ingest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer records of the landed files, without those whose quoting or signup date is broken."""
@@ -59,9 +66,9 @@ def file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_compressed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the raw tables from the gzip archives, and show each loaded record's fields as delivered."""
     warehouse, landing_dir = Warehouse.temporary(spark), scratch_folder(spark, "landing")
-    archives = read_landing_lines(spark, data_dir).where(F.col("file_path").endswith(ARCHIVE_SUFFIX))
+    archives = taken_lines(read_landing_lines(spark, data_dir), ARCHIVE_PATTERNS)
     restore_deliveries(archives, landing_dir, compression="gzip")
-    load_landed_files(warehouse, landing_dir, suffix=ARCHIVE_SUFFIX, keep_text=True)
+    load_landed_files(warehouse, landing_dir, patterns=ARCHIVE_PATTERNS, keep_text=True)
     return stack(
         table.read().select(
             F.lit(feed.name).alias("entity"),
@@ -76,7 +83,7 @@ def ingest_compressed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def auto_ingest(spark: SparkSession, data_dir: str, stop_after: date = RUN_DATES[0]) -> DataFrame:
     """Load the files that arrived up to ``stop_after``, stop, resume with the rest, and count what each loaded."""
     warehouse, landing_dir = Warehouse.temporary(spark), scratch_folder(spark, "landing")
-    lines = read_landing_lines(spark, data_dir)
+    lines = taken_lines(read_landing_lines(spark, data_dir))
     before_stop = F.col("arrived_at").cast("date") <= F.lit(stop_after)
     for arrived in (before_stop, ~before_stop):
         restore_deliveries(lines.where(arrived), landing_dir)
@@ -92,9 +99,29 @@ def auto_ingest(spark: SparkSession, data_dir: str, stop_after: date = RUN_DATES
     )
 
 
+def ingest_by_pattern(spark: SparkSession, data_dir: str, widened: Mapping[Feed, str] = WIDER_PATTERNS) -> DataFrame:
+    """Load by the default patterns and then by ``widened`` ones, and show for every path which start took it."""
+    warehouse, landing_dir = Warehouse.temporary(spark), scratch_folder(spark, "landing")
+    lines, packed = read_landing_lines(spark, data_dir), F.col("file_path").endswith(".gz")
+    restore_deliveries(lines.where(~packed), landing_dir)
+    restore_deliveries(lines.where(packed), landing_dir, compression="gzip")
+    load_landed_files(warehouse, landing_dir)
+    first_start = {feed: max(log.labels(), default="") for feed, log in warehouse.deliveries.items()}
+    load_landed_files(warehouse, landing_dir, patterns=widened)
+
+    paths = [lines.select("file_path")]
+    for feed, log in warehouse.deliveries.items():
+        start = f"if({RUN} > '{first_start[feed]}', 2, 1) AS start"
+        paths.append(log.written().selectExpr("file_path", f"'{feed.name}' AS entity", start))
+        paths.append(warehouse.raw[feed].read().selectExpr("file_path", "true AS loaded"))
+    figures = ("max(entity) AS entity", "min(start) AS taken_in", "count(loaded) AS loaded_records")
+    return stack(paths).groupBy("file_path").agg(*map(F.expr, figures))
+
+
 def _loaded(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> Warehouse:
     warehouse, landing_dir = Warehouse.temporary(spark), scratch_folder(spark, "landing")
-    restore_deliveries(read_landing_lines(spark, data_dir), landing_dir, feeds)
+    lines = taken_lines(read_landing_lines(spark, data_dir), {feed: CSV_PATTERNS[feed] for feed in feeds})
+    restore_deliveries(lines, landing_dir, feeds)
     load_landed_files(warehouse, landing_dir, feeds)
     return warehouse
 

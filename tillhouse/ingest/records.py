@@ -1,20 +1,34 @@
 """Turning delivered lines into typed records, or into the cause for skipping them."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import FEEDS, Feed
 from tillhouse.functions.csv_fields import convert, field_text, split_line
+from tillhouse.sources.landing import matches
 
-CSV_SUFFIX = ".csv"
-ARCHIVE_SUFFIX = ".csv.gz"
+# Regular expressions for the paths, feed's folder included, that are loaded by default and as archives.
+CSV_PATTERNS = {feed: rf".*{feed.name}.*\.csv" for feed in FEEDS}
+ARCHIVE_PATTERNS = dict.fromkeys(FEEDS, r".*\.csv\.gz")
 
 # The columns that hold a line's fields as text, as many as the widest feed has.
 _TEXTS = [f"_text_{index}" for index in range(max(len(feed.fields) for feed in FEEDS))]
 
 
+def is_taken(feed: Feed, pattern: str) -> Column:
+    """Whether a ``file_path`` lies in the feed's folder and matches ``pattern``."""
+    return F.col("file_path").startswith(f"{feed.name}/") & matches(F.col("file_path"), pattern)
+
+
+def taken_lines(lines: DataFrame, patterns: Mapping[Feed, str] = CSV_PATTERNS) -> DataFrame:
+    """The archived lines of the paths that one of the feeds takes; no others are worth restoring."""
+    return lines.where(reduce(or_, (is_taken(feed, pattern) for feed, pattern in patterns.items())))
+
+
 def is_record() -> Column:
     """False for the first line, which is the header whatever it holds, and for lines of only spaces."""
     return (F.col("line_no") != 1) & (F.trim("line_text") != "")
@@ -42,7 +56,7 @@ def delivery_report(lines: DataFrame) -> DataFrame:
     'read' otherwise. Only a delivery that is read has records; the ragged ones are among the loaded.
     """
     path = F.col("file_path")
-    taken_by = {feed: path.startswith(f"{feed.name}/") & path.endswith(CSV_SUFFIX) for feed in FEEDS}
+    taken_by = {feed: is_taken(feed, pattern) for feed, pattern in CSV_PATTERNS.items()}
     outcomes = [F.when(taken, _outcome(feed)) for feed, taken in taken_by.items()]
     counted = {"loaded_records": ["whole", "ragged"], "skipped_records": ["skipped"], "ragged_records": ["ragged"]}
     counts = [F.count_if(F.col("outcome").isin(some)).alias(name) for name, some in counted.items()]

@@ -3,10 +3,10 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.bloom import narrowed, require_same_types
+from tillhouse.operators.narrowing import narrowed
 from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.sources.literals import literal_rows
 
@@ -15,27 +15,52 @@ _SHARES_PER_PARTITION = 8
 _MIN_SHARE_ROWS = 500
 # This bounds the broadcast list of hot slots.
 _MAX_SHARES = 4096
-# Keys are counted in hash slots, so at most 65,536 counts are collected to find the hot ones.
+# Keys are counted in hash slots, so at most 65,536 counts of a column are collected to find the hot ones.
 _SLOTS_PER_SHARE = 16
 
 
+class KeyCensus:
+    """How ``rows`` spread over hash slots of their keys. The first question also counts the ``expected`` columns."""
+
+    def __init__(self, rows: DataFrame, *expected: str):
+        self.rows = rows
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self.shares = min(partitions * _SHARES_PER_PARTITION, _MAX_SHARES)
+        self._expected = {(name,) for name in expected}
+        self._counts: dict[tuple[str, ...], dict[int, int]] = {}
+
+    def slot(self, key: Sequence[str]) -> Column:
+        return F.pmod(F.xxhash64(*key), F.lit(self.shares * _SLOTS_PER_SHARE))
+
+    def rows_by_slot(self, key: Sequence[str]) -> dict[int, int]:
+        if tuple(key) not in self._counts:
+            due = sorted({tuple(key), *self._expected} - self._counts.keys())
+            slots = self.rows.select(F.posexplode(F.array(*map(self.slot, due))))
+            counts = slots.groupBy("pos", "col").count().collect()
+            for position, columns in enumerate(due):
+                self._counts[columns] = {slot: rows for at, slot, rows in counts if at == position}
+        return self._counts[tuple(key)]
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     key: str | Sequence[str],
     how: str = "inner",
-    origin: DataFrame | None = None,
+    origin: DataFrame | KeyCensus | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key.
 
     A small table is broadcast. A large one is narrowed to the keys of ``rows`` before it is shuffled,
     if those are few. Unless the rows are small too, their keys are counted and the hot ones salted.
     Spark's own skew handling would not do: it passes over a join that has an aggregate as one side.
+    Without a hot key the join is on the plain key, so a side that is partitioned by it stays in place.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         origin: What ``rows`` were before earlier joins. Its keys are counted in their place, which
-            spares computing those joins twice. It must have every key that ``rows`` have.
+            spares computing those joins twice. It must have every key that ``rows`` have. Lookups
+            that share one census of it share one count.
     """
     key = [key] if isinstance(key, str) else list(key)
     if how in ("left_semi", "left_anti") and table.columns != key:
@@ -43,29 +68,26 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
 
-    origin = rows if origin is None else origin
-    if fits_broadcast(origin):
-        return rows.join(narrowed(table, origin.select(*key)), key, how)
+    census = origin if isinstance(origin, KeyCensus) else KeyCensus(rows if origin is None else origin)
+    if fits_broadcast(census.rows):
+        return rows.join(narrowed(table, census.rows.select(*key)), key, how)
 
-    require_same_types(rows, table, key)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = min(partitions * _SHARES_PER_PARTITION, _MAX_SHARES)
-    slots = shares * _SLOTS_PER_SHARE
-    slot_rows = dict(origin.groupBy(F.pmod(F.xxhash64(*key), F.lit(slots))).count().collect())
+    _require_same_types(rows, table, key)
+    slot_rows = census.rows_by_slot(key)
     row_count = sum(slot_rows.values())
-    table = narrowed(table, origin.select(*key), key_count=row_count)
+    table = narrowed(table, census.rows.select(*key), key_count=row_count)
 
-    # The join sorts on the hash first, which is quicker than comparing ids that begin alike.
-    content = [name for name in origin.columns if name in rows.columns]
-    rows, table = (side.withColumn("_hash", F.xxhash64(*key)) for side in (rows, table))
-    fair_share = max(row_count / shares, _MIN_SHARE_ROWS)
-    if hot_slots := {slot: math.ceil(count / fair_share) for slot, count in slot_rows.items() if count > fair_share}:
-        rows, table = _salted(rows, table, slots, hot_slots, content)
-    return rows.join(table, ["_hash", *key], how).drop("_hash")
+    fair_share = max(row_count / census.shares, _MIN_SHARE_ROWS)
+    hot_slots = {slot: math.ceil(count / fair_share) for slot, count in slot_rows.items() if count > fair_share}
+    if not hot_slots:
+        return rows.join(table, key, how)
+    content = [name for name in census.rows.columns if name in rows.columns]
+    rows, table = _salted(rows, table, census.slot(key), hot_slots, content)
+    return rows.join(table, [*key, "_salt"], how).drop("_salt")
 
 
 def _salted(
-    rows: DataFrame, table: DataFrame, slots: int, hot_slots: Mapping[int, int], content: Sequence[str]
+    rows: DataFrame, table: DataFrame, slot: Column, hot_slots: Mapping[int, int], content: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Spread the rows of each hot slot over its shares, and give every share the table rows that it needs."""
     shares = F.broadcast(literal_rows(rows.sparkSession, hot_slots.items(), "_slot bigint, _shares int"))
@@ -74,11 +96,17 @@ def _salted(
     one_salt = F.pmod(F.hash(*content, F.spark_partition_id()), F.col("_shares"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_shares") - 1))
     return tuple(
-        side.withColumn("_slot", F.pmod("_hash", F.lit(slots)))
+        side.withColumn("_slot", slot)
         .join(shares, "_slot", "left")
         .fillna({"_shares": 1})
         .withColumn("_salt", salt)
-        .withColumn("_hash", F.expr("_hash ^ _salt"))
-        .drop("_slot", "_shares", "_salt")
+        .drop("_slot", "_shares")
         for side, salt in ((rows, one_salt), (table, every_salt))
     )
+
+
+def _require_same_types(one: DataFrame, other: DataFrame, key: Sequence[str]) -> None:
+    """Equal values of different types have different hashes, and would silently fail to meet."""
+    for name in key:
+        if one.schema[name].dataType != other.schema[name].dataType:
+            raise TypeError(f"the key column {name} must have the same type on both sides")

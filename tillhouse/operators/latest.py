@@ -9,11 +9,9 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: str, limit: int,
     """The first ``limit`` rows of each group in the SQL ``order``, numbered from 1 in the column ``rank``.
 
     Spark applies such a limit in every task before the shuffle (``WindowGroupLimit``), so a hot
-    group reaches its reducer as a few rows per task.
+    group reaches its reducer as a few rows per task. A following join on the group needs no shuffle of these rows.
     """
-    columns = ", ".join(group)
-    # Sorting on the hash first is quicker than comparing ids that begin alike.
-    position = f"row_number() OVER (PARTITION BY xxhash64({columns}), {columns} ORDER BY {order}) AS {rank}"
+    position = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {order}) AS {rank}"
     return rows.selectExpr("*", position).where(f"{rank} <= {limit}")
 
 

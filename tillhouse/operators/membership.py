@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.bloom import narrowed
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.narrowing import narrowed
 from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.sources.scratch import materialize
 

@@ -5,6 +5,9 @@ from datetime import date
 # The day that stands in for "today".
 AS_OF = date(2025, 6, 30)
 
+# The first day for which daily figures are rebuilt.
+FIRST_TRADING_DAY = date(2023, 7, 1)
+
 # The quarter ends on which history is loaded, one incremental run each.
 RUN_DATES = (date(2024, 12, 31), date(2025, 3, 31), AS_OF)
 

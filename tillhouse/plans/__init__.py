@@ -1 +1 @@
-"""Jobs that span several layers: dated backfills and the load from files to the KPI mart."""
+"""Jobs that span several layers: dated backfills, the load from files to the KPIs, and upkeep."""

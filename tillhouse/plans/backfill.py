@@ -1,47 +1,61 @@
 """Load a finished raw history into a warehouse the way that dated incremental runs would have."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import side_by_side
 from tillhouse.curated.profiles import load_profiles
 from tillhouse.curated.star import load_star
 from tillhouse.feeds import FEEDS, LOADED_AT, Feed, with_ancestors
+from tillhouse.ingest.loader import append_raw
 from tillhouse.periods import RUN_DATES
 from tillhouse.quality.stage import run_quality, validated_through
-from tillhouse.sources.inputs import read_raw_feeds
+from tillhouse.sources.inputs import raw_tables, read_raw_feeds
 from tillhouse.sources.runs import Run
 from tillhouse.sources.warehouse import Warehouse
 
 Job = Callable[[Warehouse, Run], object]
 
 
-def run_date_of_row(run_dates: Sequence[date]) -> Column:
+def run_date_of_row(run_dates: Sequence[date], stamp: str = LOADED_AT) -> Column:
     """The date of the run that takes a raw row. Rows without a stamp go with the first."""
-    loaded_on = F.coalesce(F.col(LOADED_AT).cast("date"), F.lit(run_dates[0]))
+    loaded_on = F.coalesce(F.col(stamp).cast("date"), F.lit(run_dates[0]))
     *earlier, last = map(F.lit, run_dates)
     return F.coalesce(*[F.when(loaded_on <= day, day) for day in earlier], last)
 
 
+def load_limits(run_dates: Sequence[date]) -> list[date | None]:
+    """Each run takes the rows stamped up to the end of its date, and the last takes all that are left."""
+    return [*(day + timedelta(days=1) for day in run_dates[:-1]), None]
+
+
+def replay_raw(warehouse: Warehouse, data_dir: str, feeds: Iterable[Feed] = FEEDS) -> Iterator[date]:
+    """Append a data folder's rows to the warehouse's raw tables run by run, and yield each run's date."""
+    history = read_raw_feeds(warehouse.spark, data_dir, feeds)
+    taken_on = run_date_of_row(RUN_DATES)
+    for run_date in RUN_DATES:
+        batches = {feed: rows.where(taken_on == F.lit(run_date)) for feed, rows in history.items()}
+        append_raw(warehouse, run_date.isoformat(), batches)
+        yield run_date
+
+
 def backfill(
     warehouse: Warehouse,
-    raw: Mapping[Feed, DataFrame],
+    raw: Mapping[Feed, str],
     run_dates: Sequence[date],
     later_jobs: Sequence[Job] = (),
     retry_orphans: bool = False,
 ) -> None:
     """On each date run the quality stage, and then the ``later_jobs`` in order.
 
-    Each run takes the rows stamped up to the end of its date, and the last takes all that are left.
-
     A job reads its inputs as its own run left them. So the dates move through the jobs as on an
     assembly line: while one job works on a date, the job before it takes the next.
     """
-    loaded_before = [*(day + timedelta(days=1) for day in run_dates[:-1]), None]
+    loaded_before = load_limits(run_dates)
     validated: list[Run] = []
 
     def validate(index: int) -> None:
@@ -66,7 +80,7 @@ def backfilled(
 ) -> Warehouse:
     """A temporary warehouse backfilled with ``feeds``, and their parents, from a data folder."""
     warehouse = Warehouse.temporary(spark)
-    backfill(warehouse, read_raw_feeds(spark, data_dir, with_ancestors(feeds)), run_dates, later_jobs, retry_orphans)
+    backfill(warehouse, raw_tables(data_dir, with_ancestors(feeds)), run_dates, later_jobs, retry_orphans)
     return warehouse
 
 

@@ -1,20 +1,24 @@
-"""Everything in one call: from landed files to the published KPI mart."""
+"""Everything in one call: from landed files to the star, and on to the published KPI mart."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.mart import headline_measures, publish_kpis
+from tillhouse.analytics.mart import headline_measures, kpi_label, publish_kpis
 from tillhouse.concurrency import side_by_side
 from tillhouse.curated.star import load_star
 from tillhouse.governance.anomalies import run_anomaly_rules
+from tillhouse.governance.views import run_sql
 from tillhouse.ingest.loader import load_landed_files
-from tillhouse.periods import AS_OF
+from tillhouse.ingest.records import taken_lines
+from tillhouse.operators.stack import stack
+from tillhouse.periods import AS_OF, RUN_DATES
+from tillhouse.plans.backfill import run_date_of_row
+from tillhouse.sources.alerts import Alert, alerting
 from tillhouse.sources.inputs import read_landing_lines
 from tillhouse.sources.landing import restore_deliveries
-from tillhouse.sources.runs import Alert
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.cycle import run_cycle
@@ -22,6 +26,12 @@ from tillhouse.streaming.cycle import run_cycle
 END_TO_END_JOB = "files_to_mart"
 
 
+def load_files_to_star(warehouse: Warehouse, landing_dir: str, run_date: date) -> None:
+    """Ingest new files, validate their rows and load the star, on which the KPI views then show them."""
+    load_landed_files(warehouse, landing_dir)
+    run_cycle(warehouse, run_date)
+
+
 def load_files_to_mart(
     spark: SparkSession, landing_dir: str, output_dir: str, as_of: date, alert: Alert | None = None
 ) -> Warehouse:
@@ -29,17 +39,28 @@ def load_files_to_mart(
 
     Every step resumes where it stopped, so the call can be repeated after a failure or on a later date.
     """
-    warehouse = Warehouse(spark, output_dir, alert)
-    log = warehouse.job_log(END_TO_END_JOB)
-    with log.attempt(log.next_run(as_of)):
-        load_landed_files(warehouse, landing_dir)
-        run_cycle(warehouse, as_of)
-        # A cycle without new rows leaves the star alone, but the KPIs need a snapshot of this date.
-        run = load_star(warehouse, as_of)
-        side_by_side(spark, [partial(run_anomaly_rules, warehouse, as_of), partial(publish_kpis, warehouse, run)])
+    with alerting(END_TO_END_JOB, alert) as relay:
+        warehouse = Warehouse(spark, output_dir, relay)
+        log = warehouse.job_log(END_TO_END_JOB, alerts=False)
+        with log.attempt(log.next_run(as_of)):
+            load_files_to_star(warehouse, landing_dir, as_of)
+            # A cycle without new rows leaves the star alone, but the KPIs need a snapshot of this date.
+            run = load_star(warehouse, as_of)
+            side_by_side(spark, [partial(run_anomaly_rules, warehouse, run), partial(publish_kpis, warehouse, run)])
     return warehouse
 
 
+def live_measures(warehouse: Warehouse, as_of: date) -> DataFrame:
+    """Every figure of the five KPI views in long form: ``as_of``, ``measure``, ``label``, ``value``."""
+    readings = []
+    for name in warehouse.kpis:
+        view = run_sql(warehouse, f"SELECT * FROM kpi_{name}", "ANALYST", as_of)
+        figures = [column for column, kind in view.dtypes if kind != "string" and column != "year"]
+        values = view.select(kpi_label(name).alias("label"), *[F.col(column).cast("double") for column in figures])
+        readings.append(values.unpivot("label", figures, "measure", "value"))
+    return stack(readings).select(F.lit(as_of).alias("as_of"), "measure", "label", "value")
+
+
 def published_measures(warehouse: Warehouse, as_of: date) -> DataFrame:
     """The headline KPI figures of a date, and its number of anomaly hits per rule."""
     figures = headline_measures(warehouse).where(F.col("run_date") == F.lit(as_of)).drop("run_date")
@@ -50,5 +71,16 @@ def published_measures(warehouse: Warehouse, as_of: date) -> DataFrame:
 def files_to_kpi_mart(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Restore a data folder's archived deliveries, run everything on them, and return the published measures."""
     landing_dir = scratch_folder(spark, "landing")
-    restore_deliveries(read_landing_lines(spark, data_dir), landing_dir)
+    restore_deliveries(taken_lines(read_landing_lines(spark, data_dir)), landing_dir)
     return published_measures(load_files_to_mart(spark, landing_dir, scratch_folder(spark, "warehouse"), as_of), as_of)
+
+
+def live_kpi_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land a data folder's deliveries in dated waves, and read the KPI views after each cycle and on the day after."""
+    warehouse, landing_dir = Warehouse.temporary(spark), scratch_folder(spark, "landing")
+    lines, readings = taken_lines(read_landing_lines(spark, data_dir)), []
+    for run_date in RUN_DATES:
+        restore_deliveries(lines.where(run_date_of_row(RUN_DATES, "arrived_at") == F.lit(run_date)), landing_dir)
+        load_files_to_star(warehouse, landing_dir, run_date)
+        readings.append(live_measures(warehouse, run_date))
+    return stack([*readings, live_measures(warehouse, RUN_DATES[-1] + timedelta(days=1))])

@@ -39,7 +39,7 @@ class Batch:
         rows = self.rows
         for key, reference in self._references.items():
             rows = reference.flagged(rows, f"_has_{key}", origin=self.rows)
-            faults[f"_has_{key} IS NULL"] = f"{key} is NULL or Invalid FK"
+            faults[f"_has_{key} IS NULL"] = unknown_parent(key)
         first_fault = " ".join(f"WHEN {condition} THEN '{message}'" for condition, message in faults.items())
         return rows.selectExpr(*self.rows.columns, f"CASE {first_fault} END AS {ERROR}")
 
@@ -51,6 +51,11 @@ class Batch:
         return rows.selectExpr(*self.rows.columns)
 
 
+def unknown_parent(key: str) -> str:
+    """The exception log's message for a reference that names no validated row."""
+    return f"{key} is NULL or Invalid FK"
+
+
 def passes_own_rules(feed: Feed) -> Column:
     """True for a row that has no fault but, perhaps, its parents."""
     return F.expr(" AND ".join(f"NOT ({rule.condition})" for rule in feed.rules))

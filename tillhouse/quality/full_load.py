@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.feeds import CUSTOMERS, LOADED_AT, ORDER_ITEMS, ORDERS, PRODUCTS, USER_ACTIVITY, Feed
 from tillhouse.functions.money import line_amount
-from tillhouse.operators.bloom import narrowed
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import KeyCensus, lookup
+from tillhouse.operators.narrowing import narrowed
+from tillhouse.operators.sizing import sized
 from tillhouse.quality.checks import Batch, latest_good, passes_own_rules
 from tillhouse.sources.inputs import read_raw
 
@@ -57,7 +58,7 @@ class FullLoad:
         some row that meets it need that choice.
         """
         raw = self._raw(feed)
-        candidates = narrowed(raw, raw.where(condition).select(feed.key))
+        candidates = narrowed(raw, sized(raw.where(condition).select(feed.key)))
         return latest_good(self._batch_of(feed, candidates).good(), feed).where(condition)
 
     @cached_property
@@ -84,8 +85,9 @@ class FullLoad:
         meets each parent once instead of twice.
         """
         items = self._raw(ORDER_ITEMS).where(passes_own_rules(ORDER_ITEMS))
-        sales = lookup(items, self.orders.select("order_id", "customer_id", "order_date"), "order_id")
-        sales = lookup(sales, self.products.select("product_id", "category", "price"), "product_id", origin=items)
+        census = KeyCensus(items, "order_id", "product_id")
+        sales = lookup(items, self.orders.select("order_id", "customer_id", "order_date"), "order_id", origin=census)
+        sales = lookup(sales, self.products.select("product_id", "category", "price"), "product_id", origin=census)
         sales = latest_good(sales, ORDER_ITEMS)
         return sales.withColumn("total_amount", line_amount("quantity", "price")).drop("price", LOADED_AT)
 

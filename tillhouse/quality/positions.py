@@ -1,75 +1,114 @@
-"""Change feeds over append-only raw tables, with the load stamp as the position.
+"""Change feeds over raw Parquet tables that grow by new files. The position is the files that runs have taken.
 
-This suits tables whose stamps rise as rows are appended, and backfills of a finished history. Where
-older stamps can still turn up, read the tables as file streams (``tillhouse.streaming.cycle``).
+So every appended row is read once, whatever its stamp. A run may leave the rows stamped from some day on,
+which lets a finished history be replayed; the position then also holds that day for the file.
 """
 
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+import re
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import LOADED_AT, Feed
-from tillhouse.operators.sizing import sized
+from tillhouse.operators.sizing import estimated_bytes, sized
 from tillhouse.operators.stack import stack
+from tillhouse.sources.literals import no_rows
 
 
 @dataclass(frozen=True)
 class Span:
-    """The rows of one feed that a run takes: those stamped later than ``after``, up to ``through``.
+    """The rows of some ``files`` that are stamped from the day ``start`` on and before the day ``end``.
 
-    Rows without a stamp cannot be placed, so they go with the first run that takes any row.
+    None leaves that side open. Rows without a stamp go with a file's first span.
     """
 
-    rows: int = 0
-    rows_before: int = 0
-    after: str | None = None
-    through: str | None = None
-
-    def following(self) -> "Span":
-        """The empty span that begins where this one ends."""
-        return Span(0, self.rows_before + self.rows, self.through, self.through)
-
-    def take(self, table: DataFrame) -> DataFrame:
-        """The span's rows. A small part of a large table is copied out, so that a run scans the table only once."""
-        rows = table.where(self.up_to(f"<= {_stamp(self.through)}"))
-        return sized(rows) if self.rows < self.rows_before else rows
-
-    def up_to(self, limit: str) -> str:
-        """The condition for the rows from the span's start on, as far as their stamp passes the SQL test ``limit``."""
-        stamped = f"{LOADED_AT} {limit}"
-        if self.after is not None:
-            stamped += f" AND {LOADED_AT} > {_stamp(self.after)}"
-        return stamped if self.rows_before else f"({stamped}) OR {LOADED_AT} IS NULL"
-
-
-def next_spans(
-    raw: Mapping[Feed, DataFrame], consumed: Mapping[str, Span], loaded_before: date | None = None
-) -> dict[str, Span]:
-    """Find, in one job, what each feed has gained since the ``consumed`` spans. Keys are feed names."""
-    spans = {feed.name: Span() for feed in raw} | {name: span.following() for name, span in consumed.items()}
-    limit = "IS NOT NULL" if loaded_before is None else f"< {_stamp(loaded_before)}"
-    gained = [
-        rows.where(spans[feed.name].up_to(limit)).selectExpr(f"'{feed.name}' AS feed", LOADED_AT)
-        for feed, rows in raw.items()
-    ]
-    extents = stack(gained).groupBy("feed").agg(F.count("*"), F.max(LOADED_AT).cast("string"))
-    for name, rows, newest in extents.collect():
-        start = spans[name]
-        spans[name] = Span(rows, start.rows_before, start.after, newest or start.through)
-    return spans
+    files: Sequence[str]
+    start: str | None
+    end: str | None
 
+    def unread(self, spark: SparkSession, feed: Feed) -> DataFrame:
+        """The rows from ``start`` on."""
+        rows = _read(spark, feed, self.files)
+        return rows.where(f"{LOADED_AT} >= TIMESTAMP_NTZ '{self.start}'") if self.start else rows
 
-def spans_to_record(spans: Mapping[str, Span]) -> dict[str, Any]:
-    return {name: asdict(span) for name, span in spans.items()}
+    @property
+    def is_due(self) -> str:
+        """The SQL condition for those of the unread rows that belong to the span."""
+        return f"{LOADED_AT} IS NULL OR {LOADED_AT} < TIMESTAMP_NTZ '{self.end}'" if self.end else "true"
 
 
-def spans_from_record(record: Mapping[str, Any]) -> dict[str, Span]:
-    return {name: Span(**fields) for name, fields in record.items()}
+@dataclass(frozen=True)
+class Intake:
+    """What one run takes from one feed, and how many files and bytes its table had then."""
 
+    spans: Sequence[Span]
+    table_files: int
+    table_bytes: int
+    rows: int = 0
 
-def _stamp(moment: str | date | None) -> str:
-    return "NULL" if moment is None else f"TIMESTAMP_NTZ '{moment}'"
+    @classmethod
+    def from_record(cls, record: Mapping[str, Any]) -> "Intake":
+        return cls(**{**record, "spans": [Span(**span) for span in record["spans"]]})
+
+    def take(self, spark: SparkSession, feed: Feed) -> DataFrame:
+        """The rows. A later part of large files is copied out, so that a run scans them only once."""
+        parts = [span.unread(spark, feed).where(span.is_due) for span in self.spans]
+        parts = [sized(rows) if span.start else rows for span, rows in zip(self.spans, parts, strict=True)]
+        return stack(parts or [no_rows(spark, feed.schema)])
+
+
+def next_intakes(
+    spark: SparkSession,
+    tables: Mapping[Feed, str],
+    earlier: Mapping[Feed, Sequence[Intake]],
+    loaded_before: date | None = None,
+) -> dict[Feed, Intake]:
+    """Find, in one job, what each feed's table holds beyond its ``earlier`` intakes. Finished files are not opened."""
+    end = loaded_before.isoformat() if loaded_before else None
+    intakes = {feed: _unconsumed(spark, feed, path, earlier.get(feed, ()), end) for feed, path in tables.items()}
+    unread = [
+        span.unread(spark, feed).selectExpr(f"'{feed.name}' AS feed", f"{number} AS span", f"{span.is_due} AS due")
+        for feed, intake in intakes.items()
+        for number, span in enumerate(intake.spans)
+    ]
+    counts = stack(unread).groupBy("feed", "span", "due").agg(F.count("*")).collect() if unread else []
+    unfinished = {(name, number) for name, number, due, _ in counts if not due}
+
+    def counted(feed: Feed, intake: Intake) -> Intake:
+        spans = enumerate(intake.spans)
+        return replace(
+            intake,
+            spans=[span if (feed.name, number) in unfinished else replace(span, end=None) for number, span in spans],
+            rows=sum(rows for name, _, due, rows in counts if due and name == feed.name),
+        )
+
+    return {feed: counted(feed, intake) for feed, intake in intakes.items()}
+
+
+def _unconsumed(spark: SparkSession, feed: Feed, path: str, earlier: Sequence[Intake], end: str | None) -> Intake:
+    table = spark.read.schema(feed.schema).parquet(path, recursiveFileLookup=True)
+    listed, table_bytes = sorted(table.inputFiles()), estimated_bytes(table)
+    reached = {file: span.end for intake in earlier for span in intake.spans for file in span.files}
+    by_start: dict[str | None, list[str]] = defaultdict(list)
+    for file in listed:
+        start = reached.get(file)
+        if file not in reached or (start and (end is None or start < end)):
+            by_start[start].append(file)
+
+    new = by_start.get(None, [])
+    if earlier and len(listed) - len(new) == earlier[-1].table_files:
+        new_bytes = estimated_bytes(_read(spark, feed, new)) if new else 0
+        if table_bytes - new_bytes != earlier[-1].table_bytes:
+            raise ValueError(f"a file of {path} has changed since it was read; append rows as new files")
+    return Intake([Span(files, start, end) for start, files in by_start.items()], len(listed), table_bytes)
+
+
+def _read(spark: SparkSession, feed: Feed, uris: Sequence[str]) -> DataFrame:
+    """Spark lists files as URIs, but takes them as patterns of paths."""
+    return spark.read.schema(feed.schema).parquet(*[re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris])

@@ -12,7 +12,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.sizing import sized
 from tillhouse.operators.stack import stack
 from tillhouse.operators.upsert import CHANGE, INSERT, UPDATE
-from tillhouse.quality.checks import ERROR, passes_own_rules
+from tillhouse.quality.checks import ERROR, Batch, passes_own_rules, unknown_parent
 from tillhouse.quality.stage import QUALITY_JOB, ROWS_READ
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.runs import SUCCEEDED, Run, run_date_of
@@ -25,8 +25,8 @@ _COUNTS = ("rows_read", "rows_rejected", "keys_inserted", "keys_matched")
 def row_accounting(warehouse: Warehouse, run_dates: Sequence[date] = ()) -> DataFrame:
     """Per run date and feed: rows read and rejected, keys inserted and matched, and the table's size.
 
-    All but the rows read are counted in the stored tables. The ``run_dates`` are listed even if
-    nothing was read on them.
+    All but the rows read are counted in the stored tables, where runs that compaction has merged count
+    as their last. The ``run_dates`` are listed even if nothing was read on them.
     """
     log = warehouse.job_log(QUALITY_JOB)
     read = [(Run(0, day).label, feed.name, 0) for day in run_dates for feed in FEEDS]
@@ -51,6 +51,42 @@ def row_accounting(warehouse: Warehouse, run_dates: Sequence[date] = ()) -> Data
     return counts.withColumn("table_rows", F.sum("keys_inserted").over(so_far))
 
 
+def row_outcomes(warehouse: Warehouse) -> DataFrame:
+    """How many raw rows and keys of each feed are accepted, rejected or held; the held by the parent that they lack.
+
+    A row that was read and is neither logged nor held has been accepted, even if a later one has replaced it.
+    """
+    log = warehouse.job_log(QUALITY_JOB)
+    read = [batch for run in log.runs(SUCCEEDED) for batch in log.details(run)[ROWS_READ].items()]
+    set_aside = [warehouse.exception_log.read().selectExpr("source_table", "'rejected' AS outcome", "business_key")]
+    for feed, table in warehouse.held.items():
+        checked = Batch(table.read(), feed, {parent: warehouse.valid[parent].inserted() for parent in feed.parents})
+        lacking = {parent.key: F.col(ERROR) == unknown_parent(parent.key) for parent in feed.parents}
+        columns = {
+            "source_table": F.lit(feed.name),
+            "outcome": F.lit("held"),
+            "business_key": F.col(feed.key),
+            "missing_column": F.coalesce(*[F.when(lacks, key) for key, lacks in lacking.items()]),
+            "missing_id": F.coalesce(*[F.when(lacks, F.col(key)) for key, lacks in lacking.items()]),
+        }
+        set_aside.append(checked.checked().select(*columns.values()).toDF(*columns))
+    counts = (
+        stack(set_aside)
+        .groupBy("source_table", "outcome", "missing_column", "missing_id")
+        .agg(F.count("*").alias("row_count"), F.count_distinct("business_key").alias("key_count"))
+    )
+
+    balance = [
+        literal_rows(warehouse.spark, read, "source_table string, row_count bigint"),
+        counts.selectExpr("source_table", "-row_count AS row_count"),
+    ]
+    for feed, valid in warehouse.valid.items():
+        balance.append(valid.inserted().selectExpr(f"'{feed.name}' AS source_table", "1 AS key"))
+    accepted = stack(balance).groupBy("source_table", F.lit("accepted").alias("outcome"))
+    accepted = accepted.agg(F.sum("row_count").alias("row_count"), F.count("key").alias("key_count"))
+    return stack([counts, accepted.where("row_count > 0")])
+
+
 def exception_summary(checked: Mapping[Feed, DataFrame]) -> DataFrame:
     """Rejections per feed, load day and failed rule, with their share of the rows loaded that day.
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from contextlib import nullcontext
+from dataclasses import asdict
 from datetime import date
 from functools import partial
 from typing import Any
@@ -9,61 +10,61 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from tillhouse.concurrency import side_by_side
-from tillhouse.feeds import STAGES, Feed
+from tillhouse.feeds import FEEDS, STAGES, Feed
 from tillhouse.operators.sizing import cached
 from tillhouse.quality.checks import ERROR, Batch, awaits_parent, exceptions, latest_good
-from tillhouse.quality.positions import next_spans, spans_from_record, spans_to_record
-from tillhouse.sources.runs import SUCCEEDED, Run
+from tillhouse.quality.positions import Intake, next_intakes
+from tillhouse.sources.runs import STARTED, SUCCEEDED, Run
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.warehouse import Warehouse
 
 QUALITY_JOB = "quality"
 
-# What a run records in the job log: the size of each feed's batch, and the stamps that it covers.
+# What a run records in the job log: the size of each feed's batch, and the files that it comes from.
 ROWS_READ = "rows_read"
-_SPANS = "spans"
+_INTAKES = "intakes"
 
 
 def run_quality(
     warehouse: Warehouse,
-    raw: Mapping[Feed, DataFrame],
+    raw: Mapping[Feed, str],
     run_date: date,
     loaded_before: date | None = None,
     retry_orphans: bool = False,
+    before_stage: Callable[[], None] = lambda: None,
 ) -> Run | None:
-    """Validate the rows that the raw tables have gained since the last run.
+    """Validate the rows that the raw tables have gained since the last run, whatever their stamps.
 
     A run records which rows it takes before it writes any table. If it fails, the next call first
     finishes it on exactly those rows, so none is lost or handled twice.
 
     Args:
-        raw: The whole raw table of each feed to consume.
+        raw: The path of each feed's Parquet table, to which rows are appended as new files.
         loaded_before: Leave rows stamped on this day or later for a following run.
         retry_orphans: Hold rows that lack only a parent for the following runs instead of rejecting them.
+        before_stage: May raise to stop between stages.
 
     Returns:
-        The new run, or None if no feed had new rows.
+        The last run that this call has finished, or None if there was nothing to do.
     """
     log = warehouse.job_log(QUALITY_JOB)
 
-    def consume(run: Run, details: Mapping[str, Any]) -> None:
-        spans = spans_from_record(details[_SPANS])
-        batches = {feed: partial(spans[feed.name].take, rows) for feed, rows in raw.items() if feed.name in spans}
-        validate_batches(warehouse, run, batches, details, retry_orphans)
+    def consume(run: Run, intakes: Mapping[Feed, Intake]) -> Run:
+        details = {
+            ROWS_READ: {feed.name: intake.rows for feed, intake in intakes.items()},
+            _INTAKES: {feed.name: asdict(intake) for feed, intake in intakes.items()},
+        }
+        batches = {feed: partial(intake.take, warehouse.spark, feed) for feed, intake in intakes.items()}
+        validate_batches(warehouse, run, batches, details, retry_orphans, before_stage)
+        return run
 
-    consumed = {}
-    if last := log.last_with(_SPANS):
-        details = log.details(last)
-        consumed = spans_from_record(details[_SPANS])
-        if not log.has(last, SUCCEEDED):
-            consume(last, details)
+    history = {run: _intakes_in(log.details(run)) for run in log.runs(STARTED)}
+    unfinished = log.unfinished()
+    finished = consume(unfinished, history[unfinished]) if history.get(unfinished) else None
 
-    spans = next_spans(raw, consumed, loaded_before)
-    if not any(span.rows for span in spans.values()):
-        return None
-    run = log.next_run(run_date)
-    consume(run, {ROWS_READ: {name: span.rows for name, span in spans.items()}, _SPANS: spans_to_record(spans)})
-    return run
+    earlier = {feed: [intakes[feed] for intakes in history.values() if feed in intakes] for feed in raw}
+    intakes = next_intakes(warehouse.spark, raw, earlier, loaded_before)
+    return consume(log.next_run(run_date), intakes) if any(intake.rows for intake in intakes.values()) else finished
 
 
 def validate_batches(
@@ -82,8 +83,7 @@ def validate_batches(
         before_stage: May raise to stop between stages.
     """
     log = warehouse.job_log(QUALITY_JOB)
-    if (unfinished := log.unfinished()) not in (None, run):
-        raise RuntimeError(f"quality run {unfinished.label} must be finished before {run.label} starts")
+    log.require_turn(run)
     with log.attempt(run, details), scratch_scope():
         for stage in STAGES:
             before_stage()
@@ -130,12 +130,17 @@ def log_rejections(warehouse: Warehouse, run: Run, feed: Feed, checked: DataFram
     warehouse.exception_log.write(f"{run.label}_{feed.name}", exceptions(checked, feed))
 
 
+def _intakes_in(details: Mapping[str, Any]) -> dict[Feed, Intake]:
+    records = details.get(_INTAKES, {})
+    return {feed: Intake.from_record(records[feed.name]) for feed in FEEDS if feed.name in records}
+
+
 def _validate_feed(
     warehouse: Warehouse, run: Run, feed: Feed, fetch: Callable[[], DataFrame], retry_orphans: bool
 ) -> None:
     rows = fetch().select(*feed.columns)
     held = warehouse.held.get(feed) if retry_orphans else None
-    if held and (previous := held.label_before(run.label)):
-        rows = rows.unionByName(held.written([previous]).select(*feed.columns))
+    if held:
+        rows = rows.unionByName(held.before(run.label))
     parents = {parent: warehouse.valid[parent].inserted(run.label) for parent in feed.parents}
     apply_batch(warehouse, run, Batch(rows, feed, parents), hold_orphans=held is not None)

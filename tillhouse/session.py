@@ -8,6 +8,8 @@ from collections.abc import Mapping
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+from tillhouse.operators.narrowing import MAX_LISTED_KEYS
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -17,8 +19,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A run's inserts and updates go to two folders, which is no reason to sort them.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # By default a listing of many landed files takes one task for each.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # Parquet skips the pages between a batch's keys only if it gets them one by one.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_LISTED_KEYS),
+    # Let Spark's runtime filter spare a large table the shuffle for batches of up to some thirty million rows.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "16000000",
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": "32000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(1 << 27),
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumBits": str(1 << 28),
     # Every stream has a session of its own; without isolation they share their generated classes.
     "spark.sql.artifact.isolation.enabled": "false",
     # Every cycle repeats the same few hundred generated classes; the default cache holds 100.

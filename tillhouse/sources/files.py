@@ -6,23 +6,40 @@ from functools import lru_cache
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
-# Options of a file stream that takes all files below a folder. By default Spark would pass over
-# those that are a week older than the newest, and forget that it has seen them.
+# Options of a file stream over deliveries, which may land with any file time. By default Spark would
+# pass over those that are a week older than the newest. The price is that it remembers every path.
 EVERY_FILE_ONCE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
+# Spark's readers and file streams do not see names that begin with an underscore.
+DRAFT_PREFIX = "_draft"
 
-class TemporaryFolder:
-    """A folder with a new name below ``parent``. It goes when this application ends, unless it is removed before."""
+
+class OwnFolder:
+    """A folder that this application makes under a new name below ``parent``. No other kind is ever removed."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-        self._file_system, self._location = _resolve(spark, self.path)
-        self._file_system.mkdirs(self._location)
-        self._file_system.deleteOnExit(self._location)
+        self._spark = spark
+
+    def publish(self, path: str) -> None:
+        """Give the finished folder its real name, which must be free."""
+        _rename(self._spark, self.path, path)
+        self.path = path
 
     def remove(self) -> None:
-        self._file_system.delete(self._location, True)
-        self._file_system.cancelDeleteOnExit(self._location)
+        file_system, location = _resolve(self._spark, self.path)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
+class TemporaryFolder(OwnFolder):
+    """A folder that goes when this application ends, unless it is removed before."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent, prefix)
+        file_system, location = _resolve(spark, self.path)
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -53,18 +70,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
-def draft_path(folder: str) -> str:
-    """A new path in ``folder`` that Spark's readers and file streams do not see."""
-    return f"{folder}/_draft-{uuid.uuid4().hex}"
-
-
-def publish(spark: SparkSession, draft: str, path: str) -> None:
-    """Give a finished draft its real name, which must be free."""
-    (file_system, source), (_, target) = _resolve(spark, draft), _resolve(spark, path)
-    if file_system.exists(target):
-        raise FileExistsError(f"{path} was written by another job")
-    if not file_system.rename(source, target):
-        raise OSError(f"could not rename {draft} to {path}")
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
 
 
 def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
@@ -73,14 +82,14 @@ def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
 
 def write_bytes(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
     """Write a small new file, which appears whole or not at all."""
-    draft = draft_path(folder)
+    draft = f"{folder}/{DRAFT_PREFIX}-{uuid.uuid4().hex}"
     file_system, location = _resolve(spark, draft)
     stream = file_system.create(location, False)
     try:
         stream.write(content)
     finally:
         stream.close()
-    publish(spark, draft, f"{folder}/{name}")
+    _rename(spark, draft, f"{folder}/{name}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -92,6 +101,14 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def _rename(spark: SparkSession, draft: str, path: str) -> None:
+    (file_system, source), (_, target) = _resolve(spark, draft), _resolve(spark, path)
+    if file_system.exists(target):
+        raise FileExistsError(f"{path} was written by another job")
+    if not file_system.rename(source, target):
+        raise OSError(f"could not rename {draft} to {path}")
+
+
 @lru_cache(maxsize=8)
 def _java_class(context: SparkContext, name: str):
     return getattr(context._jvm, name)

@@ -13,8 +13,12 @@ from tillhouse.feeds import FEEDS, Feed
 LANDING_LINES_SCHEMA = "file_path string, arrived_at timestamp_ntz, line_no bigint, line_text string"
 
 
+def raw_tables(data_dir: str, feeds: Iterable[Feed] = FEEDS) -> dict[Feed, str]:
+    return {feed: f"{data_dir}/raw_{feed.name}.parquet" for feed in feeds}
+
+
 def read_raw(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return spark.read.schema(feed.schema).parquet(f"{data_dir}/raw_{feed.name}.parquet")
+    return spark.read.schema(feed.schema).parquet(raw_tables(data_dir)[feed])
 
 
 def read_raw_feeds(spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = FEEDS) -> dict[Feed, DataFrame]:

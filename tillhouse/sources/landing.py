@@ -4,8 +4,9 @@ A delivery is normally one plain file. Its path below the landing folder names i
 modification time says when it arrived.
 
 Deliveries that are restored from an archive cannot carry their arrival as a file time, and one of
-them may be too long for a single writer. So each lies in pieces, in folders named
-``delivery=<arrival>-<first line>-<path>``. Both forms can share a landing folder.
+them may be too long for a single writer, or its path for the file system. So each lies in pieces, in
+folders named ``delivery=<arrival>-<first line>-<hash of the path>``, and the table ``restored_paths``
+beside the feeds' folders has the paths. Both forms can share a landing folder.
 """
 
 from collections.abc import Iterable
@@ -22,7 +23,13 @@ from tillhouse.sources import files
 PIECE_LINES = 500_000
 
 _ARRIVAL_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]"
-_PIECE = r"/delivery=([0-9T.]+)-([0-9]+)-([^/]+)/[^/]+\z"
+_PIECE = r"/delivery=([0-9T.]+)-([0-9]+)-([0-9a-f]{64})/[^/]+\z"
+_PATHS = "restored_paths"
+
+
+def matches(path: Column, pattern: str) -> Column:
+    """Whether the regular expression matches all of a path below the landing folder."""
+    return path.rlike(rf"(?s)\A(?:{pattern})\z")
 
 
 def restore_deliveries(
@@ -36,10 +43,14 @@ def restore_deliveries(
 
     Every delivery below the folders of ``feeds`` lands, also those that the loaders will pass over.
     """
+    path_hash = F.sha2("file_path", 256)
+    paths = lines.select("file_path").distinct().select(path_hash.alias("path_hash"), "file_path")
+    paths.write.mode("append").parquet(f"{landing_dir}/{_PATHS}")
+
     line_no = F.col("line_no")
     piece = Window.partitionBy("file_path", "arrived_at", "piece").orderBy(line_no)
     arrival = F.translate(F.col("arrived_at").cast("string"), " -:", "T")
-    delivery = F.concat_ws("-", arrival, F.first(line_no).over(piece), F.url_encode("file_path"))
+    delivery = F.concat_ws("-", arrival, F.first(line_no).over(piece), path_hash)
     # Lines that the archive lacks come back empty, so all others keep their numbers.
     lacking = F.coalesce(line_no - F.lag(line_no).over(piece) - 1, F.lit(0))
     text = F.concat(F.repeat(F.lit("\n"), lacking.cast("int")), "line_text")
@@ -59,8 +70,8 @@ def restore_deliveries(
     side_by_side(lines.sparkSession, [partial(restore, feed) for feed in feeds])
 
 
-def line_stream(spark: SparkSession, landing_dir: str, feed: Feed, suffix: str) -> DataFrame:
-    """The lines of a feed's deliveries whose path ends in ``suffix``, each file once; others are not opened.
+def line_stream(spark: SparkSession, landing_dir: str, feed: Feed, pattern: str) -> DataFrame:
+    """The lines of a feed's restored deliveries and of its plain files that match ``pattern``, each file once.
 
     Spark decompresses by file extension, and reads a large plain file in several blocks. ``file``,
     ``modified`` and ``block`` say where a line comes from.
@@ -71,7 +82,7 @@ def line_stream(spark: SparkSession, landing_dir: str, feed: Feed, suffix: str)
     return (
         spark.readStream.options(**files.EVERY_FILE_ONCE)
         .text(folder, lineSep="\n")
-        .where(file.endswith(suffix) | file.contains(f"{suffix}/part-"))
+        .where(file.rlike(_PIECE) | matches(_below(spark, landing_dir, file), pattern))
         .select(
             file.alias("file"),
             F.col("_metadata.file_modification_time").alias("modified"),
@@ -83,21 +94,32 @@ def line_stream(spark: SparkSession, landing_dir: str, feed: Feed, suffix: str)
 
 def with_delivery(blocks: DataFrame, landing_dir: str) -> DataFrame:
     """Work out ``file_path``, ``arrived_at`` and the number of the ``first_line`` from ``file`` and ``modified``."""
-    root = files.absolute_path(blocks.sparkSession, landing_dir).rstrip("/")
-    location = _unescaped(F.regexp_replace("file", r"\A[^/]*:(?://[^/]*)?", ""))
-    is_piece = location.rlike(_PIECE)
-    arrival, first_line, path = (F.regexp_extract(location, _PIECE, group) for group in (1, 2, 3))
-    below_root = F.substr(location, F.lit(len(root) + 2))
+    spark, file = blocks.sparkSession, F.col("file")
+    is_piece, path = file.rlike(_PIECE), _below(spark, landing_dir, file)
+    arrival, first_line, path_hash = (F.regexp_extract(file, _PIECE, group) for group in (1, 2, 3))
+    archived_path = F.raise_error(F.concat(F.lit(f"{_PATHS} has no path for "), file))
+    if files.exists(spark, f"{landing_dir}/{_PATHS}"):
+        paths = spark.read.schema("path_hash string, file_path string").parquet(f"{landing_dir}/{_PATHS}").distinct()
+        # Plain files match no hash, and go by their own name so that they do not all meet in one task.
+        blocks = blocks.withColumn("path_hash", F.when(is_piece, path_hash).otherwise(file))
+        blocks = blocks.join(paths, "path_hash", "left").drop("path_hash")
+        archived_path = F.coalesce("file_path", archived_path)
     archived_arrival = F.to_timestamp_ntz(arrival, F.lit(_ARRIVAL_FORMAT))
     return blocks.withColumns(
         {
-            "file_path": F.when(is_piece, F.url_decode(_unescaped(path))).otherwise(below_root),
+            "file_path": F.when(is_piece, archived_path).otherwise(path),
             "arrived_at": F.when(is_piece, archived_arrival).otherwise(F.col("modified").cast("timestamp_ntz")),
             "first_line": F.when(is_piece, first_line.cast("bigint")).otherwise(1),
         }
     )
 
 
+def _below(spark: SparkSession, landing_dir: str, uri: Column) -> Column:
+    """A file's path below the landing folder."""
+    root = files.absolute_path(spark, landing_dir).rstrip("/")
+    return F.substr(_unescaped(F.regexp_replace(uri, r"\A[^/]*:(?://[^/]*)?", "")), F.lit(len(root) + 2))
+
+
 def _unescaped(text: Column) -> Column:
     """Undo percent escapes. Unlike in a form, a plus sign in a path is itself."""
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

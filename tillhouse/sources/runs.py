@@ -2,17 +2,18 @@
 
 import json
 import logging
-import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from itertools import count
 from typing import Any
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.sources import files
+from tillhouse.sources.alerts import Alert, Failure
 
 logger = logging.getLogger(__name__)
 
@@ -20,6 +21,8 @@ STARTED = "started"
 SUCCEEDED = "succeeded"
 FAILED = "failed"
 
+_RUNS_PER_FOLDER = 500
+
 
 @dataclass(frozen=True, order=True)
 class Run:
@@ -44,12 +47,11 @@ def run_date_of(label: Column) -> Column:
     return F.split_part(label, F.lit("_"), F.lit(2)).cast("date")
 
 
-# Called with the job's name, the run and the error; the place to send a mail or to page someone.
-Alert = Callable[[str, Run, Exception], None]
-
-
 class JobLog:
-    """One small JSON file per event of a job, readable with ``spark.read.json``."""
+    """One small JSON file per event of a job.
+
+    The files lie in a subfolder for every few hundred runs, so finding the last run does not list all of them.
+    """
 
     def __init__(self, spark: SparkSession, path: str, job: str, alert: Alert | None = None):
         self.spark = spark
@@ -59,34 +61,47 @@ class JobLog:
 
     def runs(self, status: str) -> list[Run]:
         """The runs that have reported ``status``, in order."""
-        return sorted({Run.from_label(name.split(".")[0]) for name in self._names(status)})
+        return sorted(set(self._newest_first(status)))
 
     def last(self, status: str) -> Run | None:
-        return max(self.runs(status), default=None)
+        return next(self._newest_first(status), None)
 
     def has(self, run: Run, status: str) -> bool:
-        return files.exists(self.spark, f"{self.path}/{run.label}.{status}.json")
+        return files.exists(self.spark, f"{self._folder(run)}/{run.label}.{status}.json")
 
     def next_run(self, day: date) -> Run:
         last = self.last(STARTED)
         return Run(last.number + 1 if last else 1, day)
 
+    def run_for(self, detail: str, value: Any, day: date) -> Run:
+        """The last run with ``detail`` if it recorded this ``value``, so that a restart resumes it; else a new one."""
+        last = next((run for run in self._newest_first(STARTED) if detail in self.details(run)), None)
+        return last if last and self.details(last)[detail] == value else self.next_run(day)
+
     def unfinished(self) -> Run | None:
         """The last run, if it has started but not succeeded."""
         last = self.last(STARTED)
         return last if last is not None and not self.has(last, SUCCEEDED) else None
 
-    def last_with(self, detail: str) -> Run | None:
-        """The last run that recorded ``detail`` when it started."""
-        return next((run for run in reversed(self.runs(STARTED)) if detail in self.details(run)), None)
+    def require_turn(self, run: Run) -> None:
+        """Raise if another run has to be finished first."""
+        if (unfinished := self.unfinished()) not in (None, run):
+            raise RuntimeError(f"{self.job} run {unfinished.label} must be finished before {run.label} starts")
 
     def details(self, run: Run) -> dict[str, Any]:
         """What the run recorded when it first started."""
-        return self._read(f"{run.label}.{STARTED}.json")["details"]
+        return json.loads(files.read_text(self.spark, f"{self._folder(run)}/{run.label}.{STARTED}.json"))["details"]
+
+    def attempts(self) -> DataFrame:
+        """One row for each attempt that has succeeded or failed, numbered from 1 within its run."""
+        files.make_folder(self.spark, self.path)
+        columns = "job string, run_number int, run_date date, attempt int, status string, message string"
+        return self.spark.read.json(self.path, columns, recursiveFileLookup=True).where(F.col("status") != STARTED)
 
-    def failures(self) -> list[dict[str, Any]]:
-        """The record of every failed attempt, with its ``message``."""
-        return [self._read(name) for name in self._names(FAILED)]
+    def success_stream(self) -> DataFrame:
+        """A stream with one row for each run that succeeds."""
+        files.make_folder(self.spark, self.path)
+        return self.spark.readStream.text(self.path, recursiveFileLookup=True, pathGlobFilter=f"*.{SUCCEEDED}.json")
 
     @contextmanager
     def attempt(self, run: Run, details: Mapping[str, Any] | None = None) -> Iterator[None]:
@@ -95,28 +110,33 @@ class JobLog:
             last = self.last(STARTED)
             if last is not None and (run.number < last.number or run.day < last.day):
                 raise ValueError(f"{self.job}: run {run.label} would come before run {last.label}")
-            self._record(f"{run.label}.{STARTED}", run, STARTED, details=details or {})
+            self._record(run, STARTED, STARTED, details=details or {})
+        number = next(number for number in count(1) if not self.has(run, f"{number}.{FAILED}"))
         try:
             yield
         except Exception as error:
             logger.error("%s: run %s failed: %s", self.job, run.label, error)
+            failure = Failure(self.job, error, run.day, number)
             try:
-                self._record(f"{run.label}.{uuid.uuid4().hex}.{FAILED}", run, FAILED, message=str(error))
+                self._record(run, f"{number}.{FAILED}", FAILED, attempt=number, message=failure.message)
             finally:
                 if self._alert is not None:
-                    self._alert(self.job, run, error)
+                    self._alert(failure)
             raise
         if not self.has(run, SUCCEEDED):
-            self._record(f"{run.label}.{SUCCEEDED}", run, SUCCEEDED)
+            self._record(run, SUCCEEDED, SUCCEEDED, attempt=number)
         logger.info("%s: run %s succeeded", self.job, run.label)
 
-    def _names(self, status: str) -> list[str]:
-        return [name for name in files.list_names(self.spark, self.path) if name.endswith(f".{status}.json")]
+    def _folder(self, run: Run) -> str:
+        return f"{self.path}/{run.number // _RUNS_PER_FOLDER:06d}"
 
-    def _read(self, name: str) -> dict[str, Any]:
-        return json.loads(files.read_text(self.spark, f"{self.path}/{name}"))
+    def _newest_first(self, status: str) -> Iterator[Run]:
+        for folder in reversed(files.list_names(self.spark, self.path)):
+            for name in reversed(files.list_names(self.spark, f"{self.path}/{folder}")):
+                if name.endswith(f".{status}.json"):
+                    yield Run.from_label(name.split(".")[0])
 
-    def _record(self, name: str, run: Run, status: str, **fields: Any) -> None:
+    def _record(self, run: Run, event: str, status: str, **fields: Any) -> None:
         record = {
             "job": self.job,
             "run_number": run.number,
@@ -125,4 +145,4 @@ class JobLog:
             "recorded_at": datetime.now(UTC).isoformat(),
             **fields,
         }
-        files.write_text(self.spark, self.path, f"{name}.json", json.dumps(record) + "\n")
+        files.write_text(self.spark, self._folder(run), f"{run.label}.{event}.json", json.dumps(record) + "\n")

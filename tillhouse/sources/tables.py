@@ -1,14 +1,15 @@
 """Parquet tables that grow by one ``run=<label>`` partition per run.
 
-A partition is written under a hidden name, renamed when it is complete and never touched again.
+A partition is written under a hidden name, renamed when it is complete and never changed again.
 So a reader sees all of a run or nothing of it, a repeated run finds its partition and skips the
-write, and a run writes what it changes instead of what the table holds.
+write, and a run writes what it changes instead of what the table holds. Compaction merges runs
+into sorted partitions, which supersede them.
 
 Labels sort in run order. ``after`` and ``until`` pick the runs later than one label, up to and
 including another; None leaves that end open.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import cached_property
 
@@ -16,29 +17,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.bloom import narrowed
 from tillhouse.operators.latest import latest_per_key
+from tillhouse.operators.narrowing import narrowed, narrowing
 from tillhouse.operators.upsert import CHANGE, INSERT, UPDATE, apply_updates, upsert_changes
 from tillhouse.sources import files
 from tillhouse.sources.literals import no_rows
+from tillhouse.sources.partitions import Partition, cover, due_for_merge
 from tillhouse.sources.runs import Run
 
 RUN = "run"
 
-# Ends the label of a partition that holds a table's whole content instead of one run's rows.
-_COMPACTED = ".compacted"
+_MERGED_FILE_BYTES = 128 << 20
+# A lookup in a sorted partition reads at least one page for each key, so its pages are short.
+_MERGED_PAGE_ROWS = 2000
 
 
 class Table:
-    """Rows that runs append and that never change."""
+    """Rows that runs append and that never change.
+
+    Args:
+        order: The columns by which rows are looked up. Compaction sorts by them.
+    """
 
     # Columns that divide a run's partition further.
     _subfolders: tuple[str, ...] = ()
 
-    def __init__(self, spark: SparkSession, path: str, columns: str):
+    def __init__(self, spark: SparkSession, path: str, columns: str, order: Sequence[str] = ()):
         self.spark = spark
         self.path = path
+        self.order = list(order)
         self._columns = columns
+        self._own_folders: dict[str, files.OwnFolder] = {}
 
     @property
     def name(self) -> str:
@@ -49,44 +58,103 @@ class Table:
         return StructType.fromDDL(self._columns)
 
     def labels(self, after: str | None = None, until: str | None = None) -> list[str]:
-        """The labels of the runs that have written here."""
-        labels = [label for label in self._partitions() if not label.endswith(_COMPACTED)]
+        """The labels of the runs that have written here; of runs that are only left merged, the last."""
+        labels = sorted({part.last for part in self._partitions()})
         return [label for label in labels if (after is None or label > after) and (until is None or label <= until)]
 
     def label_before(self, label: str | None) -> str | None:
         """The label of the last run that wrote here before ``label``, if any."""
         return max((earlier for earlier in self.labels() if label is not None and earlier < label), default=None)
 
+    def run_count(self, until: str | None = None) -> int:
+        """How many runs have written here, merged or not."""
+        return sum(part.runs for part in cover(self._partitions(), until=until))
+
     def has(self, label: str) -> bool:
-        return files.exists(self.spark, self._folder(label))
+        return any(part.holds(label) for part in self._partitions())
 
     def write(self, label: str, rows: DataFrame) -> None:
         """Store a run's rows, unless that run has stored them already. Columns are matched by name."""
-        self._write(label, rows, partition_by=self._subfolders)
+        if not self.has(label):
+            self._store(label, self._typed(rows, *self._subfolders))
 
     def written(self, labels: Sequence[str] | None = None) -> DataFrame:
         """The rows that some runs wrote, all by default, with each run's label in the column ``run``."""
-        labels = self.labels() if labels is None else labels
+        labels = self._between(None, None) if labels is None else labels
         return self._scan([self._folder(label) for label in labels], [RUN, *self._subfolders])
 
+    def written_since(self, after: str | None, until: str | None = None) -> DataFrame:
+        """Like ``written``, for the runs between two labels."""
+        return self.written(self._between(after, until))
+
     def read(self, until: str | None = None) -> DataFrame:
         """The table as it stands, or as it stood after the run ``until``."""
-        return self.written(self.labels(until=until)).drop(RUN)
+        return self.written_since(None, until).drop(RUN)
 
     def read_stream(self) -> DataFrame:
-        """The table's rows as a stream, each once, with the label of the run that added it in ``run``."""
+        """The rows of a table that is never compacted as a stream, each once, with their run's label in ``run``."""
         files.make_folder(self.spark, self.path)
-        rows = self.spark.readStream.schema(self.schema).options(**files.EVERY_FILE_ONCE).parquet(self.path)
+        rows = self.spark.readStream.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
         folder = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
         return rows.selectExpr("*", f"substring_index({folder}, '=', -1) AS {RUN}")
 
-    def _write(self, label: str, rows: DataFrame, partition_by: Sequence[str] = (), below: str = "") -> None:
-        if self.has(label):
+    def in_storage(self) -> DataFrame:
+        """The rows of all data files, replaced and superseded ones included."""
+        return self.written([part.name for part in self._partitions()])
+
+    def compact(self, until: str | None = None, after: str | None = None, thorough: bool = False) -> None:
+        """Merge the recent runs between two labels into one sorted partition, and leave larger, older ones alone.
+
+        Args:
+            thorough: Merge the older ones too if they may hold rows that have been replaced.
+        """
+        parts = cover(self._partitions(), after, until)
+        if not (thorough and self._replaces_rows([part.name for part in parts[1:]])):
+            parts = due_for_merge(parts, [files.size_of(self.spark, self._folder(part.name)) for part in parts])
+        if not parts:
             return
+        names = [part.name for part in parts]
+        rows = self._typed(self._merged(self.written(names), len(names)), *self._subfolders)
+        count = sum(files.size_of(self.spark, self._folder(name)) for name in names) // _MERGED_FILE_BYTES + 1
+        layout = [*self._subfolders, *self.order]
+        rows = rows.repartitionByRange(count, *layout).sortWithinPartitions(*layout) if layout else rows.coalesce(count)
+        self._store(Partition.merging(parts).name, rows, {"parquet.page.row.count.limit": str(_MERGED_PAGE_ROWS)})
+
+    def free_superseded(self) -> list[str]:
+        """Remove the superseded partitions that this object wrote, and return the paths of the others.
+
+        No reader needs those either, but a job deletes only what it has made itself.
+        """
+        # In this order of the two listings, a run that is published meanwhile cannot look superseded.
+        stored = {part.name for part in self._partitions()}
+        superseded = sorted(stored - set(self._needed()))
+        others = [self._folder(name) for name in superseded if name not in self._own_folders]
+        for name in self._own_folders.keys() & superseded:
+            self._own_folders.pop(name).remove()
+        return others
+
+    def _needed(self) -> list[str]:
+        """The partitions that are not superseded."""
+        return self._between(None, None)
+
+    def _replaces_rows(self, names: Sequence[str]) -> bool:
+        """Whether these partitions may replace rows of earlier ones."""
+        return False
+
+    def _merged(self, written: DataFrame, partitions: int) -> DataFrame:
+        """What one run would have written in the place of so many ``partitions``."""
+        return written
+
+    def _typed(self, rows: DataFrame, *others: str) -> DataFrame:
         typed = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
-        draft = files.draft_path(self.path)
-        rows.selectExpr(*typed, *partition_by).write.parquet(f"{draft}/{below}", partitionBy=list(partition_by) or None)
-        files.publish(self.spark, draft, self._folder(label))
+        return rows.selectExpr(*typed, *others)
+
+    def _store(self, name: str, rows: DataFrame, options: dict[str, str] | None = None, below: str = "") -> None:
+        folder = files.OwnFolder(self.spark, self.path, files.DRAFT_PREFIX)
+        subfolders = None if below else list(self._subfolders) or None
+        rows.write.options(**options or {}).parquet(f"{folder.path}/{below}", partitionBy=subfolders)
+        folder.publish(self._folder(name))
+        self._own_folders[name] = folder
 
     def _scan(self, folders: Sequence[str], folder_columns: Sequence[str] = ()) -> DataFrame:
         columns = ", ".join([self._columns, *[f"{name} string" for name in folder_columns]])
@@ -95,18 +163,29 @@ class Table:
         reader = self.spark.read.schema(columns)
         return (reader.option("basePath", self.path) if folder_columns else reader).parquet(*folders)
 
-    def _folder(self, label: str) -> str:
-        return f"{self.path}/{RUN}={label}"
+    def _folder(self, name: str) -> str:
+        return f"{self.path}/{RUN}={name}"
 
-    def _partitions(self) -> list[str]:
+    def _partitions(self) -> list[Partition]:
         names = files.list_names(self.spark, self.path)
-        return [name.removeprefix(f"{RUN}=") for name in names if name.startswith(f"{RUN}=")]
+        return [Partition.named(name.removeprefix(f"{RUN}=")) for name in names if name.startswith(f"{RUN}=")]
 
-    def _since_compaction(self, until: str | None) -> list[str]:
-        """The partitions that make up the table after ``until``: the last compacted one and what follows."""
-        labels = [label for label in self._partitions() if until is None or label.removesuffix(_COMPACTED) <= until]
-        compacted = [index for index, label in enumerate(labels) if label.endswith(_COMPACTED)]
-        return labels[max(compacted, default=0) :]
+    def _between(self, after: str | None, until: str | None) -> list[str]:
+        return [part.name for part in cover(self._partitions(), after, until)]
+
+
+class StateTable(Table):
+    """Rows that each run writes anew in full."""
+
+    def read(self, until: str | None = None) -> DataFrame:
+        return self.written(self.labels(until=until)[-1:]).drop(RUN)
+
+    def before(self, label: str) -> DataFrame:
+        """The rows from which the run ``label`` starts, also when it is repeated."""
+        return self.read(self.label_before(label) or "")
+
+    def _needed(self) -> list[str]:
+        return self.labels()[-2:]
 
 
 class DatedTable(Table):
@@ -116,6 +195,11 @@ class DatedTable(Table):
         """Store ``rows`` as the result of ``day``, under the table's next run number."""
         last = max((Run.from_label(label).number for label in self.labels()), default=0)
         self.write(Run(last + 1, day).label, rows)
+        self.free_superseded()
+
+    def days(self) -> list[date]:
+        """The dates that have a result, in order."""
+        return sorted(self._newest())
 
     def read(self, until: str | None = None) -> DataFrame:
         """The results of all dates."""
@@ -130,6 +214,9 @@ class DatedTable(Table):
         """The result of the last date that has one."""
         return self.on(max(self._newest(), default=date.min))
 
+    def _needed(self) -> list[str]:
+        return list(self._newest().values())
+
     def _newest(self, until: str | None = None) -> dict[date, str]:
         return {Run.from_label(label).day: label for label in self.labels(until=until)}
 
@@ -138,20 +225,19 @@ class LatestTable(Table):
     """One row per key. Runs write whole rows without looking at the table, and a key's last row counts."""
 
     def __init__(self, spark: SparkSession, path: str, columns: str, key: Sequence[str]):
-        super().__init__(spark, path, columns)
+        super().__init__(spark, path, columns, order=key)
         self.key = list(key)
 
     def read(self, until: str | None = None, near: Sequence[DataFrame] = ()) -> DataFrame:
         """The table's rows; with ``near``, at least those that match these values of key columns."""
-        labels = self._since_compaction(until)
-        rows = narrowed(self.written(labels), *near)
-        return (latest_per_key(rows, self.key, [RUN]) if len(labels) > 1 else rows).drop(RUN)
+        names = self._between(None, until)
+        return self._merged(narrowed(self.written(names), *near), len(names)).drop(RUN)
 
-    def compact(self) -> None:
-        """Store the whole content as one partition, from which later reads start. Nothing is deleted."""
-        labels = self._since_compaction(None)
-        if len(labels) > 1:
-            self.write(labels[-1] + _COMPACTED, self.read(labels[-1]))
+    def _replaces_rows(self, names: Sequence[str]) -> bool:
+        return bool(names)
+
+    def _merged(self, written: DataFrame, partitions: int) -> DataFrame:
+        return latest_per_key(written, self.key, [RUN]) if partitions > 1 else written
 
 
 class KeyedTable(Table):
@@ -159,13 +245,21 @@ class KeyedTable(Table):
 
     A run's inserts and updates lie in separate subfolders (see ``tillhouse.operators.upsert``). So the
     keys and all other columns that never change come from a plain scan, and the next stage finds
-    what is new without comparing anything.
+    what is new without comparing anything. An update must carry the columns of ``order``, by default the key.
     """
 
     _subfolders = (CHANGE,)
 
-    def __init__(self, spark: SparkSession, path: str, columns: str, key: Sequence[str], updatable: Sequence[str]):
-        super().__init__(spark, path, columns)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: str,
+        key: Sequence[str],
+        updatable: Sequence[str],
+        order: Sequence[str] = (),
+    ):
+        super().__init__(spark, path, columns, order or key)
         self.key = list(key)
         self.updatable = list(updatable)
 
@@ -174,21 +268,26 @@ class KeyedTable(Table):
 
         Args:
             after: Take only the keys that later runs inserted.
-            near: Take at least the rows that match these values of columns that never change.
+            near: Take at least the rows that match these values of columns of the key or of ``order``.
         """
-        labels = self._between(after, until)
-        rows = narrowed(self._of_kind(INSERT, labels), *near)
-        return self._with_updates(rows, labels[1:])
+        names = self._between(after, until)
+        rows = self._of_kind(INSERT, names)
+        narrow = narrowing(rows, *near)
+        return self._with_updates(narrow(rows), names[1:], narrow)
 
     def inserted(self, until: str | None = None, after: str | None = None) -> DataFrame:
         """The rows as they were inserted, which is still right for all but the ``updatable`` columns."""
         return self._of_kind(INSERT, self._between(after, until))
 
     def never_updated(self, until: str | None = None, after: str | None = None) -> DataFrame:
-        """The rows that no run has updated since they were inserted or compacted. Only keys are joined."""
-        labels = self._between(after, until)
-        rows = self._of_kind(INSERT, labels)
-        return rows.join(self._of_kind(UPDATE, labels[1:]), self.key, "left_anti") if len(labels) > 1 else rows
+        """The rows that no run has updated since they were inserted or compacted."""
+        names = self._between(after, until)
+        rows = self._of_kind(INSERT, names)
+        if len(names) < 2:
+            return rows
+        # Through the join, a filter on the columns of the order reaches the scan of the updates too.
+        on = list(dict.fromkeys([*self.key, *self.order]))
+        return rows.join(self._of_kind(UPDATE, names[1:]), on, "left_anti").select(*rows.columns)
 
     def last_updates(self, until: str | None = None, after: str | None = None) -> DataFrame:
         """The key and the newest ``updatable`` values of each row that the runs updated."""
@@ -196,20 +295,19 @@ class KeyedTable(Table):
 
     def with_updates(self, rows: DataFrame, until: str, after: str) -> DataFrame:
         """Apply to some of the table's rows the updates of the runs between two labels."""
-        return self._with_updates(rows, self.labels(after, until))
+        return self._with_updates(rows, self._between(after, until))
 
     def changes(self, until: str | None = None, after: str | None = None) -> DataFrame:
         """One row for each key that the runs wrote: whole if they inserted it, else its newest update."""
         if after is None:
             return self.read(until)
-        labels = self.labels(after, until)
-        fixed = [name for name in self.schema.names if name not in (*self.key, *self.updatable)]
-        rows = self.written(labels)
-        return self._folded(rows, fixed) if len(labels) > 1 else rows.drop(RUN, CHANGE)
+        names = self._between(after, until)
+        return self._merged(self.written(names), len(names)).drop(RUN, CHANGE)
 
     def insert(self, label: str, rows: DataFrame) -> None:
         """Store a run whose keys are all new."""
-        self._write(label, rows, below=f"{CHANGE}={INSERT}")
+        if not self.has(label):
+            self._store(label, self._typed(rows), below=f"{CHANGE}={INSERT}")
 
     def upsert(self, label: str, source: DataFrame, origin: DataFrame | None = None) -> None:
         """Insert the new keys of ``source`` and update the known ones. Of the table, only the key is read.
@@ -226,33 +324,32 @@ class KeyedTable(Table):
         known = narrowed(self.inserted(label).select(*self.key), keys)
         self.write(label, upsert_changes(source, known, self.key, self.updatable, keep_unchanged=True))
 
-    def compact(self) -> None:
-        """Store the whole content as one partition, from which later reads start.
+    def _replaces_rows(self, names: Sequence[str]) -> bool:
+        return bool(self._folders_of(UPDATE, names))
 
-        Nothing is deleted: stages that lag behind still find every run's changes.
-        """
-        labels = self._since_compaction(None)
-        if len(labels) > 1:
-            self.insert(labels[-1] + _COMPACTED, self.read(labels[-1]))
+    def _merged(self, written: DataFrame, partitions: int) -> DataFrame:
+        """A key that one of the runs inserted stays an insert, as that word sorts before 'update'."""
+        fixed = [f"max({name}) AS {name}" for name in self.schema.names if name not in (*self.key, *self.updatable)]
+        return self._folded(written, *fixed, f"min({CHANGE}) AS {CHANGE}") if partitions > 1 else written
 
-    def _between(self, after: str | None, until: str | None) -> list[str]:
-        return self._since_compaction(until) if after is None else self.labels(after, until)
+    def _folders_of(self, change: str, names: Sequence[str]) -> list[str]:
+        folders = [f"{self._folder(name)}/{CHANGE}={change}" for name in names]
+        return [folder for folder in folders if files.exists(self.spark, folder)]
 
-    def _of_kind(self, change: str, labels: Sequence[str], with_run: bool = False) -> DataFrame:
-        folders = [f"{self._folder(label)}/{CHANGE}={change}" for label in labels]
-        folders = [folder for folder in folders if files.exists(self.spark, folder)]
-        return self._scan(folders, [RUN, CHANGE] if with_run else [])
+    def _of_kind(self, change: str, names: Sequence[str], with_run: bool = False) -> DataFrame:
+        return self._scan(self._folders_of(change, names), [RUN, CHANGE] if with_run else [])
 
-    def _last_updates(self, labels: Sequence[str]) -> DataFrame:
-        if len(labels) > 1:
-            return self._folded(self._of_kind(UPDATE, labels, with_run=True))
-        return self._of_kind(UPDATE, labels).select(*self.key, *self.updatable)
+    def _last_updates(self, names: Sequence[str], narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        updates = self._of_kind(UPDATE, names, with_run=len(names) > 1)
+        updates = narrow(updates) if narrow else updates
+        return self._folded(updates) if len(names) > 1 else updates.select(*self.key, *self.updatable)
 
-    def _with_updates(self, rows: DataFrame, labels: Sequence[str]) -> DataFrame:
-        return apply_updates(rows, self._last_updates(labels), self.key, self.updatable) if labels else rows
+    def _with_updates(
+        self, rows: DataFrame, names: Sequence[str], narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        return apply_updates(rows, self._last_updates(names, narrow), self.key, self.updatable) if names else rows
 
-    def _folded(self, changes: DataFrame, fixed: Sequence[str] = ()) -> DataFrame:
-        """One row per key, with the last run's ``updatable`` values and whichever row's ``fixed`` ones."""
+    def _folded(self, changes: DataFrame, *others: str) -> DataFrame:
+        """One row per key, with the last run's ``updatable`` values and the aggregates ``others``."""
         values = [f"max_by({name}, {RUN}) AS {name}" for name in self.updatable]
-        values += [f"max({name}) AS {name}" for name in fixed]
-        return changes.groupBy(*self.key).agg(*map(F.expr, values))
+        return changes.groupBy(*self.key).agg(*map(F.expr, [*values, *others]))

@@ -7,9 +7,10 @@ from pyspark.sql import SparkSession
 
 from tillhouse.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, USER_ACTIVITY, Feed
 from tillhouse.operators.history import ENDING_COLUMNS
-from tillhouse.sources.runs import Alert, JobLog
+from tillhouse.sources.alerts import Alert
+from tillhouse.sources.runs import JobLog
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.tables import DatedTable, KeyedTable, LatestTable, Table
+from tillhouse.sources.tables import DatedTable, KeyedTable, LatestTable, StateTable, Table
 
 T = TypeVar("T", bound=Table)
 
@@ -63,7 +64,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.tables: list[Table] = []
-        self._alert = alert
+        self.alert = alert
         self._declare_raw()
         self._declare_validated()
         self._declare_governance()
@@ -73,39 +74,33 @@ class Warehouse:
         self._declare_live()
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
+    def temporary(cls, spark: SparkSession, alert: Alert | None = None) -> "Warehouse":
         """An empty warehouse in shared scratch space, which lasts as long as this application."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+        return cls(spark, scratch_folder(spark, "warehouse"), alert)
 
-    def job_log(self, job: str) -> JobLog:
-        return JobLog(self.spark, f"{self.root}/governance/job_log/{job}", job, self._alert)
+    def job_log(self, job: str, alerts: bool = True) -> JobLog:
+        return JobLog(self.spark, f"{self.root}/governance/job_log/{job}", job, self.alert if alerts else None)
 
     def checkpoint(self, stream: str) -> str:
         """Where a stream keeps its position. It belongs with the tables: restore both or neither."""
         return f"{self.root}/checkpoints/{stream}"
 
-    def compact(self) -> None:
-        """Fold the updates of every table that has them into its rows, so that reads have less to join.
-
-        Other jobs may go on meanwhile. The snapshots need none of it, as they are read by date.
-        """
-        for table in self.tables:
-            if isinstance(table, KeyedTable | LatestTable) and table is not self.fact_customer_summary:
-                table.compact()
-
     def _add(self, kind: type[T], path: str, columns: str, **keys: Sequence[str]) -> T:
         table = kind(self.spark, f"{self.root}/{path}", columns, **keys)
         self.tables.append(table)
         return table
 
-    def _add_history(self, path: str, columns: str, surrogate: str) -> KeyedTable:
-        return self._add(KeyedTable, path, f"{columns}, {_VALIDITY}", key=[surrogate], updatable=ENDING_COLUMNS)
+    def _add_history(self, path: str, columns: str, entity: str) -> KeyedTable:
+        keys = {"key": [f"{entity}_sk"], "updatable": ENDING_COLUMNS, "order": [f"{entity}_id"]}
+        return self._add(KeyedTable, path, f"{columns}, {_VALIDITY}", **keys)
 
     def _declare_raw(self) -> None:
         lineage = "file_path string, line_no bigint, delivered_fields array<string>"
         delivery = "file_path string, arrived_at timestamp_ntz, first_line bigint, status string, lines bigint"
         self.raw = {feed: self._add(Table, f"raw/{feed.name}", f"{_columns_of(feed)}, {lineage}") for feed in FEEDS}
-        self.deliveries = {feed: self._add(Table, f"raw/{feed.name}_deliveries", delivery) for feed in FEEDS}
+        self.deliveries = {
+            feed: self._add(Table, f"raw/{feed.name}_deliveries", delivery, order=["file_path"]) for feed in FEEDS
+        }
         self.load_errors = self._add(
             Table, "raw/load_errors", "entity string, file_path string, line_no bigint, line_text string, cause string"
         )
@@ -122,7 +117,9 @@ class Warehouse:
             for feed in FEEDS
         }
         self.held = {
-            feed: self._add(Table, f"validated/held_{feed.name}", _columns_of(feed)) for feed in FEEDS if feed.parents
+            feed: self._add(StateTable, f"validated/held_{feed.name}", _columns_of(feed))
+            for feed in FEEDS
+            if feed.parents
         }
 
     def _declare_governance(self) -> None:
@@ -132,6 +129,11 @@ class Warehouse:
             "governance/anomaly_rule_hits",
             "as_of date, rule_name string, business_key string, anomaly_desc string, detected_at timestamp_ntz",
         )
+        self.anomaly_changes = self._add(
+            DatedTable,
+            "governance/anomaly_hit_changes",
+            "run_date date, rule_name string, business_key string, status string, anomaly_desc string, open_since date",
+        )
 
     def _declare_star(self) -> None:
         self.dim_date = self._add(
@@ -140,8 +142,8 @@ class Warehouse:
             "date_id date, day int, month int, year int, quarter int, week int, day_name string, month_name string, "
             "is_weekend boolean",
         )
-        self.dim_customer = self._add_history("curated/dim_customer", _CUSTOMER, "customer_sk")
-        self.dim_product = self._add_history("curated/dim_product", _PRODUCT, "product_sk")
+        self.dim_customer = self._add_history("curated/dim_customer", _CUSTOMER, "customer")
+        self.dim_product = self._add_history("curated/dim_product", _PRODUCT, "product")
         # Beside the keys of the booked versions, a sale carries the business keys, which span all versions.
         self.fact_sales = self._add(
             KeyedTable,
@@ -151,6 +153,11 @@ class Warehouse:
             "total_amount decimal(38,2), previous_amount decimal(38,2), load_timestamp timestamp_ntz",
             key=["order_item_id"],
             updatable=["quantity", "unit_price", "total_amount", "previous_amount"],
+            order=["product_id", "order_item_id"],
+        )
+        # Which versions have a sale of which order, so that counting orders need not search the sales.
+        self.order_bookings = self._add(
+            Table, "curated/order_bookings", "order_id string, customer_sk bigint", order=["order_id"]
         )
         self.fact_customer_activity = self._add(
             KeyedTable,
@@ -176,7 +183,7 @@ class Warehouse:
         )
 
     def _declare_profiles(self) -> None:
-        self.profile_customers = self._add_history("profiles/profile_customers", _CUSTOMER, "customer_sk")
+        self.profile_customers = self._add_history("profiles/profile_customers", _CUSTOMER, "customer")
         self.profile_products = self._add(
             KeyedTable,
             "profiles/profile_products",
@@ -220,6 +227,13 @@ class Warehouse:
             "mart/category_months",
             "category string, month_start date, revenue decimal(38,2), order_sketch binary, buyer_sketch binary",
         )
+        self.daily_segments = self._add(
+            LatestTable,
+            "mart/daily_segments",
+            "snapshot_date date, customer_segment string, total_customers bigint, churned_customers bigint, "
+            "total_segment_revenue decimal(38,2)",
+            key=["snapshot_date", "customer_segment"],
+        )
 
     def _declare_live(self) -> None:
         self.feed_slots = self._add(
@@ -245,16 +259,19 @@ class Warehouse:
             f"{_columns_of(ORDERS)}, previous_date date, previous_amount decimal(10,2)",
             key=["order_id"],
         )
+        self.unmatched_orders = self._add(StateTable, "live/unmatched_orders", _columns_of(ORDERS))
         self.daily_sales = self._add(
-            Table,
+            StateTable,
             "live/daily_sales",
             "order_date date, total_orders bigint, daily_total decimal(38,2), is_spike boolean",
         )
-        self.order_arrivals = self._add(Table, "live/order_arrivals", "order_id string, order_loaded_at timestamp_ntz")
+        self.order_arrivals = self._add(
+            Table, "live/order_arrivals", "order_id string, order_loaded_at timestamp_ntz", order=["order_id"]
+        )
         self.item_matches = self._add(
             LatestTable,
             "live/item_matches",
             "order_item_id string, order_id string, item_loaded_at timestamp_ntz, order_loaded_at timestamp_ntz, "
             "status string",
-            key=["order_item_id", "order_id"],
+            key=["order_id", "order_item_id"],
         )

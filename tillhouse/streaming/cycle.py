@@ -18,16 +18,12 @@ from tillhouse.functions.money import MONEY, total
 from tillhouse.operators.stack import stack
 from tillhouse.quality.stage import QUALITY_JOB, ROWS_READ, validate_batches
 from tillhouse.sources.literals import literal_rows
-from tillhouse.sources.runs import Run
-from tillhouse.sources.tables import RUN
+from tillhouse.sources.tables import RUN, Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.running import start_stream, wait_for
 
 DEFAULT_INTERVAL = "5 minutes"
 
-# A day of five-minute cycles.
-COMPACT_EVERY = 288
-
 # Under this name a cycle's quality run records the micro-batch that it handles.
 _BATCH = "batch"
 
@@ -42,7 +38,6 @@ def start_cycles(
     today: Callable[[], date] = date.today,
     should_stop: Callable[[], bool] = lambda: False,
     retry_orphans: bool = False,
-    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Run a cycle every ``interval``, or just once if that is None.
 
@@ -50,7 +45,6 @@ def start_cycles(
         today: Gives the date of a new cycle. A cycle that is finished after a restart keeps its own.
         should_stop: Asked between stages, so that a shutdown need not wait for a whole cycle.
         retry_orphans: Hold rows that lack only a parent for the following cycles.
-        compact_every: Compact the warehouse after every so many runs.
     """
 
     def stop_if_asked() -> None:
@@ -61,13 +55,11 @@ def start_cycles(
         gained = _new_partitions(changes)
         if not any(gained.values()):
             return
-        run = _run_of(warehouse, batch_id, today())
+        run = warehouse.job_log(QUALITY_JOB).run_for(_BATCH, batch_id, today())
         batches = {feed: partial(warehouse.raw[feed].written, sorted(counts)) for feed, counts in gained.items()}
         details = {ROWS_READ: {feed.name: sum(counts.values()) for feed, counts in gained.items()}, _BATCH: batch_id}
         validate_batches(warehouse, run, batches, details, retry_orphans, stop_if_asked)
         load_star(warehouse, run, before_stage=stop_if_asked)
-        if run.number % compact_every == 0:
-            warehouse.compact()
 
     changes = stack(
         table.read_stream().select(F.lit(feed.name).alias("feed"), RUN) for feed, table in warehouse.raw.items()
@@ -82,9 +74,14 @@ def run_cycle(
     wait_for([start_cycles(warehouse, None, lambda: run_date, should_stop, retry_orphans)])
 
 
+def cycle_tables(warehouse: Warehouse) -> list[Table]:
+    """The validated tables, the exception log and the star."""
+    return [*warehouse.valid.values(), warehouse.exception_log, *merged_tables(warehouse)]
+
+
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """The row count of each table that a cycle writes, and the sum of its money column if it has one."""
-    tables = [*warehouse.valid.values(), warehouse.exception_log, *merged_tables(warehouse)]
+    tables = cycle_tables(warehouse)
     amounts = {
         warehouse.valid[PRODUCTS]: "price",
         warehouse.valid[ORDERS]: "total_amount",
@@ -116,10 +113,3 @@ def _new_partitions(changes: DataFrame) -> dict[Feed, dict[str, int]]:
     """
     counts = changes.groupBy("feed", RUN).count().collect()
     return {feed: {label: rows for name, label, rows in counts if name == feed.name} for feed in FEEDS}
-
-
-def _run_of(warehouse: Warehouse, batch_id: int, today: date) -> Run:
-    """The run that began this micro-batch before a restart, or else a new one."""
-    log = warehouse.job_log(QUALITY_JOB)
-    last = log.last_with(_BATCH)
-    return last if last and log.details(last)[_BATCH] == batch_id else log.next_run(today)

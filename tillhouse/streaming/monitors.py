@@ -16,11 +16,11 @@ from tillhouse.feeds import CUSTOMERS, LOADED_AT, ORDER_ITEMS, ORDERS, PRODUCTS,
 from tillhouse.functions.money import total
 from tillhouse.functions.times import slot_start
 from tillhouse.governance.anomalies import SPIKE_FACTOR, exceeds_mean
-from tillhouse.operators.bloom import narrowed
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.sizing import cached
+from tillhouse.operators.narrowing import narrowed
 from tillhouse.operators.stack import stack
 from tillhouse.quality import checks
+from tillhouse.quality.stage import QUALITY_JOB
 from tillhouse.sources.tables import LatestTable
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.running import batch_label, start_stream
@@ -36,12 +36,14 @@ _SLOT_COUNTS = {
 }
 
 
-def watch_all(warehouse: Warehouse, customers: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-    """Start the streams of all live tables. Orders and activity count if they belong to one of ``customers``."""
+def watch_all(
+    warehouse: Warehouse, customers: DataFrame | None = None, interval: str | None = None
+) -> list[StreamingQuery]:
+    """Start the streams of all live tables. See ``watch_daily_sales`` for ``customers``."""
     return [
         *watch_feed_slots(warehouse, interval),
         *watch_customers(warehouse, interval),
-        *watch_activity_spans(warehouse, customers, interval),
+        *watch_activity_spans(warehouse, interval),
         *watch_daily_sales(warehouse, customers, interval),
         *watch_item_matches(warehouse, interval),
     ]
@@ -82,13 +84,11 @@ def watch_customers(warehouse: Warehouse, interval: str | None = None) -> list[S
     ]
 
 
-def watch_activity_spans(
-    warehouse: Warehouse, customers: DataFrame, interval: str | None = None
-) -> list[StreamingQuery]:
-    """Keep ``activity_spans``: the first and last activity and the active days of each of ``customers``.
+def watch_activity_spans(warehouse: Warehouse, interval: str | None = None) -> list[StreamingQuery]:
+    """Keep ``activity_spans``: the first and last activity and the active days under each customer id.
 
-    The state holds a customer's distinct days, not their events, so the calendar bounds it. Customers
-    are checked after aggregation, when even the busiest account is one row.
+    The state holds a customer's distinct days, not their events, so the calendar bounds it. Ids are
+    checked on reading, so activity also counts for a customer who is validated after it.
     """
     spans = (
         warehouse.raw[USER_ACTIVITY]
@@ -101,37 +101,43 @@ def watch_activity_spans(
             F.size(F.collect_set(F.col("activity_time").cast("date"))).alias("active_days"),
         )
     )
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        # A join may skip a side that cannot match, but the state is saved only when the batch is read.
-        with cached(batch) as changed:
-            changed.count()
-            known = lookup(changed, customers, "customer_id", "left_semi")
-            warehouse.activity_spans.write(batch_label(batch_id), known)
-
+    store = partial(_store_groups, warehouse.activity_spans)
     return [start_stream(spans, store, warehouse.checkpoint("activity_spans"), interval, "update")]
 
 
-def churn_watch(warehouse: Warehouse, as_of: date) -> DataFrame:
-    """The stored activity spans, flagged on reading: a customer churns by time passing, not by a row arriving."""
-    last_seen = F.col("last_activity").cast("date")
-    return warehouse.activity_spans.read().withColumn("churn_flag", churn_flag(last_seen, as_of))
+def churn_watch(warehouse: Warehouse, as_of: date, customers: DataFrame | None = None) -> DataFrame:
+    """The stored activity spans of ``customers``, by default the validated ones.
+
+    They are flagged on reading: a customer churns by time passing, not by a row arriving.
+    """
+    known = _validated_customers(warehouse) if customers is None else customers
+    spans = warehouse.activity_spans.read().join(known, "customer_id", "left_semi")
+    return spans.withColumn("churn_flag", churn_flag(F.col("last_activity").cast("date"), as_of))
 
 
-def watch_daily_sales(warehouse: Warehouse, customers: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
+def watch_daily_sales(
+    warehouse: Warehouse, customers: DataFrame | None = None, interval: str | None = None
+) -> list[StreamingQuery]:
     """Keep ``daily_sales``: each day's order count, total and spike flag, every order by its latest good row.
 
     A correction takes the order's old amount off its old day and adds the new one to its new day, so
     a batch never sums all orders again.
+
+    Args:
+        customers: The fixed customers whose orders count. By default each batch reads the validated ones.
+            Orders of others then wait in ``unmatched_orders``, and are tried again after every quality run.
     """
     orders, days = warehouse.live_orders, warehouse.daily_sales
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
         if not orders.has(label):
-            good = checks.Batch(batch, ORDERS, {CUSTOMERS: customers}).good()
-            stored = orders.read(near=[batch.select(ORDERS.key)])
-            orders.write(label, _later_orders(checks.latest_good(good, ORDERS), stored))
+            if customers is None:
+                judged = _with_waiting_orders(warehouse, batch, label)
+            else:
+                judged = checks.Batch(batch, ORDERS, {CUSTOMERS: customers})
+            stored = orders.read(near=[judged.rows.select(ORDERS.key)])
+            orders.write(label, _later_orders(checks.latest_good(judged.good(), ORDERS), stored))
 
         # Each changed order enters its new day and, unless it is new, leaves its old one.
         movements = orders.written([label]).selectExpr(
@@ -139,7 +145,7 @@ def watch_daily_sales(warehouse: Warehouse, customers: DataFrame, interval: str
             "AS (order_date, total_orders, daily_total)"
         )
         totals = (
-            stack([daily_sales(warehouse), movements.where("order_date IS NOT NULL")])
+            stack([days.before(label), movements.where("order_date IS NOT NULL")])
             .groupBy("order_date")
             .agg(F.sum("total_orders").alias("total_orders"), total("daily_total").alias("daily_total"))
             .where(F.col("total_orders") > 0)
@@ -147,13 +153,15 @@ def watch_daily_sales(warehouse: Warehouse, customers: DataFrame, interval: str
         days.write(label, totals.withColumn("is_spike", exceeds_mean(totals, "daily_total", SPIKE_FACTOR)))
 
     rows = warehouse.raw[ORDERS].read_stream().select(*ORDERS.columns)
+    if customers is None:
+        # A quality run shows as one row of nulls, which starts a batch and fails the rules.
+        rows = stack([rows, warehouse.job_log(QUALITY_JOB).success_stream()]).select(*ORDERS.columns)
     return [start_stream(rows, apply, warehouse.checkpoint("daily_sales"), interval)]
 
 
 def daily_sales(warehouse: Warehouse) -> DataFrame:
     """The daily totals as the last batch left them."""
-    table = warehouse.daily_sales
-    return table.written(table.labels()[-1:]).select(*table.schema.names)
+    return warehouse.daily_sales.read()
 
 
 def watch_item_matches(warehouse: Warehouse, interval: str | None = None) -> list[StreamingQuery]:
@@ -188,6 +196,22 @@ def early_and_orphaned_items(warehouse: Warehouse) -> DataFrame:
     return warehouse.item_matches.read().where(F.col("status") != "on_time")
 
 
+def _validated_customers(warehouse: Warehouse) -> DataFrame:
+    return warehouse.valid[CUSTOMERS].inserted().select(CUSTOMERS.key)
+
+
+def _with_waiting_orders(warehouse: Warehouse, batch: DataFrame, label: str) -> checks.Batch:
+    """Judge a batch together with the waiting orders, and store those that have to wait on.
+
+    They are stored first. If the batch comes again and more customers are known by then, an order may both
+    count and wait, which does no harm; the other way round it could do neither.
+    """
+    waiting = warehouse.unmatched_orders
+    judged = checks.Batch(stack([batch, waiting.before(label)]), ORDERS, {CUSTOMERS: _validated_customers(warehouse)})
+    waiting.write(label, judged.checked().where(checks.awaits_parent(ORDERS)))
+    return judged
+
+
 def _later_orders(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``arrived`` orders that are new or later than the ``stored`` ones, with the date and amount they replace."""
     recency = F.struct(*ORDERS.recency)

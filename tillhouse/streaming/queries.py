@@ -4,7 +4,7 @@ They append the history to a temporary warehouse's raw tables one dated batch at
 batch the streams start from their checkpoints, catch up and stop. The result is read from storage.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, USER_ACTIVITY, Feed
+from tillhouse.analytics.mart import snapshot_scopes
+from tillhouse.curated.star import last_star_run
+from tillhouse.feeds import CUSTOMERS, FEEDS, LOADED_AT, ORDER_ITEMS, ORDERS, USER_ACTIVITY, Feed
 from tillhouse.ingest.loader import append_raw
+from tillhouse.operators.stack import stack
 from tillhouse.periods import AS_OF, RUN_DATES
-from tillhouse.plans.backfill import run_date_of_row
+from tillhouse.plans.backfill import replay_raw
 from tillhouse.quality.full_load import FullLoad
+from tillhouse.quality.reports import row_outcomes
 from tillhouse.sources.inputs import read_raw_feeds
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
@@ -38,8 +42,8 @@ def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_watch(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each customer's first and last activity and active days, flagged if silent for over 90 days."""
-    watch = partial(monitors.watch_activity_spans, customers=_known_customers(spark, data_dir))
-    return monitors.churn_watch(_replayed(spark, data_dir, [USER_ACTIVITY], watch), as_of)
+    warehouse = _replayed(spark, data_dir, [USER_ACTIVITY], monitors.watch_activity_spans)
+    return monitors.churn_watch(warehouse, as_of, _known_customers(spark, data_dir))
 
 
 def sales_spike_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +64,7 @@ def cycle_restart_drill(spark: SparkSession, data_dir: str, stop_on: date = RUN_
     They equal those of undisturbed cycles, which shows that a restart loses and doubles nothing.
     """
     warehouse = Warehouse.temporary(spark)
-    for run_date in _arrivals(warehouse, data_dir, FEEDS):
+    for run_date in replay_raw(warehouse, data_dir):
         if run_date == stop_on:
             _stop_after_first_stage(warehouse, run_date)
         run_cycle(warehouse, run_date)
@@ -68,6 +72,30 @@ def cycle_restart_drill(spark: SparkSession, data_dir: str, stop_on: date = RUN_
     return control_totals(warehouse)
 
 
+def same_day_cycles(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The day's snapshot by segment after each of four cycles on ``as_of``, with and without ended versions.
+
+    They take the rows loaded before that month, before that day, before its noon, and later.
+    """
+    warehouse, history = Warehouse.temporary(spark), read_raw_feeds(spark, data_dir)
+    limits = (as_of.replace(day=1), as_of, f"{as_of} 12:00:00")
+    cycle_of_row = sum((F.expr(f"if({LOADED_AT} >= TIMESTAMP_NTZ '{limit}', 1, 0)") for limit in limits), F.lit(1))
+    readings = []
+    for cycle in range(1, len(limits) + 2):
+        append_raw(warehouse, str(cycle), {feed: rows.where(cycle_of_row == cycle) for feed, rows in history.items()})
+        run_cycle(warehouse, as_of)
+        readings.append(snapshot_scopes(warehouse, last_star_run(warehouse)).select(F.lit(cycle).alias("cycle"), "*"))
+    return stack(readings)
+
+
+def late_parent_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What has become of every raw row after dated cycles that hold orphans, each resumed from the checkpoint."""
+    warehouse = Warehouse.temporary(spark)
+    for run_date in replay_raw(warehouse, data_dir):
+        run_cycle(warehouse, run_date, retry_orphans=True)
+    return row_outcomes(warehouse)
+
+
 def _stop_after_first_stage(warehouse: Warehouse, run_date: date) -> None:
     answers = iter([False])
     try:
@@ -78,21 +106,11 @@ def _stop_after_first_stage(warehouse: Warehouse, run_date: date) -> None:
             raise
 
 
-def _arrivals(warehouse: Warehouse, data_dir: str, feeds: Sequence[Feed]) -> Iterator[date]:
-    """Append the rows loaded up to each run date to the raw tables, and yield that date."""
-    history = read_raw_feeds(warehouse.spark, data_dir, feeds)
-    taken_on = run_date_of_row(RUN_DATES)
-    for run_date in RUN_DATES:
-        batches = {feed: rows.where(taken_on == F.lit(run_date)) for feed, rows in history.items()}
-        append_raw(warehouse, run_date.isoformat(), batches)
-        yield run_date
-
-
 def _replayed(
     spark: SparkSession, data_dir: str, feeds: Sequence[Feed], watch: Callable[[Warehouse], list[StreamingQuery]]
 ) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
-    for _ in _arrivals(warehouse, data_dir, feeds):
+    for _ in replay_raw(warehouse, data_dir, feeds):
         wait_for(watch(warehouse))
     return warehouse
 
