@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.byte_pairs import BytePairTokenizer
-from tillhouse.llm.columns import boxed, text_or_empty
+from tillhouse.llm.columns import boxed, text_or_empty, with_fields
 from tillhouse.llm.jaccard_join import drop_near_duplicates
 from tillhouse.llm.language_id import identify_languages, train_language_identifier
 from tillhouse.llm.queries import read_table, usual_mix, with_quality
@@ -46,10 +46,15 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids``, their number, and whether they decode to its text. A null text has none."""
-    tokenizer = BytePairTokenizer(spark)
-    encoded = docs.select("doc_id", "lang", "source", "text", tokenizer.encode("text").alias("token_ids"))
-    round_trip = tokenizer.decode("token_ids") == text_or_empty("text").cast("binary")
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trip": round_trip}).drop("text")
+    encoded = with_fields(docs.select("doc_id", "lang", "source", "text"), BytePairTokenizer(spark).round_trip("text"))
+    return encoded.select(
+        "doc_id",
+        "lang",
+        "source",
+        F.col("ids").alias("token_ids"),
+        F.size("ids").cast("long").alias("n_tokens"),
+        (F.col("decoded") == text_or_empty("text").cast("binary")).alias("round_trip"),
+    )
 
 
 STAGES = [
