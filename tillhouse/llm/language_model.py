@@ -12,27 +12,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import (
-    offsets_of,
-    places_in_runs,
-    row_order,
-    run_starts,
-    run_sums,
-    scrambled,
-    text_slices,
-)
+from tillhouse.llm.batches import offsets_of, places_in_runs, row_order, run_starts, run_sums, scrambled, text_slices
 from tillhouse.llm.ngram_trie import STEPS_PER_DECADE, Level, Trie, quantise, write_trie
-from tillhouse.llm.smoothing import END, Smoothing
+from tillhouse.llm.smoothing import END, Smoothing, unknown_id
 from tillhouse.llm.tasks import shuffles_freed, stored_step
 from tillhouse.llm.varints import pack_runs, unpack_runs
 from tillhouse.llm.word_blocks import count_vocabulary, each_block, split_into_blocks, token_ids, with_word_ids
 from tillhouse.sources.scratch import materialize, scratch_folder, scratch_scope
 
-BLOCK_BYTES = 10 << 20
-
+_VOCABULARY = "vocabulary"
 # This bounds the list of hot word pairs that every task is sent. Any beyond it stay in one shard each.
 _MAX_HOT_PAIRS = 1 << 20
 _CHUNK = 1 << 16
@@ -67,28 +58,31 @@ class Sharding:
         return rows, self.hot_counts[places[rows]]
 
 
+@dataclass(frozen=True)
+class Settings:
+    """How a model is smoothed (see ``Smoothing``), and how much one task handles, which changes no score."""
+
+    strength: float = 20.0
+    growth: float = 0.7
+    shard_tokens: int = 1_500_000
+    block_bytes: int = 10 << 20
+
+
 @dataclass(frozen=True)
 class TrigramModel:
     """The folder with the vocabulary and the tries, and the small tables that go with them. It can be pickled."""
 
     folder: str
+    settings: Settings
     smoothing: Smoothing
     sharding: Sharding
-    shard_tokens: int
 
     def shard_file(self, shard: int) -> str:
         return f"{self.folder}/shard-{shard}.trie"
 
 
 def train_language_model(
-    documents: DataFrame,
-    folder: str | None = None,
-    *,
-    text: str = "text",
-    strength: float = 20.0,
-    growth: float = 0.7,
-    shard_tokens: int = 1_500_000,
-    block_bytes: int = BLOCK_BYTES,
+    documents: DataFrame, folder: str | None = None, settings: Settings = Settings(), *, text: str = "text"
 ) -> TrigramModel:
     """Count every word, pair and triple of all whole texts, and write the smoothed model.
 
@@ -98,78 +92,99 @@ def train_language_model(
     Args:
         folder: A new folder that all executors reach, through Spark and through PyArrow. By default it is in the
             shared scratch space.
-        strength, growth: See ``Smoothing``.
-        shard_tokens, block_bytes: How much one task handles at once. They do not change the model's scores.
     """
-    spark = documents.sparkSession
-    folder = folder or scratch_folder(spark, "language-model")
-    with scratch_scope(), shuffles_freed(spark):
-        blocks = split_into_blocks(documents, F.lit(False), text, block_bytes)
-        count_vocabulary(blocks).write.parquet(f"{folder}/vocabulary")
-        vocabulary = spark.read.parquet(f"{folder}/vocabulary")
-        smoothing = Smoothing(*_count_steps(vocabulary), strength, growth)
-        corpus = materialize(with_word_ids(blocks, vocabulary, smoothing.unknown_id).select("tokens"))
+    folder = folder or scratch_folder(documents.sparkSession, "language-model")
+    with scratch_scope():
+        return _train(documents, F.lit(False), text, F.lit(True), folder, settings)[0]
+
 
-        model = TrigramModel(folder, smoothing, _plan_shards(corpus, smoothing, shard_tokens), shard_tokens)
-        every_shard = spark.range(model.sharding.shards).select("id", F.lit(b""))
-        counts = corpus.mapInArrow(partial(_trigram_counts, sharding=model.sharding), "shard long, rows binary")
+def score_texts(documents: DataFrame, model: TrigramModel, *, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row for each input row, with the log10 probability of its whole text, end token included.
 
-        def write_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            size = write_trie(model.shard_file(key[0].as_py()), _levels(_merged_counts(batches), model))
-            yield pa.record_batch({"bytes": [size]})
+    The columns are ``doc_id`` (the key), ``n_tokens``, ``n_known`` (those seen in training), ``base_score``
+    (by word counts alone, plus one) and ``score`` (by the model; rounding moves it by at most 1/256 a token).
 
-        written = counts.union(every_shard).groupBy("shard").applyInArrow(write_shard, "bytes long")
-        written.write.parquet(f"{folder}/shard_sizes")
-    return model
+    A null text is scored as the empty one. Keys may be null or repeated, other columns are not read, and
+    no rows give no rows.
+    """
+    spark = documents.sparkSession
 
+    def encoded() -> DataFrame:
+        blocks = split_into_blocks(documents, F.col(key), text, F.lit(False), model.settings.block_bytes)
+        return with_word_ids(blocks, _vocabulary(spark, model.folder), model.smoothing.unknown_id)
 
-def score_texts(
+    return stored_step(spark, lambda: _scored(stored_step(spark, encoded), model))
+
+
+def train_and_score(
     documents: DataFrame,
-    model: TrigramModel,
+    training: Column,
+    folder: str | None = None,
+    settings: Settings = Settings(),
     *,
     key: str = "doc_id",
     text: str = "text",
-    block_bytes: int = BLOCK_BYTES,
-) -> DataFrame:
-    """One row for each input row, with the log10 probability of its whole text, end token included.
+) -> tuple[TrigramModel, DataFrame]:
+    """``train_language_model`` on the rows where ``training`` holds and ``score_texts`` on all, reading them once."""
+    spark = documents.sparkSession
+    folder = folder or scratch_folder(spark, "language-model")
+    model, corpus = _train(documents, F.col(key), text, training, folder, settings)
+    return model, stored_step(spark, lambda: _scored(corpus, model))
 
-    The columns are ``doc_id`` (the key), ``n_tokens``, ``n_known`` (those seen in training), ``base_score``
-    (by word counts alone, plus one) and ``score`` (by the model; rounding moves it by at most 1/256 a token).
 
-    A null text is scored as the empty one. Keys may be null or repeated, other columns are not read, and
-    no rows give no rows.
-    """
+def _train(
+    documents: DataFrame, key: Column, text: str, training: Column, folder: str, settings: Settings
+) -> tuple[TrigramModel, DataFrame]:
+    """The model, and all documents as blocks of its word ids."""
     spark = documents.sparkSession
-    vocabulary = spark.read.parquet(f"{model.folder}/vocabulary")
-    columns = (
-        f"doc_id {documents.schema[key].dataType.simpleString()}, "
-        "n_tokens long, n_known long, base_score double, score double"
-    )
 
     def encoded() -> DataFrame:
-        blocks = split_into_blocks(documents, F.col(key), text, block_bytes)
-        return with_word_ids(blocks, vocabulary, model.smoothing.unknown_id)
+        blocks = split_into_blocks(documents, key, text, training, settings.block_bytes)
+        count_vocabulary(blocks).write.parquet(f"{folder}/{_VOCABULARY}")
+        vocabulary = _vocabulary(spark, folder)
+        return with_word_ids(blocks, vocabulary, unknown_id(vocabulary.count()))
+
+    corpus = stored_step(spark, encoded)
+    smoothing = Smoothing(*_count_steps(_vocabulary(spark, folder)), settings.strength, settings.growth)
+    counted = corpus.select("tokens", "counted")
+    model = TrigramModel(folder, settings, smoothing, _plan_shards(counted, smoothing, settings.shard_tokens))
+
+    def write_shard(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = write_trie(model.shard_file(shard[0].as_py()), _levels(_merged_counts(batches), model))
+        yield pa.record_batch({"bytes": [size]})
+
+    counts = counted.mapInArrow(partial(_trigram_counts, sharding=model.sharding), "shard long, rows binary")
+    shards = counts.union(spark.range(model.sharding.shards).select("id", F.lit(b""))).groupBy("shard")
+    with shuffles_freed(spark):
+        shards.applyInArrow(write_shard, "bytes long").write.parquet(f"{folder}/shard_sizes")
+    return model, corpus
+
+
+def _scored(corpus: DataFrame, model: TrigramModel) -> DataFrame:
+    (corpus_bytes,) = corpus.agg(F.sum(F.length("tokens"))).first()
+    ask = partial(_questions, model=model, corpus_bytes=corpus_bytes)
+    questions = corpus.select("block", "tokens").mapInArrow(ask, "shard long, lane long, block long, rows binary")
+    answers = questions.groupBy("shard", "lane").applyInArrow(
+        lambda asked: _answers(asked, model), "for_block long, sums binary"
+    )
+    key_type = corpus.schema["keys"].dataType.elementType.simpleString()
+    together = corpus.groupBy("block").cogroup(materialize(answers).groupBy("for_block"))
+    return together.applyInArrow(
+        lambda block, sums: _scores(block, sums, model.smoothing),
+        f"doc_id {key_type}, n_tokens long, n_known long, base_score double, score double",
+    )
 
-    def scored() -> DataFrame:
-        corpus = stored_step(spark, encoded)
-        (corpus_bytes,) = corpus.agg(F.sum(F.length("tokens"))).first()
-        questions = corpus.select("block", "tokens").mapInArrow(
-            partial(_questions, model=model, corpus_bytes=corpus_bytes), "shard long, lane long, block long, rows binary"
-        )
-        answers = questions.groupBy("shard", "lane").applyInArrow(
-            lambda asked: _answers(asked, model), "for_block long, sums binary"
-        )
-        together = corpus.groupBy("block").cogroup(stored_step(spark, lambda: answers).groupBy("for_block"))
-        return together.applyInArrow(lambda block, sums: _scores(block, sums, model.smoothing), columns)
 
-    return stored_step(spark, scored)
+def _vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema("word string, count long, id long").parquet(f"{folder}/{_VOCABULARY}")
 
 
 def _count_steps(vocabulary: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The first id of each distinct count, and that count. N tokens cannot have more than sqrt(2 N) of them."""
     steps = vocabulary.groupBy("count", F.col("id") == END).agg(F.min("id").alias("first"), F.count("*").alias("words"))
     steps = steps.toArrow().sort_by("first")
-    return np.append(steps["first"].to_numpy(), steps["words"].to_numpy().sum()), np.append(steps["count"].to_numpy(), 0)
+    first_ids, words, counts = (steps[name].to_numpy() for name in ("first", "words", "count"))
+    return np.append(first_ids, words.sum()), np.append(counts, 0)
 
 
 def _plan_shards(corpus: DataFrame, smoothing: Smoothing, shard_tokens: int) -> Sharding:
@@ -178,7 +193,7 @@ def _plan_shards(corpus: DataFrame, smoothing: Smoothing, shard_tokens: int) ->
     frequent_ids = int(smoothing.first_ids[1:][smoothing.counts[:-1] > limit].max(initial=0))
 
     def pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, word in each_block(batches):
+        for word in _counted_tokens(batches):
             previous = np.roll(word, 1)
             frequent = np.flatnonzero(np.maximum(word, previous) < frequent_ids)
             pairs, counts = np.unique(_pair_hash(word[frequent], previous[frequent]), return_counts=True)
@@ -192,9 +207,15 @@ def _plan_shards(corpus: DataFrame, smoothing: Smoothing, shard_tokens: int) ->
     return Sharding(smoothing.tokens // shard_tokens + 1, limit, pairs[order], hot["count"].to_numpy()[order])
 
 
+def _counted_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The ids of each block's training texts."""
+    for block, ids in each_block(batches):
+        yield ids[np.repeat(block["counted"].flatten().to_numpy(zero_copy_only=False), _text_lengths(ids))]
+
+
 def _trigram_counts(batches: Iterator[pa.RecordBatch], sharding: Sharding) -> Iterator[pa.RecordBatch]:
     """For each block and shard, the distinct trigrams with their counts."""
-    for _, ids in each_block(batches):
+    for ids in _counted_tokens(batches):
         rows = _summed(np.column_stack([*_trigrams(ids), np.ones_like(ids)]))
         order, shards, sizes = _by_shard(sharding.shard_of(*rows.T[:3]))
         yield pa.record_batch({"shard": shards, "rows": pack_runs(rows.take(order, axis=0).ravel(), 4 * sizes)})
@@ -223,7 +244,8 @@ def _levels(rows: np.ndarray, model: TrigramModel) -> list[Level]:
     word, previous, earlier, count = rows.T
     new_pair = run_starts(word, previous)
     firsts, pair = np.flatnonzero(new_pair), np.cumsum(new_pair) - 1
-    pair_word, pair_previous, pair_count = word[firsts], previous[firsts], np.add.reduceat(count, firsts, dtype=np.int64)
+    pair_word, pair_previous = word[firsts], previous[firsts]
+    pair_count = np.add.reduceat(count, firsts, dtype=np.int64)
     hot, hot_counts = model.sharding.hot_rows(pair_word, pair_previous)
     pair_count[hot] = hot_counts
     new_word = run_starts(pair_word)
@@ -249,7 +271,7 @@ def _questions(batches: Iterator[pa.RecordBatch], model: TrigramModel, corpus_by
     for block, ids in each_block(batches):
         trigrams = _trigrams(ids)
         order, shards, sizes = _by_shard(model.sharding.shard_of(*trigrams))
-        room = math.ceil(2 * model.shard_tokens * len(block["tokens"][0].as_buffer()) / corpus_bytes)
+        room = math.ceil(2 * model.settings.shard_tokens * len(block["tokens"][0].as_buffer()) / corpus_bytes)
         lanes = -(-sizes // room)
         lane = places_in_runs(lanes)
         sizes = np.minimum(np.repeat(sizes, lanes) - lane * room, room)
@@ -293,8 +315,7 @@ def _token_steps(
 
 def _scores(block: pa.Table, answers: pa.Table, smoothing: Smoothing) -> pa.Table:
     ids = token_ids(block["tokens"].combine_chunks())
-    lengths = np.diff(np.flatnonzero(ids == END), prepend=-1)
-    counts = smoothing.count(ids)
+    lengths, counts = _text_lengths(ids), smoothing.count(ids)
     replies, sizes = unpack_runs(answers["sums"].combine_chunks())
     gaps, sums = replies.reshape(-1, 2).T
     steps = np.bincount(_from_gaps(gaps, sizes // 2), np.where(sums & 1, -(sums >> 1), sums >> 1), len(lengths))
@@ -309,6 +330,10 @@ def _scores(block: pa.Table, answers: pa.Table, smoothing: Smoothing) -> pa.Tabl
     )
 
 
+def _text_lengths(ids: np.ndarray) -> np.ndarray:
+    return np.diff(np.flatnonzero(ids == END), prepend=-1)
+
+
 def _trigrams(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each token, the one before it and the one before that. No context reaches into another text."""
     previous = np.roll(ids, 1)

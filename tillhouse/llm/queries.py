@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.byte_pairs import BytePairTokenizer
+from tillhouse.llm.columns import with_fields
 from tillhouse.llm.html_extraction import extract_main_text, train_extractor
 from tillhouse.llm.jaccard_join import group_near_duplicates
 from tillhouse.llm.language_id import identify_languages, train_language_identifier
-from tillhouse.llm.language_model import score_texts, train_language_model
+from tillhouse.llm.language_model import train_and_score
 from tillhouse.llm.line_quality import apply_quality_rules, train_line_model
 from tillhouse.llm.mixing import Mix, list_sources, mix_sources
 from tillhouse.llm.page_labels import training_pages
@@ -62,22 +63,21 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under word counts and under a trigram model; a seventh are held out."""
     documents, held_out = read_table(spark, "documents", data_dir), _in_fold(2, of=7)
-    model = train_language_model(documents.where(~held_out))
+    model, scores = train_and_score(documents, training=~held_out)
     train_tokens = F.lit(model.smoothing.tokens).cast("long").alias("train_tokens")
-    return score_texts(documents, model).select(
+    return scores.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of its ids and of the bytes that they decode to."""
-    tokenizer = BytePairTokenizer(spark)
-    encoded = read_table(spark, "documents", data_dir).select("doc_id", tokenizer.encode("text").alias("ids"))
+    encoded = with_fields(read_table(spark, "documents", data_dir), BytePairTokenizer(spark).round_trip("text"))
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -104,7 +104,8 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where links need nine tenths of their three-word shingles in common."""
-    return group_near_duplicates(read_table(spark, "documents", data_dir), width=3, threshold=0.9)
+    groups = group_near_duplicates(read_table(spark, "documents", data_dir), width=3, threshold=0.9)
+    return groups.select("doc_id", "n_shingles", "component_id")
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:

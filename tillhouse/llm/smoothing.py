@@ -19,6 +19,11 @@ import numpy as np
 END = 0
 
 
+def unknown_id(distinct_tokens: int) -> int:
+    """The id that all unknown words share."""
+    return max(distinct_tokens, END + 1)
+
+
 @dataclass(frozen=True)
 class Smoothing:
     """The word counts and the strength of the priors.
@@ -44,7 +49,7 @@ class Smoothing:
 
     @property
     def unknown_id(self) -> int:
-        return max(self.distinct_tokens, END + 1)
+        return unknown_id(self.distinct_tokens)
 
     @property
     def tokens(self) -> int:

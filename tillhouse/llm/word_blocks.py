@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import list_array, split_words, text_slices
+from tillhouse.llm.smoothing import END
 from tillhouse.llm.tasks import ship_library, task_text
 from tillhouse.llm.varints import pack_runs, unpack_runs
 from tillhouse.operators.ranking import with_weight_before
@@ -23,40 +24,44 @@ from tillhouse.sources.scratch import materialize
 _END_WORD = ""
 
 
-def split_into_blocks(documents: DataFrame, key: Column, text: str, block_bytes: int) -> DataFrame:
+def split_into_blocks(documents: DataFrame, key: Column, text: str, counted: Column, block_bytes: int) -> DataFrame:
     """Store blocks of the words, with A-Z in lower case, and an end token after each text.
 
-    A block has its texts' ``keys``, its distinct ``words`` with their ``counts``, and ``tokens``, their packed places.
+    A block has its texts' ``keys`` and whether each is ``counted``, its distinct ``words`` with their ``counts``
+    in those that are, and ``tokens``, the packed places of all tokens among the words.
     """
     ship_library(documents.sparkSession)
-    rows = documents.select(key.alias("key"), task_text(text).alias("text"))
-    keys = f"keys array<{rows.schema['key'].dataType.simpleString()}>"
-    blocks = rows.mapInArrow(
-        partial(_blocks, block_bytes=block_bytes), f"{keys}, words array<string>, counts array<long>, tokens binary"
+    rows = documents.select(key, F.coalesce(counted, F.lit(False)), task_text(text)).toDF("key", "counted", "text")
+    columns = (
+        f"keys array<{rows.schema['key'].dataType.simpleString()}>, counted array<boolean>, "
+        "words array<string>, counts array<long>, tokens binary"
     )
+    blocks = rows.mapInArrow(partial(_blocks, block_bytes=block_bytes), columns)
     return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
 def count_vocabulary(blocks: DataFrame) -> DataFrame:
-    """Each ``word`` with its ``count`` and its ``id``: 0 for the end token, and then by falling count."""
-    entries = blocks.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "count")
+    """Each counted ``word`` with its ``count`` and its ``id``: 0 for the end token, and then by falling count."""
+    entries = blocks.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "count").where("count > 0")
     counts = materialize(entries.groupBy("word").agg(F.sum("count").alias("count")))
     return with_weight_before(counts, [F.col("word") != _END_WORD, F.desc("count"), "word"], F.lit(1), "id")
 
 
 def with_word_ids(blocks: DataFrame, vocabulary: DataFrame, unknown_id: int) -> DataFrame:
-    """``block``, ``keys`` and ``tokens``, which are now the packed ids of ``vocabulary``."""
+    """``tokens``, which are now the packed ids of ``vocabulary``, with ``block``, ``keys`` and ``counted``."""
     places = blocks.select("block", F.posexplode("words").alias("place", "word"))
     known = places.join(vocabulary.select("word", "id").hint("shuffle_hash"), "word")
-    known = known.select(F.col("block").alias("for_block"), "place", "id")
+    # Storing the ids lets the shuffle of the words go before that of the blocks is written.
+    known = materialize(known.select(F.col("block").alias("for_block"), "place", "id"))
 
     def translate(block: pa.Table, found: pa.Table) -> pa.Table:
         tokens = token_ids(block["tokens"].combine_chunks())
         ids = np.full(tokens.max() + 1, unknown_id)
+        ids[0] = END
         ids[found["place"].to_numpy()] = found["id"].to_numpy()
-        return block.set_column(2, "tokens", pack_runs(ids[tokens], np.array([len(tokens)])))
+        return block.set_column(0, "tokens", pack_runs(ids[tokens], np.array([len(tokens)])))
 
-    texts = blocks.select("block", "keys", "tokens")
+    texts = blocks.select("tokens", "block", "keys", "counted")
     return texts.groupBy("block").cogroup(known.groupBy("for_block")).applyInArrow(translate, texts.schema)
 
 
@@ -81,11 +86,14 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
             tokens = np.zeros(len(words.codes) + len(words.counts), np.int32)
             tokens[np.arange(len(words.codes)) + words.owners] = words.codes + 1
             vocabulary = pa.concat_arrays([pa.array([_END_WORD], words.vocabulary.type), words.vocabulary])
+            counted = batch["counted"][part].to_numpy(zero_copy_only=False)
+            counts = np.bincount(tokens[np.repeat(counted, words.counts + 1)], minlength=len(vocabulary))
             yield pa.record_batch(
                 {
                     "keys": _one_list(batch["key"][part]),
+                    "counted": _one_list(counted),
                     "words": _one_list(vocabulary),
-                    "counts": _one_list(np.bincount(tokens)),
+                    "counts": _one_list(counts),
                     "tokens": pack_runs(tokens, np.array([len(tokens)])),
                 }
             )
