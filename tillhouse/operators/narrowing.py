@@ -50,12 +50,12 @@ def _condition(keys: DataFrame) -> str:
     if not types:
         return "true"
     keys = keys.dropna().select(*types)
-    fetched = keys.limit(_MAX_FETCHED_ROWS).collect()
-    if not fetched:
+    fetched = keys.limit(_MAX_FETCHED_ROWS).toArrow()
+    if not len(fetched):
         return "false"
     complete = len(fetched) < _MAX_FETCHED_ROWS
     if complete:
-        columns = [sorted(set(column)) for column in zip(*fetched, strict=True)]
+        columns = [sorted(column.unique().to_pylist()) for column in fetched.columns]
     else:
         columns = keys.agg(*[F.array(F.min(name), F.max(name)) for name in types]).first()
 
