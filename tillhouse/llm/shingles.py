@@ -62,7 +62,8 @@ class Similarity:
         band, partner_band = np.searchsorted(self._band_tops, [size, smallest_partner]).tolist()
         keys = self._fullest_parts(shingles, band, size * (either - shared) // shared + 1)
         if partner_band < band:
-            keys = np.append(keys, self._fullest_parts(shingles, partner_band, size - smallest_partner + 1))
+            differences_from_smaller = 2 * size * (either - shared) // (either + shared)
+            keys = np.append(keys, self._fullest_parts(shingles, partner_band, differences_from_smaller + 1))
         return keys.view(np.int64)
 
     def links(
