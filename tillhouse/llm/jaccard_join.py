@@ -31,6 +31,7 @@ TILE_SHINGLES = 1 << 18
 
 # However small its sets are, a tile is meant for no more nodes than this.
 _TILE_NODES = 1024
+_DIGEST_BYTES = 32
 _CIRCLE = ["band", "leader"]
 
 
@@ -43,18 +44,19 @@ def group_near_duplicates(
     text: str = "text",
     tile_shingles: int = TILE_SHINGLES,
 ) -> DataFrame:
-    """One row for each input row: ``doc_id`` (the key), ``n_shingles`` and ``component_id``.
+    """One row for each input row: ``doc_id`` (the key), ``n_shingles``, ``component_id`` and ``representative_id``.
 
     A document's set holds its distinct runs of ``width`` words, with A-Z in lower case; if it has fewer words,
     they are one shingle. Two documents link if their Jaccard similarity is ``threshold`` or more, and
     ``component_id`` is the smallest key that links lead to, the document's own included.
+    ``representative_id`` is the smallest key with the very same text, by which ``similar_pairs`` names it.
 
     A text that is null or has no word has an empty set and links with nothing. Long texts count whole. Each row
     goes by its own text, also if its key is repeated; a null key names no component. Other columns are not read,
     and no rows give no rows. ``tile_shingles`` bounds a task's memory and does not change the result.
     """
     join = _Join(documents, width, threshold, key, text, tile_shingles)
-    return stored_step(documents.sparkSession, join.grouped_rows).select("doc_id", "n_shingles", "component_id")
+    return stored_step(documents.sparkSession, join.grouped_rows).drop("address", "leads")
 
 
 def drop_near_duplicates(
@@ -112,36 +114,35 @@ class _Join:
 
     @property
     def address(self) -> Column:
-        """What finds a row again although keys may be null or repeated."""
-        return F.struct(digest(text_or_empty(self.text)).alias("digest"), F.xxhash64(self.key).alias("key_hash"))
+        """What finds a row again although keys may be null or repeated: the digest of its text, and its key."""
+        return F.concat(digest(text_or_empty(self.text)), F.to_json(F.array(self.key)).cast("binary"))
 
     def grouped_rows(self) -> DataFrame:
         rows, nodes, members, texts = self._circles()
-        members = self._in_chunks(members.withColumns({"label": F.col("node"), "settled": F.lit(False)}))
         within = members.withColumn("tile", F.struct("chunk", F.col("chunk").alias("other_chunk")))
-        classes = _classes(self._compare(within, texts, spanning=True))
+        classes = _classes(self._compare(within, texts, spanning=True), self.tile_shingles)
 
         large = members.where("chunks > 1")
         if not large.isEmpty():
             across = self._compare(_tiles(self._in_chunks(_with_settled(large, classes))), texts, spanning=True)
-            merged = lookup(classes, _classes(across).toDF("label", "final"), "label", "left")
+            merged = lookup(classes, _classes(across, self.tile_shingles).toDF("label", "final"), "label", "left")
             classes = materialize(merged.select("node", F.coalesce("final", "label").alias("label")))
 
         nodes = nodes.join(classes, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        nodes = materialize(nodes.select("digest", "first", "label"))
+        nodes = materialize(nodes.withColumn("first", F.col("first").dropFields("address", "n_shingles")).drop("node"))
         nodes = lookup(nodes, materialize(nodes.groupBy("label").agg(F.min("first").alias("head"))), "label")
-        rows = lookup(rows, materialize(nodes.select("digest", "head")), "digest", "left")
+        rows = lookup(rows, materialize(nodes.select("digest", "first", "head")), "digest", "left")
         return rows.select(
             "doc_id",
             "n_shingles",
             "address",
-            F.when(F.col("head").isNull(), F.col("doc_id")).otherwise(F.col("head.doc_id")).alias("component_id"),
+            F.coalesce("head.doc_id", "doc_id").alias("component_id"),
+            F.coalesce("first.doc_id", "doc_id").alias("representative_id"),
             F.coalesce(F.col("head.row_no") == F.col("row_no"), F.lit(True)).alias("leads"),
         )
 
     def pairs(self) -> DataFrame:
         _, nodes, members, texts = self._circles()
-        members = self._in_chunks(members.withColumns({"label": F.col("node"), "settled": F.lit(False)}))
         links = materialize(self._compare(_tiles(members), texts, spanning=False).distinct())
         named = links
         for end in ("node", "root"):
@@ -160,7 +161,7 @@ class _Join:
         signature = over_texts(spark, signatures, "struct<n_shingles: long, keys: array<long>>", self.text)
         rows = self.documents.select(F.col(self.key), self.address, signature).toDF("doc_id", "address", "signature")
         rows = rows.select("doc_id", "address", "signature.*", F.monotonically_increasing_id().alias("row_no"))
-        rows = materialize(rows).withColumn("digest", F.col("address.digest"))
+        rows = materialize(rows).withColumn("digest", F.substring("address", 1, _DIGEST_BYTES))
 
         first = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_no", "address", "n_shingles")
         equal_texts = rows.where("n_shingles > 0").groupBy("digest")
@@ -176,8 +177,7 @@ class _Join:
             .distinct()
             .join(nodes.select("node", "first.n_shingles"), "node")
         )
-        followed = materialize(members.where("node != leader").select(*_CIRCLE).distinct())
-        members = materialize(lookup(members, followed, _CIRCLE, "left_semi"))
+        members = self._in_chunks(members.withColumns({"label": F.col("node"), "settled": F.lit(False)}))
 
         wanted = nodes.join(members.select("node").distinct(), "node").select("node", "first.address")
         texts = self.documents.select(self.address, task_text(self.text)).toDF("address", "text")
@@ -185,7 +185,10 @@ class _Join:
         return rows.drop("keys"), nodes, members, texts
 
     def _in_chunks(self, members: DataFrame) -> DataFrame:
-        """Deal each circle's members into ``chunks`` of a tile's size; the first ``open_chunks`` take the unsettled."""
+        """Deal each circle's members into ``chunks`` of a tile's size; the first ``open_chunks`` take the unsettled.
+
+        A circle of one node, whose keys only copies of its text have shared, has nothing to compare.
+        """
         weight = F.greatest("n_shingles", F.lit(self.tile_shingles // _TILE_NODES))
 
         def chunks_for(chosen: Column) -> Column:
@@ -193,9 +196,9 @@ class _Join:
             return F.least(needed, F.count_if(chosen))
 
         settled = F.col("settled")
-        sizes = members.groupBy(*_CIRCLE).agg(
-            chunks_for(~settled).alias("open_chunks"), (chunks_for(~settled) + chunks_for(settled)).alias("chunks")
-        )
+        open_chunks, chunks = chunks_for(~settled), chunks_for(~settled) + chunks_for(settled)
+        sizes = members.groupBy(*_CIRCLE).agg(F.count("*"), open_chunks, chunks)
+        sizes = sizes.toDF(*_CIRCLE, "nodes", "open_chunks", "chunks").where("nodes > 1").drop("nodes")
         draw = F.xxhash64("node", *_CIRCLE)
         chunk = F.when(settled, F.col("open_chunks") + F.pmod(draw, F.expr("chunks - open_chunks")))
         dealt = lookup(members, materialize(sizes), _CIRCLE)
@@ -204,7 +207,8 @@ class _Join:
     def _compare(self, placed: DataFrame, texts: DataFrame, spanning: bool) -> DataFrame:
         """Bring the texts to their tiles, small tiles in bundles, and store the ``node``-``root`` links found there."""
         (shingles,) = placed.agg(F.sum("n_shingles")).first()
-        bundle = F.pmod(F.xxhash64("leader", "tile"), F.lit((shingles or 0) // self.tile_shingles + 1))
+        # With bundles of a third of a tile on average, two full tiles seldom fall into one.
+        bundle = F.pmod(F.xxhash64("leader", "tile"), F.lit(3 * (shingles or 0) // self.tile_shingles + 1))
         side = F.signum(2 * F.col("chunk") - F.col("tile.chunk") - F.col("tile.other_chunk")).cast("int")
         seat = F.struct(*_CIRCLE, "tile.chunk", "tile.other_chunk", side.alias("side"))
         seated = placed.groupBy("node", "label", bundle.alias("bundle")).agg(F.collect_list(seat).alias("seats"))
@@ -251,16 +255,33 @@ def _bundle_links(rows: pa.Table, width: int, similarity: Similarity, spanning:
     return pa.table({"node": nodes, "root": roots})
 
 
-def _classes(stars: DataFrame) -> DataFrame:
+def _classes(stars: DataFrame, task_links: int) -> DataFrame:
     """A ``label`` for each ``node`` of overlapping stars, in each of which the ``root`` is a node too.
 
-    Each node joins its smallest root, which leaves only links between roots for the general search.
+    Each node joins its smallest root, which leaves only bridges between roots. Tasks of about ``task_links``
+    of them join what they can, and the general search joins what lies in different tasks.
     """
     hooks = materialize(stars.groupBy("node").agg(F.min("root").alias("hook")))
-    bridges = lookup(stars, hooks, "node").where("root != hook").select("root", "hook").distinct().toDF("left", "right")
-    labelled = lookup(hooks, connected_components(bridges).toDF("hook", "component"), "hook", "left")
+    bridges = materialize(lookup(stars, hooks, "node").where("root != hook").select("root", "hook").distinct())
+    tasks = bridges.count() // task_links + 1
+    dealt = bridges.withColumn("task", F.pmod(F.xxhash64("root", "hook"), F.lit(tasks)))
+    joined = materialize(dealt.groupBy("task").applyInArrow(_joined_roots, "left long, right long"))
+    components = connected_components(joined) if tasks > 1 else joined
+    labelled = lookup(hooks, components.toDF("hook", "component"), "hook", "left")
     return materialize(labelled.select("node", F.coalesce("component", "hook").alias("label")))
 
 
+def _joined_roots(bridges: pa.Table) -> pa.Table:
+    """Link each end of some bridges to the smallest one that they connect it with."""
+    roots, ends = np.unique([bridges["root"].to_numpy(), bridges["hook"].to_numpy()], return_inverse=True)
+    parents = np.arange(len(roots))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
+        while (parents != parents[parents]).any():
+            parents = parents[parents]
+        ends = parents[ends]
+    return pa.table({"left": roots, "right": roots[parents]})
+
+
 def _sizes(arrays: list[np.ndarray]) -> np.ndarray:
     return np.array([len(array) for array in arrays], np.int64)
