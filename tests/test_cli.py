@@ -39,7 +39,7 @@ def test_jobs_take_landed_files_to_answers_in_sql(spark, tmp_path, capsys):
         assert answer in capsys.readouterr().out
 
     main(["compact", warehouse])
-    assert "curated/fact_sales/run=00000001_2025-06-30\n" in capsys.readouterr().out
+    assert ["merged" in path.name for path in (tmp_path / "warehouse/curated/fact_sales").iterdir()] == [True]
     main(["kpis", warehouse])
     assert_same_rows(Warehouse(spark, warehouse).kpis["category_revenue"].latest().select("category"), [("TOYS",)])
 

@@ -65,8 +65,8 @@ def test_publishing_a_date_again_replaces_only_that_date(spark, tmp_path):
 
 
 def test_a_table_frees_only_the_superseded_partitions_that_it_wrote_itself(spark, tmp_path):
-    earlier_job, table = (LatestTable(spark, str(tmp_path), COLUMNS, key=["id"]) for _ in range(2))
-    earlier_job.write("1", literal_rows(spark, [("a", 1, 1)], COLUMNS))
+    literal_rows(spark, [("a", 1, 1)], COLUMNS).write.parquet(f"{tmp_path}/run=1")
+    table = LatestTable(spark, str(tmp_path), COLUMNS, key=["id"])
     table.write("2", literal_rows(spark, [("a", 2, 2)], COLUMNS))
     table.compact()
     assert table.free_superseded() == [f"{tmp_path}/run=1"]

@@ -29,7 +29,7 @@ def compact_tables(warehouse: Warehouse, thorough: bool = False) -> None:
 
 
 def free_superseded(warehouse: Warehouse) -> list[str]:
-    """Remove the superseded partitions that this ``warehouse`` object wrote, and return the paths of all others.
+    """Remove the superseded partitions that this application wrote, and return the paths of all others.
 
     Queries that were planned before the last compaction should have ended by now.
     """

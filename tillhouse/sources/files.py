@@ -25,11 +25,13 @@ class OwnFolder:
         """Give the finished folder its real name, which must be free."""
         _rename(self._spark, self.path, path)
         self.path = path
+        _published[path] = self
 
     def remove(self) -> None:
         file_system, location = _resolve(self._spark, self.path)
         file_system.delete(location, True)
         file_system.cancelDeleteOnExit(location)
+        _published.pop(self.path, None)
 
 
 class TemporaryFolder(OwnFolder):
@@ -42,6 +44,14 @@ class TemporaryFolder(OwnFolder):
         file_system.deleteOnExit(location)
 
 
+_published: dict[str, OwnFolder] = {}
+
+
+def own_folder(path: str) -> OwnFolder | None:
+    """The folder at ``path`` if this application has published it."""
+    return _published.get(path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)

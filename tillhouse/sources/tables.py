@@ -47,7 +47,6 @@ class Table:
         self.path = path
         self.order = list(order)
         self._columns = columns
-        self._own_folders: dict[str, files.OwnFolder] = {}
 
     @property
     def name(self) -> str:
@@ -121,16 +120,18 @@ class Table:
         self._store(Partition.merging(parts).name, rows, {"parquet.page.row.count.limit": str(_MERGED_PAGE_ROWS)})
 
     def free_superseded(self) -> list[str]:
-        """Remove the superseded partitions that this object wrote, and return the paths of the others.
+        """Remove the superseded partitions that this application wrote, and return the paths of the others.
 
         No reader needs those either, but a job deletes only what it has made itself.
         """
         # In this order of the two listings, a run that is published meanwhile cannot look superseded.
         stored = {part.name for part in self._partitions()}
-        superseded = sorted(stored - set(self._needed()))
-        others = [self._folder(name) for name in superseded if name not in self._own_folders]
-        for name in self._own_folders.keys() & superseded:
-            self._own_folders.pop(name).remove()
+        others = []
+        for path in map(self._folder, sorted(stored - set(self._needed()))):
+            if folder := files.own_folder(path):
+                folder.remove()
+            else:
+                others.append(path)
         return others
 
     def _needed(self) -> list[str]:
@@ -154,7 +155,6 @@ class Table:
         subfolders = None if below else list(self._subfolders) or None
         rows.write.options(**options or {}).parquet(f"{folder.path}/{below}", partitionBy=subfolders)
         folder.publish(self._folder(name))
-        self._own_folders[name] = folder
 
     def _scan(self, folders: Sequence[str], folder_columns: Sequence[str] = ()) -> DataFrame:
         columns = ", ".join([self._columns, *[f"{name} string" for name in folder_columns]])
