@@ -87,11 +87,22 @@ def test_spend_model_beats_past_spend_without_seeing_the_outcome(spark, shop_dir
     assert (rows.predicted_spend >= 0).all()
     agreement = rows.rank().corr().actual_spend
     assert agreement.predicted_spend > agreement.past_spend
-    assert rows.predicted_spend.sum() == pytest.approx(rows.actual_spend.sum(), rel=0.15)
     blind = predict_spend(*_known_by_the_cutoff(spark, shop_dir), MODEL_CUTOFF)
     assert_same_rows(blind.drop("actual_spend"), predicted.drop("actual_spend"))
 
 
+def test_predicted_spend_adds_up_in_a_steady_shop_also_for_a_shared_account(spark):
+    orders = spark.range(30_000).selectExpr(
+        "if(id % 3 = 0, 0, pmod(hash(id, 1), 2000) + 1) AS customer_id",
+        f"date_sub(DATE '{AS_OF}', pmod(hash(id, 2), 730)) AS order_date",
+        "10 + pmod(hash(id, 3), 90) AS total_amount",
+    )
+    activity = orders.selectExpr("customer_id", "CAST(order_date AS timestamp_ntz) AS activity_time")
+    accounts = predict_spend(orders, activity, MODEL_CUTOFF).groupBy(F.col("customer_id") == 0)
+    for _, actual, predicted in accounts.sum("actual_spend", "predicted_spend").collect():
+        assert predicted == pytest.approx(float(actual), rel=0.15)
+
+
 def test_forecast_keeps_up_with_a_flat_mean_without_seeing_the_outcome(spark, large_shop_dir):
     forecast = queries.category_sales_forecast(spark, large_shop_dir)
     rows, sales = forecast.toPandas(), defined_rows("sales_lines", large_shop_dir).to_pandas()
