@@ -34,15 +34,22 @@ class ChainModel:
         return labels.astype(bool)
 
 
-def fit_chain(features: np.ndarray, lengths: np.ndarray, labels: np.ndarray, penalty: float = 1.0) -> ChainModel:
-    """Maximise the conditional likelihood of ``labels`` under an L2 ``penalty``. Without items all is content."""
+def fit_chain(
+    features: np.ndarray, lengths: np.ndarray, labels: np.ndarray, penalty: float = 1.0, step_penalty: float = 1.0
+) -> ChainModel:
+    """Maximise the conditional likelihood of ``labels``. Without items all is content.
+
+    Args:
+        penalty, step_penalty: The L2 penalties of the weights and of the transitions.
+    """
     features = features.astype(float)
+    penalties = np.repeat([penalty, step_penalty], [features.shape[1], 4])
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         value, gradient = negative_log_likelihood(_model_at(point), features, lengths, labels)
-        return value + penalty * (point @ point) / 2, gradient + penalty * point
+        return value + penalties @ point**2 / 2, gradient + penalties * point
 
-    return _model_at(minimize(objective, features.shape[1] + 4))
+    return _model_at(minimize(objective, len(penalties)))
 
 
 def negative_log_likelihood(

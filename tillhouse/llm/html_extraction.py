@@ -31,11 +31,12 @@ _GROUP_OF_TAG = {tag: group for group, tags in enumerate(_TAG_GROUPS, 1) for tag
 _CHROME_WEIGHT, _HEADLINE_WEIGHT, _ARTICLE_WEIGHT = 0.0001, 6, 4
 # How many measures ``_block_facts`` gives for a block.
 _FACTS = 18
+# Labels come in long runs, which transitions alone would explain. Holding those back makes the features carry
+# enough weight to keep a paragraph that stands alone.
+_STEP_PENALTY = 300.0
 
 
-def train_extractor(
-    labelled: DataFrame, *, max_pages: int = 2000, max_blocks: int = 80, penalty: float = 1.0
-) -> ChainModel:
+def train_extractor(labelled: DataFrame, *, max_pages: int = 2000, max_blocks: int = 80) -> ChainModel:
     """Fit on at most ``max_pages`` of the ``labelled`` pages, and on at most ``max_blocks`` blocks of each.
 
     A page has its ``html`` and ``content``, an array that says for each of its leaf blocks whether it is main text;
@@ -60,7 +61,7 @@ def train_extractor(
         features.flatten().to_numpy().reshape(-1, block_features([]).shape[1]),
         content.value_lengths().to_numpy(),
         content.flatten().to_numpy(zero_copy_only=False),
-        penalty,
+        step_penalty=_STEP_PENALTY,
     )
 
 
