@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.curated.customers import last_activities, sales_totals
-from tillhouse.curated.snapshots import snapshot_after
+from tillhouse.curated.snapshots import current_snapshot
 from tillhouse.feeds import FEEDS
 from tillhouse.operators.stack import stack
 from tillhouse.quality.full_load import FullLoad
@@ -34,7 +34,7 @@ def star_integrity(warehouse: Warehouse, run: Run) -> DataFrame:
             _known(activity, customers, "customer_sk"),
         ],
         warehouse.fact_customer_summary: [
-            _agrees_with_facts(snapshot_after(warehouse, run), warehouse.fact_sales.read(run.label), activity)
+            _agrees_with_facts(current_snapshot(warehouse, run), warehouse.fact_sales.read(run.label), activity)
         ],
     }
     return (
@@ -85,7 +85,10 @@ def _known(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
 
 
 def _agrees_with_facts(snapshot: DataFrame, sales: DataFrame, activity: DataFrame) -> DataFrame:
-    """The snapshot is rolled forward from run to run; here its figures are worked out afresh."""
+    """The snapshot is rolled forward from run to run; here its figures are worked out afresh.
+
+    The row of a version that has ended stays as it was, whatever is repriced, so it must not be among them.
+    """
     both = (
         snapshot.alias("stored")
         .join(sales_totals(sales, "customer_sk").alias("sales"), "customer_sk", "left")
