@@ -1,9 +1,11 @@
 import hashlib
 import os
+import sys
 from functools import cache
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -35,6 +37,18 @@ def test_runs_of_one_character_resolve_ties_from_the_left():
     assert ours.encode_texts(pa.array(texts)).to_pylist() == [theirs.encode_ordinary(text) for text in texts]
 
 
+def test_every_code_point_is_a_letter_a_digit_or_neither_as_for_tiktoken():
+    # The only merges join a or 1 to any byte after it, so the ids show where the pieces were cut.
+    tokens = [bytes([byte]) for byte in range(256)] + [bytes([first, byte]) for first in b"a1" for byte in range(256)]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    theirs = tiktoken.Encoding("cuts", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    assigned = regex.findall(r"[^\p{Cn}\p{Cs}\p{Co}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    groups = [assigned[start : start + 500] for start in range(0, len(assigned), 500)]
+    texts = ["".join(f"a{character}1{character}" for character in group) for group in groups]
+    encoded = Encoder(ranks).encode_texts(pa.array(texts)).to_pylist()
+    assert [text[1] for text, ids in zip(texts, encoded, strict=True) if ids != theirs.encode_ordinary(text)] == []
+
+
 def test_a_vocabulary_that_merges_cannot_build_is_refused():
     with pytest.raises(ValueError, match="each of the 256 bytes"):
         Encoder({b"a": 0})

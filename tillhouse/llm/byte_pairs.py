@@ -26,6 +26,20 @@ from tillhouse.llm.tasks import over_texts, ship_library
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 
+# The letters and digits that came after Unicode 16. The regex package knows them, but tiktoken does not.
+_NEWER_CHARACTER = (
+    "[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1"
+    "\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    "\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f]"
+)
+_NEVER_ASSIGNED = "\uffff"
+
 # Each worker remembers this many pieces and token pairs, and starts afresh when a memo is full.
 _MEMO_ENTRIES = 300_000
 _LONGEST_MEMO_PIECE = 40
@@ -98,9 +112,10 @@ class Encoder:
 
     def encode_texts(self, texts: pa.Array) -> pa.Array:
         known, learn = self._known_pieces.get, self._learn_piece
+        newer = pc.match_substring_regex(texts, _NEWER_CHARACTER).to_pylist()
         packed = [
-            b"".join([known(piece) or learn(piece) for piece in self._splitter.findall(text, concurrent=False)])
-            for text in texts.to_pylist()
+            b"".join([known(piece) or learn(piece) for piece in pieces])
+            for pieces in map(self._split, texts.to_pylist(), newer)
         ]
         return list_array(np.frombuffer(b"".join(packed), np.int32), np.array([len(ids) // 4 for ids in packed]))
 
@@ -136,6 +151,13 @@ class Encoder:
         tokens = map(self._tokens.get, range(self._id_limit))
         return pa.array([token and token.encode("latin-1") for token in tokens], pa.binary())
 
+    def _split(self, text: str, has_newer_character: bool) -> list[str]:
+        """The pieces of ``text``, cut as if the characters that tiktoken does not know were unassigned."""
+        if not has_newer_character:
+            return self._splitter.findall(text, concurrent=False)
+        masked = regex.sub(_NEWER_CHARACTER, _NEVER_ASSIGNED, text)
+        return [text[match.start() : match.end()] for match in self._splitter.finditer(masked)]
+
     def _learn_piece(self, piece: str) -> bytes:
         packed = array("i", self.encode_piece(piece.encode())).tobytes()
         if len(self._known_pieces) >= _MEMO_ENTRIES:
