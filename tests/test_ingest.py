@@ -10,8 +10,8 @@ import pytest
 
 from tests.support import assert_same_rows
 from tillhouse.feeds import CUSTOMERS, LOADED_AT, ORDER_ITEMS, ORDERS, USER_ACTIVITY
-from tillhouse.ingest.loader import load_landed_files
-from tillhouse.ingest.records import ARCHIVE_PATTERNS, parse_records
+from tillhouse.ingest.loader import load_landed_files, watch_feed
+from tillhouse.ingest.records import ARCHIVE_PATTERNS, has_text, is_record, parse_lines
 from tillhouse.sources.inputs import LANDING_LINES_SCHEMA
 from tillhouse.sources.landing import restore_deliveries
 from tillhouse.sources.literals import literal_rows
@@ -65,7 +65,7 @@ def deliver(path: Path, text: str, arrived_at: datetime = datetime(2025, 1, 1))
 @pytest.mark.parametrize("feed", OUTCOMES, ids=lambda feed: feed.name)
 def test_lines_load_or_are_skipped_with_their_cause(cluster_spark, feed):
     lines = literal_rows(cluster_spark, enumerate(OUTCOMES[feed], start=2), "line_no bigint, line_text string")
-    records = parse_records(lines, feed).collect()
+    records = parse_lines(lines, feed).where(is_record(has_text())).collect()
     outcomes = {row.line_text: row.cause or tuple(row[name] for name in feed.fields) for row in records}
     assert outcomes == OUTCOMES[feed]
 
@@ -101,6 +101,15 @@ def test_each_landed_path_is_loaded_once(warehouse, tmp_path):
     )
 
 
+def test_a_load_reads_each_line_once(warehouse, tmp_path):
+    deliver(tmp_path / "landing/order_items/items.csv.gz", "header\nI1,O,P,1\n\nI2,O,P,many\n")
+    stream = watch_feed(warehouse, str(tmp_path / "landing"), ORDER_ITEMS, ARCHIVE_PATTERNS[ORDER_ITEMS])
+    stream.awaitTermination()
+    # Spark counts a batch's rows anew each time that it scans them.
+    assert sum(progress.numInputRows for progress in stream.recentProgress) == 4
+    assert warehouse.raw[ORDER_ITEMS].read().count() == warehouse.load_errors.read().count() == 1
+
+
 def test_lines_keep_their_numbers_when_many_tasks_read_one_delivery(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")

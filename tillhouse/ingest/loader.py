@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.concurrency import side_by_side
 from tillhouse.feeds import FEEDS, LOADED_AT, Feed
-from tillhouse.ingest.records import CSV_PATTERNS, is_taken, parse_records
+from tillhouse.ingest.records import CSV_PATTERNS, has_text, is_record, is_taken, parse_lines
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.narrowing import narrowed
 from tillhouse.operators.sizing import cached, sized
@@ -65,7 +65,8 @@ def watch_feed(
         run = log.run_for(_BATCH, [pattern, batch_id], date.today())
         log.require_turn(run)
         with log.attempt(run, {_BATCH: [pattern, batch_id]}):
-            _load_batch(warehouse, landing_dir, feed, pattern, lines, run.label, keep_text)
+            with cached(_parsed(lines, feed, keep_text)) as parsed:
+                _load_batch(warehouse, landing_dir, feed, pattern, parsed, run.label)
 
     position = warehouse.checkpoint(f"ingest/{feed.name}-{hashlib.sha256(pattern.encode()).hexdigest()[:16]}")
     return start_stream(line_stream(warehouse.spark, landing_dir, feed, pattern), load, position, interval)
@@ -85,19 +86,27 @@ def append_raw(warehouse: Warehouse, label: str, batches: Mapping[Feed, DataFram
     side_by_side(warehouse.spark, appends)
 
 
-def _load_batch(
-    warehouse: Warehouse, landing_dir: str, feed: Feed, pattern: str, lines: DataFrame, label: str, keep_text: bool
-) -> None:
-    """Number the lines, then store the records, the skipped lines and, last, the deliveries.
+def _parsed(lines: DataFrame, feed: Feed, keep_text: bool) -> DataFrame:
+    """Every line with its ``position`` and its fields, but with no more of its text than may be stored."""
+    # The batch is one fixed file scan, so a lost partition comes back with the same positions.
+    placed = lines.withColumns({"position": F.monotonically_increasing_id(), "filled": has_text()})
+    return parse_lines(placed, feed).withColumns(
+        {
+            "line_text": F.when(F.isnotnull("cause"), F.col("line_text")),
+            "delivered_fields": F.when(F.lit(keep_text), F.col("delivered_fields")),
+        }
+    )
 
-    A first pass counts the lines of each block, from which the second knows where its blocks begin.
-    So the lines are never shuffled, and a file of any length is read by many tasks.
+
+def _load_batch(warehouse: Warehouse, landing_dir: str, feed: Feed, pattern: str, lines: DataFrame, label: str) -> None:
+    """Number the parsed lines, then store the records, the skipped lines and, last, the deliveries.
+
+    The number of lines in each block tells where the next begins. So the lines are never shuffled,
+    and a file of any length is read once, by many tasks.
     """
     log = warehouse.deliveries[feed]
     if log.has(label):
         return
-    # The batch is one fixed file scan, so a line has the same position in both passes.
-    lines = lines.withColumn("position", F.monotonically_increasing_id())
     counts = lines.groupBy("file", "modified", "block").agg(
         F.min("position").alias("start"), F.count("*").alias("lines")
     )
@@ -106,13 +115,10 @@ def _load_batch(
             return
         blocks = _judged_blocks(found, narrowed(log.read(), found.select("file_path")))
         to_read = blocks.where(F.col("status") == "read").select("file", "block", "file_path", "arrived_at", "shift")
-        numbered = lookup(lines, sized(to_read), ["file", "block"]).select(
-            "file_path",
-            (F.col("position") + F.col("shift")).alias("line_no"),
-            F.col("arrived_at").alias(LOADED_AT),
-            "line_text",
+        numbered = lookup(lines, sized(to_read), ["file", "block"]).withColumns(
+            {"line_no": F.col("position") + F.col("shift"), LOADED_AT: F.col("arrived_at")}
         )
-        _store_records(warehouse, feed, parse_records(numbered, feed), label, keep_text)
+        _store_records(warehouse, feed, numbered.where(is_record(F.col("filled"))), label)
         log.write(label, blocks.groupBy(*_PIECE, "status").agg(F.sum("lines").alias("lines")))
 
 
@@ -139,18 +145,13 @@ def _judged_blocks(blocks: DataFrame, earlier: DataFrame) -> DataFrame:
     ).dropna(subset="file")
 
 
-def _store_records(warehouse: Warehouse, feed: Feed, records: DataFrame, label: str, keep_text: bool) -> None:
+def _store_records(warehouse: Warehouse, feed: Feed, records: DataFrame, label: str) -> None:
     skipped = F.col("cause").isNotNull()
-    needed_text = {
-        "line_text": F.when(skipped, F.col("line_text")),
-        "delivered_fields": F.when(F.lit(keep_text), F.col("delivered_fields")),
-    }
-    with cached(records.withColumns(needed_text)) as parsed:
-        errors = parsed.where(skipped).withColumn("entity", F.lit(feed.name))
-        side_by_side(
-            warehouse.spark,
-            [
-                partial(warehouse.raw[feed].write, label, parsed.where(~skipped)),
-                partial(warehouse.load_errors.write, f"{label}_{feed.name}", errors),
-            ],
-        )
+    errors = records.where(skipped).withColumn("entity", F.lit(feed.name))
+    side_by_side(
+        warehouse.spark,
+        [
+            partial(warehouse.raw[feed].write, label, records.where(~skipped)),
+            partial(warehouse.load_errors.write, f"{label}_{feed.name}", errors),
+        ],
+    )

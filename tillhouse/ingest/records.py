@@ -29,18 +29,23 @@ def taken_lines(lines: DataFrame, patterns: Mapping[Feed, str] = CSV_PATTERNS) -
     return lines.where(reduce(or_, (is_taken(feed, pattern) for feed, pattern in patterns.items())))
 
 
-def is_record() -> Column:
-    """False for the first line, which is the header whatever it holds, and for lines of only spaces."""
-    return (F.col("line_no") != 1) & (F.trim("line_text") != "")
+def has_text() -> Column:
+    """False for a line of only spaces."""
+    return F.trim("line_text") != ""
 
 
-def parse_records(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The records among ``lines``, with the feed's typed fields. Missing fields are null and extra ones ignored.
+def is_record(filled: Column) -> Column:
+    """Whether a line is ``filled`` with text and not the first, which is the header whatever it holds."""
+    return (F.col("line_no") != 1) & filled
 
-    ``cause`` is null for a record that loads, 'quoting' if its quotes are broken, and otherwise the
+
+def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Add the feed's typed fields to each line, be it a record or not. Missing fields are null and extra ones ignored.
+
+    ``cause`` is null for a line that converts, 'quoting' if its quotes are broken, and otherwise the
     first field that does not convert. ``delivered_fields`` holds the fields before conversion.
     """
-    typed = _with_texts(lines.where(is_record())).withColumns(_values(feed))
+    typed = _with_texts(lines).withColumns(_values(feed))
     return typed.select(
         *lines.columns,
         *feed.fields,
@@ -62,7 +67,7 @@ def delivery_report(lines: DataFrame) -> DataFrame:
     counts = [F.count_if(F.col("outcome").isin(some)).alias(name) for name, some in counted.items()]
     deliveries = (
         _with_texts(lines)
-        .withColumn("outcome", F.when(is_record(), F.coalesce(*outcomes)))
+        .withColumn("outcome", F.when(is_record(has_text()), F.coalesce(*outcomes)))
         .groupBy("file_path", "arrived_at")
         .agg(F.count("*").alias("lines"), *counts)
     )
