@@ -62,6 +62,18 @@ def test_a_shared_passage_of_the_guaranteed_length_is_found_where_it_lies(spark)
         assert all(row.start <= mark.position <= row.start + sure - GRAM for mark in row.shared)
 
 
+def test_shared_marks_equal_a_set_lookup_for_long_repeating_and_blank_texts(spark):
+    random = Random(2)
+    long, passage = prose(random, 200_000), prose(random, 60)
+    rows = [(long, long[len(long) // 2 :]), (f"{passage} x {passage}", passage), (passage, None), (None, passage)]
+    pairs = literal_rows(spark, rows, "one string, other string").select(winnow("one"), winnow("other")).toDF("a", "b")
+    found = pairs.withColumn("shared", shared_marks(F.col("a"), F.col("b"))).toArrow().to_pylist()
+    for row in found:
+        hashes = {mark["hash"] for mark in row["b"]}
+        assert row["shared"] == [mark for mark in row["a"] if mark["hash"] in hashes]
+    assert [bool(row["shared"]) for row in found] == [True, True, False, False]
+
+
 def test_likeness_follows_the_common_part_also_without_spaces(spark):
     one, other = ("".join(map(chr, range(start, start + 2000))) for start in (0x4E00, 0x6000))
     rows = [(one, one), (one, one[:1000] + other[:1000]), (one, other), (None, ""), ("a", None)]

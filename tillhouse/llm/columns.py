@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_INDEX_BITS = 31
+
 
 def word_count(text: Column | str) -> Column:
     """The number of words; 0 for null."""
@@ -37,13 +39,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def count_below(bounds: Sequence[int], value: Column) -> Column:
     """How many of the ascending ``bounds`` are less than ``value``, by binary search."""
-    table = F.from_json(F.lit(str(list(bounds))), "array<bigint>")
-    steps = F.lit([1 << bit for bit in range(len(bounds).bit_length(), -1, -1)])
+    return _search(F.from_json(F.lit(str(list(bounds))), "array<bigint>"), value, len(bounds).bit_length() + 1)
 
-    def advanced(passed: Column, step: Column) -> Column:
-        return passed + F.when(F.get(table, passed + step - 1) < value, step).otherwise(0)
 
-    return F.aggregate(steps, F.lit(0), advanced)
+def sorted_contains(ascending: Column, value: Column) -> Column:
+    """Whether a sorted array without nulls holds ``value``, by binary search. Bind the array with ``let`` first."""
+    return F.get(ascending, _search(ascending, value, _INDEX_BITS)).eqNullSafe(value)
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
@@ -64,6 +65,15 @@ def unboxed(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     return _spread(rows.select("row.*", record.alias(name)), name)
 
 
+def _search(ascending: Column, value: Column, bits: int) -> Column:
+    """How many items are less than ``value``, in an array of fewer than 2 ** ``bits``."""
+
+    def advanced(passed: Column, step: Column) -> Column:
+        return passed + F.when(F.get(ascending, passed + step - 1) < value, step).otherwise(0)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(bits))]), F.lit(0), advanced)
+
+
 def _spread(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 

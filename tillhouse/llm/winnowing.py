@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import let, text_or_empty
+from tillhouse.llm.columns import let, sorted_contains, text_or_empty
 
 GRAM, WINDOW = 5, 8
 
@@ -52,8 +52,8 @@ def likeness(hashes: Column, other_hashes: Column) -> Column:
 
 def shared_marks(marks: Column, other_marks: Column) -> Column:
     """Those of ``marks`` that the other text has too. Their positions show where the common passages lie."""
-    common = F.array_intersect(marks["hash"], other_marks["hash"])
-    return let(common, lambda hashes: F.filter(marks, lambda mark: F.array_contains(hashes, mark["hash"])))
+    others = F.sort_array(other_marks["hash"])
+    return let(others, lambda hashes: F.filter(marks, lambda mark: sorted_contains(hashes, mark["hash"])))
 
 
 def marks_as_text(marks: Column) -> Column:
