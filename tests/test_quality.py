@@ -11,6 +11,7 @@ from tests.shops import append_rows
 from tests.support import assert_same_rows
 from tillhouse.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillhouse.quality.stage import QUALITY_JOB, run_quality, validated_through
+from tillhouse.sources.runs import JobLog
 
 DAY = [date(2025, 1, day) for day in range(1, 5)]
 STAMP = [datetime(2025, 1, day, 8, 0, 0, 123456) for day in range(1, 5)]
@@ -111,3 +112,31 @@ def test_appended_rows_are_each_taken_once_whatever_their_stamps(warehouse):
     first.write_bytes(second.read_bytes())
     with pytest.raises(ValueError, match="has changed since it was read"):
         run_quality(warehouse, tables, DAY[3])
+
+
+def test_a_summary_keeps_the_position_and_spares_reading_older_runs(warehouse, monkeypatch):
+    def customer(number: int, stamp: datetime) -> tuple:
+        return f"C{number}", "Ann", "Ulm", DAY[0], stamp
+
+    def fail() -> None:
+        raise OSError("the storage is away")
+
+    monkeypatch.setattr("tillhouse.quality.stage.RUNS_PER_SUMMARY", 2)
+    rows = {CUSTOMERS: [customer(0, STAMP[0]), customer(1, STAMP[3])], PRODUCTS: [("P1", "Kite", "toys", TEN, None)]}
+    tables = append_rows(warehouse.root, rows)
+    validate(warehouse, 0, tables)
+    validate(warehouse, 1, append_rows(warehouse.root, {CUSTOMERS: [customer(2, STAMP[1])]}))
+    # The run that sums up fails, and is not given the products, whose position it must keep all the same.
+    append_rows(warehouse.root, {CUSTOMERS: [customer(3, STAMP[2])]})
+    with pytest.raises(OSError):
+        validate(warehouse, 2, {CUSTOMERS: tables[CUSTOMERS]}, before_stage=fail)
+
+    opened, details = set(), JobLog.details
+    monkeypatch.setattr(JobLog, "details", lambda log, run: opened.add(run.number) or details(log, run))
+    assert run_quality(warehouse, tables, DAY[3]).number == 4
+    assert opened == {3}
+    assert run_quality(warehouse, tables, DAY[3]) is None
+
+    written = warehouse.valid[CUSTOMERS].written().select("customer_id", "merged_on")
+    assert_same_rows(written, [("C0", DAY[0]), ("C1", DAY[3]), ("C2", DAY[1]), ("C3", DAY[2])])
+    assert_same_rows(warehouse.valid[PRODUCTS].written().select("merged_on"), [(DAY[0],)])

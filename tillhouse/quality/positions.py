@@ -56,6 +56,15 @@ class Intake:
     def from_record(cls, record: Mapping[str, Any]) -> "Intake":
         return cls(**{**record, "spans": [Span(**span) for span in record["spans"]]})
 
+    @classmethod
+    def summing_up(cls, intakes: Sequence["Intake"]) -> "Intake":
+        """One intake that leaves a feed at the same position as all of ``intakes`` in turn."""
+        by_end: dict[str | None, list[str]] = defaultdict(list)
+        for file, end in _reached(intakes).items():
+            by_end[end].append(file)
+        spans = [Span(files, None, end) for end, files in by_end.items()]
+        return cls(spans, intakes[-1].table_files, intakes[-1].table_bytes, sum(intake.rows for intake in intakes))
+
     def take(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """The rows. A later part of large files is copied out, so that a run scans them only once."""
         parts = [span.unread(spark, feed).where(span.is_due) for span in self.spans]
@@ -94,7 +103,7 @@ def next_intakes(
 def _unconsumed(spark: SparkSession, feed: Feed, path: str, earlier: Sequence[Intake], end: str | None) -> Intake:
     table = spark.read.schema(feed.schema).parquet(path, recursiveFileLookup=True)
     listed, table_bytes = sorted(table.inputFiles()), estimated_bytes(table)
-    reached = {file: span.end for intake in earlier for span in intake.spans for file in span.files}
+    reached = _reached(earlier)
     by_start: dict[str | None, list[str]] = defaultdict(list)
     for file in listed:
         start = reached.get(file)
@@ -109,6 +118,11 @@ def _unconsumed(spark: SparkSession, feed: Feed, path: str, earlier: Sequence[In
     return Intake([Span(files, start, end) for start, files in by_start.items()], len(listed), table_bytes)
 
 
+def _reached(intakes: Sequence[Intake]) -> dict[str, str | None]:
+    """For each file that has been opened, the day from which its rows are still unread; None if it is finished."""
+    return {file: span.end for intake in intakes for span in intake.spans for file in span.files}
+
+
 def _read(spark: SparkSession, feed: Feed, uris: Sequence[str]) -> DataFrame:
     """Spark lists files as URIs, but takes them as patterns of paths."""
     return spark.read.schema(feed.schema).parquet(*[re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris])

@@ -1,6 +1,6 @@
 """The quality stage: split new raw rows into upserts of the validated tables and logged exceptions."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import asdict
 from datetime import date
@@ -14,7 +14,7 @@ from tillhouse.feeds import FEEDS, STAGES, Feed
 from tillhouse.operators.sizing import cached
 from tillhouse.quality.checks import ERROR, Batch, awaits_parent, exceptions, latest_good
 from tillhouse.quality.positions import Intake, next_intakes
-from tillhouse.sources.runs import STARTED, SUCCEEDED, Run
+from tillhouse.sources.runs import STARTED, SUCCEEDED, JobLog, Run
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.warehouse import Warehouse
 
@@ -23,6 +23,9 @@ QUALITY_JOB = "quality"
 # What a run records in the job log: the size of each feed's batch, and the files that it comes from.
 ROWS_READ = "rows_read"
 _INTAKES = "intakes"
+# Now and then a run also sums up all intakes before its own, so that later ones need not read further back.
+_SUMMARY = "earlier_intakes"
+RUNS_PER_SUMMARY = 100
 
 
 def run_quality(
@@ -49,22 +52,24 @@ def run_quality(
     """
     log = warehouse.job_log(QUALITY_JOB)
 
-    def consume(run: Run, intakes: Mapping[Feed, Intake]) -> Run:
+    def consume(run: Run, intakes: Mapping[Feed, Intake], summary: Mapping[Feed, Intake]) -> Run:
         details = {
             ROWS_READ: {feed.name: intake.rows for feed, intake in intakes.items()},
             _INTAKES: {feed.name: asdict(intake) for feed, intake in intakes.items()},
+            _SUMMARY: {feed.name: asdict(intake) for feed, intake in summary.items()},
         }
         batches = {feed: partial(intake.take, warehouse.spark, feed) for feed, intake in intakes.items()}
         validate_batches(warehouse, run, batches, details, retry_orphans, before_stage)
         return run
 
-    history = {run: _intakes_in(log.details(run)) for run in log.runs(STARTED)}
-    unfinished = log.unfinished()
-    finished = consume(unfinished, history[unfinished]) if history.get(unfinished) else None
+    history, unfinished = _intake_history(log), log.unfinished()
+    finished = consume(unfinished, history[-1], summary={}) if unfinished and history[-1] else None
 
-    earlier = {feed: [intakes[feed] for intakes in history.values() if feed in intakes] for feed in raw}
+    earlier = {feed: [intakes[feed] for intakes in history if feed in intakes] for feed in FEEDS}
     intakes = next_intakes(warehouse.spark, raw, earlier, loaded_before)
-    return consume(log.next_run(run_date), intakes) if any(intake.rows for intake in intakes.values()) else finished
+    if not any(intake.rows for intake in intakes.values()):
+        return finished
+    return consume(log.next_run(run_date), intakes, _summary(earlier) if len(history) >= RUNS_PER_SUMMARY else {})
 
 
 def validate_batches(
@@ -130,8 +135,23 @@ def log_rejections(warehouse: Warehouse, run: Run, feed: Feed, checked: DataFram
     warehouse.exception_log.write(f"{run.label}_{feed.name}", exceptions(checked, feed))
 
 
-def _intakes_in(details: Mapping[str, Any]) -> dict[Feed, Intake]:
-    records = details.get(_INTAKES, {})
+def _intake_history(log: JobLog) -> list[dict[Feed, Intake]]:
+    """What the runs have taken, oldest first. The last summary stands in for all runs before it."""
+    history = []
+    for run in log.newest_first(STARTED):
+        details = log.details(run)
+        history.append(_intakes_in(details.get(_INTAKES, {})))
+        if details.get(_SUMMARY):
+            history.append(_intakes_in(details[_SUMMARY]))
+            break
+    return history[::-1]
+
+
+def _summary(earlier: Mapping[Feed, Sequence[Intake]]) -> dict[Feed, Intake]:
+    return {feed: Intake.summing_up(intakes) for feed, intakes in earlier.items() if intakes}
+
+
+def _intakes_in(records: Mapping[str, Any]) -> dict[Feed, Intake]:
     return {feed: Intake.from_record(records[feed.name]) for feed in FEEDS if feed.name in records}
 
 

@@ -61,10 +61,17 @@ class JobLog:
 
     def runs(self, status: str) -> list[Run]:
         """The runs that have reported ``status``, in order."""
-        return sorted(set(self._newest_first(status)))
+        return sorted(set(self.newest_first(status)))
+
+    def newest_first(self, status: str) -> Iterator[Run]:
+        """The same runs backwards. Older folders are listed only if the caller reads on."""
+        for folder in reversed(files.list_names(self.spark, self.path)):
+            for name in reversed(files.list_names(self.spark, f"{self.path}/{folder}")):
+                if name.endswith(f".{status}.json"):
+                    yield Run.from_label(name.split(".")[0])
 
     def last(self, status: str) -> Run | None:
-        return next(self._newest_first(status), None)
+        return next(self.newest_first(status), None)
 
     def has(self, run: Run, status: str) -> bool:
         return files.exists(self.spark, f"{self._folder(run)}/{run.label}.{status}.json")
@@ -75,7 +82,7 @@ class JobLog:
 
     def run_for(self, detail: str, value: Any, day: date) -> Run:
         """The last run with ``detail`` if it recorded this ``value``, so that a restart resumes it; else a new one."""
-        last = next((run for run in self._newest_first(STARTED) if detail in self.details(run)), None)
+        last = next((run for run in self.newest_first(STARTED) if detail in self.details(run)), None)
         return last if last and self.details(last)[detail] == value else self.next_run(day)
 
     def unfinished(self) -> Run | None:
@@ -130,12 +137,6 @@ class JobLog:
     def _folder(self, run: Run) -> str:
         return f"{self.path}/{run.number // _RUNS_PER_FOLDER:06d}"
 
-    def _newest_first(self, status: str) -> Iterator[Run]:
-        for folder in reversed(files.list_names(self.spark, self.path)):
-            for name in reversed(files.list_names(self.spark, f"{self.path}/{folder}")):
-                if name.endswith(f".{status}.json"):
-                    yield Run.from_label(name.split(".")[0])
-
     def _record(self, run: Run, event: str, status: str, **fields: Any) -> None:
         record = {
             "job": self.job,
