@@ -27,7 +27,8 @@ from tillhouse.sources.runs import Run
 
 RUN = "run"
 
-_MERGED_FILE_BYTES = 128 << 20
+# One task sorts the rows of a file, which take some ten times as much room in memory.
+_MERGED_FILE_BYTES = 32 << 20
 # A lookup in a sorted partition reads at least one page for each key, so its pages are short.
 _MERGED_PAGE_ROWS = 2000
 
@@ -107,16 +108,18 @@ class Table:
         Args:
             thorough: Merge the older ones too if they may hold rows that have been replaced.
         """
-        parts = cover(self._partitions(), after, until)
+        parts = stored = cover(self._partitions(), after, until)
         if not (thorough and self._replaces_rows([part.name for part in parts[1:]])):
             parts = due_for_merge(parts, [files.size_of(self.spark, self._folder(part.name)) for part in parts])
         if not parts:
             return
         names = [part.name for part in parts]
-        rows = self._typed(self._merged(self.written(names), len(names)), *self._subfolders)
-        count = sum(files.size_of(self.spark, self._folder(name)) for name in names) // _MERGED_FILE_BYTES + 1
-        layout = [*self._subfolders, *self.order]
-        rows = rows.repartitionByRange(count, *layout).sortWithinPartitions(*layout) if layout else rows.coalesce(count)
+        rows, count = self.written(names), self._merge_tasks(names, leaves_older=len(parts) < len(stored))
+        # A range holds all changes of its keys, so one shuffle serves both merging and sorting.
+        rows = rows.repartitionByRange(count, *self.order) if self.order else rows.coalesce(count)
+        rows = self._typed(self._merged(rows, len(names)), *self._subfolders)
+        if self.order:
+            rows = rows.sortWithinPartitions(*self._subfolders, *self.order)
         self._store(Partition.merging(parts).name, rows, {"parquet.page.row.count.limit": str(_MERGED_PAGE_ROWS)})
 
     def free_superseded(self) -> list[str]:
@@ -134,6 +137,15 @@ class Table:
                 others.append(path)
         return others
 
+    def _merge_tasks(self, names: Sequence[str], leaves_older: bool) -> int:
+        """How many tasks merge these partitions. Together they write no more files than they read."""
+        stored_bytes = sum(files.size_of(self.spark, self._folder(name)) for name in names)
+        most = len(self.written(names).inputFiles())
+        if leaves_older and self._subfolders and self._replaces_rows(names):
+            # Updates of older partitions' rows stay updates, and take a second file.
+            most //= 2
+        return max(min(stored_bytes // _MERGED_FILE_BYTES + 1, most), 1)
+
     def _needed(self) -> list[str]:
         """The partitions that are not superseded."""
         return self._between(None, None)
@@ -329,8 +341,9 @@ class KeyedTable(Table):
 
     def _merged(self, written: DataFrame, partitions: int) -> DataFrame:
         """A key that one of the runs inserted stays an insert, as that word sorts before 'update'."""
-        fixed = [f"max({name}) AS {name}" for name in self.schema.names if name not in (*self.key, *self.updatable)]
-        return self._folded(written, *fixed, f"min({CHANGE}) AS {CHANGE}") if partitions > 1 else written
+        by = list(dict.fromkeys([*self.order, *self.key]))
+        fixed = [f"max({name}) AS {name}" for name in self.schema.names if name not in (*by, *self.updatable)]
+        return self._folded(written, by, *fixed, f"min({CHANGE}) AS {CHANGE}") if partitions > 1 else written
 
     def _folders_of(self, change: str, names: Sequence[str]) -> list[str]:
         folders = [f"{self._folder(name)}/{CHANGE}={change}" for name in names]
@@ -342,14 +355,14 @@ class KeyedTable(Table):
     def _last_updates(self, names: Sequence[str], narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         updates = self._of_kind(UPDATE, names, with_run=len(names) > 1)
         updates = narrow(updates) if narrow else updates
-        return self._folded(updates) if len(names) > 1 else updates.select(*self.key, *self.updatable)
+        return self._folded(updates, self.key) if len(names) > 1 else updates.select(*self.key, *self.updatable)
 
     def _with_updates(
         self, rows: DataFrame, names: Sequence[str], narrow: Callable[[DataFrame], DataFrame] | None = None
     ) -> DataFrame:
         return apply_updates(rows, self._last_updates(names, narrow), self.key, self.updatable) if names else rows
 
-    def _folded(self, changes: DataFrame, *others: str) -> DataFrame:
+    def _folded(self, changes: DataFrame, by: Sequence[str], *others: str) -> DataFrame:
         """One row per key, with the last run's ``updatable`` values and the aggregates ``others``."""
         values = [f"max_by({name}, {RUN}) AS {name}" for name in self.updatable]
-        return changes.groupBy(*self.key).agg(*map(F.expr, [*values, *others]))
+        return changes.groupBy(*by).agg(*map(F.expr, [*values, *others]))
