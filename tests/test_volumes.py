@@ -1,10 +1,50 @@
 """How much the loads, the reports and compaction shuffle and write. All rows are made up for these tests."""
 
+import shutil
+from datetime import date
+
 import pytest
 
 from tests.support import assert_same_rows, plan_of
+from tillhouse.analytics.mart import star_kpis
+from tillhouse.curated import facts
+from tillhouse.curated.star import load_star
+from tillhouse.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillhouse.operators.upsert import marked_changes
+from tillhouse.quality.stage import ROWS_READ, validate_batches
+from tillhouse.sources.runs import Run
 from tillhouse.sources.tables import KeyedTable
+from tillhouse.sources.warehouse import Warehouse
+
+RUNS = [Run(number, date(2025, 1, number)) for number in (1, 2, 3)]
+
+
+@pytest.fixture(scope="module")
+def star(spark, tmp_path_factory) -> Warehouse:
+    """Ten sales at 1.00. Each later run moves C0, adds 1.00 to the price of P0 and brings a late item of O1."""
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("star")))
+    for run in RUNS:
+        first = run == RUNS[0]
+        values = {
+            CUSTOMERS: ["'C' || id", "'Name'", f"'City {run.number}'", "DATE '2024-01-01'"],
+            PRODUCTS: ["'P' || id", "'Name'", "'Tools'", str(run.number)],
+            ORDERS: ["'O' || id", "'C' || id", "DATE '2025-01-01'", "1"],
+            ORDER_ITEMS: ["'I' || id", "'O' || id", "'P' || id", "1"],
+        }
+        if not first:
+            values[ORDER_ITEMS] = [f"'late {run.number}'", "'O1'", "'P0'", "1"]
+        ids = spark.range(0, 10 if first else 1, 1, 1)
+        rows = {feed: ids.selectExpr(*row, "NULL").toDF(*feed.columns).to(feed.schema) for feed, row in values.items()}
+        batches = {feed: lambda batch=batch: batch for feed, batch in rows.items()}
+        validate_batches(warehouse, run, batches, {ROWS_READ: {feed.name: 10 if first else 1 for feed in rows}})
+        load_star(warehouse, run, list(rows))
+    return warehouse
+
+
+@pytest.fixture
+def large_star(cluster_spark, star) -> Warehouse:
+    """The same tables, none of which counts as small."""
+    return Warehouse(cluster_spark, star.root)
 
 
 def test_compaction_shuffles_a_table_once_and_adds_no_files(spark, tmp_path, monkeypatch):
@@ -26,3 +66,18 @@ def test_compaction_shuffles_a_table_once_and_adds_no_files(spark, tmp_path, mon
     assert [plan.count("Exchange") for plan in plans] == [1]
     assert 1 < len(table.in_storage().inputFiles()) <= files_before
     assert_same_rows(table.read(), [(n, n % 7, 2 if n < 10 else 1) for n in range(100)])
+
+
+def test_revenue_is_summed_without_joining_sales_to_their_updates(large_star):
+    for run, revenue in zip(RUNS, (10, 13, 18), strict=True):
+        months = star_kpis(large_star, run)["monthly_revenue_growth"]()
+        assert "Join" not in plan_of(months)
+        assert [month.monthly_revenue for month in months.collect()] == [revenue]
+
+
+@pytest.mark.parametrize("after, until", [(None, RUNS[1].label), (RUNS[0].label, None), (None, None)])
+def test_the_ledger_adds_up_to_the_sales_after_any_compaction(star, warehouse, after, until):
+    shutil.copytree(star.fact_sales.path, warehouse.fact_sales.path)
+    warehouse.fact_sales.compact(until, after)
+    ledger, sales = facts.sales_ledger(warehouse), star.fact_sales.read()
+    assert_same_rows(*[rows.groupBy(ledger.columns[:-1]).sum("total_amount") for rows in (ledger, sales)])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics import kpis
 from tillhouse.concurrency import side_by_side
 from tillhouse.curated.dimensions import current_versions
+from tillhouse.curated.facts import sales_ledger
 from tillhouse.curated.snapshots import current_snapshot, snapshot_after
 from tillhouse.functions.money import percentage, total
 from tillhouse.operators.joins import lookup
@@ -31,7 +32,7 @@ def star_kpis(warehouse: Warehouse, run: Run, as_of: date | None = None) -> dict
     as_of = as_of or run.day
 
     def sales() -> DataFrame:
-        return warehouse.fact_sales.read(run.label).select("order_id", "product_sk", "order_date", "total_amount")
+        return sales_ledger(warehouse, run.label).drop("customer_sk")
 
     def category_revenue() -> DataFrame:
         categories = warehouse.dim_product.inserted(run.label).select("product_sk", "category")

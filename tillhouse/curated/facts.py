@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.curated.dimensions import current_versions
 from tillhouse.feeds import ORDER_ITEMS, ORDERS, USER_ACTIVITY
-from tillhouse.functions.money import line_amount
+from tillhouse.functions.money import MONEY, line_amount
 from tillhouse.operators.joins import KeyCensus, lookup
 from tillhouse.operators.narrowing import narrowed
 from tillhouse.operators.sizing import fits_broadcast, sized
-from tillhouse.operators.upsert import marked_changes
+from tillhouse.operators.upsert import CHANGE, UPDATE, marked_changes
 from tillhouse.sources.runs import Run
 from tillhouse.sources.warehouse import Warehouse
 
@@ -42,6 +42,19 @@ def merge_activity(warehouse: Warehouse, run: Run) -> None:
         fact.write(run.label, marked_changes(new, _changed_activity(warehouse, since, run)))
 
 
+def sales_ledger(warehouse: Warehouse, until: str | None = None) -> DataFrame:
+    """Entries whose ``total_amount`` adds up to each sale's amount, now or after the run ``until``.
+
+    A changed sale has a further entry with the difference. So revenue is summed from a plain scan, where reading
+    the fact would join every sale to its updates. Only updates that compaction has folded still need that join.
+    """
+    fact, booking = warehouse.fact_sales, ("order_id", "customer_sk", "product_sk", "order_date")
+    if fact.has_folded_updates(until):
+        return fact.read(until).select(*booking, "total_amount")
+    amount = f"if({CHANGE} = '{UPDATE}', total_amount - previous_amount, total_amount)"
+    return fact.written_since(None, until).selectExpr(*booking, f"CAST({amount} AS {MONEY}) AS total_amount")
+
+
 def _current_customers(warehouse: Warehouse, run: Run) -> DataFrame:
     return current_versions(warehouse.dim_customer, run).select("customer_id", "customer_sk")
 

@@ -305,6 +305,10 @@ class KeyedTable(Table):
         """The key and the newest ``updatable`` values of each row that the runs updated."""
         return self._last_updates(self._between(after, until))
 
+    def has_folded_updates(self, until: str | None = None) -> bool:
+        """Whether a stored update may stand for several, because compaction has merged their runs."""
+        return self._replaces_rows([part.name for part in cover(self._partitions(), until=until) if part.runs > 1])
+
     def with_updates(self, rows: DataFrame, until: str, after: str) -> DataFrame:
         """Apply to some of the table's rows the updates of the runs between two labels."""
         return self._with_updates(rows, self._between(after, until))
