@@ -8,6 +8,7 @@ import pytest
 from tests.support import assert_same_rows, plan_of
 from tillhouse.analytics.mart import star_kpis
 from tillhouse.curated import facts
+from tillhouse.curated.dimensions import PRODUCT_HISTORY, with_booked_version
 from tillhouse.curated.star import load_star
 from tillhouse.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillhouse.operators.upsert import marked_changes
@@ -81,3 +82,13 @@ def test_the_ledger_adds_up_to_the_sales_after_any_compaction(star, warehouse, a
     warehouse.fact_sales.compact(until, after)
     ledger, sales = facts.sales_ledger(warehouse), star.fact_sales.read()
     assert_same_rows(*[rows.groupBy(ledger.columns[:-1]).sum("total_amount") for rows in (ledger, sales)])
+
+
+def test_sales_get_their_version_starts_without_a_shuffle(large_star):
+    sales = large_star.fact_sales.inserted()
+    named = with_booked_version(sales, large_star.dim_product, PRODUCT_HISTORY)
+    plan = plan_of(named)
+    assert plan.count("Join") == plan.count("BroadcastHashJoin") == 1
+    starts = [(f"I{n}", f"P{n}", RUNS[0].day) for n in range(10)]
+    starts += [(f"late {run.number}", "P0", run.day) for run in RUNS[1:]]
+    assert_same_rows(named.select("order_item_id", "product_id", "product_version_start"), starts)

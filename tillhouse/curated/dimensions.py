@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import LOADED_AT
 from tillhouse.operators.history import History, version_changes
 from tillhouse.operators.joins import KeyCensus, lookup
-from tillhouse.operators.keys import with_surrogate_keys
+from tillhouse.operators.keys import load_of, with_surrogate_keys
 from tillhouse.operators.narrowing import narrowed
 from tillhouse.operators.upsert import marked_changes
 from tillhouse.sources.runs import Run
@@ -54,7 +54,15 @@ def current_versions(dimension: KeyedTable, run: Run, opened_after: str | None =
 def with_booked_version(
     facts: DataFrame, dimension: KeyedTable, history: History, origin: DataFrame | KeyCensus | None = None
 ) -> DataFrame:
-    """Name the version that each fact is booked to: its business key and ``<entity>_version_start``."""
+    """Name the version that each fact is booked to: its business key and ``<entity>_version_start``.
+
+    All versions that one load opens start on its date. So facts that carry the business key already
+    need one row of the dimension per load, and are not shuffled.
+    """
     start = F.col("effective_start_date").alias(f"{history.key.removesuffix('_id')}_version_start")
+    if history.key in facts.columns:
+        load = load_of(history.surrogate).alias("_load")
+        starts = dimension.inserted().select(load, start).distinct()
+        return facts.select("*", load).join(F.broadcast(starts), "_load").drop("_load")
     versions = dimension.inserted().select(history.surrogate, history.key, start)
     return lookup(facts.drop(history.key), versions, history.surrogate, origin=origin)

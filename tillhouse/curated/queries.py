@@ -12,7 +12,6 @@ from tillhouse.curated.dimensions import CUSTOMER_HISTORY, PRODUCT_HISTORY, with
 from tillhouse.curated.rebuild import rebuild_profiles, rebuild_snapshot
 from tillhouse.curated.star import load_accounting
 from tillhouse.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, USER_ACTIVITY
-from tillhouse.operators.joins import KeyCensus
 from tillhouse.periods import AS_OF
 from tillhouse.plans.backfill import backfilled_profiles, backfilled_star
 from tillhouse.quality.full_load import FullLoad
@@ -131,9 +130,8 @@ def customer_360_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sales_with_versions(warehouse: Warehouse) -> DataFrame:
-    booked = KeyCensus(warehouse.fact_sales.inserted(), "customer_sk", "product_sk")
-    named = with_booked_version(warehouse.fact_sales.read(), warehouse.dim_customer, CUSTOMER_HISTORY, booked)
-    return with_booked_version(named, warehouse.dim_product, PRODUCT_HISTORY, booked).select(
+    named = with_booked_version(warehouse.fact_sales.read(), warehouse.dim_customer, CUSTOMER_HISTORY)
+    return with_booked_version(named, warehouse.dim_product, PRODUCT_HISTORY).select(
         "order_item_id",
         "order_id",
         "customer_sk",

@@ -1,6 +1,7 @@
 """Surrogate keys without a global sort, and without looking at the keys given so far."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # Each load of a dimension owns a range of this many keys. A long holds nine million such ranges.
 KEYS_PER_LOAD = 10**12
@@ -19,3 +20,8 @@ def with_surrogate_keys(rows: DataFrame, business_key: str, surrogate: str, earl
     place = f"row_number() OVER (PARTITION BY {lane} ORDER BY {business_key})"
     first = earlier_loads * KEYS_PER_LOAD + 1
     return rows.selectExpr("*", f"{first}L + ({place} - 1L) * {_LANES} + {lane} AS {surrogate}")
+
+
+def load_of(surrogate: str) -> Column:
+    """How many loads came before the one that gave out a key."""
+    return F.expr(f"({surrogate} - 1) DIV {KEYS_PER_LOAD}")
