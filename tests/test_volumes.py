@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from tests.support import assert_same_rows, plan_of
+from tillhouse.analytics import history, queries
 from tillhouse.analytics.mart import star_kpis
 from tillhouse.curated import facts
 from tillhouse.curated.dimensions import PRODUCT_HISTORY, with_booked_version
@@ -92,3 +93,11 @@ def test_sales_get_their_version_starts_without_a_shuffle(large_star):
     starts = [(f"I{n}", f"P{n}", RUNS[0].day) for n in range(10)]
     starts += [(f"late {run.number}", "P0", run.day) for run in RUNS[1:]]
     assert_same_rows(named.select("order_item_id", "product_id", "product_version_start"), starts)
+
+
+def test_lifetime_totals_do_not_shuffle_sales_by_item(star, large_star, monkeypatch):
+    monkeypatch.setattr(queries, "backfilled_star", lambda *_: large_star)
+    summary = queries.customer_lifetime_summary(large_star.spark, "")
+    assert "hashpartitioning(order_item_id" not in plan_of(summary)
+    tables = (star.dim_customer, star.fact_sales, star.fact_customer_activity)
+    assert_same_rows(summary, history.lifetime_summary(*[table.read() for table in tables]))

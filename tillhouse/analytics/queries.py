@@ -13,6 +13,7 @@ from tillhouse.analytics import activity, baskets, customers, daily_segments, hi
 from tillhouse.curated.calendar import CALENDAR
 from tillhouse.curated.customers import customer_snapshot
 from tillhouse.curated.star import load_star
+from tillhouse.curated.facts import sales_ledger
 from tillhouse.feeds import CUSTOMERS, ORDER_ITEMS, USER_ACTIVITY
 from tillhouse.periods import AS_OF, FIRST_TRADING_DAY, RUN_DATES
 from tillhouse.plans.backfill import backfilled, backfilled_star
@@ -112,7 +113,7 @@ def customer_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's totals across all versions, and the part that sits on ended ones."""
     star = backfilled_star(spark, data_dir)
     return history.lifetime_summary(
-        star.dim_customer.read(), star.fact_sales.read(), star.fact_customer_activity.inserted()
+        star.dim_customer.read(), sales_ledger(star), star.fact_customer_activity.inserted()
     )
 
 
