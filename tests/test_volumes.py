@@ -14,6 +14,7 @@ from tillhouse.curated.star import load_star
 from tillhouse.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillhouse.operators.upsert import marked_changes
 from tillhouse.quality.stage import ROWS_READ, validate_batches
+from tillhouse.sources import files
 from tillhouse.sources.runs import Run
 from tillhouse.sources.tables import KeyedTable
 from tillhouse.sources.warehouse import Warehouse
@@ -101,3 +102,13 @@ def test_lifetime_totals_do_not_shuffle_sales_by_item(star, large_star, monkeypa
     assert "hashpartitioning(order_item_id" not in plan_of(summary)
     tables = (star.dim_customer, star.fact_sales, star.fact_customer_activity)
     assert_same_rows(summary, history.lifetime_summary(*[table.read() for table in tables]))
+
+
+def test_validated_items_take_far_less_room_than_plain_parquet(spark, warehouse, tmp_path):
+    table = warehouse.valid[ORDER_ITEMS]
+    values = ["'I' || id", "'O' || id DIV 3", "'P' || pmod(hash(id), 999)", "1", "NULL", "NULL", "NULL"]
+    items = spark.range(0, 50_000, 1, 1).selectExpr(*values).toDF(*table.schema.names).to(table.schema)
+    table.insert("1", items)
+    items.write.parquet(f"{tmp_path}/plain")
+    assert files.size_of(spark, table.path) < 0.6 * files.size_of(spark, f"{tmp_path}/plain")
+    assert_same_rows(table.read(), items)

@@ -9,7 +9,7 @@ Labels sort in run order. ``after`` and ``until`` pick the runs later than one l
 including another; None leaves that end open.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import cached_property
 
@@ -38,6 +38,9 @@ class Table:
 
     Args:
         order: The columns by which rows are looked up. Compaction sorts by them.
+
+    Attributes:
+        write_options: Parquet options for the files that are written from now on.
     """
 
     # Columns that divide a run's partition further.
@@ -47,6 +50,7 @@ class Table:
         self.spark = spark
         self.path = path
         self.order = list(order)
+        self.write_options: Mapping[str, str] = {}
         self._columns = columns
 
     @property
@@ -165,7 +169,8 @@ class Table:
     def _store(self, name: str, rows: DataFrame, options: dict[str, str] | None = None, below: str = "") -> None:
         folder = files.OwnFolder(self.spark, self.path, files.DRAFT_PREFIX)
         subfolders = None if below else list(self._subfolders) or None
-        rows.write.options(**options or {}).parquet(f"{folder.path}/{below}", partitionBy=subfolders)
+        writer = rows.write.options(**self.write_options).options(**options or {})
+        writer.parquet(f"{folder.path}/{below}", partitionBy=subfolders)
         folder.publish(self._folder(name))
 
     def _scan(self, folders: Sequence[str], folder_columns: Sequence[str] = ()) -> DataFrame:

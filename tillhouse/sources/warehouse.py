@@ -5,7 +5,7 @@ from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
-from tillhouse.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, USER_ACTIVITY, Feed
+from tillhouse.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, PRODUCTS, USER_ACTIVITY, Feed
 from tillhouse.operators.history import ENDING_COLUMNS
 from tillhouse.sources.alerts import Alert
 from tillhouse.sources.runs import JobLog
@@ -14,6 +14,9 @@ from tillhouse.sources.tables import DatedTable, KeyedTable, LatestTable, StateT
 
 T = TypeVar("T", bound=Table)
 
+# Version 2 pages store ids and times as differences from the row before.
+_DENSE_FILES = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.writer.version": "v2"}
+
 _EXCEPTION = (
     "error_id string, source_table string, business_key string, error_type string, error_message string, "
     "rejected_record string, recorded_at timestamp_ntz"
@@ -72,6 +75,7 @@ class Warehouse:
         self._declare_profiles()
         self._declare_mart()
         self._declare_live()
+        self._pack_bulk()
 
     @classmethod
     def temporary(cls, spark: SparkSession, alert: Alert | None = None) -> "Warehouse":
@@ -94,6 +98,12 @@ class Warehouse:
         keys = {"key": [f"{entity}_sk"], "updatable": ENDING_COLUMNS, "order": [f"{entity}_id"]}
         return self._add(KeyedTable, path, f"{columns}, {_VALIDITY}", **keys)
 
+    def _pack_bulk(self) -> None:
+        """Store the largest tables densely. Not so those that are looked up: Spark broadcasts by file size."""
+        feeds = [layer[feed] for layer in (self.raw, self.valid) for feed in (ORDER_ITEMS, USER_ACTIVITY)]
+        for table in (*feeds, self.exception_log, self.fact_sales, self.fact_customer_activity):
+            table.write_options = _DENSE_FILES
+
     def _declare_raw(self) -> None:
         lineage = "file_path string, line_no bigint, delivered_fields array<string>"
         delivery = "file_path string, arrived_at timestamp_ntz, first_line bigint, status string, lines bigint"
