@@ -12,6 +12,7 @@ from tillhouse.curated import facts
 from tillhouse.curated.dimensions import PRODUCT_HISTORY, with_booked_version
 from tillhouse.curated.star import load_star
 from tillhouse.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
+from tillhouse.operators.narrowing import narrowed
 from tillhouse.operators.upsert import marked_changes
 from tillhouse.quality.stage import ROWS_READ, validate_batches
 from tillhouse.sources import files
@@ -112,3 +113,13 @@ def test_validated_items_take_far_less_room_than_plain_parquet(spark, warehouse,
     items.write.parquet(f"{tmp_path}/plain")
     assert files.size_of(spark, table.path) < 0.6 * files.size_of(spark, f"{tmp_path}/plain")
     assert_same_rows(table.read(), items)
+
+
+def test_several_long_key_lists_leave_only_their_rows_of_a_large_table(spark):
+    table = spark.range(2_000_000).selectExpr("id AS item", "id DIV 2 AS product")
+    items = spark.range(0, 2_000_000, 1000).toDF("item")
+    products = spark.range(0, 1_000_000, 800).toDF("product")
+    near = narrowed(table, items, products.union(products))
+    expected = table.where("item % 1000 = 0 OR product % 800 = 0")
+    assert near.count() == expected.count()
+    assert_same_rows(near, expected)

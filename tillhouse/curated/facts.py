@@ -88,12 +88,12 @@ def _changed_sales(warehouse: Warehouse, since: str, run: Run) -> DataFrame:
     quantities = warehouse.valid[ORDER_ITEMS].last_updates(run.label, after=since)
     quantities = quantities.selectExpr("order_item_id", "quantity AS new_quantity")
     prices = current_versions(warehouse.dim_product, run, opened_after=since)
-    prices = prices.selectExpr("product_id", "price AS new_price")
+    prices = sized(prices.selectExpr("product_id", "price AS new_price"))
 
     # The fact is sorted by product, so a corrected item is looked for under its product.
     fact = warehouse.fact_sales
     ids, items = quantities.select("order_item_id"), warehouse.valid[ORDER_ITEMS].inserted(since).select(*fact.order)
-    items = narrowed(items, ids).join(ids, "order_item_id", "left_semi")
+    items = sized(narrowed(items, ids).join(ids, "order_item_id", "left_semi"))
     stored = fact.read(since, near=[items, prices.select("product_id")])
     corrected = stored.join(quantities, "order_item_id", "left")
     return (

@@ -4,7 +4,7 @@ The batch's keys become a filter that reaches the scan. Where the table is sorte
 it, Parquet then skips the row groups and pages that cannot hold one.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,10 +38,19 @@ def narrowing(table: DataFrame, *key_sets: DataFrame, key_count: int | None = No
     if not key_sets or fits_broadcast(table) or (key_count or 0) * _TABLE_BYTES_PER_KEY > estimated_bytes(table):
         return lambda rows: rows
     wanted = " OR ".join(f"({_condition(keys)})" for keys in key_sets)
-    if len(key_sets) > 1 or not fits_broadcast(key_sets[0]):
+    if not all(map(fits_broadcast, key_sets)):
         return lambda rows: rows.where(wanted)
-    keys = F.broadcast(key_sets[0].distinct())
-    return lambda rows: rows.where(wanted).join(keys, keys.columns, "left_semi").select(*rows.columns)
+    return lambda rows: _matching(rows.where(wanted), key_sets).select(*rows.columns)
+
+
+def _matching(rows: DataFrame, key_sets: Sequence[DataFrame]) -> DataFrame:
+    """The rows that match one of some small ``key_sets``, found without shuffling them."""
+    if len(key_sets) == 1:
+        return rows.join(F.broadcast(key_sets[0].distinct()), key_sets[0].columns, "left_semi")
+    flags = [f"_in_set_{number}" for number in range(len(key_sets))]
+    for flag, keys in zip(flags, key_sets, strict=True):
+        rows = rows.join(F.broadcast(keys.distinct().withColumn(flag, F.lit(True))), keys.columns, "left")
+    return rows.where(" OR ".join(flags))
 
 
 def _condition(keys: DataFrame) -> str:
