@@ -13,6 +13,7 @@ from tillhouse.curated.dimensions import PRODUCT_HISTORY, with_booked_version
 from tillhouse.curated.star import load_star
 from tillhouse.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillhouse.operators.narrowing import narrowed
+from tillhouse.operators.popular import lookup_popular
 from tillhouse.operators.upsert import marked_changes
 from tillhouse.quality.stage import ROWS_READ, validate_batches
 from tillhouse.sources import files
@@ -123,3 +124,14 @@ def test_several_long_key_lists_leave_only_their_rows_of_a_large_table(spark):
     expected = table.where("item % 1000 = 0 OR product % 800 = 0")
     assert near.count() == expected.count()
     assert_same_rows(near, expected)
+
+
+def test_the_rows_of_popular_keys_are_joined_where_they_lie(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "6400")
+    rows = session.range(0, 20_000, 1, 2).selectExpr("if(id % 4 = 0, nullif(id DIV 4, 77), id % 50) AS key", "id")
+    table = session.range(4990).selectExpr("id AS key", "-id AS value")
+    joined = lookup_popular(rows, table, "key")
+    assert_same_rows(joined, rows.join(table, "key"))
+    placed = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert all(row.task == row.id // 10_000 for row in placed if row.key < 50)

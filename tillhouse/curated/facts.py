@@ -12,6 +12,7 @@ from tillhouse.feeds import ORDER_ITEMS, ORDERS, USER_ACTIVITY
 from tillhouse.functions.money import MONEY, line_amount
 from tillhouse.operators.joins import KeyCensus, lookup
 from tillhouse.operators.narrowing import narrowed
+from tillhouse.operators.popular import lookup_popular
 from tillhouse.operators.sizing import fits_broadcast, sized
 from tillhouse.operators.upsert import CHANGE, UPDATE, marked_changes
 from tillhouse.sources.runs import Run
@@ -34,7 +35,7 @@ def merge_activity(warehouse: Warehouse, run: Run) -> None:
     fact = warehouse.fact_customer_activity
     since = fact.label_before(run.label)
     activity = warehouse.valid[USER_ACTIVITY].read(run.label, after=since).select(*USER_ACTIVITY.fields)
-    booked = lookup(activity, _current_customers(warehouse, run), "customer_id")
+    booked = lookup_popular(activity, _current_customers(warehouse, run), "customer_id")
     new = booked.withColumn("load_timestamp", F.localtimestamp())
     if since is None:
         fact.insert(run.label, new)

@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.scratch import materialize
 
@@ -13,9 +13,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; 0 if it is turned off."""
+    return max(spark._jconf.autoBroadcastJoinThreshold(), 0)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``, or known to be empty."""
-    return estimated_bytes(rows) <= max(rows.sparkSession._jconf.autoBroadcastJoinThreshold(), 0)
+    """Whether ``rows`` are within the session's ``broadcast_limit``, or known to be empty."""
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def sized(rows: DataFrame) -> DataFrame:
