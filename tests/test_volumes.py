@@ -135,3 +135,19 @@ def test_the_rows_of_popular_keys_are_joined_where_they_lie(spark):
     assert_same_rows(joined, rows.join(table, "key"))
     placed = joined.withColumn("task", F.spark_partition_id()).collect()
     assert all(row.task == row.id // 10_000 for row in placed if row.key < 50)
+
+
+def test_a_later_run_books_only_the_earlier_orders_that_have_a_late_item(large_star, monkeypatch):
+    booked, lookup = [], facts.lookup
+
+    def recording(rows, table, key, *how, **origin):
+        if key == "customer_id":
+            booked.extend(row.order_id for row in rows.collect())
+        return lookup(rows, table, key, *how, **origin)
+
+    monkeypatch.setattr(facts, "lookup", recording)
+    # The keys of a large batch span the whole table, and narrow nothing.
+    monkeypatch.setattr(facts, "narrowed", lambda table, keys: table)
+    sales = facts._new_sales(large_star, RUNS[1].label, RUNS[2])
+    assert booked == ["O1"]
+    assert_same_rows(sales.select("order_item_id", "customer_id", "total_amount"), [("late 3", "C1", 3)])

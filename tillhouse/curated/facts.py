@@ -14,8 +14,10 @@ from tillhouse.operators.joins import KeyCensus, lookup
 from tillhouse.operators.narrowing import narrowed
 from tillhouse.operators.popular import lookup_popular
 from tillhouse.operators.sizing import fits_broadcast, sized
+from tillhouse.operators.stack import stack
 from tillhouse.operators.upsert import CHANGE, UPDATE, marked_changes
 from tillhouse.sources.runs import Run
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -66,13 +68,13 @@ def _new_sales(warehouse: Warehouse, since: str | None, run: Run) -> DataFrame:
     products = current_versions(warehouse.dim_product, run)
     products = products.selectExpr("product_id", "product_sk", "price AS unit_price")
     priced = lookup(items, products, "product_id", origin=census)
-    orders = warehouse.valid[ORDERS].inserted(run.label).select("order_id", "customer_id", "order_date")
+    orders = _orders_of(items, warehouse, since, run)
     customers = _current_customers(warehouse, run)
     if fits_broadcast(customers):
         sales = lookup(lookup(priced, orders, "order_id", origin=census), customers, "customer_id")
     else:
         # It takes a shuffle to meet the customers, so the orders do it, being fewer than their items.
-        booked = lookup(narrowed(orders, items.select("order_id")), customers, "customer_id")
+        booked = lookup(orders, customers, "customer_id")
         sales = lookup(priced, sized(booked), "order_id", origin=census)
     return sales.withColumns(
         {
@@ -84,6 +86,22 @@ def _new_sales(warehouse: Warehouse, since: str | None, run: Run) -> DataFrame:
     )
 
 
+def _orders_of(items: DataFrame, warehouse: Warehouse, since: str | None, run: Run) -> DataFrame:
+    """At least the orders of ``items``.
+
+    Most items come with their order. Of the earlier orders only those that late items name are taken,
+    so that a run does not shuffle the whole order history.
+    """
+    table, columns = warehouse.valid[ORDERS], ("order_id", "customer_id", "order_date")
+    orders = table.inserted(run.label).select(*columns)
+    if since is None or fits_broadcast(orders):
+        return orders
+    recent = table.inserted(run.label, after=since).select(*columns)
+    awaited = materialize(items.select("order_id").distinct().join(recent.hint("merge"), "order_id", "left_anti"))
+    earlier = narrowed(table.inserted(since).select(*columns), awaited).join(awaited, "order_id", "left_semi")
+    return stack([recent, sized(earlier)])
+
+
 def _changed_sales(warehouse: Warehouse, since: str, run: Run) -> DataFrame:
     """The known sales that get another quantity or price, as whole rows with their ``previous_amount``."""
     quantities = warehouse.valid[ORDER_ITEMS].last_updates(run.label, after=since)
