@@ -15,6 +15,7 @@ from tillhouse.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillhouse.operators.narrowing import narrowed
 from tillhouse.operators.popular import lookup_popular
 from tillhouse.operators.upsert import marked_changes
+from tillhouse.quality.checks import ERROR, Batch
 from tillhouse.quality.stage import ROWS_READ, validate_batches
 from tillhouse.sources import files
 from tillhouse.sources.runs import Run
@@ -151,3 +152,14 @@ def test_a_later_run_books_only_the_earlier_orders_that_have_a_late_item(large_s
     sales = facts._new_sales(large_star, RUNS[1].label, RUNS[2])
     assert booked == ["O1"]
     assert_same_rows(sales.select("order_item_id", "customer_id", "total_amount"), [("late 3", "C1", 3)])
+
+
+def test_the_outputs_of_a_batch_do_not_each_broadcast_all_parent_keys(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "200k")
+    customers = materialize(session.range(0, 20_000, 1, 1).selectExpr("'C' || id AS customer_id"))
+    values = ["'O' || id", "'C' || nullif(id, 5)", "DATE '2025-01-01'", "1", "NULL"]
+    orders = session.range(20_002).selectExpr(*values).toDF(*ORDERS.columns)
+    checked = Batch(orders, ORDERS, {CUSTOMERS: customers}, reread=True).checked()
+    assert not set(checked.inputFiles()) & set(customers.inputFiles())
+    assert_same_rows(checked.dropna(subset=ERROR).select("order_id"), [("O5",), ("O20000",), ("O20001",)])

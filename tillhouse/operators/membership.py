@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.narrowing import narrowed
-from tillhouse.operators.sizing import fits_broadcast
+from tillhouse.operators.sizing import broadcast_limit, estimated_bytes, fits_broadcast
 from tillhouse.sources.scratch import materialize
 
+# Keys that every output would broadcast anew may take one such part of the session's limit.
+_REREAD_PARTS = 8
+
 
 class Membership:
     """Which of some ``rows`` have their ``key`` in a ``table``. A null key never has.
@@ -16,17 +19,22 @@ class Membership:
     place, so the rows themselves stay where they are.
 
     ``NOT IN`` would not do: inside a ``CASE`` it makes Spark compare every row with every key.
+
+    Args:
+        reread: Whether several outputs test the rows. Then all but a very small table count as large.
     """
 
-    def __init__(self, rows: DataFrame, table: DataFrame, key: str, repeated_keys: bool = False):
+    def __init__(self, rows: DataFrame, table: DataFrame, key: str, repeated_keys: bool = False, reread: bool = False):
         self._key = key
         self._listed = table.select(key)
         self._distinct = self._listed.distinct() if repeated_keys else self._listed
-        self._lists_unknown = not fits_broadcast(self._listed)
+        limit = broadcast_limit(table.sparkSession) // (_REREAD_PARTS if reread else 1)
+        self._lists_unknown = estimated_bytes(self._listed) > limit
         if self._lists_unknown:
             wanted = rows.select(key).dropna()
             known = narrowed(self._listed, wanted)
-            unknown = wanted.distinct().join(known.distinct() if repeated_keys else known, key, "left_anti")
+            known = known.distinct() if repeated_keys else known
+            unknown = wanted.distinct().join(known.hint("merge") if reread else known, key, "left_anti")
             self._listed = self._distinct = materialize(unknown)
 
     @property

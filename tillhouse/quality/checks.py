@@ -20,13 +20,21 @@ class Batch:
 
     Args:
         repeated_keys: Whether a parent may have several rows of one key.
+        reread: Whether the rows are judged once for each of several outputs.
     """
 
-    def __init__(self, rows: DataFrame, feed: Feed, parents: Mapping[Feed, DataFrame], repeated_keys: bool = False):
+    def __init__(
+        self,
+        rows: DataFrame,
+        feed: Feed,
+        parents: Mapping[Feed, DataFrame],
+        repeated_keys: bool = False,
+        reread: bool = False,
+    ):
         self.rows = rows
         self.feed = feed
         self._references = {
-            parent.key: Membership(rows, parents[parent], parent.key, repeated_keys) for parent in feed.parents
+            parent.key: Membership(rows, parents[parent], parent.key, repeated_keys, reread) for parent in feed.parents
         }
 
     @property

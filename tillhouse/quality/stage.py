@@ -163,4 +163,4 @@ def _validate_feed(
     if held:
         rows = rows.unionByName(held.before(run.label))
     parents = {parent: warehouse.valid[parent].inserted(run.label) for parent in feed.parents}
-    apply_batch(warehouse, run, Batch(rows, feed, parents), hold_orphans=held is not None)
+    apply_batch(warehouse, run, Batch(rows, feed, parents, reread=True), hold_orphans=held is not None)
