@@ -1,5 +1,6 @@
 """How much the loads, the reports and compaction shuffle and write. All rows are made up for these tests."""
 
+import re
 import shutil
 from datetime import date
 
@@ -163,3 +164,16 @@ def test_the_outputs_of_a_batch_do_not_each_broadcast_all_parent_keys(spark):
     checked = Batch(orders, ORDERS, {CUSTOMERS: customers}, reread=True).checked()
     assert not set(checked.inputFiles()) & set(customers.inputFiles())
     assert_same_rows(checked.dropna(subset=ERROR).select("order_id"), [("O5",), ("O20000",), ("O20001",)])
+
+
+def test_bestsellers_are_priced_without_a_shuffle(spark, star, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "128")
+    warehouse = Warehouse(session, shutil.copytree(star.root, f"{tmp_path}/copy"))
+    run, table = Run(4, date(2025, 1, 4)), warehouse.valid[ORDER_ITEMS]
+    values = ["md5(string(id))", "'O1'", "'P' || if(id < 10, id, 0)", "1", "NULL", "NULL", "NULL"]
+    table.insert(run.label, session.range(0, 2000, 1, 1).selectExpr(*values).toDF(*table.schema.names))
+    sales = facts._new_sales(warehouse, RUNS[-1].label, run)
+    assert "BroadcastHashJoin [product_id#" in plan_of(sales)
+    assert not re.search(r"hashpartitioning\(product_id#\d+, _salt", plan_of(sales))
+    assert_same_rows(sales.groupBy("total_amount").count(), [(3, 1991), (1, 9)])

@@ -67,7 +67,7 @@ def _new_sales(warehouse: Warehouse, since: str | None, run: Run) -> DataFrame:
     census = KeyCensus(items, "product_id", "order_id")
     products = current_versions(warehouse.dim_product, run)
     products = products.selectExpr("product_id", "product_sk", "price AS unit_price")
-    priced = lookup(items, products, "product_id", origin=census)
+    priced = lookup_popular(items, products, "product_id", origin=census)
     orders = _orders_of(items, warehouse, since, run)
     customers = _current_customers(warehouse, run)
     if fits_broadcast(customers):
