@@ -177,3 +177,10 @@ def test_bestsellers_are_priced_without_a_shuffle(spark, star, tmp_path):
     assert "BroadcastHashJoin [product_id#" in plan_of(sales)
     assert not re.search(r"hashpartitioning\(product_id#\d+, _salt", plan_of(sales))
     assert_same_rows(sales.groupBy("total_amount").count(), [(3, 1991), (1, 9)])
+
+
+def test_city_revenue_does_not_shuffle_sales_by_item(star, large_star, monkeypatch):
+    monkeypatch.setattr(queries, "backfilled_star", lambda *_: large_star)
+    cities = queries.city_revenue_then_and_now(large_star.spark, "")
+    assert "hashpartitioning(order_item_id" not in plan_of(cities)
+    assert_same_rows(cities, history.city_revenue(star.fact_sales.read(), star.dim_customer.read()))

@@ -106,7 +106,7 @@ def sales_price_at_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_revenue_then_and_now(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by the city that customers had when their sales were booked, against their city today."""
     star = backfilled_star(spark, data_dir, [ORDER_ITEMS])
-    return history.city_revenue(star.fact_sales.read(), star.dim_customer.read())
+    return history.city_revenue(sales_ledger(star), star.dim_customer.read())
 
 
 def customer_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
