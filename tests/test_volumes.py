@@ -2,9 +2,12 @@
 
 import re
 import shutil
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, plan_of
 from tillhouse.analytics import history, queries
@@ -12,14 +15,16 @@ from tillhouse.analytics.mart import star_kpis
 from tillhouse.curated import facts
 from tillhouse.curated.dimensions import PRODUCT_HISTORY, with_booked_version
 from tillhouse.curated.star import load_star
-from tillhouse.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
+from tillhouse.feeds import CUSTOMERS, FEEDS, LOADED_AT, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillhouse.operators.narrowing import narrowed
 from tillhouse.operators.popular import lookup_popular
 from tillhouse.operators.upsert import marked_changes
 from tillhouse.quality.checks import ERROR, Batch
+from tillhouse.quality import reports
 from tillhouse.quality.stage import ROWS_READ, validate_batches
 from tillhouse.sources import files
 from tillhouse.sources.runs import Run
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import KeyedTable
 from tillhouse.sources.warehouse import Warehouse
 
@@ -184,3 +189,29 @@ def test_city_revenue_does_not_shuffle_sales_by_item(star, large_star, monkeypat
     cities = queries.city_revenue_then_and_now(large_star.spark, "")
     assert "hashpartitioning(order_item_id" not in plan_of(cities)
     assert_same_rows(cities, history.city_revenue(star.fact_sales.read(), star.dim_customer.read()))
+
+
+def test_recovered_keys_are_found_without_checking_the_first_load_again(spark, warehouse, monkeypatch):
+    day, first, second = RUNS[0].day, datetime(2025, 1, 1), datetime(2025, 1, 2)
+    orders = [("O1", "C1", first), ("O2", "C2", first), ("O3", "C2", second)]
+    rows = {
+        CUSTOMERS: [("C1", "Name", "City", day, first), ("C2", "Name", "City", day, second)],
+        PRODUCTS: [("P1", "Name", "Tools", Decimal(1), first)],
+        ORDERS: [(order, customer, day, Decimal(1), stamp) for order, customer, stamp in orders],
+        ORDER_ITEMS: [("I1", "O1", "P1", 1, second), ("I2", "O2", "P1", 1, second)],
+    }
+    raw = {feed: materialize(spark.createDataFrame(rows.get(feed, []), feed.schema)) for feed in FEEDS}
+    taken_on = F.col(LOADED_AT).cast("date")
+    for run in RUNS[:2]:
+        batches = {feed: partial(raw[feed].where, taken_on == F.lit(run.day)) for feed in rows}
+        validate_batches(warehouse, run, batches, {ROWS_READ: {feed.name: 1 for feed in rows}}, retry_orphans=True)
+    stamps, lookup = set(), reports.lookup
+
+    def recording(checked, *parent, **origin):
+        stamps.update(row[LOADED_AT] for row in checked.collect())
+        return lookup(checked, *parent, **origin)
+
+    monkeypatch.setattr(reports, "lookup", recording)
+    recovered = reports.recovered_keys(warehouse, raw, taken_on)
+    assert_same_rows(recovered, [("orders", "O2", RUNS[1].day), ("order_items", "I2", RUNS[1].day)])
+    assert stamps == {second}

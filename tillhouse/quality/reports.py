@@ -118,19 +118,24 @@ def recovered_keys(warehouse: Warehouse, raw: Mapping[Feed, DataFrame], taken_on
     """The keys that a warehouse has validated only because it held orphans, and the day on which it did.
 
     Unaided, a key needs a row whose parents were validated, also unaided, by the run that took it.
+    That holds for all keys of the first run's date, so only the rows and keys of later dates are compared.
 
     Args:
         taken_on: The date of the run that took a raw row.
     """
     unaided = {feed: table.inserted().select(feed.key, "inserted_on") for feed, table in warehouse.valid.items()}
+    first_day = F.lit(min((run.day for run in warehouse.job_log(QUALITY_JOB).runs(SUCCEEDED)), default=date.max))
     recovered = []
     for feed in [feed for feed in FEEDS if feed.parents]:
-        in_time = rows = raw[feed].where(passes_own_rules(feed))
+        in_time = rows = raw[feed].where(passes_own_rules(feed) & (taken_on > first_day))
         for parent in feed.parents:
             joined = lookup(in_time, sized(unaided[parent]), parent.key, origin=rows)
             in_time = joined.where(F.col("inserted_on") <= taken_on).drop("inserted_on")
-        unaided[feed] = in_time.groupBy(feed.key).agg(F.min(taken_on).alias("inserted_on"))
-        gained = warehouse.valid[feed].inserted().join(unaided[feed], feed.key, "left_anti")
+        in_time = in_time.select(feed.key, taken_on.alias("inserted_on"))
+        validated, is_later = unaided[feed], F.col("inserted_on") > first_day
+        gained = validated.where(is_later).join(in_time.select(feed.key).distinct(), feed.key, "left_anti")
+        chances = stack([validated.where(~is_later), in_time])
+        unaided[feed] = chances.groupBy(feed.key).agg(F.min("inserted_on").alias("inserted_on"))
         named = gained.select(F.lit(feed.name), feed.key, "inserted_on")
         recovered.append(named.toDF("source_table", "business_key", "recovered_on"))
     return stack(recovered)
