@@ -9,13 +9,14 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, final_plan, plan_of
 from tillhouse.analytics import history, queries
 from tillhouse.analytics.mart import star_kpis
 from tillhouse.curated import facts
 from tillhouse.curated.dimensions import PRODUCT_HISTORY, with_booked_version
 from tillhouse.curated.star import load_star
 from tillhouse.feeds import CUSTOMERS, FEEDS, LOADED_AT, ORDER_ITEMS, ORDERS, PRODUCTS
+from tillhouse.learning import recommendations
 from tillhouse.operators.narrowing import narrowed
 from tillhouse.operators.popular import lookup_popular
 from tillhouse.operators.upsert import marked_changes
@@ -215,3 +216,14 @@ def test_recovered_keys_are_found_without_checking_the_first_load_again(spark, w
     recovered = reports.recovered_keys(warehouse, raw, taken_on)
     assert_same_rows(recovered, [("orders", "O2", RUNS[1].day), ("order_items", "I2", RUNS[1].day)])
     assert stamps == {second}
+
+
+def test_only_the_candidates_of_large_accounts_are_shuffled_and_offers_stay_the_same(spark, monkeypatch):
+    purchases = spark.range(0, 90, 1, 1).selectExpr("if(id < 30, 'big', 'C' || id) AS customer_id", "id % 40 AS number")
+    sales = purchases.selectExpr("customer_id", "'P' || number AS product_id", "'K' || number % 2 AS category")
+    offers = recommendations.recommend(sales, offers=3)
+    assert not re.search(r"hashpartitioning\(customer_id#\d+, product_id", final_plan(offers))
+    assert offers.count() == 61 * 3
+    for head in (0, 4):
+        monkeypatch.setattr(recommendations, "_HEAD", head)
+        assert_same_rows(recommendations.recommend(sales, offers=3), offers)

@@ -5,12 +5,15 @@ their purchases so far on top of the shop's mix, whose weight is learned from ho
 to categories (a Dirichlet-multinomial model, fitted by moments).
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import top_per_group
 from tillhouse.operators.ranking import with_weight_before
+from tillhouse.operators.sizing import sized
 from tillhouse.operators.stack import stack
 from tillhouse.sources.scratch import materialize
 
@@ -19,6 +22,10 @@ _WHOLE_SHOP = ""
 
 # A long stretch of a chart is handed out in pieces of this many places.
 _PIECE = 10_000
+# The head of a chart, beyond which only large accounts have to read.
+_HEAD = 500
+# A task ranks about this many offers of single charts, which fits in memory.
+_OFFERS_PER_TASK = 500_000
 
 
 def recommend(sales: DataFrame, offers: int = 10) -> DataFrame:
@@ -44,12 +51,35 @@ def recommend(sales: DataFrame, offers: int = 10) -> DataFrame:
         "top",
         F.least(F.col("top") + F.col("owned") + offers - 1, "end").alias("end"),
     )
-    candidates = lookup(_places(stretches), entries.drop("chart"), "place").select(
-        "customer_id", "product_id", (F.col("affinity") * F.col("buyers")).alias("score")
+    purchases = bought.selectExpr("customer_id", "product_id", "true AS owned")
+    large = sized(tastes.where(F.col("owned") + offers > _HEAD).select("customer_id").distinct())
+    of_usual = partial(lookup, table=large, key="customer_id", how="left_anti")
+    of_large = partial(lookup, table=large, key="customer_id", how="left_semi")
+
+    heads = lookup(entries, charts.select("chart", "top"), "chart").where(F.col("place") - F.col("top") < _HEAD)
+    tasks = max(tastes.count() * offers // _OFFERS_PER_TASK, sales.sparkSession.sparkContext.defaultParallelism)
+    usual = _scored_by_customer(of_usual(stretches), of_usual(purchases), heads, tasks)
+    spread = lookup(_places(of_large(stretches)), entries.drop("chart"), "place")
+    spread = stack([spread.selectExpr("customer_id", "product_id", "affinity * buyers AS score"), of_large(purchases)])
+    return stack(_best_unbought(scored, offers) for scored in (usual, spread))
+
+
+def _scored_by_customer(stretches: DataFrame, purchases: DataFrame, heads: DataFrame, tasks: int) -> DataFrame:
+    """The ``purchases``, and the scored products of stretches that lie within the ``heads`` of the charts.
+
+    A customer's rows meet in one task before they unfold, so the many candidates are never shuffled.
+    """
+    together = stack([stretches, purchases]).repartition(tasks, "customer_id")
+    places = together.withColumn("place", F.explode_outer(F.sequence("top", "end")))
+    entries = sized(heads.selectExpr("place", "product_id AS offered", "buyers"))
+    return lookup(places, entries, "place", "left").selectExpr(
+        "customer_id", "coalesce(offered, product_id) AS product_id", "affinity * buyers AS score", "owned"
     )
+
+
+def _best_unbought(scored: DataFrame, offers: int) -> DataFrame:
     unbought = (
-        stack([candidates, bought.selectExpr("customer_id", "product_id", "true AS owned")])
-        .groupBy("customer_id", "product_id")
+        scored.groupBy("customer_id", "product_id")
         .agg(F.max("score").alias("score"), F.max("owned").alias("owned"))
         .where("owned IS NULL")
     )
