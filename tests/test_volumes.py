@@ -16,7 +16,9 @@ from tillhouse.curated import facts
 from tillhouse.curated.dimensions import PRODUCT_HISTORY, with_booked_version
 from tillhouse.curated.star import load_star
 from tillhouse.feeds import CUSTOMERS, FEEDS, LOADED_AT, ORDER_ITEMS, ORDERS, PRODUCTS
+from tillhouse.governance import audits
 from tillhouse.learning import recommendations
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.narrowing import narrowed
 from tillhouse.operators.popular import lookup_popular
 from tillhouse.operators.upsert import marked_changes
@@ -227,3 +229,21 @@ def test_only_the_candidates_of_large_accounts_are_shuffled_and_offers_stay_the_
     for head in (0, 4):
         monkeypatch.setattr(recommendations, "_HEAD", head)
         assert_same_rows(recommendations.recommend(sales, offers=3), offers)
+
+
+@pytest.mark.parametrize("key", ["id", "if(id % 2 = 0, 0, id)"])
+def test_a_lookup_sorts_its_rows_only_if_the_table_is_too_large_to_hash(cluster_spark, monkeypatch, key):
+    rows = cluster_spark.range(3000).selectExpr(f"{key} AS key", "id")
+    table = cluster_spark.range(2900).selectExpr("id AS key", "-id AS value")
+    joined = lookup(rows, table, "key", "left")
+    assert "Sort" not in plan_of(joined)
+    assert_same_rows(joined, rows.join(table, "key", "left"))
+    monkeypatch.setattr("tillhouse.operators.sizing._HASHED_BYTES_PER_TASK", 100)
+    assert "SortMergeJoin" in plan_of(lookup(rows, table, "key", "left"))
+
+
+def test_the_audit_counts_orders_without_joining_them_to_updates(large_star):
+    findings = audits.star_integrity(large_star, RUNS[-1])
+    assert not re.search(r"\border_id#", plan_of(findings))
+    checks = ("unique_order_item_id", "known_customer_sk", "known_product_sk", "known_date_id")
+    assert_same_rows(findings.where("table_name = 'fact_sales'"), [("fact_sales", check, 12, 0) for check in checks])

@@ -1,11 +1,15 @@
 """Audits of the stored tables. Parquet enforces no keys, so these check what a database would."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.curated.customers import last_activities, sales_totals
+from tillhouse.concurrency import side_by_side
 from tillhouse.curated.snapshots import current_snapshot
 from tillhouse.feeds import FEEDS
+from tillhouse.functions.money import total
+from tillhouse.operators.sizing import sized
 from tillhouse.operators.stack import stack
 from tillhouse.quality.full_load import FullLoad
 from tillhouse.sources.runs import Run
@@ -20,21 +24,23 @@ def star_integrity(warehouse: Warehouse, run: Run) -> DataFrame:
     """
     customers, products = warehouse.dim_customer.read(run.label), warehouse.dim_product.read(run.label)
     sales, activity = warehouse.fact_sales.inserted(run.label), warehouse.fact_customer_activity.inserted(run.label)
+    buyers, visitors = _by_customer(sales, activity)
+    spend = warehouse.fact_sales.read(run.label).groupBy("customer_sk").agg(total("total_amount").alias("total_spent"))
     verdicts = {
         warehouse.dim_customer: [_unique(customers, "customer_sk"), _one_current(customers, "customer_id")],
         warehouse.dim_product: [_unique(products, "product_sk"), _one_current(products, "product_id")],
         warehouse.fact_sales: [
             _unique(sales, "order_item_id"),
-            _known(sales, customers, "customer_sk"),
-            _known(sales, products, "product_sk"),
-            _known(sales, warehouse.dim_date.read(), "date_id"),
+            _known(buyers, customers, "customer_sk"),
+            _known(sales.groupBy("product_sk").count(), products, "product_sk"),
+            _known(sales.groupBy("date_id").count(), warehouse.dim_date.read(), "date_id"),
         ],
         warehouse.fact_customer_activity: [
             _unique(activity, "activity_id"),
-            _known(activity, customers, "customer_sk"),
+            _known(visitors, customers, "customer_sk"),
         ],
         warehouse.fact_customer_summary: [
-            _agrees_with_facts(current_snapshot(warehouse, run), warehouse.fact_sales.read(run.label), activity)
+            _agrees_with_facts(current_snapshot(warehouse, run), buyers, spend, visitors)
         ],
     }
     return (
@@ -66,6 +72,18 @@ def ignored_corrections(warehouse: Warehouse, history: FullLoad) -> DataFrame:
     return stack(differences).where("stored_value != latest_value")
 
 
+def _by_customer(sales: DataFrame, activity: DataFrame) -> list[DataFrame]:
+    """Each fact's row ``count`` by customer version, with the figures that no update changes.
+
+    One pass over a fact serves both the check of its references and that of the snapshot.
+    """
+    rows = F.count("*").alias("count")
+    orders = [F.count_distinct("order_id").alias("total_orders"), F.max("order_date").alias("last_order_date")]
+    buyers = sales.groupBy("customer_sk").agg(rows, *orders)
+    visitors = activity.groupBy("customer_sk").agg(rows, F.max("activity_time").alias("last_activity"))
+    return side_by_side(sales.sparkSession, [partial(sized, buyers), partial(sized, visitors)])
+
+
 def _verdict(groups: DataFrame, check: str, passes: str) -> DataFrame:
     return groups.selectExpr(f"'{check}' AS check_name", "count", f"{passes} AS passes")
 
@@ -79,23 +97,24 @@ def _one_current(versions: DataFrame, key: str) -> DataFrame:
     return _verdict(counts, "one_current_version", "current = 1")
 
 
-def _known(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+def _known(counts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     keys = dimension.select(key).distinct().withColumn("found", F.lit(True))
-    return _verdict(facts.groupBy(key).count().join(keys, key, "left"), f"known_{key}", "found")
+    return _verdict(counts.join(keys, key, "left"), f"known_{key}", "found")
 
 
-def _agrees_with_facts(snapshot: DataFrame, sales: DataFrame, activity: DataFrame) -> DataFrame:
+def _agrees_with_facts(snapshot: DataFrame, buyers: DataFrame, spend: DataFrame, visitors: DataFrame) -> DataFrame:
     """The snapshot is rolled forward from run to run; here its figures are worked out afresh.
 
     The row of a version that has ended stays as it was, whatever is repriced, so it must not be among them.
     """
     both = (
         snapshot.alias("stored")
-        .join(sales_totals(sales, "customer_sk").alias("sales"), "customer_sk", "left")
-        .join(last_activities(activity, "customer_sk").alias("activity"), "customer_sk", "left")
+        .join(buyers.alias("sales"), "customer_sk", "left")
+        .join(spend.alias("spend"), "customer_sk", "left")
+        .join(visitors.alias("activity"), "customer_sk", "left")
     )
     agrees = (
-        "stored.total_orders = coalesce(sales.total_orders, 0) AND stored.total_spent = coalesce(sales.total_spent, 0) "
+        "stored.total_orders = coalesce(sales.total_orders, 0) AND stored.total_spent = coalesce(spend.total_spent, 0) "
         "AND stored.last_order_date <=> sales.last_order_date AND stored.last_activity <=> activity.last_activity"
     )
-    return _verdict(both.withColumn("count", F.lit(1)), "agrees_with_facts", agrees)
+    return _verdict(both.drop("count").withColumn("count", F.lit(1)), "agrees_with_facts", agrees)

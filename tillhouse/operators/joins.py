@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.narrowing import narrowed
-from tillhouse.operators.sizing import fits_broadcast
+from tillhouse.operators.sizing import fits_broadcast, hashed
 from tillhouse.sources.literals import literal_rows
 
 # The rows are thought of as fair shares, several for each shuffle partition. A key with more is hot.
@@ -80,10 +80,10 @@ def lookup(
     fair_share = max(row_count / census.shares, _MIN_SHARE_ROWS)
     hot_slots = {slot: math.ceil(count / fair_share) for slot, count in slot_rows.items() if count > fair_share}
     if not hot_slots:
-        return rows.join(table, key, how)
+        return rows.join(hashed(table), key, how)
     content = [name for name in census.rows.columns if name in rows.columns]
-    rows, table = _salted(rows, table, census.slot(key), hot_slots, content)
-    return rows.join(table, [*key, "_salt"], how).drop("_salt")
+    rows, salted = _salted(rows, table, census.slot(key), hot_slots, content)
+    return rows.join(hashed(salted, size_of=table), [*key, "_salt"], how).drop("_salt")
 
 
 def _salted(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import KeyCensus, lookup
-from tillhouse.operators.sizing import broadcast_limit, estimated_bytes, fits_broadcast
+from tillhouse.operators.sizing import broadcast_limit, estimated_bytes, fits_broadcast, hashed
 from tillhouse.operators.stack import stack
 from tillhouse.sources.scratch import materialize
 
@@ -24,4 +24,4 @@ def lookup_popular(rows: DataFrame, table: DataFrame, key: str, origin: KeyCensu
     most_wanted = rows.groupBy(key).count().orderBy(F.desc("count"), key).limit(room).select(key)
     popular = materialize(table.join(F.broadcast(most_wanted), key, "left_semi"))
     others = rows.join(F.broadcast(popular), key, "left_anti")
-    return stack([rows.join(F.broadcast(popular), key), others.join(table, key)])
+    return stack([rows.join(F.broadcast(popular), key), others.join(hashed(table), key)])

@@ -1,4 +1,4 @@
-"""The size check behind every broadcast, and caching for the length of a step."""
+"""The size checks behind every broadcast and hash join, and caching for the length of a step."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.scratch import materialize
 
+# The stored bytes that one task may hash for a join. They take some twenty times as much room in memory.
+_HASHED_BYTES_PER_TASK = 8 << 20
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate, which starts from file sizes and takes no credit for filters. No job is run."""
@@ -23,6 +26,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
+def hashed(table: DataFrame, size_of: DataFrame | None = None) -> DataFrame:
+    """Have a shuffled join hash a ``table`` with one row per key, if each task's part of it is small.
+
+    Spark would sort both sides instead, which is slow for ids that begin alike.
+
+    Args:
+        size_of: Rows of about the table's size, if Spark overrates the table itself.
+    """
+    spark = table.sparkSession
+    most = int(spark.conf.get("spark.sql.shuffle.partitions")) * _HASHED_BYTES_PER_TASK
+    size = estimated_bytes(table if size_of is None else size_of)
+    return table.hint("shuffle_hash") if broadcast_limit(spark) < size <= most else table
+
+
 def sized(rows: DataFrame) -> DataFrame:
     """``rows`` with a size to go by. Spark overrates what joins and filters leave, so what looks large is stored."""
     return rows if fits_broadcast(rows) else materialize(rows)

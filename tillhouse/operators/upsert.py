@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sizing import hashed
 from tillhouse.operators.stack import stack
 
 CHANGE = "change"
@@ -52,7 +53,7 @@ def apply_updates(stored: DataFrame, updates: DataFrame, key: Sequence[str], upd
         f"if({untouched}, stored.{name}, source.{name}) AS {name}" if name in updatable else f"stored.{name}"
         for name in stored.columns
     ]
-    return _matched(stored.alias("stored"), updates.alias("source"), key).selectExpr(*values)
+    return _matched(stored.alias("stored"), hashed(updates).alias("source"), key).selectExpr(*values)
 
 
 def _matched(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
