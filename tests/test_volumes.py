@@ -17,6 +17,7 @@ from tillhouse.curated.dimensions import PRODUCT_HISTORY, with_booked_version
 from tillhouse.curated.star import load_star
 from tillhouse.feeds import CUSTOMERS, FEEDS, LOADED_AT, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillhouse.governance import audits
+from tillhouse.ingest.loader import append_raw
 from tillhouse.learning import recommendations
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.narrowing import narrowed
@@ -30,6 +31,7 @@ from tillhouse.sources.runs import Run
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import KeyedTable
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming import cycle
 
 RUNS = [Run(number, date(2025, 1, number)) for number in (1, 2, 3)]
 
@@ -247,3 +249,19 @@ def test_the_audit_counts_orders_without_joining_them_to_updates(large_star):
     assert not re.search(r"\border_id#", plan_of(findings))
     checks = ("unique_order_item_id", "known_customer_sk", "known_product_sk", "known_date_id")
     assert_same_rows(findings.where("table_name = 'fact_sales'"), [("fact_sales", check, 12, 0) for check in checks])
+
+
+def test_a_cycle_finds_all_new_rows_from_one_row_of_each_file(spark, warehouse, monkeypatch):
+    values = ["'C' || id", "'Name'", "'City'", "DATE '2024-01-01'", "NULL"]
+    for label, count in (("a", 100), ("b", 0), ("c", 10)):
+        rows = spark.range(0, count, 1, 2).selectExpr(*values).toDF(*CUSTOMERS.columns)
+        append_raw(warehouse, label, {CUSTOMERS: rows})
+    seen, new_partitions = [], cycle._new_partitions
+
+    def recording(*arguments):
+        seen.append((arguments[-1].count(), new_partitions(*arguments)[CUSTOMERS]))
+        return {}
+
+    monkeypatch.setattr(cycle, "_new_partitions", recording)
+    cycle.run_cycle(warehouse, RUNS[0].day)
+    assert seen == [(4, {"a": 100, "c": 10})]

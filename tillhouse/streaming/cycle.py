@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.concurrency import side_by_side
 from tillhouse.curated.star import load_star, merged_tables
 from tillhouse.feeds import FEEDS, ORDERS, PRODUCTS, Feed
 from tillhouse.functions.money import MONEY, total
@@ -52,7 +53,7 @@ def start_cycles(
             raise CycleStopped("the cycle was stopped on request")
 
     def cycle(changes: DataFrame, batch_id: int) -> None:
-        gained = _new_partitions(changes)
+        gained = _new_partitions(warehouse, changes)
         if not any(gained.values()):
             return
         run = warehouse.job_log(QUALITY_JOB).run_for(_BATCH, batch_id, today())
@@ -62,7 +63,8 @@ def start_cycles(
         load_star(warehouse, run, before_stage=stop_if_asked)
 
     changes = stack(
-        table.read_stream().select(F.lit(feed.name).alias("feed"), RUN) for feed, table in warehouse.raw.items()
+        table.read_stream().where("_metadata.row_index = 0").select(F.lit(feed.name).alias("feed"), RUN)
+        for feed, table in warehouse.raw.items()
     )
     return start_stream(changes, cycle, warehouse.checkpoint("cycle"), interval)
 
@@ -105,11 +107,17 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _new_partitions(changes: DataFrame) -> dict[Feed, dict[str, int]]:
+def _new_partitions(warehouse: Warehouse, changes: DataFrame) -> dict[Feed, dict[str, int]]:
     """For each feed, the labels and row counts of the raw partitions in a micro-batch.
 
     Every use of a micro-batch scans all of it, whatever is filtered or selected. But it always holds
-    whole partitions, and those never change, so each step can read just its own feed's.
+    whole partitions, and those never change, so each step can read just its own feed's. To name
+    them, ``changes`` needs only one row for each file.
     """
-    counts = changes.groupBy("feed", RUN).count().collect()
-    return {feed: {label: rows for name, label, rows in counts if name == feed.name} for feed in FEEDS}
+    found = changes.distinct().collect()
+    labels = {feed: sorted(label for name, label in found if name == feed.name) for feed in FEEDS}
+
+    def row_counts(feed: Feed) -> dict[str, int]:
+        return dict(warehouse.raw[feed].written(labels[feed]).groupBy(RUN).count().collect()) if labels[feed] else {}
+
+    return dict(zip(FEEDS, side_by_side(warehouse.spark, [partial(row_counts, feed) for feed in FEEDS]), strict=True))

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.analytics.mart import snapshot_scopes
+from tillhouse.concurrency import side_by_side
 from tillhouse.curated.star import last_star_run
 from tillhouse.feeds import CUSTOMERS, FEEDS, LOADED_AT, ORDER_ITEMS, ORDERS, USER_ACTIVITY, Feed
 from tillhouse.ingest.loader import append_raw
+from tillhouse.operators.sizing import sized
 from tillhouse.operators.stack import stack
 from tillhouse.periods import AS_OF, RUN_DATES
 from tillhouse.plans.backfill import replay_raw
@@ -80,9 +82,12 @@ def same_day_cycles(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     warehouse, history = Warehouse.temporary(spark), read_raw_feeds(spark, data_dir)
     limits = (as_of.replace(day=1), as_of, f"{as_of} 12:00:00")
     cycle_of_row = sum((F.expr(f"if({LOADED_AT} >= TIMESTAMP_NTZ '{limit}', 1, 0)") for limit in limits), F.lit(1))
+    # The later cycles share one month, so its rows are copied out of a long history once for all of them.
+    months = side_by_side(spark, [partial(sized, rows.where(cycle_of_row > 1)) for rows in history.values()])
     readings = []
     for cycle in range(1, len(limits) + 2):
-        append_raw(warehouse, str(cycle), {feed: rows.where(cycle_of_row == cycle) for feed, rows in history.items()})
+        sources = history.items() if cycle == 1 else zip(history, months, strict=True)
+        append_raw(warehouse, str(cycle), {feed: rows.where(cycle_of_row == cycle) for feed, rows in sources})
         run_cycle(warehouse, as_of)
         readings.append(snapshot_scopes(warehouse, last_star_run(warehouse)).select(F.lit(cycle).alias("cycle"), "*"))
     return stack(readings)
