@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, final_plan, plan_of
 from tillhouse.analytics import history, queries
 from tillhouse.analytics.mart import star_kpis
-from tillhouse.curated import facts
+from tillhouse.curated import facts, snapshots
 from tillhouse.curated.dimensions import PRODUCT_HISTORY, with_booked_version
 from tillhouse.curated.star import load_star
 from tillhouse.feeds import CUSTOMERS, FEEDS, LOADED_AT, ORDER_ITEMS, ORDERS, PRODUCTS
@@ -265,3 +265,24 @@ def test_a_cycle_finds_all_new_rows_from_one_row_of_each_file(spark, warehouse,
     monkeypatch.setattr(cycle, "_new_partitions", recording)
     cycle.run_cycle(warehouse, RUNS[0].day)
     assert seen == [(4, {"a": 100, "c": 10})]
+
+
+def test_a_snapshot_searches_earlier_bookings_only_for_orders_with_a_late_item(cluster_spark, tmp_path, monkeypatch):
+    warehouse, searched = Warehouse(cluster_spark, str(tmp_path)), []
+
+    def recording(table, keys):
+        searched.extend(row.order_id for row in keys.collect())
+        return narrowed(table, keys)
+
+    def insert(table, run, start, end):
+        known = {"order_id": "'O' || id", "customer_sk": "1"}
+        values = [f"{known.get(name, 'NULL')} AS {name}" for name in table.schema.names]
+        table.insert(run.label, cluster_spark.range(start, end, 1, 1).selectExpr(*values))
+
+    monkeypatch.setattr(snapshots, "narrowed", recording)
+    for since, run, first in ((None, RUNS[0], 0), (RUNS[0].label, RUNS[1], 5)):
+        insert(warehouse.valid[ORDERS], run, first, first + 5)
+        insert(warehouse.fact_sales, run, max(first - 1, 0), first + 5)
+        booked = snapshots._first_bookings(warehouse, since, run)
+        assert_same_rows(booked.select("order_id"), [(f"O{first + n}",) for n in range(5)])
+    assert searched == ["O4"]

@@ -11,6 +11,7 @@ from tillhouse.curated.dimensions import current_versions
 from tillhouse.feeds import ORDER_ITEMS, ORDERS, USER_ACTIVITY
 from tillhouse.functions.money import MONEY, line_amount
 from tillhouse.operators.joins import KeyCensus, lookup
+from tillhouse.operators.membership import absent_keys
 from tillhouse.operators.narrowing import narrowed
 from tillhouse.operators.popular import lookup_popular
 from tillhouse.operators.sizing import fits_broadcast, sized
@@ -97,7 +98,7 @@ def _orders_of(items: DataFrame, warehouse: Warehouse, since: str | None, run: R
     if since is None or fits_broadcast(orders):
         return orders
     recent = table.inserted(run.label, after=since).select(*columns)
-    awaited = materialize(items.select("order_id").distinct().join(recent.hint("merge"), "order_id", "left_anti"))
+    awaited = materialize(absent_keys(items, recent.hint("merge"), "order_id"))
     earlier = narrowed(table.inserted(since).select(*columns), awaited).join(awaited, "order_id", "left_semi")
     return stack([recent, sized(earlier)])
 

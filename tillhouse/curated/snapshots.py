@@ -10,12 +10,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.curated.customers import snapshot_of
+from tillhouse.curated.customers import last_activities, snapshot_of
 from tillhouse.curated.dimensions import current_versions
-from tillhouse.functions.money import total
+from tillhouse.feeds import ORDERS
+from tillhouse.functions.money import or_zero, total
+from tillhouse.operators.membership import absent_keys
 from tillhouse.operators.narrowing import narrowed
+from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.operators.stack import stack
 from tillhouse.operators.upsert import upsert_changes
+from tillhouse.sources.literals import no_rows
 from tillhouse.sources.runs import Run
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
@@ -55,42 +59,51 @@ def merge_snapshot(warehouse: Warehouse, run: Run) -> None:
     movements = _booked_since(warehouse, since, run)
     versions = current_versions(warehouse.dim_customer, run).select(*_VERSION)
     if not last_run or last_run.day < run.day:
-        carried = [snapshot_after(warehouse, last_run)] if last_run else []
-        table.insert(run.label, _rolled_forward(versions, [movements, *carried], run.day))
+        carried = snapshot_after(warehouse, last_run) if last_run else no_rows(warehouse.spark, table.schema)
+        table.insert(run.label, _rolled_forward(versions, movements, carried, run.day))
         return
 
-    booked = movements.select("customer_sk")
+    booked = materialize(stack(movement.select("customer_sk") for movement in movements).distinct())
     stored = snapshot_after(warehouse, last_run, near=[booked])
-    stored = materialize(stored.join(booked.distinct(), "customer_sk", "left_semi"))
+    stored = materialize(stored.join(booked, "customer_sk", "left_semi"))
     still_current = narrowed(versions, stored.select("customer_id")).join(stored, "customer_sk", "left_semi")
     opened = current_versions(warehouse.dim_customer, run, opened_after=since).select(*_VERSION)
-    snapshot = _rolled_forward(stack([still_current, opened]), [movements, stored], run.day)
+    snapshot = _rolled_forward(stack([still_current, opened]), movements, stored, run.day)
     table.write(run.label, upsert_changes(snapshot, stored, table.key, table.updatable))
 
 
-def _rolled_forward(versions: DataFrame, figures: Sequence[DataFrame], day: date) -> DataFrame:
-    totals = (
-        stack(figures)
-        .groupBy("customer_sk")
-        .agg(
-            F.sum("total_orders").alias("total_orders"),
-            total("total_spent").alias("total_spent"),
-            F.max("last_order_date").alias("last_order_date"),
-            F.max("last_activity").alias("last_activity"),
-        )
+def _rolled_forward(versions: DataFrame, movements: Sequence[DataFrame], carried: DataFrame, day: date) -> DataFrame:
+    """The snapshot of ``versions``: their ``carried`` rows, if they have any, with the ``movements`` added."""
+    figures = ("total_orders", "total_spent", "last_order_date", "last_activity")
+    before = carried.selectExpr("customer_sk", *[f"{name} AS carried_{name}" for name in figures])
+    totals = versions
+    for part in (before, *movements):
+        # Summing has partitioned the movements by version already, so a broadcast would spare them nothing.
+        totals = totals.join(part.hint("merge"), "customer_sk", "left")
+    totals = totals.withColumns(
+        {
+            "total_orders": F.zeroifnull("carried_total_orders") + F.zeroifnull("total_orders"),
+            "total_spent": or_zero("carried_total_spent") + or_zero("total_spent"),
+            "last_order_date": F.greatest("carried_last_order_date", "last_order_date"),
+            "last_activity": F.greatest("carried_last_activity", "last_activity"),
+        }
     )
-    snapshot = snapshot_of(versions.join(totals, "customer_sk", "left"), day)
-    return snapshot.withColumn("load_timestamp", F.localtimestamp())
+    return snapshot_of(totals, day).withColumn("load_timestamp", F.localtimestamp())
 
 
-def _booked_since(warehouse: Warehouse, since: str | None, run: Run) -> DataFrame:
-    """What the facts written after ``since`` add to each customer version's figures."""
-    amounts = warehouse.fact_sales.written_since(since, run.label).selectExpr(
-        "customer_sk", "total_amount - coalesce(previous_amount, 0) AS total_spent", "order_date AS last_order_date"
+def _booked_since(warehouse: Warehouse, since: str | None, run: Run) -> list[DataFrame]:
+    """What the facts written after ``since`` add to the figures, in parts with one row per customer version.
+
+    Each fact is summed by itself, so that its rows do not carry the empty figures of the others through the shuffle.
+    """
+    sales = warehouse.fact_sales.written_since(since, run.label)
+    amounts = sales.groupBy("customer_sk").agg(
+        total(F.expr("total_amount - coalesce(previous_amount, 0)")).alias("total_spent"),
+        F.max("order_date").alias("last_order_date"),
     )
-    orders = _first_bookings(warehouse, since, run).selectExpr("customer_sk", "1 AS total_orders")
+    orders = _first_bookings(warehouse, since, run).groupBy("customer_sk").agg(F.count("*").alias("total_orders"))
     activity = warehouse.fact_customer_activity.inserted(run.label, after=since)
-    return stack([amounts, orders, activity.selectExpr("customer_sk", "activity_time AS last_activity")])
+    return [amounts, orders, last_activities(activity, "customer_sk")]
 
 
 def _first_bookings(warehouse: Warehouse, since: str | None, run: Run) -> DataFrame:
@@ -99,6 +112,11 @@ def _first_bookings(warehouse: Warehouse, since: str | None, run: Run) -> DataFr
     pairs = warehouse.fact_sales.inserted(run.label, after=since).select(*table.schema.names)
     new = pairs.distinct()
     if since is not None:
-        new = new.join(narrowed(table.read(since), pairs.select("order_id")), pairs.columns, "left_anti")
+        earlier = table.read(since)
+        if not fits_broadcast(earlier):
+            # Only an order that was validated by then can have been booked, and few of those get a late item.
+            recent = warehouse.valid[ORDERS].inserted(run.label, after=since)
+            earlier = narrowed(earlier, materialize(absent_keys(pairs, recent.hint("merge"), "order_id")))
+        new = new.join(earlier, pairs.columns, "left_anti")
     table.write(run.label, new)
     return table.written([run.label])

@@ -11,6 +11,15 @@ from tillhouse.sources.scratch import materialize
 _REREAD_PARTS = 8
 
 
+def absent_keys(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The distinct keys of ``rows`` that a ``table`` with one row per key lacks.
+
+    Spark may move an anti join ahead of the ``distinct``, and would then shuffle the key of every row.
+    """
+    both = rows.select(key).distinct().join(table.selectExpr(key, "true AS _listed"), key, "left")
+    return both.where("_listed IS NULL").select(key)
+
+
 class Membership:
     """Which of some ``rows`` have their ``key`` in a ``table``. A null key never has.
 
