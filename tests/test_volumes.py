@@ -25,6 +25,7 @@ from tillhouse.operators.popular import lookup_popular
 from tillhouse.operators.upsert import marked_changes
 from tillhouse.quality.checks import ERROR, Batch
 from tillhouse.quality import reports
+from tillhouse.quality.positions import next_intakes
 from tillhouse.quality.stage import ROWS_READ, validate_batches
 from tillhouse.sources import files
 from tillhouse.sources.runs import Run
@@ -286,3 +287,18 @@ def test_a_snapshot_searches_earlier_bookings_only_for_orders_with_a_late_item(c
         booked = snapshots._first_bookings(warehouse, since, run)
         assert_same_rows(booked.select("order_id"), [(f"O{first + n}",) for n in range(5)])
     assert searched == ["O4"]
+
+
+def test_a_dated_run_reads_only_the_files_with_its_rows_and_copies_no_whole_one(cluster_spark, tmp_path):
+    for run in RUNS:
+        values = [f"'C{run.number}'", "'Name'", "'City'", "DATE '2024-01-01'", f"TIMESTAMP_NTZ '{run.day}'"]
+        rows = cluster_spark.range(0, 1, 1, 1).selectExpr(*values).toDF(*CUSTOMERS.columns)
+        rows.write.parquet(f"{tmp_path}/store #1 100%/day{run.number}")
+    earlier = []
+    for run, loaded_before in zip(RUNS, [RUNS[1].day, RUNS[2].day, None], strict=True):
+        intake = next_intakes(cluster_spark, {CUSTOMERS: str(tmp_path)}, {CUSTOMERS: earlier}, loaded_before)[CUSTOMERS]
+        earlier.append(intake)
+        batch = intake.take(cluster_spark, CUSTOMERS)
+        assert [path.split("/")[-2] for path in batch.inputFiles()] == [f"day{run.number}"]
+        assert intake.rows == 1
+        assert_same_rows(batch.select("customer_id"), [(f"C{run.number}",)])

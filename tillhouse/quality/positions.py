@@ -5,12 +5,12 @@ which lets a finished history be replayed; the position then also holds that day
 """
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from typing import Any
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,9 @@ from tillhouse.operators.sizing import estimated_bytes, sized
 from tillhouse.operators.stack import stack
 from tillhouse.sources.literals import no_rows
 
+# Where a row stands to a span.
+_TAKEN, _DUE, _LATER = range(3)
+
 
 @dataclass(frozen=True)
 class Span:
@@ -32,15 +35,28 @@ class Span:
     start: str | None
     end: str | None
 
-    def unread(self, spark: SparkSession, feed: Feed) -> DataFrame:
-        """The rows from ``start`` on."""
-        rows = _read(spark, feed, self.files)
-        return rows.where(f"{LOADED_AT} >= TIMESTAMP_NTZ '{self.start}'") if self.start else rows
+    @property
+    def standing(self) -> str:
+        """SQL that tells whether a row of the files lies before the span, in it or after it."""
+        taken = f"{LOADED_AT} IS NULL OR {LOADED_AT} < TIMESTAMP_NTZ '{self.start}'" if self.start else "false"
+        later = f"{LOADED_AT} >= TIMESTAMP_NTZ '{self.end}'" if self.end else "false"
+        return f"CASE WHEN {taken} THEN {_TAKEN} WHEN {later} THEN {_LATER} ELSE {_DUE} END"
 
     @property
-    def is_due(self) -> str:
-        """The SQL condition for those of the unread rows that belong to the span."""
-        return f"{LOADED_AT} IS NULL OR {LOADED_AT} < TIMESTAMP_NTZ '{self.end}'" if self.end else "true"
+    def is_empty(self) -> bool:
+        return self.start is not None and self.start == self.end
+
+    def rows(self, spark: SparkSession, feed: Feed) -> DataFrame:
+        return _read(spark, feed, self.files).where(f"{self.standing} = {_DUE}")
+
+    def split(self, counts: Mapping[str, Counter]) -> list["Span"]:
+        """Spans of the same rows, in which a file has only the limits that its ``counts`` by standing call for."""
+        by_limits: dict[tuple[str | None, str | None], list[str]] = defaultdict(list)
+        for file in self.files:
+            rows = counts[file]
+            start, end = self.start if rows[_TAKEN] else None, self.end if rows[_LATER] else None
+            by_limits[end if end and not rows[_DUE] else start, end].append(file)
+        return [Span(files, *limits) for limits, files in by_limits.items()]
 
 
 @dataclass(frozen=True)
@@ -67,8 +83,8 @@ class Intake:
 
     def take(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """The rows. A later part of large files is copied out, so that a run scans them only once."""
-        parts = [span.unread(spark, feed).where(span.is_due) for span in self.spans]
-        parts = [sized(rows) if span.start else rows for span, rows in zip(self.spans, parts, strict=True)]
+        spans = [span for span in self.spans if not span.is_empty]
+        parts = [sized(span.rows(spark, feed)) if span.start else span.rows(spark, feed) for span in spans]
         return stack(parts or [no_rows(spark, feed.schema)])
 
 
@@ -81,23 +97,24 @@ def next_intakes(
     """Find, in one job, what each feed's table holds beyond its ``earlier`` intakes. Finished files are not opened."""
     end = loaded_before.isoformat() if loaded_before else None
     intakes = {feed: _unconsumed(spark, feed, path, earlier.get(feed, ()), end) for feed, path in tables.items()}
-    unread = [
-        span.unread(spark, feed).selectExpr(f"'{feed.name}' AS feed", f"{number} AS span", f"{span.is_due} AS due")
-        for feed, intake in intakes.items()
-        for number, span in enumerate(intake.spans)
+    spans = [(feed, span) for feed, intake in intakes.items() for span in intake.spans]
+    standings = [
+        _read(spark, feed, span.files).selectExpr("_metadata.file_path AS file", f"{span.standing} AS standing")
+        for feed, span in spans
     ]
-    counts = stack(unread).groupBy("feed", "span", "due").agg(F.count("*")).collect() if unread else []
-    unfinished = {(name, number) for name, number, due, _ in counts if not due}
+    listed = {_path_of(file): file for _, span in spans for file in span.files}
+    counts: dict[str, Counter] = defaultdict(Counter)
+    for file, standing, rows in stack(standings).groupBy("file", "standing").count().collect() if spans else []:
+        counts[listed[_path_of(file)]][standing] = rows
 
-    def counted(feed: Feed, intake: Intake) -> Intake:
-        spans = enumerate(intake.spans)
+    def counted(intake: Intake) -> Intake:
         return replace(
             intake,
-            spans=[span if (feed.name, number) in unfinished else replace(span, end=None) for number, span in spans],
-            rows=sum(rows for name, _, due, rows in counts if due and name == feed.name),
+            spans=[part for span in intake.spans for part in span.split(counts)],
+            rows=sum(counts[file][_DUE] for span in intake.spans for file in span.files),
         )
 
-    return {feed: counted(feed, intake) for feed, intake in intakes.items()}
+    return {feed: counted(intake) for feed, intake in intakes.items()}
 
 
 def _unconsumed(spark: SparkSession, feed: Feed, path: str, earlier: Sequence[Intake], end: str | None) -> Intake:
@@ -123,6 +140,12 @@ def _reached(intakes: Sequence[Intake]) -> dict[str, str | None]:
     return {file: span.end for intake in intakes for span in intake.spans for file in span.files}
 
 
+def _path_of(uri: str) -> str:
+    """What stays the same however Spark spells a file's URI."""
+    parts = urlsplit(uri)
+    return parts.netloc + unquote(parts.path)
+
+
 def _read(spark: SparkSession, feed: Feed, uris: Sequence[str]) -> DataFrame:
     """Spark lists files as URIs, but takes them as patterns of paths."""
     return spark.read.schema(feed.schema).parquet(*[re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris])
