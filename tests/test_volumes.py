@@ -19,6 +19,7 @@ from tillhouse.feeds import CUSTOMERS, FEEDS, LOADED_AT, ORDER_ITEMS, ORDERS, PR
 from tillhouse.governance import audits
 from tillhouse.ingest.loader import append_raw
 from tillhouse.learning import recommendations
+from tillhouse.operators import membership
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.narrowing import narrowed
 from tillhouse.operators.popular import lookup_popular
@@ -302,3 +303,20 @@ def test_a_dated_run_reads_only_the_files_with_its_rows_and_copies_no_whole_one(
         assert [path.split("/")[-2] for path in batch.inputFiles()] == [f"day{run.number}"]
         assert intake.rows == 1
         assert_same_rows(batch.select("customer_id"), [(f"C{run.number}",)])
+
+
+def test_a_parent_check_reads_a_large_batch_once_and_shuffles_only_distinct_keys(spark, monkeypatch):
+    session, plans = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "200k")
+    products = materialize(session.range(0, 20_000, 1, 1).selectExpr("'P' || id AS product_id"))
+    items = session.range(100_000).selectExpr("if(id = 5, 'unknown', 'P' || id % 3) AS product_id")
+
+    def recording(unknown):
+        plans.append(plan_of(unknown))
+        return materialize(unknown)
+
+    monkeypatch.setattr(membership, "materialize", recording)
+    monkeypatch.setattr(membership, "narrowed", lambda *_: pytest.fail("the batch is read a second time"))
+    flagged = membership.Membership(items, products, "product_id", reread=True).flagged(items, "known")
+    assert plans[0].index("Join") < plans[0].index("Aggregate")
+    assert_same_rows(flagged.where("known IS NULL"), [("unknown", None)])

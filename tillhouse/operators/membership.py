@@ -41,9 +41,11 @@ class Membership:
         self._lists_unknown = estimated_bytes(self._listed) > limit
         if self._lists_unknown:
             wanted = rows.select(key).dropna()
-            known = narrowed(self._listed, wanted)
+            # Narrowing reads the wanted keys once more, which costs more than it can spare a smaller table.
+            few = estimated_bytes(wanted) < estimated_bytes(self._listed)
+            known = narrowed(self._listed, wanted) if few else self._listed
             known = known.distinct() if repeated_keys else known
-            unknown = wanted.distinct().join(known.hint("merge") if reread else known, key, "left_anti")
+            unknown = absent_keys(wanted, known.hint("merge") if reread else known, key)
             self._listed = self._distinct = materialize(unknown)
 
     @property

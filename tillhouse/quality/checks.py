@@ -1,10 +1,12 @@
 """Judging raw rows by their feed's rules, and choosing the row that counts for each key."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import side_by_side
 from tillhouse.feeds import Feed
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.membership import Membership
@@ -33,9 +35,11 @@ class Batch:
     ):
         self.rows = rows
         self.feed = feed
-        self._references = {
-            parent.key: Membership(rows, parents[parent], parent.key, repeated_keys, reread) for parent in feed.parents
+        tests = {
+            parent.key: partial(Membership, rows, parents[parent], parent.key, repeated_keys, reread)
+            for parent in feed.parents
         }
+        self._references = dict(zip(tests, side_by_side(rows.sparkSession, tests.values()), strict=True))
 
     @property
     def shuffles_rows(self) -> bool:
