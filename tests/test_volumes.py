@@ -26,6 +26,7 @@ from tillhouse.operators.popular import lookup_popular
 from tillhouse.operators.upsert import marked_changes
 from tillhouse.quality.checks import ERROR, Batch
 from tillhouse.quality import reports
+from tillhouse.quality.full_load import FullLoad
 from tillhouse.quality.positions import next_intakes
 from tillhouse.quality.stage import ROWS_READ, validate_batches
 from tillhouse.sources import files
@@ -320,3 +321,11 @@ def test_a_parent_check_reads_a_large_batch_once_and_shuffles_only_distinct_keys
     flagged = membership.Membership(items, products, "product_id", reread=True).flagged(items, "known")
     assert plans[0].index("Join") < plans[0].index("Aggregate")
     assert_same_rows(flagged.where("known IS NULL"), [("unknown", None)])
+
+
+def test_only_the_keys_with_an_ignored_correction_are_spelled_out(spark, star):
+    raw = {feed: star.valid[feed].inserted().select(*feed.columns) for feed in FEEDS}
+    raw[ORDERS] = raw[ORDERS].replace("C3", "C4", "customer_id")
+    corrections = audits.ignored_corrections(star, FullLoad(raw.get))
+    assert re.search(r"Join .*NOT \(order_date#\d+ = order_date#", plan_of(corrections))
+    assert_same_rows(corrections, [("orders", "O3", "customer_id", "C3", "C4")])

@@ -62,8 +62,10 @@ def ignored_corrections(warehouse: Warehouse, history: FullLoad) -> DataFrame:
             continue
         pairs = ", ".join(f"'{name}', string(stored.{name}), string(latest.{name})" for name in fixed)
         both = warehouse.valid[feed].inserted().alias("stored").join(history.valid(feed).alias("latest"), feed.key)
+        # Nearly all keys agree, so values are compared as they are and only the others are spelled out.
+        differs = " OR ".join(f"stored.{name} != latest.{name}" for name in fixed)
         differences.append(
-            both.selectExpr(
+            both.where(differs).selectExpr(
                 f"'{feed.name}' AS source_table",
                 f"{feed.key} AS business_key",
                 f"stack({len(fixed)}, {pairs}) AS (column_name, stored_value, latest_value)",
